@@ -1,0 +1,137 @@
+"""The few sequential steps that Spark has no built-in for. They run inside tasks, on batches.
+
+The module travels with the tasks that use it, so executors need not have the package installed.
+"""
+
+from __future__ import annotations
+
+import heapq
+import sys
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A subsequence is traced back through one bit per pair of characters; this many take 16 MB.
+TRACE_BITS = 1 << 27
+
+
+def lcs_lengths(left: pd.Series, right: pd.Series) -> pd.Series:
+    """The length of a longest common subsequence for each pair of texts."""
+    return _for_each_pair(lambda a, b: len(b) - _last_row(a, b).bit_count(), left, right)
+
+
+def lcs_texts(left: pd.Series, right: pd.Series) -> pd.Series:
+    """A longest common subsequence for each pair of texts."""
+    return _for_each_pair(common_subsequence, left, right)
+
+
+def common_subsequence(left: str, right: str, trace_bits: int = TRACE_BITS) -> str:
+    """A longest common subsequence. Long pairs are halved first (Hirschberg, 1975)."""
+    if len(left) > 1 and len(left) * len(right) > trace_bits:
+        head, tail = left[: len(left) // 2], left[len(left) // 2 :]
+        totals = _lengths_by_end(head, right) + _lengths_by_end(tail[::-1], right[::-1])[::-1]
+        cut = int(totals.argmax())
+        halves = ((head, right[:cut]), (tail, right[cut:]))
+        return "".join(common_subsequence(*half, trace_bits) for half in halves)
+
+    rows = list(_bit_rows(left, right))
+    kept = []
+    row, column = len(left), len(right)
+    while row and column:
+        if left[row - 1] == right[column - 1]:
+            row, column = row - 1, column - 1
+            kept.append(left[row])
+        elif rows[row] >> (column - 1) & 1:
+            column -= 1
+        else:
+            row -= 1
+    return "".join(reversed(kept))
+
+
+def _for_each_pair(measure: Callable, left: pd.Series, right: pd.Series) -> pd.Series:
+    values = [None if pd.isna(a) or pd.isna(b) else measure(a, b) for a, b in zip(left, right)]
+    return pd.Series(values, dtype=object)
+
+
+def _bit_rows(left: str, right: str) -> Iterator[int]:
+    """The rows of the subsequence table as bit vectors (Crochemore et al., 2001).
+
+    Bit j is clear where the common length grows on reaching ``right[j]``.
+    """
+    places: dict[str, int] = {}
+    for place, character in enumerate(right):
+        places[character] = places.get(character, 0) | 1 << place
+    row = all_set = (1 << len(right)) - 1
+    yield row
+    for character in left:
+        matches = row & places.get(character, 0)
+        row = ((row + matches) | (row - matches)) & all_set
+        yield row
+
+
+def _last_row(left: str, right: str) -> int:
+    return deque(_bit_rows(left, right), maxlen=1)[0]
+
+
+def _lengths_by_end(left: str, right: str) -> np.ndarray:
+    """The common length of ``left`` and ``right[:j]`` for every j."""
+    packed = np.frombuffer(_last_row(left, right).to_bytes(len(right) // 8 + 1, "little"), np.uint8)
+    grows = np.unpackbits(packed, count=len(right), bitorder="little") == 0
+    return np.concatenate(([0], grows.cumsum()))
+
+
+def merge_links_by_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Within each batch, relink every ``node`` to the smallest ``root`` it is connected to."""
+    return map(_link_to_smallest, batches)
+
+
+def merge_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same across all batches of a task, whose size the caller has bounded."""
+    if parts := list(batches):
+        yield _link_to_smallest(pd.concat(parts))
+
+
+def _link_to_smallest(links: pd.DataFrame) -> pd.DataFrame:
+    ends, names = pd.factorize(pd.concat([links["node"], links["root"]]), sort=True)
+    ends = ends.reshape(2, -1)
+    own = np.arange(len(names))
+    root = own.copy()
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    moved = root != own
+    return pd.DataFrame({"node": names[moved], "root": names[root[moved]]})
+
+
+def assign_greedily(block: pa.Table) -> pa.Table:
+    """Link the records of one block. A row is a left record, a right one or two eligible codes."""
+    waiting = {"left": defaultdict(list), "right": defaultdict(list)}
+    partners = defaultdict(lambda: defaultdict(list))
+    for row in block.to_pylist():
+        if row["distance"] is not None:
+            partners[row["distance"]][row["left_code"]].append(waiting["right"][row["right_code"]])
+        else:
+            side = "right" if row["left_id"] is None else "left"
+            heapq.heappush(waiting[side][row[f"{side}_code"]], row[f"{side}_id"])
+
+    links = []
+    lefts = waiting["left"]
+    for distance in sorted(partners):
+        turns = sorted((lefts[code][0], code) for code in partners[distance] if lefts[code])
+        while turns:
+            _, code = heapq.heappop(turns)
+            rights = min(filter(None, partners[distance][code]), default=None)
+            if rights:
+                links.append((heapq.heappop(lefts[code]), heapq.heappop(rights), distance))
+                if lefts[code]:
+                    heapq.heappush(turns, (lefts[code][0], code))
+
+    fields = [("left_id", pa.int64()), ("right_id", pa.int64()), ("distance", pa.float64())]
+    return pa.Table.from_struct_array(pa.array(links, pa.struct(fields)))
