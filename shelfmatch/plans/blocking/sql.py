@@ -26,11 +26,11 @@ SELECT product_maker, count(DISTINCT product_id) AS product_count,
 FROM candidate GROUP BY product_maker"""
 
 _MAKER_DISTANCES = f"""(
-    SELECT listing_maker, product_maker,
-           ({sql.edits("listing_maker", "product_maker")})::INT AS edits,
-           edits / greatest(length(listing_maker), length(product_maker)) AS relative_distance
-    FROM {sql.LISTING_MAKERS} JOIN {sql.PRODUCT_MAKERS}
-    ON length(listing_maker) BETWEEN length(product_maker) / 2 AND length(product_maker) * 2)"""
+    SELECT *, edits / greatest(length(listing_maker), length(product_maker)) AS relative_distance
+    FROM (SELECT listing_maker, product_maker,
+                 ({sql.edits("listing_maker", "product_maker")})::INT AS edits
+          FROM {sql.LISTING_MAKERS} JOIN {sql.PRODUCT_MAKERS}
+          ON length(listing_maker) / length(product_maker) BETWEEN 0.5 AND 2))"""
 
 MAKER_FUZZY_JOIN_SQL = f"SELECT * FROM {_MAKER_DISTANCES} WHERE relative_distance <= 0.2"
 

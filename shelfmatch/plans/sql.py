@@ -12,6 +12,7 @@ _BREAKING = (
 )
 _NO_BREAK = r"\x{A0}\x{2007}\x{202F}"
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
+_NUMBER = r"^ *([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))? *$"
 
 TIE_ORDER = "product_name, model, family NULLS FIRST, maker, product_id"
 LISTINGS = "(SELECT DISTINCT * FROM listings)"
@@ -225,19 +226,21 @@ def matches(**settings: str | float) -> str:
 
 def with_money(listings: str = LISTINGS) -> str:
     """Adds ``decimals``, null for an unknown currency, and ``amount``, null for invalid money."""
-    return rf"""(
-    SELECT * EXCLUDE (number, digits, power) FROM (
-        SELECT *, regexp_extract(price, '^ *([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))? *$',
-                                 ['sign', 'whole', 'fraction', 'exponent']) AS number,
-               trim(number.whole || number.fraction, '0') AS digits,
-               coalesce(nullif(number.exponent, '')::DOUBLE, 0) + length(number.whole)
-                - length(rtrim(number.whole || number.fraction, '0')) AS power,
-               CASE WHEN number.whole || number.fraction = '' OR decimals IS NULL THEN NULL
+    parts = ", ".join(
+        f"regexp_extract(price, '{_NUMBER}', {group}) AS {name}"
+        for group, name in enumerate(("signed", "whole", "fraction", "exponent"), start=1)
+    )
+    return f"""(
+    SELECT * EXCLUDE (signed, whole, fraction, exponent, digits, power) FROM (
+        SELECT *, trim(whole || fraction, '0') AS digits,
+               coalesce(nullif(exponent, '')::DOUBLE, 0) + length(whole)
+                - length(rtrim(whole || fraction, '0')) AS power,
+               CASE WHEN whole || fraction = '' OR decimals IS NULL THEN NULL
                     WHEN digits = '' THEN 0
                     WHEN power >= -decimals AND power + length(digits) <= 15
-                    THEN (number.sign || digits || repeat('0', power::INT + 3))::DECIMAL(30) * 0.001
+                    THEN (signed || digits || repeat('0', power::INT + 3))::DECIMAL(30) * 0.001
                END::DECIMAL(18, 3) AS amount
-        FROM {listings} LEFT JOIN currencies USING (currency)))"""
+        FROM (SELECT *, {parts} FROM {listings} LEFT JOIN currencies USING (currency))))"""
 
 
 STAGES = stages()
