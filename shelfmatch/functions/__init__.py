@@ -1 +1 @@
-"""Column functions: text clean-up, string measures, money and the two match scores."""
+"""Column functions: text clean-up, string measures, dates and money."""

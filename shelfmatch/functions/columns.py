@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +18,18 @@ def int_div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor)).cast("int")
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def each_number(first: Column | int, last: Column | int, step: Column | int = 1) -> Column:
+    """A generator of the numbers from ``first`` to ``last``; of none if ``last`` is smaller."""
+    first, last = F.lit(first), F.lit(last)
+    return F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that later filters on them do not compute them again.
+    """Add costly columns so that they are computed exactly once per row.
 
-    Spark pushes a filter below a projection by copying the projected expressions into it. It
-    cannot do that with the output of a generator, so the columns go through a one-row ``inline``.
+    Spark copies a plain projection into the filters that it pushes down, and its generated code
+    defers a projection into the loop of a later join or ``explode``. Neither happens to the
+    output of a generator, so the columns go through a one-row ``inline``.
     """
     named = [column.alias(name) for name, column in columns.items()]
     return frame.select("*", F.inline(F.array(F.struct(*named))))

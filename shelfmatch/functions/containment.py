@@ -1,72 +1,56 @@
-"""Fuzzy containment of one token list (the needle) in another (the haystack)."""
+"""Fuzzy containment of one run of words (the needle) in another (the haystack).
+
+Texts are given as ``to_words`` makes them. Words match by their longest common subsequence, which
+Spark has no built-in for. Nested SQL lambdas can state it, but they are interpreted word by word
+and take several times as long as NumPy does on Arrow batches.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from shelfmatch.functions.columns import ColumnOrName, as_column, int_div
-from shelfmatch.functions.distance import edits_within
-from shelfmatch.functions.subsequence import token_lcs_length
+from shelfmatch.functions.columns import ColumnOrName
+from shelfmatch.kernels.containment import TokenRule, containments
 from shelfmatch.rules import AS_WRITTEN, DEFAULT_RULES, MatchRules
 
 
-def tokens_match(token: Column, word: Column, rules: MatchRules = DEFAULT_RULES) -> Column:
-    """Whether a needle token matches a haystack word under the token rule of ``rules``.
-
-    Under the documented rule the built-in edit distance settles nearly every pair: the common
-    length is at least the longer length less the edits, and at most half of both lengths less the
-    edits. Only what lies between these bounds needs the subsequence itself.
-    """
-    common = token_lcs_length(token, word)
-    if rules.token_rule == AS_WRITTEN:
-        return common * 5 < F.length(word)
-
-    edits = F.levenshtein(token, word)
-    longer = F.greatest(F.length(token), F.length(word))
-    bar = longer * rules.token_percent
-    return (
-        (token == word)
-        | ((longer - edits) * 100 > bar)
-        | (((F.length(token) + F.length(word) - edits) * 50 > bar) & (common * 100 > bar))
-    )
-
-
-def window_hits(
+def containment(
     needle: ColumnOrName, haystack: ColumnOrName, rules: MatchRules = DEFAULT_RULES
 ) -> Column:
-    """For each offset at which the needle fits into the haystack, how many of its tokens match.
+    """The share of the needle's tokens that match where it fits the haystack best, from 0 to 1.
 
-    Null if the needle fits nowhere or either side is null.
+    0 if the needle is empty or longer than the haystack; null if either is null.
     """
-    windows = F.array_size(haystack) - F.array_size(needle) + 1
-    percent = rules.token_percent
+    return phrase_containments(haystack, {"needle": needle}, {"share": ["needle"]}, rules)["share"]
 
-    def describe(token: Column, place: Column) -> Column:
-        most_edits = int_div(F.length(token) * (2 * (100 - percent)) - 1, percent)
-        words = F.slice(haystack, place + 1, windows)
-        return F.struct(token.alias("token"), most_edits.alias("most_edits"), words.alias("words"))
 
-    def add_token(hits: Column, step: Column) -> Column:
-        def add_word(count: Column, word: Column) -> Column:
-            matches = tokens_match(step["token"], word, rules)
-            if rules.token_rule != AS_WRITTEN:
-                # Most words are far from the token, and a bounded distance sees that at once.
-                matches = (edits_within(step["token"], word, step["most_edits"]) >= 0) & matches
-            return F.when(matches, count + 1).otherwise(count)
+def phrase_containments(
+    haystack: ColumnOrName,
+    fields: Mapping[str, ColumnOrName],
+    phrases: Mapping[str, Sequence[str]],
+    rules: MatchRules = DEFAULT_RULES,
+) -> Column:
+    """A struct with the containment of each phrase, which is some of the ``fields`` in a row.
 
-        return F.zip_with(hits, step["words"], add_word)
+    Each field is compared with the haystack once, however many phrases it is part of.
+    """
+    names, rule = list(fields), _token_rule(rules)
 
-    no_hits = F.array_repeat(F.lit(0), windows)
-    return F.when(windows > 0, F.aggregate(F.transform(needle, describe), no_hits, add_token))
+    def shares(*texts: pa.Array) -> pa.Array:
+        return containments(texts[0], dict(zip(names, texts[1:])), phrases, rule)
 
+    schema = StructType([StructField(name, DoubleType()) for name in phrases])
+    return F.arrow_udf(shares, schema)(haystack, *fields.values())
 
-def containment(
-    needle: ColumnOrName, haystack: ColumnOrName, rules: MatchRules = DEFAULT_RULES
-) -> Column:
-    """The share of the needle's tokens that match in its best window, from 0 to 1.
 
-    0 if the needle is empty or longer than the haystack; null if either is null.
-    """
-    share = F.try_divide(F.array_max(window_hits(needle, haystack, rules)), F.array_size(needle))
-    return F.when(F.isnotnull(needle) & F.isnotnull(haystack), F.coalesce(share, F.lit(0.0)))
+def _token_rule(rules: MatchRules) -> TokenRule:
+    if rules.token_rule == AS_WRITTEN:
+        return lambda common, token, word: 5 * common < word
+    percent = rules.token_percent
+    return lambda common, token, word: 100 * common > percent * np.maximum(token, word)

@@ -1,7 +1,7 @@
-"""Longest common subsequences, by code point.
+"""Longest common subsequences of raw texts, by code point.
 
-Matching compares short tokens and stays in the JVM with ``token_lcs_length``. Whole texts go
-through Arrow batches, where a bit-parallel pass handles a machine word of characters at a time.
+Spark has no built-in for them, so texts go through Arrow batches, where a bit-parallel pass
+handles a machine word of characters at a time.
 """
 
 from __future__ import annotations
@@ -9,39 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmatch import kernels
 from shelfmatch.functions.columns import ColumnOrName
+from shelfmatch.kernels.subsequence import common_lengths, common_subsequences
 
 DEFAULT_GATE = 0.20
 
 
-def token_lcs_length(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """Length of a longest common subsequence of two short strings, from built-ins alone.
-
-    While reading ``left``, ``ends[k]`` is the earliest place in ``right`` at which a common
-    subsequence of k characters can end (the threshold array of Hunt and Szymanski, 1977).
-    """
-
-    def read_character(ends: Column, character: Column) -> Column:
-        def earliest(end: Column, shorter_end: Column) -> Column:
-            found = F.position(character, right, shorter_end + 1)
-            return F.least(end, F.when(found > 0, found))
-
-        extended = F.zip_with(ends, F.array_prepend(ends, F.lit(None).cast("int")), earliest)
-        return F.filter(extended, lambda end: end.isNotNull())
-
-    characters = F.array_remove(F.split(left, ""), "")
-    return F.array_size(F.aggregate(characters, F.array(F.lit(0)), read_character)) - 1
-
-
 def lcs_length(left: ColumnOrName, right: ColumnOrName) -> Column:
     """Length of a longest common subsequence of two texts of any length; null for null."""
-    return F.pandas_udf(kernels.lcs_lengths, "int")(left, right)
+    return F.arrow_udf(common_lengths, "int")(left, right)
 
 
 def lcs_text(left: ColumnOrName, right: ColumnOrName) -> Column:
     """One longest common subsequence of two texts of any length; null for null."""
-    return F.pandas_udf(kernels.lcs_texts, "string")(left, right)
+    return F.arrow_udf(common_subsequences, "string")(left, right)
 
 
 def gate_subsequence(common: Column, left: ColumnOrName, gate: float = DEFAULT_GATE) -> Column:

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.columns import ColumnOrName
+from shelfmatch.functions.columns import ColumnOrName, each_number, evaluate_once
 
-# Everything but the letters, decimal digits and white space up to U+FFFF.
-_NOISE = r"[^\p{L}\p{Nd}\p{IsWhite_Space}&&[\x00-\x{FFFF}]]+"
+# Everything but the letters, decimal digits and white space up to U+FFFF. Like the next pattern,
+# it passes over plain ASCII before it looks up any Unicode property.
+_NOISE = r"[^\p{Alnum} ](?<![\p{L}\p{Nd}\p{IsWhite_Space}&&[\x00-\x{FFFF}]])"
 
-# A token starts and ends with a visible character. The three no-break spaces may lie inside it.
-_TOKEN = r"\P{IsWhite_Space}++(?:[\P{IsWhite_Space}\xA0\x{2007}\x{202F}]*\P{IsWhite_Space})?"
+# White space between tokens or at an end. No-break spaces alone do not part a token.
+_NO_BREAK = r"[\xA0\x{2007}\x{202F}]"
+_GAP = (
+    rf"(?! ?[!-~])(?<!{_NO_BREAK})"
+    rf"(?:{_NO_BREAK}*+\p{{IsWhite_Space}}++|\A{_NO_BREAK}++|{_NO_BREAK}++\z)"
+)
 
 
 def normalize(text: ColumnOrName) -> Column:
@@ -19,27 +24,42 @@ def normalize(text: ColumnOrName) -> Column:
     return F.lower(F.regexp_replace(text, _NOISE, ""))
 
 
-def split_tokens(normalized: ColumnOrName) -> Column:
-    """The words of an already normalised text, in order and with repeats."""
-    return F.regexp_extract_all(normalized, F.lit(_TOKEN), 0)
+def tidy_spaces(normalized: ColumnOrName) -> Column:
+    """The tokens of an already normalised text, joined by single spaces."""
+    return F.trim(F.regexp_replace(normalized, _GAP, " "))
+
+
+def to_words(text: ColumnOrName) -> Column:
+    """The tokens of a raw text, joined by single spaces; null for null."""
+    return tidy_spaces(normalize(text))
+
+
+def split_words(words: ColumnOrName) -> Column:
+    """The array of the tokens in a text that ``to_words`` made."""
+    return F.array_remove(F.split(words, " "), "")
 
 
 def tokenize(text: ColumnOrName) -> Column:
-    """The normalised words of a raw text; null for null."""
-    return split_tokens(normalize(text))
+    """The normalised words of a raw text, in order and with repeats; null for null."""
+    return split_words(to_words(text))
 
 
 def maker_key(manufacturer: ColumnOrName) -> Column:
     """A manufacturer's tokens joined by single spaces; empty if there are none or it is null."""
-    return F.concat_ws(" ", tokenize(manufacturer))
+    return F.coalesce(to_words(manufacturer), F.lit(""))
+
+
+def run_together(words: ColumnOrName) -> Column:
+    """A text that ``to_words`` made, without its spaces."""
+    return F.replace(words, F.lit(" "))
 
 
 def compact_code(*texts: ColumnOrName) -> Column:
-    """The tokens of the texts run together, so that ``QX 750`` and ``QX-750`` are one code.
+    """The tokens of raw texts run together, so that ``QX 750`` and ``QX-750`` are one code.
 
     A null text adds nothing.
     """
-    return F.concat_ws("", *[tokenize(text) for text in texts])
+    return run_together(to_words(F.concat_ws(" ", *texts)))
 
 
 def substrings(text: ColumnOrName, width: Column | int, step: Column | int = 1) -> Column:
@@ -50,11 +70,22 @@ def substrings(text: ColumnOrName, width: Column | int, step: Column | int = 1)
     return F.coalesce(pieces, F.array())
 
 
-def token_runs(tokens: ColumnOrName, longest: int = 3) -> Column:
-    """Every run of up to ``longest`` neighbouring tokens, joined: the ways a code may be split."""
+def with_substrings(
+    frame: DataFrame, text: str, width: Column | int, step: Column | int = 1
+) -> DataFrame:
+    """The same as rows, each a ``piece`` with its ``place`` from 0. This form is compiled."""
+    placed = frame.withColumn("place", each_number(0, F.length(text) - width, step))
+    return placed.withColumn("piece", F.substring(text, F.col("place") + 1, width))
 
-    def runs_from(_: Column, place: Column) -> Column:
-        sizes = range(1, longest + 1)
-        return F.array(*[F.array_join(F.slice(tokens, place + 1, size), "") for size in sizes])
 
-    return F.array_distinct(F.flatten(F.transform(tokens, runs_from)))
+def with_word_runs(frame: DataFrame, words: ColumnOrName, longest: int = 3) -> DataFrame:
+    """A row for every ``run`` of up to ``longest`` neighbouring words, joined without spaces.
+
+    These are the ways in which a code may have been split. The last words' runs come repeatedly.
+    """
+    placed = evaluate_once(frame, _tokens=split_words(words)).withColumn(
+        "_first", each_number(0, F.array_size("_tokens") - 1)
+    )
+    neighbours = [F.get("_tokens", F.col("_first") + step) for step in range(longest)]
+    runs = [F.concat_ws("", *neighbours[:size]) for size in range(1, longest + 1)]
+    return placed.select(*frame.columns, F.explode(F.array(*runs)).alias("run"))

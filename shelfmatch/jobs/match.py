@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmatch.operators.catalog import Catalog
 from shelfmatch.operators.matching import Matcher
-from shelfmatch.operators.records import Catalog
 from shelfmatch.rules import DEFAULT_RULES, MatchRules
 from shelfmatch.sources import json_lines
 from shelfmatch.sources.currencies import iso_currencies

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.money import AMOUNT_TYPE
+from shelfmatch.operators.catalog import Catalog
 from shelfmatch.operators.matching import Matcher
 from shelfmatch.operators.prices import OFFER, with_valid_money
-from shelfmatch.operators.records import Catalog
 from shelfmatch.rules import DEFAULT_RULES, MatchRules
 from shelfmatch.sources.store import AppendTable, KeyedTable
 from shelfmatch.sources.workspace import materialize

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.money import parse_amount
-from shelfmatch.functions.text import normalize, split_tokens, tokenize
 from shelfmatch.learning import classifier
 from shelfmatch.learning.classifier import term
+from shelfmatch.operators.records import with_maker_forms, with_title_forms
 
 
 def listing_terms() -> Column:
@@ -16,24 +16,28 @@ def listing_terms() -> Column:
 
     Numbers are masked, since a model code says nothing about what is sold with it.
     """
-    words = split_tokens(F.regexp_replace(normalize("title"), r"\d+", "0"))
-    seller_words = F.transform(tokenize("manufacturer"), lambda word: term("seller", word))
+    words = F.split(F.regexp_replace("title_words", r"\d+", "0"), " ")
+    seller = term("seller", F.replace("listing_maker", F.lit(" "), F.lit(" seller=")))
     price_range = F.concat("currency", F.floor(F.log2(parse_amount("price"))).cast("string"))
-    names_seller = F.contains(normalize("title"), normalize("manufacturer"))
+    names_seller = F.contains("title_text", "listing_maker_text")
     return F.concat(
         words,
-        F.coalesce(seller_words, F.array()),
+        F.coalesce(F.split(seller, " "), F.array()),
         F.array(term("price", price_range), term("names_seller", names_seller)),
     )
 
 
 def train_accessory_filter(labelled: DataFrame, path: str) -> None:
     """Fit on listings that have a title and a known ``is_accessory``, and save the model."""
-    examples = labelled.where(F.isnotnull("title") & F.isnotnull("is_accessory"))
-    classifier.train(examples.withColumn("terms", listing_terms()), "is_accessory", path)
+    examples = labelled.where(F.isnotnull("is_accessory"))
+    classifier.train(_with_terms(examples), "is_accessory", path)
 
 
 def score_accessories(listings: DataFrame, path: str) -> DataFrame:
     """The listings that have a title, with the ``probability`` that they offer an accessory."""
-    titled = listings.where(F.isnotnull("title")).withColumn("terms", listing_terms())
-    return classifier.predict(titled, path).drop("terms")
+    return classifier.predict(_with_terms(listings), path).select(*listings.columns, "probability")
+
+
+def _with_terms(listings: DataFrame) -> DataFrame:
+    titled = with_title_forms(with_maker_forms(listings.where(F.isnotnull("title"))))
+    return titled.withColumn("terms", listing_terms())

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.settings import ROWS_PER_TASK
+from shelfmatch.sources.workspace import materialize_and_measure
+
 # Hashing fixes the model's size however many different words the data holds.
 HASHED_FEATURES = 2**15
 HELD_OUT_EVERY = 5
@@ -33,8 +38,11 @@ def train(examples: DataFrame, label: str, path: str) -> None:
         F.array().cast("array<string>"), F.col("id").cast("double")
     )
     labelled = examples.select("terms", F.col(label).cast("double").alias("label")).union(prior)
+    # Every iteration runs one task per partition, so there are only as many as the rows need.
+    hashed, total = materialize_and_measure(_hashed(labelled).drop("terms"), rows=F.count("*"))
+    partitions = math.ceil(total.rows / ROWS_PER_TASK.value(examples.sparkSession))
     learner = LogisticRegression(regParam=0.0005, standardization=False, maxIter=40, tol=1e-4)
-    learner.fit(_hashed(labelled)).save(path)
+    learner.fit(hashed.coalesce(partitions)).save(path)
 
 
 def predict(rows: DataFrame, path: str) -> DataFrame:

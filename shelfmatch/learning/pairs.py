@@ -6,27 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.columns import evaluate_once
-from shelfmatch.functions.text import token_runs
+from shelfmatch.functions.text import run_together, split_words
 from shelfmatch.learning import classifier
 from shelfmatch.learning.accessories import listing_terms
 from shelfmatch.learning.classifier import term
 from shelfmatch.operators import scoring
-from shelfmatch.operators.matching import Matcher
+from shelfmatch.operators.matching import Matcher, keep_best
+from shelfmatch.operators.records import with_title_forms
 from shelfmatch.operators.search import Search
 from shelfmatch.operators.skew import Lookup
 
-# A model code of up to three tokens, and the word after it.
-_LONGEST_RUN = 4
+# In a crowded block, a model code is looked up by this many of its first characters.
+_OPENING = 8
 
 
 def train_pair_classifier(labelled: DataFrame, path: str) -> None:
     """Fit on prepared pairs with ``is_match``, and save the model."""
-    classifier.train(_with_terms(_with_code_endings(labelled)), "is_match", path)
+    classifier.train(_with_terms(_with_code_ending(labelled)), "is_match", path)
 
 
 def score_pairs(pairs: DataFrame, path: str) -> DataFrame:
     """Add to prepared pairs the ``probability`` that the listing offers the product."""
-    return classifier.predict(_with_terms(_with_code_endings(pairs)), path)
+    return classifier.predict(_with_terms(_with_code_ending(pairs)), path)
 
 
 def likeliest_products(matcher: Matcher, path: str) -> DataFrame:
@@ -36,60 +37,61 @@ def likeliest_products(matcher: Matcher, path: str) -> DataFrame:
     probability 0. The classifier judges all the others, so the work follows the codes that titles
     mention and not the size of the blocks.
     """
-    with_runs = matcher.blocked.withColumn("title_runs", token_runs("title_tokens", _LONGEST_RUN))
-    blocked = evaluate_once(with_runs, title_code=F.array_join("title_tokens", ""))
-    search = Search(_codes, as_tokens=False, as_substrings=True, words="title_runs")
-    pairs = matcher.pairs(search, blocked).where(F.contains("title_code", _model_code()))
-    named = _with_code_endings(pairs).where(F.array_size("code_endings") > 0)
-    judged = classifier.predict(_with_terms(named), path)
-
-    entries = matcher.catalog.entries.rows
+    blocked = matcher.in_blocks(matcher.listings)
+    titles = evaluate_once(with_title_forms(blocked), title_code=run_together("title_words"))
+    wanted = Search(_code_openings, as_tokens=False, as_substrings=True, words="title_openings")
+    pairs = matcher.pairs(_with_title_openings(titles), wanted)
+    named = _with_code_ending(pairs.where(F.contains("title_code", run_together("model_words"))))
+    judged = classifier.predict(_with_terms(named.where(F.isnotnull("code_ending"))), path)
+
+    entries = matcher.catalog.entries.gathered()
     first_products = Lookup(entries.groupBy("product_maker").agg(F.min("product").alias("product")))
-    unnamed = first_products.join(matcher.blocked, ["product_maker"])
-    columns = ["listing_id", "product", "probability"]
-    likeliest = F.min(F.struct(F.negative("probability"), "product", "probability"))
-    return (
-        judged.select(columns)
-        .union(unnamed.withColumn("probability", F.lit(0.0)).select(columns))
-        .groupBy("listing_id")
-        .agg(likeliest.alias("best"))
-        .select("listing_id", "best.product.product_id", "best.probability")
-    )
+    unnamed = first_products.join(blocked, ["product_maker"], key_counts=matcher.blocks.rows)
+    columns = ["listing_id", "product"]
+    both = judged.select(*columns, "probability").union(unnamed.select(*columns, F.lit(0.0)))
+    return keep_best(both, score="probability").drop("product_name")
+
 
+def _code_openings(entries: DataFrame) -> DataFrame:
+    opening = F.left(run_together("model_words"), F.lit(_OPENING)).alias("needle")
+    return entries.where("model_words != ''").select("product_maker", "product_id", opening)
 
-def _model_code() -> Column:
-    return F.nullif(F.array_join("model_tokens", ""), F.lit(""))
 
+def _with_title_openings(listings: DataFrame) -> DataFrame:
+    """Add ``title_openings``: for each word, the characters from there on without spaces."""
 
-def _codes(entries: DataFrame) -> DataFrame:
-    coded = entries.where(_model_code().isNotNull())
-    return coded.select("product_maker", "product_id", F.array(_model_code()).alias("needle"))
+    def opening(_: Column, place: Column) -> Column:
+        return F.left(F.concat_ws("", F.slice("tokens", place + 1, _OPENING)), F.lit(_OPENING))
+
+    return (
+        listings.withColumn("tokens", split_words("title_words"))
+        .withColumn("title_openings", F.array_join(F.transform("tokens", opening), " "))
+        .drop("tokens")
+    )
 
 
-def _with_code_endings(pairs: DataFrame) -> DataFrame:
-    """Add ``code_endings``: what follows the model code in the runs of title tokens it starts.
+def _with_code_ending(pairs: DataFrame) -> DataFrame:
+    """Add ``code_ending``: what follows the model code where a title word starts it, else null.
 
-    An empty ending means that the code stands alone. The others tell a colour or region suffix,
-    which leaves the product the same, from a mark such as "II" that makes it another.
+    That is the rest of the word or, if the code stands alone, a space and the next word. It tells
+    a colour or region suffix, which leaves the product the same, from a mark such as "II" that
+    makes it another. Normalised text has no characters that a pattern would have to escape.
     """
-    code = _model_code()
-    runs = F.filter(token_runs("title_tokens", _LONGEST_RUN), lambda run: run.startswith(code))
-    endings = F.transform(runs, lambda run: F.substr(run, F.length(code) + 1))
-    is_named = F.contains(F.array_join("title_tokens", ""), code)
-    return evaluate_once(pairs, code_endings=F.when(is_named, endings).otherwise(F.array()))
+    code = run_together("model_words")
+    loosely = F.array_join(F.split(code, ""), " ?")
+    pattern = F.concat(F.lit("(?<![^ ])"), loosely, F.lit("(?=( ?[^ ]*))"))
+    endings = F.regexp_extract_all("title_words", pattern, 1)
+    return evaluate_once(pairs, code_ending=F.when(code != "", F.array_min(endings)))
 
 
 def _with_terms(pairs: DataFrame) -> DataFrame:
-    evidence = [f"has_{name}" for name in (*scoring.PHRASES, *scoring.FIELDS)] + ["penalty"]
-    is_named = F.array_size("code_endings") > 0
-    stands_alone = F.array_contains("code_endings", "")
-    ending = F.regexp_replace(F.get(F.array_remove("code_endings", ""), 0), r"\d+", "0")
+    ending = F.col("code_ending")
     terms = F.array(
-        *[term(name, F.col(name)) for name in evidence],
+        *[term(name, flag) for name, flag in scoring.evidence().items()],
         *[term(name, scoring.cheap_test(name)) for name in scoring.CHEAP_TESTS],
         term("no_family", F.isnull("family_text")),
-        term("code_named", is_named),
-        term("code_alone", stands_alone),
-        F.when(stands_alone, term("code_before", ending)).otherwise(term("code_suffix", ending)),
+        term("code_named", ending.isNotNull()),
+        term("code_alone", F.substring_index(ending, " ", 1) == ""),
+        term("code_ending", F.regexp_replace(ending, r"\d+", "0")),
     )
     return scoring.with_similarity(pairs).withColumn("terms", F.concat(terms, listing_terms()))

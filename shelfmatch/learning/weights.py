@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.operators import scoring
 from shelfmatch.operators.matching import Matcher
+from shelfmatch.operators.records import with_title_forms
 from shelfmatch.operators.search import SUBSTRING_PAIRS
 from shelfmatch.operators.skew import Lookup
 from shelfmatch.sources.workspace import materialize
@@ -49,13 +50,13 @@ def _count_test_patterns(matcher: Matcher) -> dict[tuple[bool, ...], int]:
     if the other two failed. The few pairs that do name a model or family are then moved over.
     """
     tests = [scoring.cheap_test(name) for name in scoring.CHEAP_TESTS]
-    maker_tests, (model_test, family_test) = tests[:2], tests[2:]
-    spellings = matcher.catalog.entries.rows.groupBy("product_maker", "maker_text")
+    blocked = with_title_forms(matcher.in_blocks(matcher.listings))
+    spellings = matcher.catalog.entries.gathered().groupBy("product_maker", "maker_text")
     by_spelling = Lookup(spellings.agg(F.sum("copies").alias("copies")))
-    everything = by_spelling.join(matcher.blocked, ["product_maker"]).select(
-        F.array(*maker_tests, F.lit(False), F.lit(False)).alias("pattern"), "copies"
+    everything = by_spelling.join(blocked, ["product_maker"]).select(
+        F.array(*tests[:2], F.lit(False), F.lit(False)).alias("pattern"), "copies"
     )
-    named = matcher.pairs(SUBSTRING_PAIRS).where(model_test | family_test)
+    named = matcher.pairs(blocked, SUBSTRING_PAIRS).where(scoring.names_model_or_family())
     totals = everything.union(named.select(F.array(*tests), "copies")).groupBy("pattern")
 
     counts = Counter()
@@ -86,8 +87,7 @@ def learn_score_weights(labelled: DataFrame, ridge: float = 0.005) -> DataFrame:
     The logistic model minimises the mean log loss plus ``ridge`` times the squared weights, the
     intercept excepted. There are no rows unless both labels occur.
     """
-    features = {name: F.col(f"has_{name}") for name in (*scoring.PHRASES, *scoring.FIELDS)}
-    features["penalty"] = F.col("penalty") != 0
+    features = scoring.evidence()
     patterns = scoring.with_similarity(labelled).groupBy(*features.values(), "is_match").count()
     table = np.array(sorted(patterns.collect()), float).reshape(-1, len(features) + 2)
     flags, labels, counts = table[:, :-2], table[:, -2], table[:, -1]

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmatch import kernels
+from shelfmatch.kernels.links import assign_greedily
 from shelfmatch.operators.ranking import with_group_position
 from shelfmatch.operators.skew import Lookup
 from shelfmatch.settings import ROWS_PER_TASK
@@ -49,7 +49,7 @@ def _stack(*frames: DataFrame) -> DataFrame:
 
 def _settle_blocks(rows: DataFrame) -> DataFrame:
     schema = "left_id bigint, right_id bigint, distance double"
-    return rows.groupBy("block").applyInArrow(kernels.assign_greedily, schema)
+    return rows.groupBy("block").applyInArrow(assign_greedily, schema)
 
 
 def _accept_mutual_choices(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,7 @@
 """Blocking: which catalog makers a listing's manufacturer may stand for.
 
-Blocks are found among distinct maker keys, never among records, and through the token index,
-never by trying all pairs of keys.
+Blocks are found among distinct manufacturers, never among records, and through an index, never
+by trying all pairs of them.
 """
 
 from __future__ import annotations
@@ -10,63 +10,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.columns import evaluate_once
-from shelfmatch.functions.text import split_tokens
-from shelfmatch.operators.records import Catalog
-from shelfmatch.operators.scoring import BEST_CHEAP_WITHOUT_MAKER, FIELDS, block_score
-from shelfmatch.operators.token_index import (
-    anchor_tokens,
-    build_index,
-    enclosing_words,
-    similar_words,
-    words_of,
-)
+from shelfmatch.functions.text import split_words
+from shelfmatch.operators import token_index
+from shelfmatch.operators.records import with_maker_forms, with_title_forms
+from shelfmatch.operators.scoring import BEST_CHEAP_WITHOUT_MAKER, FIELD_WORDS, block_score
+from shelfmatch.operators.skew import Lookup
 from shelfmatch.rules import DEFAULT_RULES, DOCUMENTED, MatchRules
 
 
-def join_makers(
-    listing_makers: DataFrame, product_makers: DataFrame, rules: MatchRules = DEFAULT_RULES
-) -> DataFrame:
-    """Join distinct ``listing_maker`` and ``product_maker`` keys under the documented rule.
+def count_spellings(listings: DataFrame) -> DataFrame:
+    """Each raw ``manufacturer`` with its ``row_count`` and its two compared forms.
 
-    Returns the columns of both sides and ``block_score``, for scores above the block cut-off.
+    This reads a single column, and cleans a manufacturer once however many listings have it.
     """
-    if rules.token_rule != DOCUMENTED:
-        raise ValueError("under this token rule nearly all makers pair; use blocks_to_score")
-    anchors = anchor_tokens(
-        product_makers, split_tokens("product_maker"), product_makers.columns, rules.block_cutoff
-    )
-    words = listing_makers.withColumn("word", F.explode(split_tokens("listing_maker")))
-    index = similar_words(words.select("word").distinct(), anchors, rules)
-    return _above_block_cutoff(words.join(index, "word").drop("word", "token"), rules)
+    named = listings.where(F.isnotnull("manufacturer"))
+    return with_maker_forms(named.groupBy("manufacturer").agg(F.count("*").alias("row_count")))
+
+
+class MakerIndex:
+    """Distinct ``product_maker`` keys, filed under the deletion variants of their rarest words."""
+
+    def __init__(self, product_makers: DataFrame, rules: MatchRules = DEFAULT_RULES):
+        if rules.token_rule != DOCUMENTED:
+            raise ValueError("under this token rule nearly all makers pair; use substring_blocks")
+        self._rules = rules
+        anchors = token_index.anchor_tokens(
+            product_makers, split_words("product_maker"), product_makers.columns, rules.block_cutoff
+        )
+        self._variants = Lookup(token_index.with_variants(anchors, "token", rules).drop("token"))
 
+    def blocks(self, listing_makers: DataFrame) -> DataFrame:
+        """Pair distinct rows that have a ``listing_maker`` with the makers that it contains.
 
-def blocks_to_score(listings: DataFrame, catalog: Catalog, rules: MatchRules) -> DataFrame:
-    """The blocks of prepared listings, each with the ``entry_count`` of its catalog maker.
+        Returns the columns of both sides and ``block_score``, for scores above the block cut-off.
+        """
+        words = listing_makers.withColumn("word", F.explode(split_words("listing_maker")))
+        if self._variants.is_small:
+            candidates = self._look_up(words)
+        else:
+            # Variants now have to be shuffled, so they are made only once for each word.
+            related = self._look_up(words.select("word").distinct()).distinct()
+            candidates = Lookup(related).join(words, ["word"])
+        return _above_block_cutoff(candidates.drop("word"), self._rules)
+
+    def _look_up(self, words: DataFrame) -> DataFrame:
+        variants = token_index.with_variants(words, "word", self._rules)
+        return self._variants.join(variants, ["variant"]).drop("variant")
+
+
+def substring_blocks(
+    listings: DataFrame, product_makers: DataFrame, entries: DataFrame, rules: MatchRules
+) -> DataFrame:
+    """Those blocks in which some pair can pass the cheap cut-off, which rests on plain substrings.
 
-    The as-written rule pairs nearly every maker with every other. Under it, only those blocks
-    are returned in which some pair can pass the cheap cut-off, which rests on plain substrings.
+    This is for the as-written rule, which by itself pairs nearly every maker with every other.
     """
-    listing_makers = listings.select("listing_maker").distinct()
-    product_makers = catalog.makers().drop("product_count")
-    if rules.token_rule == DOCUMENTED:
-        return join_makers(listing_makers, product_makers, rules)
-
-    key_pairs = enclosing_words(
-        listing_makers.select(F.col("listing_maker").alias("word")),
-        product_makers.select(F.col("product_maker").alias("token")),
-    ).toDF("listing_maker", "product_maker")
+    spellings = count_spellings(listings)
+    candidates = token_index.enclosing_words(
+        spellings.withColumn("word", F.col("listing_maker")),
+        product_makers.withColumn("token", F.col("product_maker")),
+    ).drop("word", "token")
     if rules.cheap_cutoff < BEST_CHEAP_WITHOUT_MAKER:
-        key_pairs = key_pairs.unionByName(_makers_linked_by_titles(listings, catalog))
-    return _above_block_cutoff(key_pairs.join(product_makers, "product_maker"), rules)
+        linked = _makers_linked_by_titles(listings, entries).join(spellings, "manufacturer")
+        candidates = candidates.unionByName(linked.join(product_makers, "product_maker"))
+    return _above_block_cutoff(candidates, rules)
 
 
-def _makers_linked_by_titles(listings: DataFrame, catalog: Catalog) -> DataFrame:
-    """The pairs of maker keys for which some title may contain a field of some product."""
-    fields = F.array(*[f"{field}_tokens" for field in FIELDS])
-    needles = catalog.entries.rows.select("product_maker", F.explode(fields).alias("needle"))
-    words = listings.select("listing_maker", words_of("title_tokens")).distinct()
-    index = build_index(words, needles.distinct(), [enclosing_words], least_share=1.0)
-    return words.join(index, "word").drop("word")
+def _makers_linked_by_titles(listings: DataFrame, entries: DataFrame) -> DataFrame:
+    """The manufacturers and makers for which some title may contain a field of some product."""
+    fields = F.explode(F.array(*FIELD_WORDS.values())).alias("needle")
+    needles = entries.select("product_maker", fields).distinct()
+    words = with_title_forms(listings).select("manufacturer", token_index.words_of("title_words"))
+    index = token_index.build_index(words, needles, [token_index.enclosing_words], least_share=1.0)
+    return Lookup(index).join(words.distinct(), ["word"]).drop("word").distinct()
 
 
 def _above_block_cutoff(candidates: DataFrame, rules: MatchRules) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch import kernels
+from shelfmatch.kernels.links import merge_links, merge_links_by_batch
 from shelfmatch.operators.skew import Lookup
 from shelfmatch.settings import ROWS_PER_TASK
 from shelfmatch.sources.workspace import materialize
@@ -49,9 +49,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     schema = links.schema
     while True:
         links = materialize(
-            links.mapInPandas(kernels.merge_links_by_batch, schema)
+            links.mapInPandas(merge_links_by_batch, schema)
             .repartition(tasks, "node")
-            .mapInPandas(kernels.merge_links, schema)
+            .mapInPandas(merge_links, schema)
         )
         if _are_stars(links):
             return links

@@ -15,9 +15,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.columns import evaluate_once, int_div
+from shelfmatch.functions.columns import each_number, evaluate_once, int_div
 from shelfmatch.functions.distance import edits_within
-from shelfmatch.functions.text import substrings
+from shelfmatch.functions.text import substrings, with_substrings
 from shelfmatch.operators.skew import Lookup, fan_out
 from shelfmatch.settings import DIRECT_GROUP_SIZE
 from shelfmatch.sources.workspace import materialize
@@ -84,6 +84,37 @@ def near_join(
     return _verified(_plausible(joined, on, tolerance).drop("piece").distinct(), on, tolerance)
 
 
+def near_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: tuple[str, str],
+    tolerance: Tolerance,
+    by: Sequence[str],
+) -> DataFrame:
+    """``near_join`` for many facts, which may repeat, and distinct lookup rows in small groups.
+
+    A fact is compared directly with those of its group whose length is in reach, so the facts
+    need not be shuffled. Only groups above ``DIRECT_GROUP_SIZE`` are joined on pieces.
+    """
+    fact_key, lookup_key = on
+    limit = DIRECT_GROUP_SIZE.value(facts.sparkSession)
+    lookup = materialize(lookup)
+    crowded = Lookup(lookup.groupBy(*by).count().where(F.col("count") > limit).drop("count"))
+
+    length = F.length(lookup_key)
+    in_reach = each_number(length - tolerance.edits(length), tolerance.longest_partner(length))
+    by_length = Lookup(crowded.join(lookup, by, "left_anti").withColumn("length", in_reach))
+    candidates = by_length.join(facts.withColumn("length", F.length(fact_key)), [*by, "length"])
+    near = _verified(_plausible(candidates, on, tolerance).drop("length"), on, tolerance)
+    if not crowded.measured.row_count:
+        return near
+
+    facts = crowded.join(facts, by)
+    keys = facts.select(*by, fact_key).distinct()
+    near_keys = Lookup(near_join(keys, crowded.join(lookup, by), on, tolerance, by))
+    return near.unionByName(near_keys.join(facts, [*by, fact_key]))
+
+
 def near_pairs(
     keys: DataFrame, key: str, tolerance: Tolerance, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -212,13 +243,13 @@ def _link_by_rare_pieces(texts: DataFrame, by: Sequence[str], tolerance: Toleran
     Titles share their stock phrases, so evenly cut pieces would pair most of a group.
     """
     width = max(1, math.floor(Fraction(2, 5) / tolerance.fraction))
-    length = F.length("text")
-    windows = texts.select(
+    windows = with_substrings(evaluate_once(texts, length=F.length("text")), "text", width).select(
         *by,
         "id",
-        length.alias("length"),
-        F.when(length <= _SHORT_TEXT, F.col("text")).alias("text"),
-        F.posexplode(substrings("text", width)).alias("place", "piece"),
+        "length",
+        F.when(F.col("length") <= _SHORT_TEXT, F.col("text")).alias("text"),
+        "place",
+        "piece",
     )
     uses = Lookup(windows.groupBy(*by, "piece").count().where("count > 1"))
     rarest_first = Window.partitionBy("id").orderBy(F.asc_nulls_first("count"), "place")

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+from copy import copy
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.text import maker_key
-from shelfmatch.operators import scoring
-from shelfmatch.operators.blocking import blocks_to_score
+from shelfmatch.functions.columns import ColumnOrName, as_column
+from shelfmatch.operators import scoring, search
+from shelfmatch.operators.catalog import Catalog
 from shelfmatch.operators.ranking import first_rows
-from shelfmatch.operators.records import SCORED_FIELDS, TIE_ORDER, Catalog, prepare_listings
-from shelfmatch.operators.search import (
-    STRONG_PAIRS,
-    SUBSTRING_PAIRS,
-    Search,
-    leading_pairs,
-    search_blocks,
+from shelfmatch.operators.records import (
+    SCORED_FIELDS,
+    TIE_ORDER,
+    is_usable_listing,
+    with_title_forms,
 )
-from shelfmatch.operators.skew import Lookup
+from shelfmatch.operators.skew import Lookup, spread_if_small
 from shelfmatch.rules import DEFAULT_RULES, DOCUMENTED, MatchRules
 from shelfmatch.settings import DIRECT_GROUP_SIZE
 
@@ -34,141 +34,149 @@ def match_listings(
 class Matcher:
     """The stages of matching one set of listings against a catalog.
 
-    ``listings`` needs ``listing_id``, ``title`` and ``manufacturer``. Creating the matcher finds
-    the blocks, which all stages share. A pair holds the columns of the prepared listing, of its
-    block and of the catalog entry.
+    ``listings`` needs ``listing_id``, ``title`` and ``manufacturer``; repeated rows count once.
+    Creating the matcher finds the blocks, which all stages share. A pair holds the columns of the
+    prepared listing, of its block and of the catalog entry. Under the as-written rule, blocks in
+    which no pair can pass the cheap cut-off are left out.
     """
 
     def __init__(self, listings: DataFrame, catalog: Catalog, rules: MatchRules = DEFAULT_RULES):
         self.catalog = catalog
         self.rules = rules
-        self.listings = prepare_listings(listings)
-        self.blocks = Lookup(
-            blocks_to_score(self.listings, catalog, rules), most_entries=F.max("entry_count")
-        )
+        self.blocks = Lookup(catalog.blocks(listings, rules), most_entries=F.max("entry_count"))
+        self._delivered = spread_if_small(listings, "listing_id")
 
     @cached_property
-    def blocked(self) -> DataFrame:
-        """Each prepared listing once for every catalog maker in whose block it falls."""
-        return self.blocks.join(self.listings, ["listing_maker"])
-
-    def pairs(self, search: Search | None = None, blocked: DataFrame | None = None) -> DataFrame:
-        """The pairs of the blocks, or of those rows of them that are given as ``blocked``.
-
-        With a ``search``, only makers with at most ``DIRECT_GROUP_SIZE`` entries are expanded in
-        full; crowded makers contribute the pairs that the search finds.
+    def listings(self) -> DataFrame:
+        """The listings, usable or not, with one row per ``listing_id``."""
+        return self._delivered.dropDuplicates(["listing_id"])
+
+    def with_similarity_cutoff(self, cutoff: float) -> Matcher:
+        """A matcher with another similarity cut-off, which reuses this one's blocks."""
+        other = copy(self)
+        other.rules = replace(self.rules, similarity_cutoff=cutoff)
+        return other
+
+    def in_blocks(self, listings: DataFrame) -> DataFrame:
+        """Each of these usable listings once for every catalog maker in whose block it falls."""
+        usable = listings.where(is_usable_listing())
+        return self.blocks.join(usable, ["manufacturer"], key_counts=self.blocks.rows)
+
+    def pairs(self, blocked: DataFrame, wanted: search.Search | None = None) -> DataFrame:
+        """Pair rows of ``in_blocks`` with the catalog entries of their blocks.
+
+        If only the pairs of a search are ``wanted``, makers with more than ``DIRECT_GROUP_SIZE``
+        entries are not expanded in full but contribute the pairs that the search finds.
         """
-        blocked = self.blocked if blocked is None else blocked
         entries = self.catalog.entries
         limit = DIRECT_GROUP_SIZE.value(blocked.sparkSession)
-        if search is None or (self.blocks.measured.most_entries or 0) <= limit:
-            return entries.join(blocked, ["product_maker"])
+        if wanted is None or (self.blocks.measured.most_entries or 0) <= limit:
+            return entries.join(blocked, ["product_maker"], key_counts=self.blocks.rows)
 
         is_crowded = F.col("entry_count") > limit
         crowded_makers = self.blocks.rows.where(is_crowded).select("product_maker").distinct()
         crowded_entries = Lookup(crowded_makers).join(entries.rows, ["product_maker"])
-        found = search_blocks(blocked.where(is_crowded), crowded_entries, search, self.rules)
-        direct = entries.join(blocked.where(~is_crowded), ["product_maker"])
+        found = search.search_blocks(blocked.where(is_crowded), crowded_entries, wanted, self.rules)
+        direct = entries.join(
+            blocked.where(~is_crowded),
+            ["product_maker"],
+            key_counts=self.blocks.rows.where(~is_crowded),
+        )
         return direct.unionByName(entries.join(found, ["product_maker", "product_id"]))
 
     def cheap_pairs(self) -> DataFrame:
         """The pairs whose ``cheap_score`` is above the cheap cut-off."""
-        return self._above_cheap_cutoff(self.pairs(self._cheap_search()))
+        return self._cheap_pairs(self.listings, self._cheap_search())
 
-    def qualifying_pairs(self, leading: int | None = None) -> DataFrame:
-        """The pairs above both cut-offs, with their ``similarity``.
+    def qualifying_pairs(self) -> DataFrame:
+        """The pairs above both cut-offs, with their ``similarity``."""
+        return self._qualifying_pairs(self.listings, self._cheap_search())
 
-        A caller that needs only each listing's best few says how many in ``leading``; pairs
-        behind those may then be missing.
-        """
-        cutoff = self.rules.similarity_cutoff
-        needs_model = cutoff >= scoring.BEST_SIMILARITY_WITHOUT_MODEL
-        search = self._cheap_search()
-        if self.rules.token_rule == DOCUMENTED and needs_model:
-            search = STRONG_PAIRS
-        elif self.rules.token_rule == DOCUMENTED and leading:
-            search = leading_pairs(leading)
-
-        pairs = self._above_cheap_cutoff(self.pairs(search))
-        if cutoff >= scoring.BEST_SIMILARITY_WITHOUT_FAMILY:
-            pairs = pairs.where(F.isnotnull("family_text"))
-        scored = scoring.with_similarity(pairs, self.rules, require_model=needs_model)
-        return scored.where(F.col("similarity") > cutoff)
+    def contenders(self) -> DataFrame:
+        """Qualifying pairs among which each listing's best one is, perhaps more than once."""
+        is_documented = self.rules.token_rule == DOCUMENTED
+        wanted = search.leading_pairs(1) if is_documented else self._cheap_search()
+        return self._qualifying_pairs(self._delivered, wanted)
 
     def best(self, *columns: str) -> DataFrame:
-        """One row per matched ``listing_id``, even where the listing was delivered repeatedly.
+        """One row per matched ``listing_id``.
 
         It holds the listing's ``columns``, ``product_id``, ``product_name`` and ``similarity``.
         """
-        return keep_best(self.qualifying_pairs(leading=1), *columns)
-
-    def unmatched(self, listings: DataFrame) -> DataFrame:
-        """Those of the given rows whose ``listing_id`` gets no product."""
-        return listings.join(self.best(), "listing_id", "left_anti")
+        return keep_best(self.contenders(), *columns)
 
-    def with_block_flag(self, listings: DataFrame) -> DataFrame:
-        """Add ``listing_maker`` and ``is_blocked``, whether that maker key falls in any block."""
-        makers = self.blocks.rows.groupBy("listing_maker").agg(F.lit(True).alias("is_blocked"))
-        keyed = listings.withColumn("listing_maker", maker_key("manufacturer"))
-        return Lookup(makers).join(keyed, ["listing_maker"], "left").fillna({"is_blocked": False})
+    def unmatched(self) -> DataFrame:
+        """The listings, usable or not, that get no product."""
+        return self.listings.join(self.contenders().select("listing_id"), "listing_id", "left_anti")
 
     def sized_blocks(self) -> DataFrame:
-        """The blocks with ``listing_count`` and ``product_count``: their pairs, not written out."""
-        listings = self.listings.groupBy("listing_maker").agg(F.count("*").alias("listing_count"))
-        products = self.catalog.makers().select("product_maker", "product_count")
-        return self.blocks.rows.join(listings, "listing_maker").join(products, "product_maker")
+        """Each pair of maker keys with ``listing_count`` and ``product_count``.
 
-    def rank_products(self, pairs: DataFrame, count: int, *columns: str) -> DataFrame:
+        These are the candidate pairs, counted without being written out.
+        """
+        return (
+            self.in_blocks(self.listings)
+            .groupBy("listing_maker", "product_maker", "product_count")
+            .agg(F.count("*").alias("listing_count"))
+        )
+
+    def rank_products(self, pairs: DataFrame, count: int) -> DataFrame:
         """The best ``count`` products of each listing among scored pairs, with their ``rank``.
 
         Catalog copies, which were scored as one entry, take separate places here.
         """
-        copies = first_rows(
-            self.catalog.products.withColumn("copy", F.struct(*TIE_ORDER)),
-            SCORED_FIELDS,
-            ["copy"],
-            count,
-        )
+        records = self.catalog.products.withColumn("copy", F.struct(*TIE_ORDER))
         by_entry = (
-            copies.groupBy(*SCORED_FIELDS)
+            first_rows(records, SCORED_FIELDS, ["copy"], count)
+            .groupBy(*SCORED_FIELDS)
             .agg(F.sort_array(F.collect_list("copy")).alias("first_copies"))
             .select(F.col("first_copies")[0]["product_id"].alias("product_id"), "first_copies")
+            .where(F.array_size("first_copies") > 1)
         )
-        scored = pairs.select("listing_id", *columns, "product_id", "product", "similarity")
-        leading = first_rows(scored, ["listing_id"], [standing()], count)
+        scored = pairs.select("listing_id", "product_id", "product", "similarity")
+        best_first = [F.desc("similarity"), "product"]
         products = (
             Lookup(by_entry)
-            .join(leading, ["product_id"])
-            .withColumn("product", F.explode("first_copies"))
+            .join(first_rows(scored, ["listing_id"], best_first, count), ["product_id"], "left")
+            .withColumn("product", F.explode(F.coalesce("first_copies", F.array("product"))))
         )
-        return first_rows(products, ["listing_id"], [standing()], count).select(
-            "listing_id", *columns, "rank", "product.product_id", "similarity"
+        return first_rows(products, ["listing_id"], best_first, count).select(
+            "listing_id", "rank", "product.product_id", "similarity"
         )
 
-    def _cheap_search(self) -> Search | None:
+    def _cheap_search(self) -> search.Search | None:
         needs_substring = self.rules.cheap_cutoff >= scoring.BEST_CHEAP_FROM_MAKER_ALONE
-        return SUBSTRING_PAIRS if needs_substring else None
+        return search.SUBSTRING_PAIRS if needs_substring else None
 
-    def _above_cheap_cutoff(self, pairs: DataFrame) -> DataFrame:
+    def _cheap_pairs(self, listings: DataFrame, wanted: search.Search | None) -> DataFrame:
+        pairs = self.pairs(with_title_forms(self.in_blocks(listings)), wanted)
+        if self._cheap_search():
+            # The cut-off implies this test, which settles most pairs at half the cost.
+            pairs = pairs.where(scoring.names_model_or_family())
         scored = pairs.withColumn("cheap_score", scoring.cheap_score())
         return scored.where(F.col("cheap_score") > self.rules.cheap_cutoff)
 
+    def _qualifying_pairs(self, listings: DataFrame, wanted: search.Search | None) -> DataFrame:
+        cutoff = self.rules.similarity_cutoff
+        if self.rules.token_rule == DOCUMENTED and cutoff >= scoring.BEST_SIMILARITY_WITHOUT_MODEL:
+            pairs = self._cheap_pairs(listings, search.STRONG_PAIRS)
+            pairs = pairs.where(scoring.may_name_model(self.rules.token_percent))
+        else:
+            pairs = self._cheap_pairs(listings, wanted)
+        if cutoff >= scoring.BEST_SIMILARITY_WITHOUT_FAMILY:
+            pairs = pairs.where(F.isnotnull("family_text"))
+        return scoring.with_similarity(pairs, self.rules).where(F.col("similarity") > cutoff)
 
-def standing() -> Column:
-    """A struct that sorts a listing's pairs best first: by similarity, then in ``TIE_ORDER``."""
-    return F.struct(F.negative("similarity").alias("descending"), "product", "similarity")
 
+def standing(score: ColumnOrName = "similarity") -> Column:
+    """A struct that sorts a listing's pairs best first: by score, then in ``TIE_ORDER``."""
+    return F.struct((0 - as_column(score)).alias("shortfall"), "product")
 
-def keep_best(pairs: DataFrame, *columns: str) -> DataFrame:
+
+def keep_best(pairs: DataFrame, *columns: str, score: str = "similarity") -> DataFrame:
     """Reduce scored pairs to the best one per ``listing_id`` and ``columns``."""
     return (
         pairs.groupBy("listing_id", *columns)
-        .agg(F.min(standing()).alias("best"))
-        .select(
-            "listing_id",
-            *columns,
-            "best.product.product_id",
-            "best.product.product_name",
-            "best.similarity",
-        )
+        .agg(F.min(standing(score))["product"].alias("best"), F.max(score).alias(score))
+        .select("listing_id", *columns, "best.product_id", "best.product_name", score)
     )

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.columns import evaluate_once
 from shelfmatch.functions.money import fits_currency, parse_amount
 from shelfmatch.operators.ranking import with_group_position
-from shelfmatch.operators.records import is_usable_listing
+from shelfmatch.operators.records import drop_repeats, is_usable_listing
+from shelfmatch.operators.skew import Lookup
+from shelfmatch.sources.workspace import materialize
 
 # Listings that agree in these fields are the same offer.
 OFFER = ("title", "manufacturer", "currency", "amount")
@@ -19,7 +21,8 @@ OFFER = ("title", "manufacturer", "currency", "amount")
 def with_money(listings: DataFrame, currencies: DataFrame) -> DataFrame:
     """Add ``decimals``, null for an unknown currency, and ``amount``, null for invalid money."""
     # One row per three-letter code, so this table cannot outgrow 26**3 rows.
-    known = listings.join(F.broadcast(currencies.select("currency", "decimals")), "currency", "left")
+    scales = F.broadcast(currencies.select("currency", "decimals"))
+    known = listings.join(scales, "currency", "left")
     return evaluate_once(known, amount=parse_amount("price")).withColumn(
         "amount", F.when(fits_currency("amount", "decimals"), F.col("amount"))
     )
@@ -35,6 +38,15 @@ def valid_offers(listings: DataFrame, currencies: DataFrame) -> DataFrame:
     return with_valid_money(listings.where(is_usable_listing()), currencies)
 
 
+def distinct_offers(listings: DataFrame, currencies: DataFrame) -> DataFrame:
+    """One row per valid offer, however often it was posted and however its price was spelled."""
+    return (
+        valid_offers(drop_repeats(listings), currencies)
+        .groupBy(*OFFER)
+        .agg(F.min("listing_id").alias("first_listing_id"), F.count("*").alias("copies"))
+    )
+
+
 def summarize_prices(offers: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count, extremes, exact median and cheapest listing of each group of offers.
 
@@ -51,3 +63,15 @@ def summarize_prices(offers: DataFrame, by: Sequence[str]) -> DataFrame:
         F.avg(F.when(is_middle, F.col("amount"))).alias("median_amount"),
         F.min_by("listing_id", "place").alias("cheapest_listing_id"),
     )
+
+
+def price_outliers(
+    offers: DataFrame, by: Sequence[str], factor: int = 4, least_offers: int = 5
+) -> DataFrame:
+    """The offers more than ``factor`` from their group's ``median_amount``, with the ``side``."""
+    offers = materialize(offers)
+    groups = summarize_prices(offers, by).where(F.col("offer_count") >= least_offers)
+    amount, median = F.col("amount"), F.col("median_amount")
+    side = F.when(amount * factor < median, "low").when(amount > median * factor, "high")
+    sided = Lookup(groups.select(*by, median)).join(offers, by).withColumn("side", side)
+    return sided.where(F.isnotnull("side"))

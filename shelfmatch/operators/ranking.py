@@ -61,3 +61,15 @@ def with_group_position(
         .withColumn(name, F.col(name) - F.col("_first") + 1)
         .drop("_first")
     )
+
+
+def with_shared_rank(placed: DataFrame, by: Sequence[str], position: str, name: str) -> DataFrame:
+    """Give rows that are equal in ``by``, nulls included, the smallest of their positions."""
+    # Structs are equal even where their fields are null, which plain join keys are not.
+    keyed = placed.withColumn("_tie", F.struct(*by))
+    ties = keyed.groupBy("_tie").agg(F.min(position).alias(name), F.count("*").alias("_size"))
+    return (
+        Lookup(ties.where(F.col("_size") > 1))
+        .join(keyed, ["_tie"], "left")
+        .select(*placed.columns, F.coalesce(name, position).alias(name))
+    )

@@ -1,4 +1,9 @@
-"""Listings and products in the form in which they are compared."""
+"""Listings and products in the form in which they are compared.
+
+Each compared field comes as ``<field>_text``, merely normalised, for substring tests, and as
+``<field>_words``, its tokens joined by single spaces, for comparing word by word. A manufacturer's
+words are its *maker key*: ``listing_maker`` and ``product_maker``.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.columns import evaluate_once
-from shelfmatch.functions.text import maker_key, normalize, split_tokens
-from shelfmatch.operators.skew import Lookup
+from shelfmatch.functions.text import maker_key, normalize, tidy_spaces
+from shelfmatch.operators.skew import spread_if_small
 
 # Among products with the same score, the smallest in these fields wins (a null family first).
 TIE_ORDER = ("product_name", "model", "family", "manufacturer", "product_id")
@@ -15,6 +20,8 @@ TIE_ORDER = ("product_name", "model", "family", "manufacturer", "product_id")
 # Products that agree in these fields get the same scores against every listing.
 SCORED_FIELDS = ("manufacturer", "family", "model")
 
+PAIR = ("listing_id", "product_id")
+
 
 def is_usable_listing() -> Column:
     """A listing can be matched if it has a title and a manufacturer, even empty ones."""
@@ -26,34 +33,41 @@ def is_usable_product() -> Column:
     return F.isnotnull("product_name") & F.isnotnull("manufacturer") & F.isnotnull("model")
 
 
+def drop_repeats(listings: DataFrame) -> DataFrame:
+    """One row per ``listing_id``. Rows that share an id are copies of each other."""
+    return spread_if_small(listings, "listing_id").dropDuplicates(["listing_id"])
+
+
 def count_makers(records: DataFrame, key: str, count: str) -> DataFrame:
     """The non-empty maker keys, in column ``key``, with their numbers of rows in ``count``."""
+    spellings = records.groupBy("manufacturer").count()
     return (
-        evaluate_once(records, **{key: maker_key("manufacturer")})
+        evaluate_once(spellings, **{key: maker_key("manufacturer")})
         .where(F.col(key) != "")
         .groupBy(key)
-        .agg(F.count("*").alias(count))
+        .agg(F.sum("count").alias(count))
     )
 
 
+def with_title_forms(listings: DataFrame) -> DataFrame:
+    """Add ``title_text`` and ``title_words``."""
+    normalized = listings.withColumn("title_text", normalize("title"))
+    return evaluate_once(normalized, title_words=tidy_spaces("title_text"))
+
+
+def with_maker_forms(listings: DataFrame) -> DataFrame:
+    """Add ``listing_maker_text`` and ``listing_maker``."""
+    normalized = listings.withColumn("listing_maker_text", normalize("manufacturer"))
+    return evaluate_once(normalized, listing_maker=tidy_spaces("listing_maker_text"))
+
+
 def prepare_listings(listings: DataFrame) -> DataFrame:
-    """The usable listings, with their normalised texts, title tokens and maker key added."""
-    return (
-        listings.where(is_usable_listing())
-        .withColumns(
-            {"title_text": normalize("title"), "listing_maker_text": normalize("manufacturer")}
-        )
-        .withColumns(
-            {
-                "title_tokens": split_tokens("title_text"),
-                "listing_maker": F.concat_ws(" ", split_tokens("listing_maker_text")),
-            }
-        )
-    )
+    """The usable listings, with both forms of their title and manufacturer added."""
+    return with_title_forms(with_maker_forms(listings.where(is_usable_listing())))
 
 
 def prepare_products(products: DataFrame, *keep: str) -> DataFrame:
-    """The usable products with normalised texts, tokens and maker key, and the columns ``keep``.
+    """The usable products with both forms of maker, family and model, and the columns ``keep``.
 
     The raw fields move into the struct ``product``, which sorts in ``TIE_ORDER``.
     """
@@ -66,37 +80,9 @@ def prepare_products(products: DataFrame, *keep: str) -> DataFrame:
         normalize("family").alias("family_text"),
         normalize("model").alias("model_text"),
     )
-    tokens = {
-        f"{field}_tokens": split_tokens(f"{field}_text") for field in ("maker", "family", "model")
-    }
-    return texts.withColumns({**tokens, "product_maker": F.concat_ws(" ", tokens["maker_tokens"])})
-
-
-class Catalog:
-    """Products prepared once, to be matched against any number of listing batches.
-
-    Records that agree in ``SCORED_FIELDS`` form one *entry*: the record that wins their ties,
-    with their number in ``copies``. However often a product was entered, it is scored once.
-    With ``merge_copies=False`` every record is its own entry, for reports that list each pair.
-    """
-
-    def __init__(self, products: DataFrame, merge_copies: bool = True):
-        self.products = products.where(is_usable_product())
-        if merge_copies:
-            records = (
-                self.products.groupBy(*SCORED_FIELDS)
-                .agg(
-                    F.min(F.struct("product_name", "product_id")).alias("first"),
-                    F.count("*").alias("copies"),
-                )
-                .select(*SCORED_FIELDS, "first.*", "copies")
-            )
-        else:
-            records = self.products.withColumn("copies", F.lit(1).cast("bigint"))
-        self.entries = Lookup(prepare_products(records, "copies"))
-
-    def makers(self) -> DataFrame:
-        """One row per ``product_maker``, the empty key included, with entry and product counts."""
-        return self.entries.rows.groupBy("product_maker").agg(
-            F.count("*").alias("entry_count"), F.sum("copies").alias("product_count")
-        )
+    return evaluate_once(
+        texts,
+        product_maker=tidy_spaces("maker_text"),
+        family_words=tidy_spaces("family_text"),
+        model_words=tidy_spaces("model_text"),
+    )

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.records import prepare_listings, prepare_products
-from shelfmatch.operators.skew import Lookup
-from shelfmatch.sources.workspace import materialize
+from shelfmatch.operators.records import PAIR, prepare_listings, prepare_products
+from shelfmatch.operators.skew import Lookup, spread_if_small
 
 
 def _majority(verdict: str) -> Column:
@@ -20,7 +19,7 @@ def pair_consensus(reviews: DataFrame) -> DataFrame:
     """The votes on each listing and product pair, and their majority in ``is_match``."""
     return (
         reviews.where(F.isnotnull("verdict"))
-        .groupBy("listing_id", "product_id")
+        .groupBy(*PAIR)
         .agg(
             F.count("*").alias("votes"),
             F.count_if(F.col("verdict") == "match").alias("match_votes"),
@@ -35,19 +34,14 @@ def accessory_consensus(reviews: DataFrame) -> DataFrame:
 
 
 def attach_records(pairs: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
-    """Make pairs of ids ready for scoring. Pairs with a missing or unusable record drop out."""
-
-    def named_in_pairs(records: DataFrame, key: str) -> DataFrame:
-        return records.join(pairs.select(key).distinct(), key, "left_semi")
-
-    used_listings = named_in_pairs(listings, "listing_id").dropDuplicates(["listing_id"])
-    with_listing = Lookup(prepare_listings(used_listings)).join(pairs, ["listing_id"])
-    used_products = Lookup(prepare_products(named_in_pairs(products, "product_id")))
-    return used_products.join(with_listing, ["product_id"])
+    """Make distinct pairs of ids ready for scoring; those without two usable records drop out."""
+    with_listing = Lookup(pairs).join(spread_if_small(listings, "listing_id"), ["listing_id"])
+    prepared = prepare_listings(with_listing.dropDuplicates(list(PAIR)))
+    return Lookup(prepare_products(products)).join(prepared, ["product_id"])
 
 
 def labelled_pairs(reviews: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
-    """The pairs with a clear ``is_match`` whose records are usable, materialised for scoring."""
+    """The pairs with a clear ``is_match`` whose records are usable, ready for scoring."""
     labels = pair_consensus(reviews).where(F.isnotnull("is_match"))
-    pairs = labels.select("listing_id", "product_id", "is_match")
-    return materialize(attach_records(pairs, listings, products))
+    pairs = labels.select(*PAIR, "is_match")
+    return attach_records(pairs, listings, products)

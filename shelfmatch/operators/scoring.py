@@ -13,9 +13,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.columns import let
-from shelfmatch.functions.containment import containment, window_hits
-from shelfmatch.functions.text import split_tokens
+from shelfmatch.functions.columns import evaluate_once
+from shelfmatch.functions.containment import containment, phrase_containments
 from shelfmatch.rules import DEFAULT_RULES, MatchRules
 
 # Cheap tests: the text searched in, the text searched for, and the points for finding it.
@@ -39,15 +38,8 @@ FIELDS = {"maker": (1.0, 0.0), "family": (1.0, -1.0), "model": (0.5, 0.0)}
 PRESENT_SHARE = 0.8
 MAKER_PENALTY = -1.0
 
-# The columns of a pair that the block score and the similarity read.
-INPUTS = (
-    "listing_maker",
-    "listing_maker_text",
-    "title_tokens",
-    "product_maker",
-    "maker_lower",
-    *(f"{field}_tokens" for field in FIELDS),
-)
+# The column that holds the words of each field.
+FIELD_WORDS = {"maker": "product_maker", "family": "family_words", "model": "model_words"}
 
 # Ceilings that follow from the points above. A cut-off at or above one rules those pairs out.
 BEST_CHEAP_WITHOUT_MAKER = 1.5
@@ -69,86 +61,72 @@ def cheap_score() -> Column:
     return reduce(add, [_points(cheap_test(name), test[-1]) for name, test in CHEAP_TESTS.items()])
 
 
-@cache
-def block_score(rules: MatchRules = DEFAULT_RULES) -> Column:
-    """How much of the catalog's maker key occurs in the listing's, from 0 to 1."""
-    return containment(split_tokens("product_maker"), split_tokens("listing_maker"), rules)
-
+def names_model_or_family() -> Column:
+    """Whether one of the two cheap tests holds that tell a maker's products apart."""
+    return cheap_test("family_in_title") | cheap_test("model_in_title")
 
-def with_similarity(
-    pairs: DataFrame, rules: MatchRules = DEFAULT_RULES, require_model: bool = False
-) -> DataFrame:
-    """Add ``similarity``, from -2 to 15.5, and the evidence behind it.
 
-    The evidence is one flag ``has_<name>`` for each of the ``PHRASES`` and ``FIELDS``, and the
-    three summands ``combination``, ``presence`` and ``penalty``. Each field is laid over the title
-    once, and phrases are read off those results. ``require_model`` drops the pairs whose model
-    is absent before the other two fields are looked for.
-    """
-    return pairs.select("*", _evidence(rules, require_model)).withColumns(_summands())
+def block_score(rules: MatchRules = DEFAULT_RULES) -> Column:
+    """How much of the catalog's maker key occurs in the listing's, from 0 to 1."""
+    return containment("product_maker", "listing_maker", rules)
 
 
 @cache
-def _evidence(rules: MatchRules, require_model: bool) -> Column:
-    """A generator of one row of flags, or of none. Spark copies no filter into a generator."""
-    hits = {field: window_hits(f"{field}_tokens", "title_tokens", rules) for field in FIELDS}
-
-    def flags(found: Column) -> Column:
-        phrases = {name: _follow_each_other(found, fields) for name, (fields, _) in PHRASES.items()}
-        fields = {field: _is_present(found[field], field) for field in FIELDS}
-        return F.struct(*[flag.alias(f"has_{name}") for name, flag in (phrases | fields).items()])
+def may_name_model(token_percent: int) -> Column:
+    """False only if the model is surely absent from the title under the documented rule.
 
-    def with_other_fields(model_hits: Column) -> Column:
-        found = hits | {"model": model_hits}
-        return let(F.struct(*[found[field].alias(field) for field in FIELDS]), flags)
-
-    model = F.array(hits["model"])
-    if require_model:
-        model = F.filter(model, lambda model_hits: _is_present(model_hits, "model"))
-    return F.inline(F.transform(model, with_other_fields))
+    A model of fewer than five words needs them all, and a short word matches only itself.
+    """
+    last_word = F.substring_index("model_words", " ", -1)
+    return (
+        (F.length(last_word) > token_percent // (100 - token_percent))
+        | F.contains("title_words", last_word)
+        | (F.substring_index("model_words", " ", 4) != F.col("model_words"))
+    )
 
 
-def _is_present(hits: Column, field: str) -> Column:
-    size = F.array_size(f"{field}_tokens")
-    share = F.try_divide(F.array_max(hits), size)
-    return F.coalesce((size == 0) | (share >= PRESENT_SHARE), F.lit(False))
+def with_similarity(pairs: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
+    """Add ``title_shares`` as ``shares``, and the columns of ``similarity_parts``."""
+    return evaluate_once(pairs, shares=title_shares(rules)).withColumns(similarity_parts())
 
 
-def _follow_each_other(found: Column, fields: tuple[str, ...]) -> Column:
-    sizes = [F.array_size(f"{field}_tokens") for field in fields]
+def title_shares(rules: MatchRules = DEFAULT_RULES) -> Column:
+    """A struct with the containment in the title of each of the ``PHRASES`` and ``FIELDS``."""
+    needles = {name: fields for name, (fields, _) in PHRASES.items()}
+    needles |= {field: (field,) for field in FIELDS}
+    return phrase_containments("title_words", FIELD_WORDS, needles, rules)
 
-    def starts_at(hits: Column, offset: Column) -> Column:
-        complete = hits == sizes[0]
-        for field, size, previous_size in zip(fields[1:], sizes[1:], sizes):
-            offset += previous_size
-            complete &= F.get(found[field], offset) == size
-        return complete
 
-    occurs = F.array_size(F.filter(found[fields[0]], starts_at)) > 0
-    return F.coalesce(occurs & (reduce(add, sizes) > 0), F.lit(False))
+@cache
+def evidence(shares: str = "shares") -> dict[str, Column]:
+    """From a column of ``title_shares``, whether each phrase, field and the ``penalty`` counts."""
+    flags = {name: F.col(shares)[name] == 1 for name in PHRASES}
+    for field, words in FIELD_WORDS.items():
+        flags[field] = (F.col(words) == "") | (F.col(shares)[field] >= PRESENT_SHARE)
+    flags["penalty"] = ~F.contains("listing_maker_text", "maker_lower")
+    return {name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()}
 
 
 @cache
-def _summands() -> dict[str, Column]:
-    combination = reduce(
-        add, [_points(F.col(f"has_{name}"), points) for name, (_, points) in PHRASES.items()]
-    )
-    presence = reduce(
-        add,
-        [
-            F.when(F.isnull(f"{field}_tokens"), 0.0)
-            .when(F.col(f"has_{field}"), present)
-            .otherwise(absent)
-            for field, (present, absent) in FIELDS.items()
-        ],
-    )
-    penalty = _points(~F.contains("listing_maker_text", "maker_lower"), MAKER_PENALTY)
-    return {
-        "combination": combination,
-        "presence": presence,
-        "penalty": penalty,
-        "similarity": combination + presence + penalty,
+def similarity_parts(shares: str = "shares") -> dict[str, Column]:
+    """``combination``, ``presence``, ``penalty`` and their sum ``similarity``, from -2 to 15.5."""
+    counts = evidence(shares)
+    phrases = [_points(counts[name], points) for name, (_, points) in PHRASES.items()]
+    fields = [
+        F.when(counts[field], present).otherwise(_points(F.isnotnull(FIELD_WORDS[field]), absent))
+        for field, (present, absent) in FIELDS.items()
+    ]
+    parts = {
+        "combination": reduce(add, phrases),
+        "presence": reduce(add, fields),
+        "penalty": _points(counts["penalty"], MAKER_PENALTY),
     }
+    return parts | {"similarity": reduce(add, parts.values())}
+
+
+def similarity(shares: str) -> Column:
+    """The similarity that follows from a column of ``title_shares``."""
+    return similarity_parts(shares)["similarity"]
 
 
 def _points(condition: Column, points: float) -> Column:

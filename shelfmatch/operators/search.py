@@ -28,7 +28,7 @@ class Search:
     needles: Callable[[DataFrame], DataFrame]
     as_tokens: bool
     as_substrings: bool
-    words: str = "title_tokens"
+    words: str = "title_words"
 
 
 def _needles(entries: DataFrame, needle: Column) -> DataFrame:
@@ -36,16 +36,16 @@ def _needles(entries: DataFrame, needle: Column) -> DataFrame:
 
 
 def _has_tokens(field: str) -> Column:
-    return F.array_size(f"{field}_tokens") > 0
+    return F.col(f"{field}_words") != ""
 
 
 def _model_or_else_family(entries: DataFrame) -> DataFrame:
-    model = F.when(_has_tokens("model"), F.col("model_tokens"))
-    return _needles(entries, F.coalesce(model, "family_tokens", F.array()))
+    model = F.when(_has_tokens("model"), F.col("model_words"))
+    return _needles(entries, F.coalesce(model, "family_words", F.lit("")))
 
 
 def _model_and_family(entries: DataFrame) -> DataFrame:
-    return _needles(entries, F.explode(F.array_distinct(F.array("model_tokens", "family_tokens"))))
+    return _needles(entries, F.explode(F.array_distinct(F.array("model_words", "family_words"))))
 
 
 def _models_and_leaders(entries: DataFrame, count: int) -> DataFrame:
@@ -58,10 +58,10 @@ def _models_and_leaders(entries: DataFrame, count: int) -> DataFrame:
         alike = [F.col("product.manufacturer"), family, unless_named("model")]
         return first_rows(entries, alike, ["product"], count)
 
-    models = _needles(entries.where(_has_tokens("model")), F.col("model_tokens"))
+    models = _needles(entries.where(_has_tokens("model")), F.col("model_words"))
     families = leaders(F.col("family_text")).where(_has_tokens("family"))
-    return models.union(_needles(families, F.col("family_tokens"))).union(
-        _needles(leaders(unless_named("family")), F.array())
+    return models.union(_needles(families, F.col("family_words"))).union(
+        _needles(leaders(unless_named("family")), F.lit(""))
     )
 
 

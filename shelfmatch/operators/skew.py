@@ -2,43 +2,73 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from shelfmatch.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from shelfmatch.sources.workspace import materialize
+from shelfmatch.sources.workspace import materialize_and_measure
 
-# A key that is not among this many largest ones holds less than a ten-thousandth of the rows.
+# A key that is not among this many largest ones holds less than a ten-thousandth of the work.
 _MOST_HOT_KEYS = 10_000
 
+# Trying this many pairs in a join costs about as much as shuffling and sorting one row.
+_PAIRS_PER_ROW = 50
+
+# With less input than this per core, a scan of few files does not give every core a task.
+_BYTES_PER_CORE = 4 * 1024 * 1024
+
+# What a field takes in a hash table beside its text: its slot, padding and share of the row.
+_FIELD_BYTES = 16
+
 
 class Lookup:
     """The smaller side of a join, computed once and measured.
 
     It is broadcast only if its measured size allows. Otherwise the join is shuffled, with hot
     keys salted. ``statistics`` are further aggregates to take in the same pass; their values are
-    in ``measured``.
+    in ``measured``, beside ``row_count`` and ``size_in_bytes``.
     """
 
     def __init__(self, frame: DataFrame, **statistics: Column):
-        self.rows = materialize(frame)
-        size = F.sum(F.octet_length(F.to_json(F.struct(*frame.columns))))
-        named = [column.alias(name) for name, column in statistics.items()]
-        self.measured = self.rows.agg(size.alias("size_in_bytes"), *named).first()
-        self.is_small = (self.measured.size_in_bytes or 0) <= _broadcast_limit(frame.sparkSession)
+        size = F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0)")
+        self.rows, self.measured = materialize_and_measure(
+            frame, row_count=F.count("*"), size_in_bytes=size, **statistics
+        )
+        self.is_small = self.measured.size_in_bytes <= _broadcast_limit(frame.sparkSession)
 
     def join(
         self,
         facts: DataFrame,
-        on: list[str],
+        on: Sequence[str],
         how: str = "inner",
         key_counts: DataFrame | None = None,
     ) -> DataFrame:
-        """Inner or left join of ``facts`` with this table; see ``salted_join`` for the counts."""
+        """Inner, left, semi or anti join of ``facts`` with this table; see ``salted_join``."""
         if self.is_small:
-            return facts.join(F.broadcast(self.rows), on, how)
+            return facts.join(F.broadcast(self.rows), list(on), how)
         return salted_join(facts, self.rows, on, how, key_counts)
 
+    def gathered(self) -> DataFrame:
+        """The rows, in one partition if they are few, so that grouping them takes no shuffle."""
+        is_few = self.measured.row_count <= ROWS_PER_TASK.value(self.rows.sparkSession)
+        return self.rows.coalesce(1) if self.is_small and is_few else self.rows
+
+
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    sizes = [f"{_FIELD_BYTES * len(schema)}L"]
+    for field in schema:
+        name = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, StructType):
+            sizes.append(_row_bytes(field.dataType, f"{name}."))
+        elif isinstance(field.dataType, (StringType, BinaryType, ArrayType)):
+            sizes.append(f"coalesce(octet_length(string({name})), 0)")
+        if isinstance(field.dataType, ArrayType):
+            sizes.append(f"{_FIELD_BYTES} * coalesce(array_size({name}), 0)")
+    return " + ".join(sizes)
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
@@ -49,35 +79,63 @@ def _broadcast_limit(spark: SparkSession) -> int:
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
-    on: list[str],
+    on: Sequence[str],
     how: str = "inner",
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join that deals the facts of each hot key out to several tasks.
+    """A shuffled inner, left, semi or anti join that deals each hot key out to several tasks.
 
-    A key gets as many salts as its row count needs, and only its own lookup rows are repeated.
-    ``key_counts`` (``on`` and ``count``) saves the counting pass where the counts are at hand.
+    A key gets as many salts as its facts, or their pairs with the lookup's rows, need. Only its
+    own lookup rows are repeated. ``key_counts`` (``on`` and ``row_count``) saves a pass over the
+    facts where their counts are at hand.
     """
-    rows_per_task = ROWS_PER_TASK.value(facts.sparkSession)
-    counts = facts.groupBy(*on).count() if key_counts is None else key_counts
-    hot_keys = materialize(
-        counts.where(F.col("count") > rows_per_task)
-        .orderBy(F.desc("count"))
-        .limit(_MOST_HOT_KEYS)
-        .select(*on, F.ceil(F.col("count") / rows_per_task).alias("_salts"))
-    )
+    on = list(on)
+    # Hot keys are known by their hash, which has a fixed size and exists for null keys too.
+    key_hash = F.xxhash64(*[F.col(key).cast(lookup.schema[key].dataType) for key in on])
+    counted = facts.select(*on, F.lit(1).alias("row_count")) if key_counts is None else key_counts
+    hot_keys, hot = materialize_and_measure(_hot_keys(counted, lookup, key_hash), size=F.count("*"))
+    if not hot.size:
+        return facts.join(lookup.hint("merge"), on, how)
 
     def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        counted = frame.join(F.broadcast(hot_keys), on, "left")
-        return counted.withColumn("_salt", salt).drop("_salts")
+        marked = frame.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
+        return fan_out(marked.withColumn("_salt", salt).drop("_key", "_salts"), *on, "_salt")
 
-    # The salt is a hash of the row, so a task that is run again sends every row the same way.
+    # A task that is run again sends every row the same way. The task's number parts equal rows.
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), salts))
+    dealt = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts))
     repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def fan_out(frame: DataFrame) -> DataFrame:
-    """Spread few but costly rows evenly. Adaptive execution would merge them by size alone."""
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _hot_keys(counted: DataFrame, lookup: DataFrame, key_hash: Column) -> DataFrame:
+    """Each ``_key`` that is too much for one task, with the number of ``_salts`` that it needs."""
+    key = key_hash.alias("_key")
+    cost_per_fact = F.greatest(F.col("count") / _PAIRS_PER_ROW, F.lit(1))
+    tasks = F.ceil(F.col("facts") * cost_per_fact / ROWS_PER_TASK.value(counted.sparkSession))
+    return (
+        counted.groupBy(key)
+        .agg(F.sum("row_count").alias("facts"))
+        .join(lookup.groupBy(key).count().where(F.col("count") > _PAIRS_PER_ROW), "_key", "left")
+        .select("_key", F.least(tasks, "facts").alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(_MOST_HOT_KEYS)
+    )
+
+
+def fan_out(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle few but costly rows evenly. Adaptive execution would merge them by size alone."""
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(partitions, *keys)
+
+
+def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows over all cores if they come from files too few and small to busy them."""
+    if frame.isStreaming:
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < cores * _BYTES_PER_CORE and 0 < len(frame.inputFiles()) < cores:
+        return frame.repartition(cores, *keys)
+    return frame

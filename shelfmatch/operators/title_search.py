@@ -11,12 +11,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.columns import ColumnOrName, evaluate_once, int_div
-from shelfmatch.functions.text import compact_code, maker_key, substrings, tokenize
-from shelfmatch.operators.records import SCORED_FIELDS, is_usable_product
-from shelfmatch.operators.skew import Lookup
+from shelfmatch.functions.columns import ColumnOrName, each_number, evaluate_once, int_div
+from shelfmatch.functions.text import compact_code, maker_key, substrings, tokenize, with_substrings
+from shelfmatch.operators.records import SCORED_FIELDS, drop_repeats, is_usable_product
+from shelfmatch.operators.skew import Lookup, spread_if_small
 from shelfmatch.operators.token_index import anchor_tokens
-from shelfmatch.sources.workspace import materialize
+from shelfmatch.sources.workspace import materialize_and_measure
 
 # Cosines this close to each other, or to the threshold, count as equal.
 COSINE_TOLERANCE = 1e-9
@@ -33,16 +33,18 @@ def match_by_rare_words(
     Ties go to the smallest ``product_id``.
     """
     words = F.sort_array(F.array_distinct(tokenize(F.concat_ws(" ", *SCORED_FIELDS))))
-    sets = materialize(
+    sets, total = materialize_and_measure(
         products.where(is_usable_product())
         .groupBy(words.alias("tokens"))
-        .agg(F.min("product_id").alias("product_id"), F.count("*").alias("copies"))
+        .agg(F.min("product_id").alias("product_id"), F.count("*").alias("copies")),
+        products=F.sum("copies"),
     )
-    product_count = sets.agg(F.sum("copies")).first()[0] or 0
     product_tokens = sets.select("product_id", "copies", F.explode("tokens").alias("token"))
-    squared_weight = F.pow(F.log1p(product_count / F.sum("copies")), 2).alias("mass")
+    squared_weight = F.pow(F.log1p((total.products or 0) / F.sum("copies")), 2).alias("mass")
     weights = Lookup(product_tokens.groupBy("token").agg(squared_weight))
-    listing_tokens = listings.select("listing_id", F.explode(tokenize("title")).alias("token"))
+    listing_tokens = spread_if_small(listings, "listing_id").select(
+        "listing_id", F.explode(tokenize("title")).alias("token")
+    )
 
     # The filters leave room for rounding; only the last test applies the threshold itself.
     least_share = (least_cosine - 2 * COSINE_TOLERANCE) ** 2
@@ -94,7 +96,7 @@ def trigram_candidates(
 ) -> DataFrame:
     """Pairs whose title holds at least ``least_overlap`` of the product's trigrams.
 
-    ``listings`` must have one row per id. Every pair comes with its exact ``overlap``.
+    Every pair comes with its exact ``overlap``.
 
     A product's text is cut into fragments of ``anchor_width`` characters that share no trigram,
     and filed under one more of them than it may lack trigrams. At width 3 no pair is missed, but
@@ -121,13 +123,14 @@ def trigram_candidates(
         ["product_id", "intact_share"],
         F.col("intact_share"),
     )
-    index = Lookup(anchors.select("token", "product_id"), widths=F.collect_set(F.length("token")))
-
-    titles = evaluate_once(listings, title_text=compact_code("title"))
-    widths = sorted(index.measured.widths) or [anchor_width]
-    windows = F.concat(*[substrings("title_text", width) for width in widths])
-    probes = titles.select("listing_id", F.explode(windows).alias("token"))
-    candidates = index.join(probes, ["token"]).select("listing_id", "product_id").distinct()
+    filed = anchors.select(F.col("token").alias("piece"), "product_id")
+    index = Lookup(filed, narrowest=F.min(F.length("piece")))
+    narrowest = index.measured.narrowest or anchor_width
+
+    titles = evaluate_once(drop_repeats(listings), title_text=compact_code("title"))
+    widths = titles.withColumn("width", each_number(narrowest, anchor_width))
+    probes = with_substrings(widths, "title_text", F.col("width")).select("listing_id", "piece")
+    candidates = index.join(probes, ["piece"]).select("listing_id", "product_id").distinct()
     pairs = texts.join(
         candidates.join(titles.select("listing_id", "title_text"), "listing_id"), ["product_id"]
     )

@@ -14,16 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.columns import ColumnOrName, evaluate_once, int_div
-from shelfmatch.functions.containment import tokens_match
-from shelfmatch.functions.text import substrings
+from shelfmatch.functions.containment import containment
+from shelfmatch.functions.text import split_words, with_substrings
 from shelfmatch.operators.skew import fan_out
 from shelfmatch.rules import MatchRules
+from shelfmatch.sources.workspace import materialize
 
 # A signature is drawn from this many leading characters, so a token has at most 2**10 of them.
 _SIGNATURE_SPAN = 10
 
 # A substring is looked up by as many of its leading characters as the widest step that it fills.
-_PROBE_WIDTHS = (1, 2, 3, 4, 6, 8, 12, 16)
+_PROBE_WIDTHS = (1, 2, 3, 4, 5, 6, 8, 12, 16)
 
 # Every text holds this word. Needles without tokens, which occur everywhere, are filed under it.
 _ANY_TEXT = ""
@@ -31,9 +32,9 @@ _ANY_TEXT = ""
 WordRelation = Callable[..., DataFrame]
 
 
-def words_of(tokens: ColumnOrName) -> Column:
-    """A generator of the words under which a text is looked up in ``build_index``."""
-    return F.explode(F.array_append(F.array_distinct(tokens), _ANY_TEXT)).alias("word")
+def words_of(words: ColumnOrName) -> Column:
+    """A generator of each ``word`` under which a text is looked up in ``build_index``."""
+    return F.explode(F.array_union(F.split(words, " "), F.lit([_ANY_TEXT]))).alias("word")
 
 
 def build_index(
@@ -43,24 +44,23 @@ def build_index(
     least_share: float,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Map each ``word`` to the rows of ``needles`` whose token list ``needle`` it may point to.
+    """Map each ``word`` to the rows of ``needles`` whose words ``needle`` it may point to.
 
     ``relations`` are ``similar_words`` or ``enclosing_words`` or both. A text that holds at least
     ``least_share`` of a needle's tokens in that sense has a word that leads to the needle.
     """
     owner = [name for name in needles.columns if name not in (*by, "needle")]
-    anchors = anchor_tokens(needles, "needle", [*owner, "needle"], least_share, by)
-    tokens = anchors.select(*by, "token").distinct()
+    anchors = materialize(
+        anchor_tokens(needles, F.split("needle", " "), [*owner, "needle"], least_share, by)
+    )
+    tokens = anchors.where(F.col("token") != _ANY_TEXT).select(*by, "token").distinct()
     vocabulary = fan_out(words.select(*by, "word").distinct())
-    related = reduce(DataFrame.union, [relate(vocabulary, tokens, by=by) for relate in relations])
-    everywhere = needles.where(F.array_size("needle") == 0).withColumn("word", F.lit(_ANY_TEXT))
-    columns = [*by, "word", *owner]
-    return (
-        related.join(anchors, [*by, "token"])
-        .select(columns)
-        .union(everywhere.select(columns))
-        .distinct()
+    related = reduce(
+        DataFrame.unionByName, [relate(vocabulary, tokens, by=by) for relate in relations]
     )
+    everywhere = anchors.where(F.col("token") == _ANY_TEXT).select(*by, "token", *owner)
+    filed = related.join(anchors, [*by, "token"]).select(*by, "word", *owner)
+    return filed.union(everywhere).distinct()
 
 
 def anchor_tokens(
@@ -90,39 +90,32 @@ def anchor_tokens(
 
 
 def similar_words(
-    words: DataFrame, anchors: DataFrame, rules: MatchRules, by: Sequence[str] = ()
+    words: DataFrame, tokens: DataFrame, rules: MatchRules, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Join distinct ``word`` rows to the anchors whose ``token`` they match (documented rule).
-
-    Matching tokens become equal when a few characters are deleted from each, and so do their
-    beginnings. Those deletion variants are the join key; the whole tokens then decide.
-    """
+    """Join distinct rows with a ``word`` to those with a ``token`` that it matches."""
     candidates = (
-        _with_deletion_variants(words, "word", rules.token_percent)
-        .join(_with_deletion_variants(anchors, "token", rules.token_percent), [*by, "variant"])
-        .select("word", *anchors.columns)
+        with_variants(words, "word", rules)
+        .join(with_variants(tokens, "token", rules), [*by, "variant"])
+        .drop("variant")
         .distinct()
     )
-    return evaluate_once(candidates, similar=_word_matches(rules)).where("similar").drop("similar")
+    compared = evaluate_once(candidates, share=containment("token", "word", rules))
+    return compared.where("share = 1").drop("share")
 
 
-@cache
-def _word_matches(rules: MatchRules) -> Column:
-    return tokens_match(F.col("token"), F.col("word"), rules)
-
+def with_variants(frame: DataFrame, token: str, rules: MatchRules) -> DataFrame:
+    """A row for each deletion ``variant`` of a token, as a hash.
 
-def _with_deletion_variants(frame: DataFrame, text: str, percent: int) -> DataFrame:
-    limits, masks, is_allowed, variant = _deletion_columns(text, percent)
-    return (
-        frame.select("*", *limits)
-        .select("*", masks)
-        .where(is_allowed)
-        .select(*frame.columns, variant)
-    )
+    Tokens that match under the documented rule become equal when a few characters are deleted
+    from each, and so do their beginnings. Such tokens therefore always share a variant.
+    """
+    limits, masks, is_allowed, variant = _deletion_columns(token, rules.token_percent)
+    masked = evaluate_once(frame, **limits).select("*", masks)
+    return masked.where(is_allowed).select(*frame.columns, variant)
 
 
 @cache
-def _deletion_columns(text: str, percent: int) -> tuple[list[Column], Column, Column, Column]:
+def _deletion_columns(token: str, percent: int) -> tuple[dict[str, Column], Column, Column, Column]:
     """Columns that enumerate deletion variants as bit masks over the leading characters.
 
     If the longer token of a pair has n characters, each side loses at most ``slack(n)``, so both
@@ -133,13 +126,13 @@ def _deletion_columns(text: str, percent: int) -> tuple[list[Column], Column, Co
     def slack(size: Column) -> Column:
         return size - int_div(size * percent, 100) - 1
 
-    length = F.length(text)
+    length = F.length(token)
     longest_partner = int_div(length * 100 - 1, percent)
-    limits = [
-        F.split(F.left(text, F.lit(_SIGNATURE_SPAN)), "").alias("span"),
-        F.least(length - slack(length), _SIGNATURE_SPAN - slack(longest_partner)).alias("fewest"),
-        F.greatest(_SIGNATURE_SPAN - slack(length), F.lit(0)).alias("most"),
-    ]
+    limits = {
+        "span": F.split(F.left(token, F.lit(_SIGNATURE_SPAN)), ""),
+        "fewest": F.least(length - slack(length), _SIGNATURE_SPAN - slack(longest_partner)),
+        "most": F.greatest(_SIGNATURE_SPAN - slack(length), F.lit(0)),
+    }
     masks = F.explode(F.expr("sequence(0, shiftleft(1, size(span)) - 1)")).alias("mask")
     is_allowed = F.expr("bit_count(mask) >= fewest AND bit_count(mask) <= most")
     # A hash skips nulls, so this is the hash of the kept characters in order.
@@ -147,14 +140,13 @@ def _deletion_columns(text: str, percent: int) -> tuple[list[Column], Column, Co
     return limits, masks, is_allowed, F.xxhash64(*kept).alias("variant")
 
 
-def enclosing_words(words: DataFrame, anchors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Join distinct ``word`` rows to the anchors whose non-empty ``token`` they contain."""
+def enclosing_words(words: DataFrame, tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Join rows with a ``word`` to those with a non-empty ``token``, once per occurrence in it."""
     widths = F.lit(list(_PROBE_WIDTHS))
-    probes = F.flatten(F.transform(widths, lambda width: substrings("word", width)))
+    probes = with_substrings(words.withColumn("width", F.explode(widths)), "word", F.col("width"))
     width = F.array_max(F.filter(widths, lambda width: width <= F.length("token")))
     return (
-        words.withColumn("probe", F.explode(F.array_distinct(probes)))
-        .join(anchors.withColumn("probe", F.left("token", width)), [*by, "probe"])
+        probes.join(tokens.withColumn("piece", F.left("token", width)), [*by, "piece"])
         .where(F.contains("word", "token"))
-        .select("word", *anchors.columns)
+        .drop("width", "place", "piece")
     )

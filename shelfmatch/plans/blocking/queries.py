@@ -3,105 +3,48 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfmatch.functions.text import maker_key
-from shelfmatch.operators.blocking import join_makers
-from shelfmatch.operators.edit_join import Tolerance, near_join
-from shelfmatch.operators.matching import Matcher
-from shelfmatch.operators.records import Catalog, count_makers
+from shelfmatch.operators import makers
+from shelfmatch.operators.records import PAIR
+from shelfmatch.plans.inputs import read_matcher
+from shelfmatch.reports import stages
 from shelfmatch.sources.tables import Tables
-from shelfmatch.sources.workspace import materialize
-
-_MAKERS = ("listing_maker", "product_maker")
 
 
 def products_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's product ids and number of spellings for each maker key."""
-    return (
-        Tables(spark, data_dir)
-        .products.where(F.isnotnull("manufacturer"))
-        .groupBy(maker_key("manufacturer").alias("maker_key"))
-        .agg(
-            F.count("*").alias("product_count"),
-            F.count_distinct("manufacturer").alias("spellings"),
-            F.sort_array(F.collect_list("product_id")).alias("product_ids"),
-        )
-    )
+    return makers.group_products(Tables(spark, data_dir).products)
 
 
 def listings_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of listings for each maker key, and how sellers spell it."""
-    commonest = F.min(F.struct(F.negative("count"), "manufacturer"))["manufacturer"]
-    return (
-        Tables(spark, data_dir)
-        .listings_once.where(F.isnotnull("manufacturer"))
-        .groupBy("manufacturer")
-        .count()
-        .groupBy(maker_key("manufacturer").alias("maker_key"))
-        .agg(
-            F.sum("count").alias("listing_count"),
-            F.count("*").alias("spellings"),
-            commonest.alias("top_spelling"),
-        )
-    )
+    return makers.group_listings(Tables(spark, data_dir).listings)
 
 
 def maker_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of maker keys whose records get compared, with their block score."""
     tables = Tables(spark, data_dir)
-    return join_makers(*_maker_keys(tables.listings, tables)).select(*_MAKERS, "block_score")
+    return makers.maker_blocks(tables.listings, tables.products)
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing and product pair of the blocks. Matching itself never writes these out."""
-    tables = Tables(spark, data_dir)
-    matcher = Matcher(tables.listings_once, Catalog(tables.products, merge_copies=False))
-    return matcher.pairs().select("listing_id", "product_id", "block_score")
+    matcher = read_matcher(spark, data_dir, merge_copies=False)
+    return matcher.pairs(matcher.in_blocks(matcher.listings)).select(*PAIR, "block_score")
 
 
 def block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many candidate pairs each catalog maker causes, from counts alone."""
-    tables = Tables(spark, data_dir)
-    makers = materialize(
-        Matcher(tables.listings_once, Catalog(tables.products))
-        .sized_blocks()
-        .groupBy("product_maker", "product_count")
-        .agg(F.sum("listing_count").alias("listing_count"), F.count("*").alias("listing_makers"))
-        .withColumn("pair_count", F.col("product_count") * F.col("listing_count"))
-    )
-    all_pairs = makers.agg(F.sum(F.col("pair_count").cast("double"))).scalar()
-    return makers.withColumn("pair_share", F.col("pair_count") / all_pairs)
-
-
-def maker_fuzzy_join(spark: SparkSession, data_dir: str, ratio: float = 0.2) -> DataFrame:
-    """The pairs of maker keys that are equal up to a relative edit distance."""
+    """How many candidate pairs each catalog maker causes, to size up a run beforehand."""
+    return stages.block_sizes(read_matcher(spark, data_dir))
+
+
+def maker_fuzzy_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of maker keys that differ by at most one edit in five characters."""
     tables = Tables(spark, data_dir)
-    near = near_join(*_maker_keys(tables.listings, tables), _MAKERS, Tolerance(ratio))
-    return near.select(*_MAKERS, "edits", "relative_distance")
+    return makers.nearly_equal_makers(tables.listings, tables.products)
 
 
-def unknown_maker_suggestions(spark: SparkSession, data_dir: str, ratio: float = 0.4) -> DataFrame:
+def unknown_maker_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listing maker without a block, the nearest catalog maker, if any is near."""
     tables = Tables(spark, data_dir)
-    listing_makers, product_makers = map(materialize, _maker_keys(tables.listings_once, tables))
-    blocks = join_makers(listing_makers, product_makers)
-    unknown = materialize(listing_makers.join(blocks, "listing_maker", "left_anti"))
-    nearest = (
-        near_join(unknown, product_makers, _MAKERS, Tolerance(ratio))
-        .groupBy("listing_maker")
-        .agg(F.min(F.struct("relative_distance", "product_maker")).alias("nearest"))
-    )
-    return unknown.join(nearest, "listing_maker", "left").select(
-        "listing_maker",
-        "listing_count",
-        F.col("nearest.product_maker").alias("suggested_maker"),
-        "nearest.relative_distance",
-    )
-
-
-def _maker_keys(listings: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
-    return (
-        count_makers(listings, "listing_maker", "listing_count"),
-        count_makers(tables.products, "product_maker", "product_count").drop("product_count"),
-    )
+    return makers.suggest_makers(tables.listings, tables.products)

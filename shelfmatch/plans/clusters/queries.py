@@ -2,132 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfmatch.functions.columns import ColumnOrName, evaluate_once
-from shelfmatch.functions.text import compact_code, maker_key, normalize
-from shelfmatch.operators.assignment import assign_one_to_one
-from shelfmatch.operators.components import with_clusters
-from shelfmatch.operators.edit_join import Tolerance, near_duplicates, near_join, near_pairs
-from shelfmatch.operators.prices import valid_offers
-from shelfmatch.operators.records import count_makers, is_usable_product
+from shelfmatch.operators import linking
+from shelfmatch.operators.records import is_usable_product
 from shelfmatch.sources.json_lines import check_product_lines, is_valid
 from shelfmatch.sources.tables import Tables
-from shelfmatch.sources.workspace import materialize
-
-ALIAS_TOLERANCE = Tolerance(0.2, most_edits=2)
-FAMILY_TOLERANCE = Tolerance(0.2)
-REPOST_TOLERANCE = Tolerance(0.1)
-CATALOG_LINK_TOLERANCE = Tolerance(0.25)
 
 
 def maker_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each maker key with the standard spelling of its cluster of near spellings.
-
-    The standard is the key with the most products, then the most listings, then the smallest.
-    """
+    """Each maker key with the standard spelling of its cluster of near spellings."""
     tables = Tables(spark, data_dir)
-    keys = materialize(
-        count_makers(tables.products, "node", "products")
-        .join(count_makers(tables.listings_once, "node", "listings"), "node", "full")
-        .fillna(0)
-    )
-    standard = F.min(F.struct(F.negative("products"), F.negative("listings"), "node"))["node"]
-    links = near_pairs(keys, "node", ALIAS_TOLERANCE)
-    clustered = with_clusters(keys, links, standard.alias("standard_maker"))
-    return clustered.select(F.col("node").alias("maker_key"), "standard_maker", "cluster_size")
+    return linking.cluster_makers(tables.listings, tables.products)
 
 
 def product_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product with the cluster of records that were entered for the same thing.
-
-    Records of one maker are linked by an equal name, or by an equal model with families that are
-    near or missing. Each record is tied to a node for its name and one for its model and family,
-    so a group of equal records takes as many links as it has members, not one per pair.
-    """
-    products = materialize(
-        Tables(spark, data_dir).products.select(
-            "product_id",
-            _node("product", "product_id").alias("node"),
-            maker_key("manufacturer").alias("maker"),
-            *[compact_code(field).alias(field) for field in ("product_name", "model", "family")],
-        )
-    )
-
-    def variant(family: ColumnOrName) -> Column:
-        return _node("variant", "maker", "model", family)
-
-    named = products.where("maker != '' AND product_name != ''")
-    modelled = products.where("maker != '' AND model != ''")
-    model = ["maker", "model"]
-    families = modelled.where("family != ''").select(*model, "family").distinct()
-    without_family = modelled.where("family = ''").select(model).distinct()
-    near_families = near_pairs(families, "family", FAMILY_TOLERANCE, model)
-    links = (
-        named.select("node", _node("name", "maker", "product_name"))
-        .union(modelled.select("node", variant("family")))
-        .union(families.join(without_family, model).select(variant("family"), variant(F.lit(""))))
-        .union(near_families.select(variant("left"), variant("right")))
-        .toDF("left", "right")
-    )
-    clustered = with_clusters(products, links, F.min("product_id").alias("cluster_id"))
-    return clustered.select("product_id", "cluster_id", "cluster_size")
-
-
-def _node(kind: str, *parts: ColumnOrName) -> Column:
-    """A graph node's name. Normalised text holds no slash, so different parts never collide."""
-    return F.concat_ws("/", F.lit(kind), *parts)
+    """Each product with the cluster of records that were entered for the same thing."""
+    return linking.cluster_products(Tables(spark, data_dir).products)
 
 
 def repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings of one maker and price whose titles are chained by small edits.
-
-    Listings with the very same title are one node, so only distinct titles are compared.
-    """
+    """Offers that sellers post again and again with small edits to the title."""
     tables = Tables(spark, data_dir)
-    group = ["maker", "currency", "amount"]
-    offers = evaluate_once(
-        valid_offers(tables.listings_once, tables.currencies),
-        maker=maker_key("manufacturer"),
-        text=normalize("title"),
-    )
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*group, "text")), 256))
-    listings = materialize(
-        offers.where("text != ''").select("listing_id", *group, "text", digest.alias("node"))
-    )
-    titles = listings.select(*group, "text", F.col("node").alias("id")).distinct()
-    links = near_duplicates(titles, group, REPOST_TOLERANCE)
-    cluster_id = F.min("listing_id").alias("cluster_id")
-    clustered = with_clusters(listings, links, cluster_id, least_size=2)
-    return clustered.select("listing_id", "cluster_id", "cluster_size")
+    return linking.cluster_reposts(tables.listings, tables.currencies)
 
 
 def catalog_link_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of a second source's catalog, each linked to at most one stored product.
-
-    Records of one maker are eligible if their family and model codes are near; nearest go first.
-    """
+    """The lines of a second source's catalog, each linked to at most one stored product."""
     tables = Tables(spark, data_dir)
-
-    def coded(records: DataFrame, key: str, side: str) -> DataFrame:
-        keys = {"block": maker_key("manufacturer"), f"{side}_code": compact_code("family", "model")}
-        return materialize(
-            evaluate_once(records, **keys)
-            .where(f"block != '' AND {side}_code != ''")
-            .select(*keys, F.col(key).alias(f"{side}_id"))
-        )
-
-    lines = coded(check_product_lines(tables.product_lines).where(is_valid()), "line_id", "left")
-    products = coded(tables.products.where(is_usable_product()), "product_id", "right")
-    codes = ("left_code", "right_code")
-    near = near_join(
-        lines.drop("left_id").distinct(),
-        products.drop("right_id").distinct(),
-        codes,
-        CATALOG_LINK_TOLERANCE,
-        ["block"],
-    )
-    eligible = near.select("block", *codes, F.col("relative_distance").alias("distance"))
-    links = assign_one_to_one(lines, products, eligible)
-    return links.toDF("line_id", "product_id", "relative_distance")
+    lines = check_product_lines(tables.product_lines).where(is_valid())
+    products = tables.products.where(is_usable_product())
+    return linking.link_catalogs(lines, products, ("line_id", "product_id"))

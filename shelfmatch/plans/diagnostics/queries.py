@@ -2,266 +2,53 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from functools import reduce
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from shelfmatch.functions.columns import evaluate_once
-from shelfmatch.operators import scoring
-from shelfmatch.operators.matching import Matcher, keep_best
-from shelfmatch.operators.records import (
-    SCORED_FIELDS,
-    Catalog,
-    is_usable_listing,
-    is_usable_product,
-)
-from shelfmatch.operators.skew import Lookup
-from shelfmatch.rules import AS_WRITTEN_RULES, DEFAULT_RULES, MatchRules
+from shelfmatch.operators.catalog import Catalog
+from shelfmatch.plans.inputs import read_matcher
+from shelfmatch.reports import stages, sweeps
 from shelfmatch.sources.tables import Tables
-from shelfmatch.sources.workspace import materialize
-
-_SCORED_PAIR = ("listing_id", "product_id", "product", "copies", "similarity")
 
 
 def unmatched_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings without a product, each with the stage at which it dropped out."""
-    tables = Tables(spark, data_dir)
-    any_similarity = MatchRules(similarity_cutoff=-math.inf)
-    matcher = Matcher(tables.listings, Catalog(tables.products), any_similarity)
-    reason = (
-        F.when(~is_usable_listing(), "unusable")
-        .when(F.col("listing_maker") == "", "no_maker")
-        .when(~F.col("is_blocked"), "no_block")
-        .when(F.isnull("similarity"), "cheap_score")
-        .when(F.col("similarity") <= DEFAULT_RULES.similarity_cutoff, "similarity")
-    )
-    return (
-        matcher.with_block_flag(tables.listings_once.join(matcher.best(), "listing_id", "left"))
-        .select("listing_id", reason.alias("reason"), F.col("similarity").alias("best_similarity"))
-        .where(F.isnotnull("reason"))
-    )
+    return stages.unmatched_listings(read_matcher(spark, data_dir))
 
 
 def unmatched_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products without a listing, each with the stage at which it dropped out."""
-    tables = Tables(spark, data_dir)
-    matcher = Matcher(tables.listings, Catalog(tables.products))
-    qualifying = materialize(matcher.qualifying_pairs().select(*_SCORED_PAIR))
-    blocked_makers = Lookup(matcher.blocks.rows.select("product_maker").distinct())
-    # The entries that got past a stage, under the reason that applies if they get no further.
-    survivors = {
-        "cheap_score": blocked_makers.join(matcher.catalog.entries.rows, ["product_maker"]),
-        "similarity": matcher.cheap_pairs(),
-        "outscored": qualifying,
-    }
-    stages = [
-        entries.select("product.*", F.lit(stage).alias("stage"))
-        for stage, entries in enumerate(survivors.values())
-    ]
-    furthest = (
-        reduce(DataFrame.union, stages).groupBy(*SCORED_FIELDS).agg(F.max("stage").alias("stage"))
-    )
-    reason = (
-        F.when(~is_usable_product(), "unusable")
-        .when(F.isnull("family"), "no_family")
-        .when(F.isnull("stage"), "no_block")
-        .otherwise(F.get(F.lit(list(survivors)), "stage"))
-    )
-    winners = keep_best(qualifying).select("product_id").distinct()
-    return (
-        Lookup(furthest)
-        .join(tables.products.join(winners, "product_id", "left_anti"), list(SCORED_FIELDS), "left")
-        .select("product_id", "product_name", reason.alias("reason"))
-    )
+    products = Tables(spark, data_dir).products
+    return stages.unmatched_products(read_matcher(spark, data_dir), products)
 
 
 def match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs, listings and products survive each of the four stages of matching."""
-    tables = Tables(spark, data_dir)
-    matcher = Matcher(tables.listings_once, Catalog(tables.products))
-    qualifying = materialize(matcher.qualifying_pairs().select(*_SCORED_PAIR))
-    one = F.lit(1)
-    stages = {
-        "blocked": matcher.sized_blocks().select(
-            "listing_maker", "listing_count", "product_maker", "product_count"
-        ),
-        "cheap": matcher.cheap_pairs().select("listing_id", one, "product_id", "copies"),
-        "similar": qualifying.select("listing_id", one, "product_id", "copies"),
-        "assigned": keep_best(qualifying).select("listing_id", one, "product_id", one),
-    }
-    return reduce(DataFrame.union, [_tally(stage, pairs) for stage, pairs in stages.items()])
-
-
-def _tally(stage: str, pairs: DataFrame) -> DataFrame:
-    """Count pairs given as a group of listings and its size, and a group of products and its."""
-    groups = (
-        pairs.toDF("left", "listings", "right", "products")
-        .groupingSets([["left"], ["right"]], "left", "right")
-        .agg(
-            F.sum(F.col("listings") * F.col("products")).alias("pairs"),
-            F.max("listings").alias("listings"),
-            F.max("products").alias("products"),
-        )
-    )
-
-    def total(count: str, side: str) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.isnotnull(side), F.col(count))))
-
-    return groups.agg(
-        F.lit(stage).alias("stage"),
-        total("pairs", "left").alias("pair_count"),
-        total("listings", "left").alias("listing_count"),
-        total("products", "right").alias("product_count"),
-    )
+    return stages.funnel(read_matcher(spark, data_dir))
 
 
 def ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches for which several products qualified, with the winner's lead over the next."""
-    tables = Tables(spark, data_dir)
-    matcher = Matcher(tables.listings_once, Catalog(tables.products))
-    pairs = materialize(matcher.qualifying_pairs().select(*_SCORED_PAIR))
-    contested = (
-        pairs.groupBy("listing_id", "similarity")
-        .agg(F.sum("copies").alias("level"))
-        .groupBy("listing_id")
-        .agg(F.sum("level").alias("qualifying"), F.max_by("level", "similarity").alias("tied"))
-        .where(F.col("qualifying") > 1)
-    )
-    first_two = (
-        matcher.rank_products(pairs, 2)
-        .groupBy("listing_id")
-        .agg(
-            F.min_by("product_id", "rank").alias("product_id"),
-            F.max_by("product_id", "rank").alias("runner_up_id"),
-            (F.max("similarity") - F.min("similarity")).alias("margin"),
-        )
-    )
-    return first_two.join(contested, "listing_id")
+    return stages.ambiguous_matches(read_matcher(spark, data_dir))
 
 
 def coverage_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each catalog maker, the shares of its products and blocked listings that matched."""
-    tables = Tables(spark, data_dir)
-    matcher = Matcher(tables.listings_once, Catalog(tables.products))
-    blocked = (
-        matcher.sized_blocks()
-        .groupBy("product_maker")
-        .agg(F.sum("listing_count").alias("listing_count"))
-    )
-    matched = (
-        matcher.best()
-        .groupBy("product_id")
-        .count()
-        .join(matcher.catalog.entries.rows, "product_id")
-        .groupBy("product_maker")
-        .agg(F.count("*").alias("matched_products"), F.sum("count").alias("matched_listings"))
-    )
-    return (
-        matcher.catalog.makers()
-        .join(blocked, "product_maker", "left")
-        .join(matched, "product_maker", "left")
-        .fillna(0)
-        .select(
-            F.col("product_maker").alias("maker_key"),
-            "product_count",
-            "matched_products",
-            "listing_count",
-            "matched_listings",
-            F.try_divide("matched_products", "product_count").alias("product_coverage"),
-            F.try_divide("matched_listings", "listing_count").alias("listing_coverage"),
-        )
-    )
+    return stages.coverage_by_maker(read_matcher(spark, data_dir))
 
 
-def cutoff_sweep(
-    spark: SparkSession,
-    data_dir: str,
-    cheap_cutoffs: Sequence[float] = (2.0, 2.5, 3.0),
-    similarity_cutoffs: Sequence[float] = (3.0, 4.0, 5.0, 6.0, 9.0, 12.0),
-) -> DataFrame:
-    """The matched listings and products for each pair of cut-offs, from one scoring pass.
-
-    A similarity cut-off only removes winners, so the best product is needed once per cheap one.
-    """
+def cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matched listings and products for each pair of cut-offs in a grid."""
     tables = Tables(spark, data_dir)
-    loosest = MatchRules(min(cheap_cutoffs), min(similarity_cutoffs))
-    pairs = Matcher(tables.listings, Catalog(tables.products), loosest).qualifying_pairs(leading=1)
-    cheap = F.explode(F.lit(list(cheap_cutoffs))).alias("cheap_cutoff")
-    similar = F.explode(F.lit(list(similarity_cutoffs))).alias("similarity_cutoff")
-    setting = ["cheap_cutoff", "similarity_cutoff"]
-    counts = (
-        keep_best(pairs.select("*", cheap).where("cheap_score > cheap_cutoff"), "cheap_cutoff")
-        .select("*", similar)
-        .where("similarity > similarity_cutoff")
-        .groupBy(setting)
-        .agg(
-            F.count("*").alias("matched_listings"),
-            F.count_distinct("product_id").alias("matched_products"),
-        )
-    )
-    grid = spark.range(1, numPartitions=1).select(cheap).select("*", similar)
-    return grid.join(counts, setting, "left").fillna(0)
-
+    return sweeps.cutoff_sweep(tables.listings, Catalog(tables.products))
 
-def token_threshold_sweep(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (70, 80, 90)
-) -> DataFrame:
-    """The matches gained, lost and moved when tokens must be more or less alike than by default.
 
-    No score rises as the token rule tightens, so only the loosest rule's pairs are scored again.
-    """
+def token_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches gained, lost and moved when tokens must be more or less alike than by default."""
     tables = Tables(spark, data_dir)
-    default = DEFAULT_RULES.token_percent
-    needed = sorted({*percents, default})
-    loosest = MatchRules(token_percent=needed[0])
-    matcher = Matcher(tables.listings, Catalog(tables.products), loosest)
-    pairs = materialize(matcher.qualifying_pairs().select("listing_id", "product", *scoring.INPUTS))
-
-    def qualifying(percent: int) -> DataFrame:
-        rules = MatchRules(token_percent=percent)
-        blocked = evaluate_once(pairs, block_score=scoring.block_score(rules))
-        return (
-            scoring.with_similarity(blocked.where(F.col("block_score") > rules.block_cutoff), rules)
-            .where(F.col("similarity") > rules.similarity_cutoff)
-            .select("listing_id", "product", "similarity", F.lit(percent).alias("percent"))
-        )
-
-    winners = keep_best(reduce(DataFrame.union, map(qualifying, needed)), "percent")
-    outcomes = winners.groupBy("listing_id").pivot("percent", needed).agg(F.first("product_id"))
-
-    def compare(percent: int) -> Column:
-        here, there = F.col(str(percent)), F.col(str(default))
-        return F.struct(
-            F.lit(percent).alias("token_percent"),
-            F.count(here).alias("matched_listings"),
-            F.count_if(here.isNotNull() & there.isNull()).alias("gained"),
-            F.count_if(here.isNull() & there.isNotNull()).alias("lost"),
-            F.count_if(here != there).alias("moved"),
-        )
-
-    return outcomes.agg(F.array(*map(compare, percents)).alias("rows")).select(F.inline("rows"))
+    return sweeps.token_threshold_sweep(tables.listings, Catalog(tables.products))
 
 
 def match_rule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose product depends on which of the two token rules is used."""
     tables = Tables(spark, data_dir)
-    catalog = Catalog(tables.products)
-    documented, as_written = (
-        Matcher(tables.listings, catalog, rules)
-        .best()
-        .select("listing_id", F.col("product_id").alias(f"{rules.token_rule}_product_id"))
-        for rules in (DEFAULT_RULES, AS_WRITTEN_RULES)
-    )
-    difference = (
-        F.when(F.isnull("as_written_product_id"), "documented_only")
-        .when(F.isnull("documented_product_id"), "as_written_only")
-        .when(F.col("documented_product_id") != F.col("as_written_product_id"), "other_product")
-    )
-    return (
-        documented.join(as_written, "listing_id", "full")
-        .withColumn("difference", difference)
-        .where(F.isnotnull("difference"))
-    )
+    return sweeps.token_rule_differences(tables.listings, Catalog(tables.products))

@@ -5,99 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.money import AMOUNT_TYPE, MAX_DECIMALS
-from shelfmatch.functions.text import maker_key, normalize, tokenize
-from shelfmatch.operators.matching import Matcher, match_listings
 from shelfmatch.operators.prices import with_valid_money
-from shelfmatch.operators.records import Catalog, is_usable_listing
-from shelfmatch.operators.sampling import DEFAULT_SEED, simple_sample
-from shelfmatch.operators.skew import fan_out
 from shelfmatch.operators.title_search import trigram_candidates
+from shelfmatch.plans.inputs import read_matcher
+from shelfmatch.reports import estimates
 from shelfmatch.sources.tables import Tables
-from shelfmatch.sources.workspace import materialize
 
-# 2**14 registers give a distinct count a standard error of 0.8%.
-_HLL_REGISTER_BITS = 14
 
-# A quantile sketch of this size is off by about 0.15% of the ranks.
-_KLL_SIZE = 2000
-_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-
-
-def approx_coverage(
-    spark: SparkSession, data_dir: str, size: int = 20_000, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def approx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of listings that would match, from a random sample, before paying for a run."""
     tables = Tables(spark, data_dir)
-    listings = tables.listings_once.select("listing_id", "title", "manufacturer")
-    listing_count = listings.count()
-    sample = fan_out(simple_sample(listings, ["listing_id"], size, listing_count, seed))
-    sample_size = F.lit(min(size, listing_count)).cast("bigint")
-    return match_listings(sample, tables.products).agg(
-        F.lit(listing_count).cast("bigint").alias("listing_count"),
-        sample_size.alias("sample_size"),
-        F.try_divide(F.count("*"), sample_size).alias("estimated_coverage"),
-    )
+    return estimates.estimate_coverage(tables.listings, tables.products)
 
 
 def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many different titles each maker has: the scoring left once copies are gone."""
-    # The sketch ignores empty strings, but not their hash.
-    sketch = F.hll_sketch_agg(F.xxhash64(normalize("title")), _HLL_REGISTER_BITS)
-    return (
-        Tables(spark, data_dir)
-        .listings.where(is_usable_listing())
-        .groupBy(maker_key("manufacturer").alias("maker_key"))
-        .agg(
-            F.count("*").alias("row_count"), F.hll_sketch_estimate(sketch).alias("distinct_titles")
-        )
-    )
+    return estimates.estimate_distinct_titles(Tables(spark, data_dir).listings)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price spread of matched and unmatched listings in each currency.
-
-    The sketch holds whole thousandths and not doubles, so each quantile is an amount that occurs.
-    """
-    tables = Tables(spark, data_dir)
-    scale = 10**MAX_DECIMALS
-    matches = match_listings(tables.listings, tables.products)
-    sketch = F.kll_sketch_agg_bigint((F.col("amount") * scale).cast("bigint"), _KLL_SIZE)
-    quantiles = [
-        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(19,0)") / scale)
-        .cast(AMOUNT_TYPE)
-        .alias(name)
-        for name, rank in _QUANTILES.items()
-    ]
-    return (
-        with_valid_money(tables.listings_once, tables.currencies)
-        .join(matches, "listing_id", "left")
-        .groupBy("currency", F.isnotnull("product_id").alias("is_matched"))
-        .agg(F.count("*").alias("offer_count"), sketch.alias("sketch"))
-        .select("currency", "is_matched", "offer_count", *quantiles)
-    )
-
+    """The price spread of matched and unmatched listings in each currency."""
+    matcher = read_matcher(spark, data_dir)
+    priced = with_valid_money(matcher.listings, Tables(spark, data_dir).currencies)
+    offers = priced.join(matcher.best(), "listing_id", "left")
+    is_matched = F.isnotnull("similarity").alias("is_matched")
+    return estimates.estimate_price_quantiles(offers, ["currency", is_matched])
 
-def approx_unmatched_tokens(
-    spark: SparkSession, data_dir: str, least_share: float = 0.01
-) -> DataFrame:
-    """The words found in at least ``least_share`` of the unmatched titles.
 
-    Tasks count their own words before the shuffle, which makes exact counts as cheap as a sketch.
-    """
-    tables = Tables(spark, data_dir)
-    titled = tables.listings_once.where(F.isnotnull("title"))
-    unmatched = Matcher(tables.listings, Catalog(tables.products)).unmatched(titled)
-    # The empty token is in every title, so its count is the number of titles.
-    tokens = F.explode(F.array_append(F.array_distinct(tokenize("title")), "")).alias("token")
-    counts = materialize(
-        unmatched.select(tokens).groupBy("token").agg(F.count("*").alias("listing_count"))
-    )
-    share = F.col("listing_count") / counts.agg(F.max("listing_count")).scalar()
-    return counts.where((F.col("token") != "") & (share >= least_share))
+def approx_unmatched_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words in at least 1% of the unmatched titles: what the catalog and the rules miss."""
+    return estimates.frequent_tokens(read_matcher(spark, data_dir).unmatched())
 
 
 def approx_title_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate products from character overlap with the title alone, allowing a few misses."""
     tables = Tables(spark, data_dir)
-    return trigram_candidates(tables.listings_once, tables.products)
+    return trigram_candidates(tables.listings, tables.products)

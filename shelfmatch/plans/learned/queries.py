@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.text import maker_key
 from shelfmatch.learning import accessories, makers, pairs, weights
 from shelfmatch.learning.classifier import is_held_out
-from shelfmatch.operators.matching import Matcher
-from shelfmatch.operators.records import Catalog, count_makers
-from shelfmatch.operators.reviews import accessory_consensus, labelled_pairs
+from shelfmatch.operators.records import count_makers, drop_repeats
+from shelfmatch.operators.reviews import accessory_consensus
 from shelfmatch.operators.skew import Lookup
+from shelfmatch.plans.inputs import read_labelled_pairs, read_matcher
 from shelfmatch.sources.tables import Tables
 from shelfmatch.sources.workspace import materialize, new_folder
 
@@ -20,23 +20,22 @@ ACCEPT_FROM = 0.5
 
 def em_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each cheap test tells matches from other candidates, without any labels."""
-    tables = Tables(spark, data_dir)
-    return weights.estimate_test_weights(Matcher(tables.listings_once, Catalog(tables.products)))
+    return weights.estimate_test_weights(read_matcher(spark, data_dir))
 
 
 def learned_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight that human verdicts give to each piece of the similarity's evidence."""
-    return weights.learn_score_weights(_labelled(Tables(spark, data_dir)))
+    return weights.learn_score_weights(read_labelled_pairs(spark, data_dir))
 
 
 def learned_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of a true match at each similarity."""
-    return weights.calibrate_similarity(_labelled(Tables(spark, data_dir)))
+    return weights.calibrate_similarity(read_labelled_pairs(spark, data_dir))
 
 
 def learned_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out labelled pairs, scored by a saved model that was trained on the others."""
-    labelled = _labelled(Tables(spark, data_dir))
+    labelled = materialize(read_labelled_pairs(spark, data_dir))
     model_path = new_folder(spark, "pair-model")
     pairs.train_pair_classifier(labelled.where(~is_held_out()), model_path)
     scored = pairs.score_pairs(labelled.where(is_held_out()), model_path)
@@ -45,11 +44,10 @@ def learned_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_best_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each blocked listing's likeliest product by the pair model. Accepted ones are stored."""
-    tables = Tables(spark, data_dir)
     folder = new_folder(spark, "learned-matches")
-    pairs.train_pair_classifier(_labelled(tables).where(~is_held_out()), f"{folder}/model")
-    matcher = Matcher(tables.listings, Catalog(tables.products))
-    likeliest = pairs.likeliest_products(matcher, f"{folder}/model")
+    examples = read_labelled_pairs(spark, data_dir).where(~is_held_out())
+    pairs.train_pair_classifier(examples, f"{folder}/model")
+    likeliest = pairs.likeliest_products(read_matcher(spark, data_dir), f"{folder}/model")
     judged = materialize(likeliest.withColumn("accepted", F.col("probability") >= ACCEPT_FROM))
     judged.where("accepted").drop("accepted").write.parquet(f"{folder}/accepted")
     return judged
@@ -59,7 +57,7 @@ def learned_accessory_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each titled listing's chance of being an accessory, beside its label if it has one."""
     tables = Tables(spark, data_dir)
     labels = accessory_consensus(tables.match_reviews)
-    listings = tables.listings_once.join(labels, "listing_id", "left")
+    listings = drop_repeats(tables.listings).join(labels, "listing_id", "left")
     scored = accessories.score_accessories(listings, _accessory_model(tables))
     return scored.select("listing_id", "is_accessory", "probability")
 
@@ -68,7 +66,7 @@ def learned_maker_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maker that the title suggests, for listings without one and for held-out listings."""
     tables = Tables(spark, data_dir)
     catalog_makers = count_makers(tables.products, "maker", "products")
-    titled = tables.listings_once.where(F.isnotnull("title")).select(
+    titled = drop_repeats(tables.listings).where(F.isnotnull("title")).select(
         "listing_id", "title", maker_key("manufacturer").alias("maker")
     )
     is_known = F.isnotnull("products")
@@ -83,13 +81,9 @@ def learned_maker_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return makers.predict_makers(listings.where(~is_example), maker_terms).drop("title")
 
 
-def _labelled(tables: Tables) -> DataFrame:
-    return labelled_pairs(tables.match_reviews, tables.listings, tables.products)
-
-
 def _accessory_model(tables: Tables) -> str:
     """Train the accessory filter and return where it is saved."""
     path = new_folder(tables.listings.sparkSession, "accessory-model")
     labels = accessory_consensus(tables.match_reviews).where(~is_held_out())
-    accessories.train_accessory_filter(tables.listings_once.join(labels, "listing_id"), path)
+    accessories.train_accessory_filter(drop_repeats(tables.listings).join(labels, "listing_id"), path)
     return path

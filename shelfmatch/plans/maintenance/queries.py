@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmatch.jobs.catalog import CatalogTable, apply_changes
 from shelfmatch.jobs.offers import OfferTable
 from shelfmatch.jobs.rematch import MatchTable, describe_differences
-from shelfmatch.operators.records import Catalog
+from shelfmatch.operators.catalog import Catalog
 from shelfmatch.sources.archive import DEFAULT_LOADS, arrival_second, load_conditions
 from shelfmatch.sources.tables import Tables
 from shelfmatch.sources.workspace import materialize, new_folder
@@ -39,7 +39,7 @@ def incremental_match_merge(
 ) -> DataFrame:
     """The stored distinct matched offers after the listings were upserted in several loads."""
     tables = Tables(spark, data_dir)
-    conditions = load_conditions(tables.scan("listings"), arrival_second(), loads)
+    conditions = load_conditions(tables.listings, arrival_second(), loads)
     arrivals = [tables.listings.where(arrived) for arrived in conditions]
     offers = OfferTable(spark, new_folder(spark, "offers"))
     offers.catch_up(arrivals, Catalog(tables.products), tables.currencies)

@@ -3,96 +3,77 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfmatch.operators import scoring
-from shelfmatch.operators.matching import Matcher, match_listings
-from shelfmatch.operators.ranking import with_group_position, with_position
-from shelfmatch.operators.records import Catalog
+from shelfmatch.functions.columns import evaluate_once
+from shelfmatch.operators import grouping, scoring
+from shelfmatch.operators.ranking import with_position, with_shared_rank
+from shelfmatch.operators.records import PAIR, drop_repeats
 from shelfmatch.operators.reviews import attach_records
-from shelfmatch.operators.skew import Lookup
+from shelfmatch.plans.inputs import read_matcher
 from shelfmatch.rules import AS_WRITTEN_RULES
 from shelfmatch.sources.json_lines import LISTING_FIELDS
 from shelfmatch.sources.tables import Tables
 
-_PAIR = ("listing_id", "product_id")
-
 
 def cheap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate pairs above the cheap cut-off, with their four substring tests."""
+    pairs = read_matcher(spark, data_dir, merge_copies=False).cheap_pairs()
     tests = [scoring.cheap_test(name).alias(name) for name in scoring.CHEAP_TESTS]
-    return _cheap_pairs(Tables(spark, data_dir)).select(*_PAIR, *tests, "cheap_score")
+    return pairs.select(*PAIR, *tests, "cheap_score")
 
 
 def full_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity of every pair above the cheap cut-off, with its three summands."""
-    scored = scoring.with_similarity(_cheap_pairs(Tables(spark, data_dir)))
-    return scored.select(*_PAIR, "combination", "presence", "penalty", "similarity")
+    pairs = read_matcher(spark, data_dir, merge_copies=False).cheap_pairs()
+    return scoring.with_similarity(pairs).select(*PAIR, *scoring.similarity_parts())
 
 
 def best_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one product that fits each listing best, where any fits well enough."""
-    tables = Tables(spark, data_dir)
-    return match_listings(tables.listings, tables.products)
+    return read_matcher(spark, data_dir).best()
 
 
 def score_given_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scores of the pairs in ``match_reviews``, without blocking or cut-offs."""
     tables = Tables(spark, data_dir)
-    given = tables.match_reviews.select(*_PAIR).distinct()
-    pairs = attach_records(given, tables.listings, tables.products)
-    legacy = scoring.with_similarity(pairs, AS_WRITTEN_RULES).select(
-        *pairs.columns, F.col("similarity").alias("similarity_as_written")
+    given = tables.match_reviews.select(*PAIR).distinct()
+    pairs = evaluate_once(
+        attach_records(given, tables.listings, tables.products),
+        block_score=scoring.block_score(),
+        documented=scoring.title_shares(),
+        as_written=scoring.title_shares(AS_WRITTEN_RULES),
     )
-    return scoring.with_similarity(legacy).select(
-        *_PAIR,
-        scoring.block_score().alias("block_score"),
+    return pairs.select(
+        *PAIR,
+        "block_score",
         scoring.cheap_score().alias("cheap_score"),
-        "similarity",
-        "similarity_as_written",
+        scoring.similarity("documented").alias("similarity"),
+        scoring.similarity("as_written").alias("similarity_as_written"),
     )
 
 
 def product_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested record per matched product, holding all its listings, best first."""
-    tables = Tables(spark, data_dir)
-    listing = F.struct("listing_id", *LISTING_FIELDS).alias("listing")
-    best_first = F.sort_array(F.collect_list(F.struct(F.negative("similarity"), listing)))
-    return (
-        match_listings(tables.listings, tables.products, *LISTING_FIELDS)
-        .groupBy("product_id", "product_name")
-        .agg(
-            F.count("*").alias("listing_count"),
-            F.max("similarity").alias("best_similarity"),
-            best_first["listing"].alias("listings"),
-        )
-    )
+    matches = read_matcher(spark, data_dir).best(*LISTING_FIELDS)
+    return grouping.nest_by_product(matches, LISTING_FIELDS)
+
+
+def product_result_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """All of each product's listings, best first, in pages that stay small for any product."""
+    matches = read_matcher(spark, data_dir).best(*LISTING_FIELDS)
+    paged = grouping.with_pages(matches, page_size)
+    return grouping.nest_by_product(paged, LISTING_FIELDS, "group_size", "page")
 
 
 def matches_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """All matches ranked from strongest to weakest, overall and within their product."""
-    matches = best_product(spark, data_dir).drop("product_name")
-    overall = with_position(matches, [F.desc("similarity"), "listing_id"], "overall_rank")
-    ranked = with_group_position(overall, ["product_id"], ["overall_rank"], "product_rank")
-    return ranked.select(*_PAIR, "similarity", "overall_rank", "product_rank")
+    return grouping.rank_matches(best_product(spark, data_dir).drop("product_name"))
 
 
 def listings_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's place by manufacturer and title. Equal listings share their ``sort_rank``."""
-    listings = Tables(spark, data_dir).listings_once.select("listing_id", "manufacturer", "title")
-    placed = with_position(listings, ["manufacturer", "title", "listing_id"], "sort_position")
-    # Structs are equal even where their fields are null, which plain join keys are not.
-    keyed = placed.withColumn("sort_key", F.struct("manufacturer", "title"))
-    ties = keyed.groupBy("sort_key").agg(
-        F.min("sort_position").alias("first"), F.count("*").alias("size")
-    )
-    return (
-        Lookup(ties.where(F.col("size") > 1))
-        .join(keyed, ["sort_key"], "left")
-        .withColumn("sort_rank", F.coalesce("first", "sort_position"))
-        .select(*listings.columns, "sort_rank", "sort_position")
-    )
-
-
-def _cheap_pairs(tables: Tables) -> DataFrame:
-    return Matcher(tables.listings_once, Catalog(tables.products, merge_copies=False)).cheap_pairs()
+    order = ["manufacturer", "title"]
+    listings = drop_repeats(Tables(spark, data_dir).listings).select("listing_id", *order)
+    placed = with_position(listings, [*order, "listing_id"], "sort_position")
+    ranked = with_shared_rank(placed, order, "sort_position", "sort_rank")
+    return ranked.select(*listings.columns, "sort_rank", "sort_position")

@@ -5,49 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.matching import match_listings
-from shelfmatch.operators.prices import OFFER, summarize_prices, valid_offers, with_valid_money
-from shelfmatch.operators.skew import Lookup
+from shelfmatch.operators import prices
+from shelfmatch.plans.inputs import read_matcher
 from shelfmatch.sources.tables import Tables
-from shelfmatch.sources.workspace import materialize
 
 # Currencies are never converted or mixed.
-_PRICE_GROUP = ["product_id", "currency"]
+_MARKET = ("product_id", "currency")
 
 
 def distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per valid offer, however often it was posted and however its price was spelled."""
     tables = Tables(spark, data_dir)
-    return (
-        valid_offers(tables.listings_once, tables.currencies)
-        .groupBy(*OFFER)
-        .agg(F.min("listing_id").alias("first_listing_id"), F.count("*").alias("copies"))
-    )
+    return prices.distinct_offers(tables.listings, tables.currencies)
 
 
 def product_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each product's matched prices in each currency."""
-    summary = summarize_prices(_matched_offers(Tables(spark, data_dir)), _PRICE_GROUP)
+    summary = prices.summarize_prices(_matched_offers(spark, data_dir), _MARKET)
     return summary.withColumn("median_amount", F.col("median_amount").cast("double"))
 
 
-def price_outlier_matches(
-    spark: SparkSession, data_dir: str, factor: int = 4, least_offers: int = 5
-) -> DataFrame:
+def price_outlier_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches priced far from their product's median: likely accessories or typing errors."""
-    offers = materialize(_matched_offers(Tables(spark, data_dir)))
-    groups = summarize_prices(offers, _PRICE_GROUP).where(F.col("offer_count") >= least_offers)
-    amount, median = F.col("amount"), F.col("median_amount")
-    side = F.when(amount * factor < median, "low").when(amount > median * factor, "high")
-    return (
-        Lookup(groups.select(*_PRICE_GROUP, median))
-        .join(offers, _PRICE_GROUP)
-        .select("listing_id", *_PRICE_GROUP, amount, median.cast("double"), side.alias("side"))
-        .where(F.isnotnull("side"))
-    )
-
-
-def _matched_offers(tables: Tables) -> DataFrame:
-    matches = match_listings(tables.listings, tables.products, "currency", "price")
-    priced = with_valid_money(matches, tables.currencies).where(F.col("amount") > 0)
-    return priced.select("listing_id", *_PRICE_GROUP, "amount")
+    outliers = prices.price_outliers(_matched_offers(spark, data_dir), _MARKET)
+    median = F.col("median_amount").cast("double")
+    return outliers.select("listing_id", *_MARKET, "amount", median, "side")
+
+
+def _matched_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    matches = read_matcher(spark, data_dir).best("currency", "price")
+    priced = prices.with_valid_money(matches, Tables(spark, data_dir).currencies)
+    return priced.where(F.col("amount") > 0).select("listing_id", *_MARKET, "amount")

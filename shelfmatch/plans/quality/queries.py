@@ -2,24 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from shelfmatch.functions.columns import evaluate_once
-from shelfmatch.operators import scoring
-from shelfmatch.operators.matching import Matcher, match_listings
-from shelfmatch.operators.records import Catalog
-from shelfmatch.operators.reviews import labelled_pairs, pair_consensus
-from shelfmatch.operators.sampling import DEFAULT_SEED, stratified_sample
-from shelfmatch.rules import AS_WRITTEN_RULES, DEFAULT_RULES, MatchRules
+from shelfmatch.operators.catalog import Catalog
+from shelfmatch.operators.reviews import pair_consensus
+from shelfmatch.plans.inputs import read_labelled_pairs, read_matcher
+from shelfmatch.reports import quality
 from shelfmatch.sources.tables import Tables
-from shelfmatch.sources.workspace import materialize
-
-_PAIR = ["listing_id", "product_id"]
-_SIMILARITY_CUTOFFS = tuple(step / 2 for step in range(31))
 
 
 def review_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,117 +18,23 @@ def review_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts, precision and recall of each token rule on the labelled pairs."""
-    tables = Tables(spark, data_dir)
-    labelled = labelled_pairs(tables.match_reviews, tables.listings, tables.products)
-    catalog = Catalog(tables.products)
-    predicted, actual = F.isnotnull("similarity"), F.col("is_match")
-    hits = F.count_if(predicted & actual)
-    documented, as_written = (
-        _with_predictions(labelled, catalog, rules).agg(
-            F.lit(rules.token_rule).alias("token_rule"),
-            hits.alias("true_positives"),
-            F.count_if(predicted & ~actual).alias("false_positives"),
-            F.count_if(~predicted & actual).alias("false_negatives"),
-            F.count_if(~predicted & ~actual).alias("true_negatives"),
-            F.try_divide(hits, F.count_if(predicted)).alias("match_precision"),
-            F.try_divide(hits, F.count_if(actual)).alias("match_recall"),
-        )
-        for rules in (DEFAULT_RULES, AS_WRITTEN_RULES)
-    )
-    return documented.union(as_written)
-
-
-def precision_recall_by_cutoff(
-    spark: SparkSession, data_dir: str, cutoffs: Sequence[float] = _SIMILARITY_CUTOFFS
-) -> DataFrame:
-    """Precision and recall at each similarity cut-off, from one run at the lowest."""
-    tables = Tables(spark, data_dir)
-    labelled = labelled_pairs(tables.match_reviews, tables.listings, tables.products)
-    loosest = MatchRules(similarity_cutoff=min(cutoffs))
-    cutoff = F.explode(F.lit(list(cutoffs))).alias("similarity_cutoff")
-    is_predicted = F.col("similarity") > F.col("similarity_cutoff")
-    counts = (
-        _with_predictions(labelled, Catalog(tables.products), loosest)
-        .groupBy("similarity")
-        .agg(F.count("*").alias("pairs"), F.count_if("is_match").alias("matches"))
-        .select("*", cutoff)
-        .groupBy("similarity_cutoff")
-        .agg(
-            F.sum(F.when(is_predicted, F.col("pairs"))).alias("predicted"),
-            F.sum(F.when(is_predicted, F.col("matches"))).alias("true_positives"),
-            F.sum("matches").alias("matches"),
-        )
-    )
-    return (
-        spark.range(1, numPartitions=1)
-        .select(cutoff)
-        .join(counts, "similarity_cutoff", "left")
-        .fillna(0)
-        .withColumn("match_precision", F.try_divide("true_positives", "predicted"))
-        .withColumn("match_recall", F.try_divide("true_positives", "matches"))
-        .drop("matches")
-    )
+    catalog = Catalog(Tables(spark, data_dir).products)
+    return quality.match_quality(read_labelled_pairs(spark, data_dir), catalog)
 
 
-def _with_predictions(labelled: DataFrame, catalog: Catalog, rules: MatchRules) -> DataFrame:
-    """The labelled pairs, with a ``similarity`` where the listing is assigned that very product."""
-    listings = labelled.select("listing_id", "title", "manufacturer").distinct()
-    matches = Matcher(listings, catalog, rules).best()
-    return labelled.select(*_PAIR, "is_match").join(matches, _PAIR, "left")
+def precision_recall_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall at each similarity cut-off from 0 to 15, for choosing one."""
+    catalog = Catalog(Tables(spark, data_dir).products)
+    return quality.precision_recall_by_cutoff(read_labelled_pairs(spark, data_dir), catalog)
 
 
 def blocking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three ways of choosing candidates, by the pairs they need and the true matches they keep."""
-    tables = Tables(spark, data_dir)
-    matcher = Matcher(tables.listings_once, Catalog(tables.products))
-    all_pairs = float(matcher.listings.count() * matcher.catalog.products.count())
-    blocks = materialize(matcher.sized_blocks()).withColumn(
-        "pairs", F.col("listing_count") * F.col("product_count")
-    )
-    labelled = labelled_pairs(tables.match_reviews, tables.listings, tables.products)
-    true_pairs = evaluate_once(labelled.where("is_match"), block_score=scoring.block_score())
-
-    same_maker = (F.col("listing_maker") == F.col("product_maker")) & (F.col("product_maker") != "")
-    in_block = F.col("block_score") > DEFAULT_RULES.block_cutoff
-    # For each scheme: rows whose `pairs` add up to its size, and the test for a single pair.
-    schemes = {
-        "equal_maker": (blocks.where(same_maker), same_maker),
-        "fuzzy_maker": (blocks, in_block),
-        "cheap_score": (
-            matcher.cheap_pairs().withColumnRenamed("copies", "pairs"),
-            in_block & (scoring.cheap_score() > DEFAULT_RULES.cheap_cutoff),
-        ),
-    }
-
-    def measure(scheme: str, sizes: DataFrame, keeps: Column) -> DataFrame:
-        verdicts = true_pairs.select(keeps.alias("kept"))
-        pair_count = F.zeroifnull(F.sum("pairs"))
-        return (
-            sizes.select("pairs")
-            .unionByName(verdicts, allowMissingColumns=True)
-            .agg(
-                F.lit(scheme).alias("scheme"),
-                pair_count.alias("pair_count"),
-                F.try_divide(pair_count, F.lit(all_pairs)).alias("pair_share"),
-                F.count_if("kept").alias("true_pairs_kept"),
-                F.try_divide(F.count_if("kept"), F.count("kept")).alias("completeness"),
-            )
-        )
-
-    return reduce(DataFrame.union, [measure(name, *scheme) for name, scheme in schemes.items()])
+    matcher = read_matcher(spark, data_dir)
+    return quality.blocking_quality(read_labelled_pairs(spark, data_dir), matcher)
 
 
-def review_sample(
-    spark: SparkSession, data_dir: str, size: int = 30, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random sample of the matches that nobody has checked yet, at every score level."""
-    tables = Tables(spark, data_dir)
-    checked = tables.match_reviews.select(_PAIR).distinct()
-    matches = match_listings(tables.listings, tables.products).drop("product_name")
-    unchecked = materialize(matches.join(checked, _PAIR, "left_anti"))
-    strata = unchecked.groupBy("similarity").agg(F.count("*").alias("stratum_size"))
-    return (
-        stratified_sample(unchecked, ["similarity"], _PAIR, size, seed)
-        .join(strata, "similarity")
-        .select("similarity", F.col("rank").alias("draw_no"), *_PAIR, "stratum_size")
-    )
+    matches = read_matcher(spark, data_dir).best()
+    return quality.review_sample(matches, Tables(spark, data_dir).match_reviews)

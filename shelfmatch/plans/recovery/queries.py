@@ -2,88 +2,28 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfmatch.functions.columns import evaluate_once
-from shelfmatch.functions.containment import containment
-from shelfmatch.functions.text import compact_code, maker_key, token_runs, tokenize
-from shelfmatch.operators.blocking import join_makers
-from shelfmatch.operators.edit_join import Tolerance, near_join
-from shelfmatch.operators.matching import Matcher
-from shelfmatch.operators.records import Catalog, count_makers
-from shelfmatch.operators.scoring import with_similarity
-from shelfmatch.operators.search import leading_pairs
-from shelfmatch.operators.skew import Lookup
+from shelfmatch.operators import recovery
 from shelfmatch.operators.title_search import match_by_rare_words
-from shelfmatch.operators.token_index import build_index, similar_words, words_of
-from shelfmatch.rules import DEFAULT_RULES
+from shelfmatch.plans.inputs import read_matcher
+from shelfmatch.reports import catalog
 from shelfmatch.sources.tables import Tables
-from shelfmatch.sources.workspace import materialize
-
-# What a model code looks like in a title: a letter first, and a digit somewhere.
-_CODE_SHAPE = r"\A[a-z][^0-9]*[0-9]"
 
 
-def top_candidates(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """The most similar products of every unmatched listing, for a person to choose from."""
-    tables = Tables(spark, data_dir)
-    matcher = Matcher(_titles(tables), Catalog(tables.products))
-    unmatched = materialize(matcher.unmatched(matcher.blocked))
-    scored = with_similarity(matcher.pairs(leading_pairs(count), unmatched))
-    return matcher.rank_products(scored, count).withColumnRenamed("rank", "candidate_rank")
+def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most similar products of every unmatched listing, for a person to choose from."""
+    return recovery.top_candidates(read_matcher(spark, data_dir))
 
 
 def match_by_title_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches for listings with a missing or unknown manufacturer, with the title in its place."""
-    tables = Tables(spark, data_dir)
-    catalog = Catalog(tables.products)
-    flagged = Matcher(tables.listings, catalog).with_block_flag(tables.listings)
-    stand_ins = flagged.where(~F.col("is_blocked")).select(
-        "listing_id", "title", F.col("title").alias("manufacturer")
-    )
-    return Matcher(materialize(stand_ins), catalog).best().drop("product_name")
-
+    return recovery.match_by_title_maker(read_matcher(spark, data_dir)).drop("product_name")
 
-def nearest_model(spark: SparkSession, data_dir: str, ratio: float = 0.2) -> DataFrame:
-    """For unmatched listings, the block's product whose code is split, joined or mistyped there.
 
-    Distances are taken between a maker's distinct codes and distinct runs of title words.
-    """
-    tables = Tables(spark, data_dir)
-    tolerance = Tolerance(ratio)
-    matcher = Matcher(tables.listings, Catalog(tables.products))
-    codes = (
-        matcher.catalog.products.groupBy(
-            maker_key("manufacturer").alias("product_maker"), compact_code("model").alias("code")
-        )
-        .agg(F.min("product_id").alias("product_id"))
-        .where(F.col("code") != "")
-    )
-    longest_run = tolerance.longest_partner(F.max(F.length("code"))).alias("longest_run")
-    unmatched = matcher.unmatched(matcher.blocked)
-    titles = Lookup(codes.groupBy("product_maker").agg(longest_run)).join(
-        materialize(unmatched.select("listing_id", "product_maker", "title_tokens")),
-        ["product_maker"],
-    )
-    runs = titles.withColumn("run", F.explode(token_runs("title_tokens"))).where(
-        F.length("run") <= F.col("longest_run")
-    )
-
-    run_key = ["product_maker", "run"]
-    near = near_join(
-        runs.select(run_key).distinct(), codes, ("run", "code"), tolerance, ["product_maker"]
-    )
-    closeness = F.struct("relative_distance", F.negative(F.length("code")), "product_id")
-    return (
-        Lookup(near.groupBy(run_key).agg(F.min(closeness).alias("nearest")))
-        .join(runs, run_key)
-        .groupBy("listing_id")
-        .agg(F.min("nearest").alias("nearest"))
-        .select("listing_id", "nearest.product_id", "nearest.relative_distance")
-    )
+def nearest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For unmatched listings, the block's product whose code is split, joined or mistyped there."""
+    return recovery.nearest_model(read_matcher(spark, data_dir))
 
 
 def weighted_token_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,60 +32,12 @@ def weighted_token_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_by_rare_words(tables.listings, tables.products)
 
 
-def catalog_gaps(spark: SparkSession, data_dir: str, least_listings: int = 3) -> DataFrame:
+def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model codes that unmatched listings keep offering under a maker whose catalog lacks them."""
-    tables = Tables(spark, data_dir)
-    matcher = Matcher(_titles(tables), Catalog(tables.products))
-    codes = F.filter("title_tokens", lambda token: token.rlike(_CODE_SHAPE))
-    offered = materialize(
-        matcher.unmatched(matcher.listings)
-        .select("listing_id", "listing_maker", F.explode(F.array_distinct(codes)).alias("code"))
-        .groupBy("listing_maker", "code")
-        .agg(F.count("*").alias("listings"), F.min("listing_id").alias("first"))
-    )
-    # Unlike matching, this counts makers whose only products are unusable.
-    product_makers = count_makers(tables.products, "product_maker", "products").drop("products")
-    blocks = join_makers(offered.select("listing_maker").distinct(), product_makers)
-    model = tokenize("model")
-    known = tables.products.select(
-        maker_key("manufacturer").alias("product_maker"),
-        F.explode(F.array_append(model, F.array_join(model, ""))).alias("code"),
-    )
-    return (
-        Lookup(blocks)
-        .join(offered, ["listing_maker"])
-        .groupBy("product_maker", "code")
-        .agg(F.sum("listings").alias("listing_count"), F.min("first").alias("first_listing_id"))
-        .where(F.col("listing_count") >= least_listings)
-        .join(known.distinct(), ["product_maker", "code"], "left_anti")
-    )
+    unmatched = read_matcher(spark, data_dir).unmatched()
+    return catalog.catalog_gaps(unmatched, Tables(spark, data_dir).products)
 
 
 def confusable_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products of one maker whose different model codes the token rule takes for the same."""
-    products = materialize(
-        evaluate_once(
-            Tables(spark, data_dir).products,
-            maker=maker_key("manufacturer"),
-            tokens=tokenize("model"),
-        )
-        .where((F.col("maker") != "") & (F.array_size("tokens") > 0))
-        .select("product_id", "maker", "tokens", tokenize("family").alias("family"))
-    )
-    models = products.select("maker", "tokens").distinct()
-    words = models.select("maker", F.col("tokens").alias("other_tokens"), words_of("tokens"))
-    needles = models.withColumn("needle", F.col("tokens"))
-    relations = [partial(similar_words, rules=DEFAULT_RULES)]
-    index = build_index(words, needles, relations, least_share=1.0, by=["maker"])
-    candidates = words.join(index, ["maker", "word"]).where("tokens != other_tokens").drop("word")
-    confusable = evaluate_once(candidates.distinct(), share=containment("tokens", "other_tokens"))
-
-    others = products.toDF("other_product_id", "maker", "other_tokens", "other_family")
-    partners = confusable.where("share = 1").join(others, ["maker", "other_tokens"])
-    same_family = F.col("family").eqNullSafe(F.col("other_family")).alias("same_family")
-    pairs = Lookup(partners).join(products, ["maker", "tokens"])
-    return pairs.select("product_id", "other_product_id", same_family)
-
-
-def _titles(tables: Tables) -> DataFrame:
-    return tables.listings_once.select("listing_id", "title", "manufacturer")
+    return catalog.confusable_models(Tables(spark, data_dir).products)

@@ -247,8 +247,10 @@ STAGES = stages()
 PRICED_LISTINGS = f"(SELECT * FROM {with_money()} WHERE amount IS NOT NULL)"
 OFFERS = f"(SELECT * FROM {PRICED_LISTINGS} WHERE title IS NOT NULL AND manufacturer IS NOT NULL)"
 LISTING_MAKERS = f"""(
-    SELECT {maker_key("manufacturer")} AS listing_maker, count(*) AS listing_count
-    FROM {LISTINGS} GROUP BY ALL HAVING listing_maker <> '')"""
+    SELECT listing_maker, count(*) AS listing_count
+    FROM (SELECT {maker_key("manufacturer")} AS listing_maker FROM {LISTINGS})
+    WHERE listing_maker <> '' GROUP BY listing_maker)"""
 PRODUCT_MAKERS = f"""(
-    SELECT {maker_key("manufacturer")} AS product_maker, count(*) AS product_count
-    FROM products GROUP BY ALL HAVING product_maker <> '')"""
+    SELECT product_maker, count(*) AS product_count
+    FROM (SELECT {maker_key("manufacturer")} AS product_maker FROM products)
+    WHERE product_maker <> '' GROUP BY product_maker)"""

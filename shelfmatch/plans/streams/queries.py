@@ -66,7 +66,7 @@ def stream_match_live_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     job = LiveMatches(spark, new_folder(spark, "live-matches"), tables.products)
     feeds = {"listings": tables.listings, "product_changes": tables.product_changes}
     stream = interleave(*[stream_table(spark, f"{job.path}/inbox/{name}", name) for name in feeds])
-    for arrived in load_conditions(tables.scan("listings"), arrival_second()):
+    for arrived in load_conditions(tables.listings, arrival_second()):
         for name, rows in feeds.items():
             rows.where(arrived).write.mode("append").parquet(f"{job.path}/inbox/{name}")
         job.start(stream).awaitTermination()
@@ -76,7 +76,7 @@ def stream_match_live_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay(tables: Tables, job: MicroBatchJob | DistinctOffers) -> DataFrame:
     inbox = f"{job.path}/inbox"
     stream = stream_table(job.spark, inbox, "listings")
-    for arrived in load_conditions(tables.scan("listings"), arrival_second()):
+    for arrived in load_conditions(tables.listings, arrival_second()):
         tables.listings.where(arrived).write.mode("append").parquet(inbox)
         job.start(stream).awaitTermination()
     return job.read()

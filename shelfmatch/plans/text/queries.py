@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from shelfmatch.functions import distance, subsequence
 from shelfmatch.functions.columns import evaluate_once
 from shelfmatch.functions.containment import containment
-from shelfmatch.functions.text import normalize, tokenize
+from shelfmatch.functions.text import normalize, to_words, tokenize
+from shelfmatch.operators.records import drop_repeats
 from shelfmatch.operators.scoring import PHRASES
+from shelfmatch.operators.skew import spread_if_small
 from shelfmatch.rules import AS_WRITTEN_RULES, DEFAULT_RULES
 from shelfmatch.sources.tables import Tables
 
 
 def normalize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing with its title and manufacturer as the matcher sees them."""
-    return Tables(spark, data_dir).listings_once.select(
+    return drop_repeats(Tables(spark, data_dir).listings).select(
         "listing_id",
         normalize("title").alias("title_norm"),
         normalize("manufacturer").alias("manufacturer_norm"),
@@ -38,8 +40,8 @@ def normalize_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word of each title, numbered from 1."""
     return (
-        Tables(spark, data_dir)
-        .listings_once.select("listing_id", F.posexplode(tokenize("title")).alias("place", "token"))
+        drop_repeats(Tables(spark, data_dir).listings)
+        .select("listing_id", F.posexplode(tokenize("title")).alias("place", "token"))
         .select("listing_id", (F.col("place") + 1).alias("token_no"), "token")
     )
 
@@ -71,8 +73,8 @@ def product_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the left text occurs, word by word, in the right one, under both token rules."""
-    pairs = Tables(spark, data_dir).text_pairs
-    tokenized = evaluate_once(pairs, needle=tokenize("left_text"), haystack=tokenize("right_text"))
+    pairs = _text_pairs(spark, data_dir)
+    tokenized = evaluate_once(pairs, needle=to_words("left_text"), haystack=to_words("right_text"))
     return tokenized.select(
         "pair_id",
         containment("needle", "haystack", DEFAULT_RULES).alias("documented_score"),
@@ -83,7 +85,7 @@ def window_containment(spark: SparkSession, data_dir: str) -> DataFrame:
 def lcs_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of a longest common subsequence of the raw texts."""
     common_length = subsequence.lcs_length("left_text", "right_text").alias("common_length")
-    return Tables(spark, data_dir).text_pairs.select("pair_id", common_length)
+    return _text_pairs(spark, data_dir).select("pair_id", common_length)
 
 
 def lcs_gated(
@@ -92,8 +94,8 @@ def lcs_gated(
     """A longest common subsequence of the raw texts, and the same where it passes the gate."""
     gated = subsequence.gate_subsequence(F.col("ungated_text"), "left_text", gate)
     return (
-        Tables(spark, data_dir)
-        .text_pairs.withColumn("ungated_text", subsequence.lcs_text("left_text", "right_text"))
+        _text_pairs(spark, data_dir)
+        .withColumn("ungated_text", subsequence.lcs_text("left_text", "right_text"))
         .select(
             "pair_id",
             F.length(gated).alias("gated_length"),
@@ -105,7 +107,7 @@ def lcs_gated(
 
 def edit_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits between the raw texts, plain and relative to the longer one."""
-    return Tables(spark, data_dir).text_pairs.select(
+    return _text_pairs(spark, data_dir).select(
         "pair_id",
         F.levenshtein("left_text", "right_text").alias("edits"),
         distance.relative_distance("left_text", "right_text").alias("relative_distance"),
@@ -115,7 +117,7 @@ def edit_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def bounded_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relative edit distance, or its lower bound where the lengths differ widely."""
     gap = distance.length_gap("left_text", "right_text")
-    return Tables(spark, data_dir).text_pairs.select(
+    return _text_pairs(spark, data_dir).select(
         "pair_id",
         distance.bounded_distance("left_text", "right_text").alias("distance"),
         (gap > distance.LENGTH_GAP_LIMIT).alias("is_bound"),
@@ -125,8 +127,12 @@ def bounded_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the texts are equal within the stricter of their two thresholds."""
     threshold = distance.stricter_threshold("left_threshold", "right_threshold")
-    return Tables(spark, data_dir).text_pairs.select(
+    return _text_pairs(spark, data_dir).select(
         "pair_id",
         threshold.alias("threshold"),
         distance.fuzzy_equal("left_text", "right_text", threshold).alias("is_equal"),
     )
+
+
+def _text_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_if_small(Tables(spark, data_dir).text_pairs, "pair_id")

@@ -20,7 +20,7 @@ from shelfmatch.functions.columns import evaluate_once
 from shelfmatch.functions.instants import format_instant, parse_instant
 from shelfmatch.functions.money import format_amount
 from shelfmatch.operators.prices import with_money
-from shelfmatch.sources.files import spread_if_small
+from shelfmatch.operators.skew import spread_if_small
 
 VALID = "valid"
 BLANK = "blank"
@@ -44,8 +44,7 @@ LISTING_RECORD = ("title", "manufacturer", "currency", "amount")
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every line in a file, a folder or a glob pattern."""
-    lines = _with_file_name(spark.read.text(path, recursiveFileLookup=True))
-    return spread_if_small(lines, path)
+    return _with_file_name(spark.read.text(path, recursiveFileLookup=True))
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
@@ -76,7 +75,7 @@ def check_listing_lines(lines: DataFrame, currencies: DataFrame) -> DataFrame:
         .when(F.isnull("amount"), "bad_price")
         .otherwise(VALID)
     )
-    return with_money(_decode(lines, LISTING_JSON), currencies).select(
+    return with_money(_decode(spread_if_small(lines), LISTING_JSON), currencies).select(
         *lines.columns,
         *LISTING_RECORD,
         format_amount("amount", "decimals").alias("price"),

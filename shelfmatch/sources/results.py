@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.ranking import with_group_position
+from shelfmatch.operators.grouping import listings_best_first, with_pages
 from shelfmatch.settings import LISTINGS_PER_LINE
 from shelfmatch.sources.files import publishing
 from shelfmatch.sources.json_lines import LISTING_JSON
@@ -27,19 +27,15 @@ def write_results(matches: DataFrame, path: str, largest_group: int | None = Non
     spark = matches.sparkSession
     per_line = LISTINGS_PER_LINE.value(spark)
     line = ["product_id", "product_name"]
-    continuation = []
+    continuation = {}
     if largest_group is None or largest_group > per_line:
-        best_first = [F.desc("similarity"), "listing_id"]
         is_split = F.col("group_size") > per_line
-        continuation = ["part", "group_size"]
-        matches = with_group_position(matches, ["product_id"], best_first, "place").withColumns(
-            {
-                "part": F.when(is_split, F.ceil(F.col("place") / per_line)),
-                "group_size": F.when(is_split, F.col("group_size")),
-            }
-        )
-    ranked = F.sort_array(F.collect_list(F.struct(F.negative("similarity"), "listing_id")))
-    lines = matches.groupBy(*line, *continuation).agg(ranked["listing_id"].alias("listings"))
+        continuation = {
+            "part": F.when(is_split, F.col("page")),
+            "group_size": F.when(is_split, F.col("group_size")),
+        }
+        matches = with_pages(matches, per_line).withColumns(continuation)
+    lines = matches.groupBy(*line, *continuation).agg(listings_best_first("listing_id"))
     with publishing(spark, path) as folder:
         lines.select("product_name", "listings", *continuation).write.json(
             folder, encoding="UTF-8", ignoreNullFields=True

@@ -6,8 +6,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmatch.sources.files import spread_if_small
-
 _PRODUCT_RECORD = (
     "product_name string, manufacturer string, model string, family string, announced_date string"
 )
@@ -47,54 +45,42 @@ class Tables:
     @cached_property
     def listings(self) -> DataFrame:
         """Marketplace offers. Rows that share a ``listing_id`` are copies of each other."""
-        return self._spread("listings", "listing_id")
-
-    @cached_property
-    def listings_once(self) -> DataFrame:
-        """The listings with one row per ``listing_id``."""
-        return self.listings.dropDuplicates(["listing_id"])
+        return self._scan("listings")
 
     @cached_property
     def products(self) -> DataFrame:
         """The catalog, one row per ``product_id``."""
-        return self.scan("products")
+        return self._scan("products")
 
     @cached_property
     def product_lines(self) -> DataFrame:
         """The archived lines of delivered catalog files."""
-        return self.scan("product_lines")
+        return self._scan("product_lines")
 
     @cached_property
     def listing_lines(self) -> DataFrame:
         """The archived lines of delivered listing files."""
-        return self._spread("listing_lines", "line_id")
+        return self._scan("listing_lines")
 
     @cached_property
     def product_changes(self) -> DataFrame:
         """Upserts and deletes made since ``products`` was taken."""
-        return self.scan("product_changes")
+        return self._scan("product_changes")
 
     @cached_property
     def match_reviews(self) -> DataFrame:
         """Human verdicts on listing and product pairs."""
-        return self.scan("match_reviews")
+        return self._scan("match_reviews")
 
     @cached_property
     def text_pairs(self) -> DataFrame:
         """Raw strings handed in for comparison."""
-        return self._spread("text_pairs", "pair_id")
+        return self._scan("text_pairs")
 
     @cached_property
     def currencies(self) -> DataFrame:
         """The known three-letter currency codes and the digits of their minor units."""
-        return self.scan("currencies")
-
-    def scan(self, name: str) -> DataFrame:
-        """A table in the partitions of its files."""
-        return self._spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-
-    def _spread(self, name: str, key: str) -> DataFrame:
-        return spread_if_small(self.scan(name), self._path(name), key)
+        return self._scan("currencies")
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+    def _scan(self, name: str) -> DataFrame:
+        return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")

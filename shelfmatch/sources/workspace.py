@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,3 +33,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once into the shared folder, where it survives lost executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """``materialize`` the frame, and take numeric aggregates over its rows in the same pass."""
+    # An Observation object would leave the session unserialisable, which breaks fitted ML models.
+    observed = frame.observe("measured", *[column.alias(n) for n, column in aggregates.items()])
+    rows = materialize(observed)
+    values = observed._jdf.queryExecution().observedMetrics().apply("measured")
+    return rows, Row(**{name: values.get(place) for place, name in enumerate(aggregates)})
