@@ -40,7 +40,7 @@ def phrase_containments(
 
     Each field is compared with the haystack once, however many phrases it is part of.
     """
-    names, rule = list(fields), _token_rule(rules)
+    names, rule = list(fields), token_rule(rules)
 
     def shares(*texts: pa.Array) -> pa.Array:
         return containments(texts[0], dict(zip(names, texts[1:])), phrases, rule)
@@ -49,7 +49,8 @@ def phrase_containments(
     return F.arrow_udf(shares, schema)(haystack, *fields.values())
 
 
-def _token_rule(rules: MatchRules) -> TokenRule:
+def token_rule(rules: MatchRules) -> TokenRule:
+    """The token rule of ``rules``, as a test on arrays of lengths."""
     if rules.token_rule == AS_WRITTEN:
         return lambda common, token, word: 5 * common < word
     percent = rules.token_percent

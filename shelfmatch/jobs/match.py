@@ -13,7 +13,7 @@ from shelfmatch.operators.matching import Matcher
 from shelfmatch.rules import DEFAULT_RULES, MatchRules
 from shelfmatch.sources import json_lines
 from shelfmatch.sources.currencies import iso_currencies
-from shelfmatch.sources.files import overlap, publishing
+from shelfmatch.sources.files import publishing, require_apart
 from shelfmatch.sources.json_lines import LISTING_FIELDS, is_bad, is_valid
 from shelfmatch.sources.results import write_results
 from shelfmatch.sources.workspace import materialize
@@ -81,8 +81,8 @@ def run_match_job(
     """
     rules = MatchRules(cheap_cutoff, similarity_cutoff, token_rule=token_rule)
     quarantine_path = quarantine_path or f"{output_path.rstrip('/')}-quarantine"
-    _require_apart(spark, output_path, [products_path, listings_path, quarantine_path])
-    _require_apart(spark, quarantine_path, [products_path, listings_path])
+    require_apart(spark, output_path, [products_path, listings_path, quarantine_path])
+    require_apart(spark, quarantine_path, [products_path, listings_path])
     currencies = iso_currencies(spark) if currencies is None else currencies
 
     products, listings = check_inputs(
@@ -104,12 +104,6 @@ def run_match_job(
     return MatchRun(report, matches)
 
 
-def _require_apart(spark: SparkSession, written: str, others: list[str]) -> None:
-    for other in others:
-        if overlap(spark, written, other):
-            raise ValueError(f"{written} is replaced by every run and must not overlap {other}")
-
-
 def check_inputs(
     product_lines: DataFrame, listing_lines: DataFrame, currencies: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

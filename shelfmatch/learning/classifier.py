@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.functions.columns import evaluate_once
 from shelfmatch.settings import ROWS_PER_TASK
 from shelfmatch.sources.workspace import materialize_and_measure
 
@@ -17,6 +18,9 @@ from shelfmatch.sources.workspace import materialize_and_measure
 HASHED_FEATURES = 2**15
 HELD_OUT_EVERY = 5
 
+# The probability from which a prediction counts as a yes.
+ACCEPT_FROM = 0.5
+
 
 def is_held_out() -> Column:
     """Whether a row is kept from training. Splitting by listing keeps its verdicts together."""
@@ -47,8 +51,10 @@ def train(examples: DataFrame, label: str, path: str) -> None:
 
 def predict(rows: DataFrame, path: str) -> DataFrame:
     """Add the ``probability`` that the model saved at ``path`` gives each row's ``terms``."""
-    scored = LogisticRegressionModel.load(path).transform(_hashed(rows))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+    model = LogisticRegressionModel.load(path).setProbabilityCol("chances")
+    chance_of_yes = vector_to_array("chances")[1]
+    scored = evaluate_once(model.transform(_hashed(rows)), probability=chance_of_yes)
+    return scored.select(*rows.columns, "probability")
 
 
 def _hashed(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A trained judge of listing and product pairs, in place of the hand-set points and cut-offs."""
+"""A trained classifier of listing and product pairs, in place of hand-set points and cut-offs."""
 
 from __future__ import annotations
 

@@ -7,6 +7,8 @@ words are its *maker key*: ``listing_maker`` and ``product_maker``.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,13 @@ SCORED_FIELDS = ("manufacturer", "family", "model")
 PAIR = ("listing_id", "product_id")
 
 
+@cache
 def is_usable_listing() -> Column:
     """A listing can be matched if it has a title and a manufacturer, even empty ones."""
     return F.isnotnull("title") & F.isnotnull("manufacturer")
 
 
+@cache
 def is_usable_product() -> Column:
     """A product can be matched if it has a name, a manufacturer and a model, even empty ones."""
     return F.isnotnull("product_name") & F.isnotnull("manufacturer") & F.isnotnull("model")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.columns import ColumnOrName, evaluate_once, int_div
 from shelfmatch.functions.containment import containment
-from shelfmatch.functions.text import split_words, with_substrings
+from shelfmatch.functions.text import with_substrings
 from shelfmatch.operators.skew import fan_out
 from shelfmatch.rules import MatchRules
 from shelfmatch.sources.workspace import materialize

@@ -1,4 +1,28 @@
 """Ready-made queries over one folder of Parquet tables, grouped by topic.
 
-Each is a function of a Spark session and that folder, and returns a DataFrame.
+A topic's ``queries`` module has one function of a Spark session and that folder per query. Its
+``sql`` module states the expected results independently, for the tests to compare with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every topic's queries by name."""
+    topics = [module.name for module in pkgutil.iter_modules(__path__) if module.ispkg]
+    modules = [importlib.import_module(f"{__name__}.{topic}.queries") for topic in topics]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -60,9 +60,10 @@ _CODE = f"""{sql.maker_key("manufacturer")} AS maker,
 
 # The pairs that one-to-one linking goes through, in order. SQL cannot state the walk itself.
 LINKABLE_PAIRS_SQL = f"""
-SELECT line_id, product_id, {sql.relative_distance("x.code", "y.code")} AS relative_distance
-FROM (SELECT line_id, {_CODE} FROM ({PRODUCT_SCAN_SQL})) x
-JOIN (SELECT product_id, {_CODE} FROM products
-      WHERE product_name IS NOT NULL AND model IS NOT NULL) y USING (maker)
-WHERE '' NOT IN (maker, x.code, y.code) AND relative_distance <= 0.25
-ORDER BY relative_distance, line_id, product_id"""
+SELECT * FROM (
+    SELECT line_id, product_id, {sql.relative_distance("x.code", "y.code")} AS relative_distance
+    FROM (SELECT line_id, {_CODE} FROM ({PRODUCT_SCAN_SQL})) x
+    JOIN (SELECT product_id, {_CODE} FROM products
+          WHERE product_name IS NOT NULL AND model IS NOT NULL) y USING (maker)
+    WHERE '' NOT IN (maker, x.code, y.code))
+WHERE relative_distance <= 0.25 ORDER BY relative_distance, line_id, product_id"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.text import maker_key
-from shelfmatch.learning import accessories, makers, pairs, weights
-from shelfmatch.learning.classifier import is_held_out
+from shelfmatch.learning import accessories, makers, model_codes, new_products, pairs, weights
+from shelfmatch.learning.classifier import ACCEPT_FROM, is_held_out
 from shelfmatch.operators.records import count_makers, drop_repeats
 from shelfmatch.operators.reviews import accessory_consensus
 from shelfmatch.operators.skew import Lookup
@@ -15,8 +15,6 @@ from shelfmatch.plans.inputs import read_labelled_pairs, read_matcher
 from shelfmatch.sources.tables import Tables
 from shelfmatch.sources.workspace import materialize, new_folder
 
-ACCEPT_FROM = 0.5
-
 
 def em_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each cheap test tells matches from other candidates, without any labels."""
@@ -81,9 +79,20 @@ def learned_maker_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return makers.predict_makers(listings.where(~is_example), maker_terms).drop("title")
 
 
+def learned_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched listings grouped by the uncatalogued product they offer, with a proposed entry."""
+    confirmed = materialize(read_labelled_pairs(spark, data_dir).where("is_match"))
+    code_model = new_folder(spark, "code-model")
+    model_codes.train_code_finder(confirmed, code_model)
+    accessory_model = _accessory_model(Tables(spark, data_dir))
+    matcher = read_matcher(spark, data_dir)
+    return new_products.propose_products(matcher, confirmed, accessory_model, code_model)
+
+
 def _accessory_model(tables: Tables) -> str:
     """Train the accessory filter and return where it is saved."""
     path = new_folder(tables.listings.sparkSession, "accessory-model")
     labels = accessory_consensus(tables.match_reviews).where(~is_held_out())
-    accessories.train_accessory_filter(drop_repeats(tables.listings).join(labels, "listing_id"), path)
+    labelled = drop_repeats(Lookup(labels).join(tables.listings, ["listing_id"]))
+    accessories.train_accessory_filter(labelled, path)
     return path

@@ -32,6 +32,17 @@ SELECT product_id, product_name, count(*) AS listing_count, max(similarity) AS b
             ORDER BY similarity DESC, listing_id) AS listings
 FROM {sql.matches()} JOIN {sql.LISTINGS} USING (listing_id) GROUP BY ALL"""
 
+PRODUCT_RESULT_PAGES_SQL = f"""
+SELECT product_id, product_name, group_size, page, count(*) AS listing_count,
+       max(similarity) AS best_similarity,
+       list(struct_pack(listing_id, title, manufacturer, currency, price)
+            ORDER BY similarity DESC, listing_id) AS listings
+FROM (SELECT *, count(*) OVER (PARTITION BY product_id) AS group_size,
+             (row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, listing_id) + 99)
+                 // 100 AS page
+      FROM {sql.matches()} JOIN {sql.LISTINGS} USING (listing_id))
+GROUP BY ALL"""
+
 MATCHES_BY_SCORE_SQL = f"""
 SELECT listing_id, product_id, similarity,
        row_number() OVER (ORDER BY similarity DESC, listing_id) AS overall_rank,

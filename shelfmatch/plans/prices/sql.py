@@ -22,4 +22,5 @@ FROM {_MATCHED_OFFERS} GROUP BY ALL"""
 PRICE_OUTLIER_MATCHES_SQL = f"""
 SELECT listing_id, product_id, currency, amount, middle::DOUBLE AS median_amount,
        if(amount < middle, 'low', 'high') AS side
-FROM {_MATCHED_OFFERS} WHERE offer_count >= 5 AND (4 * amount < middle OR amount > 4 * middle)"""
+FROM {_MATCHED_OFFERS}
+WHERE offer_count >= 5 AND (4 * amount::DECIMAL(24, 4) < middle OR amount > 4 * middle)"""

@@ -61,6 +61,7 @@ FROM (SELECT *, {sql.utf16_length("left_text")} AS a, {sql.utf16_length("right_t
       FROM text_pairs)"""
 
 FUZZY_EQUAL_SQL = f"""
-SELECT pair_id, least(nullif(left_threshold, 'NaN'), nullif(right_threshold, 'NaN')) AS threshold,
+SELECT pair_id,
+       list_min([t FOR t IN [left_threshold, right_threshold] IF NOT isnan(t)]) AS threshold,
        coalesce({_RELATIVE_DISTANCE} <= threshold, false) AS is_equal
 FROM text_pairs"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -33,12 +33,16 @@ def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     )
 
 
-def overlap(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths are the same or one lies inside the other."""
-    shorter, longer = sorted(
-        (_locate(spark, path)[1].toString().rstrip("/") + "/" for path in (first, second)), key=len
-    )
-    return longer.startswith(shorter)
+def require_apart(spark: SparkSession, published: str, others: Sequence[str]) -> None:
+    """Refuse an output path that is, lies inside or holds one of the other paths."""
+
+    def folder(path: str) -> str:
+        return _locate(spark, path)[1].toString().rstrip("/") + "/"
+
+    target = folder(published)
+    for other in map(folder, others):
+        if target.startswith(other) or other.startswith(target):
+            raise ValueError(f"{published} is replaced by every run and must not overlap {other}")
 
 
 @contextmanager

@@ -9,7 +9,7 @@ first fault among ``malformed``, ``bad_field``, ``bad_date``, ``bad_currency`` a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,10 +85,13 @@ def check_listing_lines(lines: DataFrame, currencies: DataFrame) -> DataFrame:
 
 def _decode(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's fields, and a ``status`` that is null while nothing is wrong."""
-    text = F.col("line_text")
-    is_object = text.rlike(r"\A\s*\{") & F.is_valid_utf8(text)
-    parsed = evaluate_once(lines, document=F.when(is_object, F.try_parse_json(text)))
+    is_object = F.col("line_text").rlike(r"\A\s*\{") & F.is_valid_utf8("line_text")
+    parsed = evaluate_once(lines, document=F.when(is_object, F.try_parse_json("line_text")))
+    return evaluate_once(parsed, **_decoded_columns(schema)).drop("document")
 
+
+@cache
+def _decoded_columns(schema: StructType) -> dict[str, Column]:
     def member(name: str, as_type: str) -> Column:
         return F.try_variant_get("document", f'$["{name}"]', as_type)
 
@@ -97,19 +100,20 @@ def _decode(lines: DataFrame, schema: StructType) -> DataFrame:
         return found.isin("STRING", "VOID") if field.nullable else found == "STRING"
 
     status = (
-        F.when(text.rlike(r"\A[ \t\r\n]*\z"), BLANK)
+        F.when(F.col("line_text").rlike(r"\A[ \t\r\n]*\z"), BLANK)
         .when(F.isnull("document"), "malformed")
         .when(~reduce(and_, map(has_right_type, schema)), "bad_field")
     )
-    fields = {name: member(name, "string") for name in schema.names}
-    return evaluate_once(parsed, status=status, **fields).drop("document")
+    return {"status": status} | {name: member(name, "string") for name in schema.names}
 
 
+@cache
 def is_valid() -> Column:
     """Whether a checked line holds a record."""
     return F.col("status") == VALID
 
 
+@cache
 def is_bad() -> Column:
     """Whether a checked line has a fault. Blank lines have none."""
     return ~F.col("status").isin(VALID, BLANK)
