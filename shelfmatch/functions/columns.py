@@ -1,7 +1,10 @@
-"""Small helpers for building column expressions."""
+"""Small helpers for building columns and frames."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +36,13 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """
     named = [column.alias(name) for name, column in columns.items()]
     return frame.select("*", F.inline(F.array(F.struct(*named))))
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, with null in the columns that a frame lacks."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def summary_rows(frame: DataFrame, rows: Iterable[Column]) -> DataFrame:
+    """One row for each struct of aggregates, from a single pass, even over an empty frame."""
+    return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.matching import match_listings
+from shelfmatch.operators.catalog import Catalog
+from shelfmatch.operators.matching import Matcher, match_listings
 from shelfmatch.operators.skew import Lookup
 from shelfmatch.rules import DEFAULT_RULES, MatchRules
 from shelfmatch.sources.store import KeyedTable
@@ -13,6 +14,8 @@ from shelfmatch.sources.workspace import materialize
 
 MATCH_SCHEMA = "listing_id bigint, product_id bigint, product_name string, similarity double"
 
+_COMPARED = ["listing_id", "title", "manufacturer"]
+
 
 class MatchTable:
     """The current product of every matched listing."""
@@ -29,25 +32,36 @@ class MatchTable:
         """Store the matches of listings that have no outdated match."""
         self._table.apply(load, match_listings(listings, products, rules=self._rules))
 
-    def affected_listings(
-        self, load: int, listings: DataFrame, products: DataFrame, changed: DataFrame
+    def update(
+        self,
+        load: int,
+        listings: DataFrame,
+        products: DataFrame,
+        changed: DataFrame,
+        arrivals: DataFrame | None = None,
     ) -> DataFrame:
-        """The listings whose match may depend on the ``changed`` product ids of a new catalog.
+        """Bring the matches of ``listings`` up to date with a catalog whose ``changed`` ids differ.
 
-        These held a changed product before the load, or qualify for one as it is now. For all
-        others the winner and its rivals are untouched, so only the changed products are scored.
+        A listing is matched afresh only if it held a changed product or qualifies for one as it is
+        now; for all others the winner and its rivals are untouched. New ``arrivals`` are matched
+        along with those. Returns the ``old`` and ``new`` match wherever they differ.
         """
+        listings = listings.select(_COMPARED)
+        arrivals = listings.limit(0) if arrivals is None else arrivals.select(_COMPARED)
+        products = materialize(products)
+        matcher = Matcher(listings.union(arrivals), Catalog(products), self._rules)
+
         ids = Lookup(changed.select("product_id").distinct())
         held = ids.join(self._table.read(before=load), ["product_id"])
-        contested = match_listings(listings, ids.join(products, ["product_id"]), rules=self._rules)
-        affected = held.select("listing_id").union(contested.select("listing_id"))
-        return listings.join(affected, "listing_id", "left_semi")
-
-    def rematch(self, load: int, listings: DataFrame, products: DataFrame) -> DataFrame:
-        """Match the listings afresh, store what differs, and return the old and new matches."""
-        listings = materialize(listings.select("listing_id", "title", "manufacturer"))
-        old = self._table.read(before=load, keys_of=listings)
-        new = match_listings(listings, products, rules=self._rules)
+        rivals = Catalog(ids.join(products, ["product_id"]))
+        contested = matcher.narrowed(listings, rivals).contenders()
+        affected = held.select("listing_id").union(contested.select("listing_id")).distinct()
+        due = materialize(listings.join(affected, "listing_id", "left_semi").union(arrivals))
+
+        old = self._table.read(before=load, keys_of=due)
+        return self._store_differences(load, old, matcher.narrowed(due).best())
+
+    def _store_differences(self, load: int, old: DataFrame, new: DataFrame) -> DataFrame:
         match = F.struct("product_id", "product_name", "similarity")
         differences = materialize(
             old.select("listing_id", match.alias("old"))

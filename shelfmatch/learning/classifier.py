@@ -32,7 +32,7 @@ def term(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}="), value.cast("string"))
 
 
-def train(examples: DataFrame, label: str, path: str) -> None:
+def train(examples: DataFrame, label: str, path: str, ridge: float = 5e-4) -> None:
     """Fit a model on the string array ``terms`` and a boolean label, and save it at ``path``.
 
     One blank example of each label is added as a prior, so that a model with finite weights
@@ -42,11 +42,17 @@ def train(examples: DataFrame, label: str, path: str) -> None:
         F.array().cast("array<string>"), F.col("id").cast("double")
     )
     labelled = examples.select("terms", F.col(label).cast("double").alias("label")).union(prior)
+    counted, total = materialize_and_measure(
+        labelled.groupBy("terms", "label").count(), rows=F.count("*")
+    )
     # Every iteration runs one task per partition, so there are only as many as the rows need.
-    hashed, total = materialize_and_measure(_hashed(labelled).drop("terms"), rows=F.count("*"))
+    # Sorting them makes the fit independent of the order in which the examples came.
     partitions = math.ceil(total.rows / ROWS_PER_TASK.value(examples.sparkSession))
-    learner = LogisticRegression(regParam=0.0005, standardization=False, maxIter=40, tol=1e-4)
-    learner.fit(hashed.coalesce(partitions)).save(path)
+    ordered = counted.repartition(partitions, "terms").sortWithinPartitions("terms", "label")
+    learner = LogisticRegression(
+        weightCol="count", regParam=ridge, standardization=False, maxIter=20, tol=1e-4
+    )
+    learner.fit(_hashed(ordered)).save(path)
 
 
 def predict(rows: DataFrame, path: str) -> DataFrame:

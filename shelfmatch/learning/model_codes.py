@@ -23,6 +23,9 @@ _SHAPE_STEPS = ((r"\p{L}{4,}", "_"), (r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), (r"\d
 
 _LONGEST_SUFFIX = 2
 
+# Most readings are wrong, so the terms that mark a right one are rare and must not be damped much.
+_RIDGE = 3e-5
+
 
 def spelled_words(title: ColumnOrName) -> Column:
     """The words of a title with their case and inner punctuation."""
@@ -33,7 +36,7 @@ def train_code_finder(confirmed: DataFrame, path: str) -> None:
     """Fit on prepared pairs that are true matches, and save the model."""
     known = evaluate_once(confirmed, code=run_together("model_words")).select("title", "code")
     examples = _readings(known).withColumn("is_code", compact_code("model") == F.col("code"))
-    classifier.train(examples, "is_code", path)
+    classifier.train(examples, "is_code", path, _RIDGE)
 
 
 def find_codes(listings: DataFrame, path: str) -> DataFrame:

@@ -18,6 +18,7 @@ from shelfmatch.operators.matching import Matcher
 from shelfmatch.operators.records import with_title_forms
 from shelfmatch.operators.search import SUBSTRING_PAIRS
 from shelfmatch.operators.skew import Lookup
+from shelfmatch.sources.local import small_frame
 from shelfmatch.sources.workspace import materialize
 
 _CLAMP = 1e-6
@@ -28,7 +29,7 @@ def estimate_test_weights(matcher: Matcher, iterations: int = 20) -> DataFrame:
     """How often each cheap test holds among matches and non-matches, estimated without labels.
 
     This is the mixture model of Fellegi and Sunter (1969), fitted by expectation-maximisation
-    over all pairs of the blocks. The matcher's listings must have one row per id.
+    over all pairs of the blocks.
     """
     patterns = _count_test_patterns(matcher)
     rows = []
@@ -36,7 +37,8 @@ def estimate_test_weights(matcher: Matcher, iterations: int = 20) -> DataFrame:
         tests, counts = np.array(list(patterns), bool), np.array(list(patterns.values()), float)
         in_matches, in_others, share = _fit_mixture(tests, counts, iterations)
         rows = [(*row, share) for row in zip(scoring.CHEAP_TESTS, in_matches, in_others)]
-    return matcher.listings.sparkSession.createDataFrame(
+    return small_frame(
+        matcher.listings.sparkSession,
         rows,
         "test_name string, match_probability double, non_match_probability double, "
         "match_share double",
@@ -95,7 +97,7 @@ def learn_score_weights(labelled: DataFrame, ridge: float = 0.005) -> DataFrame:
     if len(set(labels)) == 2:
         weights = _fit_logistic(flags, labels, counts / counts.sum(), ridge)
         rows = list(zip([*features, "intercept"], np.exp(weights).tolist()))
-    return labelled.sparkSession.createDataFrame(rows, "feature string, odds_factor double")
+    return small_frame(labelled.sparkSession, rows, "feature string, odds_factor double")
 
 
 def _fit_logistic(

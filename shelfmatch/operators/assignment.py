@@ -6,11 +6,10 @@ codes. However many copies share a code, their pairs are never written out.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmatch.functions.columns import stack
 from shelfmatch.kernels.links import assign_greedily
 from shelfmatch.operators.ranking import with_group_position
 from shelfmatch.operators.skew import Lookup
@@ -31,22 +30,18 @@ def assign_one_to_one(left: DataFrame, right: DataFrame, eligible: DataFrame) ->
     """
     links = []
     limit = ROWS_PER_TASK.value(left.sparkSession)
-    rows = materialize(_stack(left, right, eligible))
+    rows = materialize(stack(left, right, eligible))
     while True:
         blocks = Lookup(rows.groupBy("block").count(), largest=F.max("count"))
         sized = blocks.join(rows, ["block"])
         links.append(_settle_blocks(sized.where(F.col("count") <= limit)))
         if (blocks.measured.largest or 0) <= limit:
-            return reduce(DataFrame.unionByName, links)
+            return stack(*links)
         accepted, rest = _accept_mutual_choices(sized.where(F.col("count") > limit))
-        links = [materialize(reduce(DataFrame.unionByName, [*links, accepted]))]
+        links = [materialize(stack(*links, accepted))]
         rows = materialize(rest)
 
 
-def _stack(*frames: DataFrame) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def _settle_blocks(rows: DataFrame) -> DataFrame:
     schema = "left_id bigint, right_id bigint, distance double"
     return rows.groupBy("block").applyInArrow(assign_greedily, schema)
@@ -100,4 +95,4 @@ def _accept_mutual_choices(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         wanted = Lookup(live.select(keys).distinct()).join(records[side], keys)
         return wanted.join(accepted, f"{side}_id", "left_anti")
 
-    return accepted, _stack(*map(still_waiting, _SIDES), live.select(*codes, "distance"))
+    return accepted, stack(*map(still_waiting, _SIDES), live.select(*codes, "distance"))

@@ -11,6 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,11 +78,11 @@ def near_join(
 
     Meant for names and codes. Adds ``edits`` and ``relative_distance`` to both sides' columns.
     """
-    left_key, right_key = on
-    left_pieces = F.concat(_pieces(left_key, tolerance, 1), _probes(left_key, tolerance, 2, 1))
-    right_pieces = F.concat(_probes(right_key, tolerance, 1, 0), _pieces(right_key, tolerance, 2))
-    joined = _exploded(left, left_pieces).join(_exploded(right, right_pieces), [*by, "piece"])
-    return _verified(_plausible(joined, on, tolerance).drop("piece").distinct(), on, tolerance)
+    left, right = materialize(left), materialize(right)
+    candidates = _sharing_a_piece(left, right, on, tolerance, by, least_gap=0).unionByName(
+        _sharing_a_piece(right, left, on[::-1], tolerance, by, least_gap=1)
+    )
+    return _verified(_plausible(candidates, on, tolerance).distinct(), on, tolerance)
 
 
 def near_lookup(
@@ -119,17 +120,26 @@ def near_pairs(
     keys: DataFrame, key: str, tolerance: Tolerance, by: Sequence[str] = ()
 ) -> DataFrame:
     """Each pair of different but near keys within ``by``, once, as ``left`` and ``right``."""
-    on = _SIDES
-    left, right = (keys.select(*by, F.col(key).alias(name)) for name in on)
-    joined = _exploded(left, _pieces("left", tolerance, 1)).join(
-        _exploded(right, _probes("right", tolerance, 1, 0)), [*by, "piece"]
+    left, right = (keys.select(*by, F.col(key).alias(side)) for side in _SIDES)
+    candidates = _sharing_a_piece(left, right, _SIDES, tolerance, by, least_gap=0).where(
+        (F.length("left") > F.length("right")) | (F.col("left") > F.col("right"))
     )
-    once = joined.where((F.length("left") > F.length("right")) | (F.col("left") > F.col("right")))
-    return _verified(_plausible(once, on, tolerance).drop("piece").distinct(), on, tolerance)
+    return _verified(_plausible(candidates, _SIDES, tolerance).distinct(), _SIDES, tolerance)
 
 
-def _exploded(frame: DataFrame, pieces: Column) -> DataFrame:
-    return frame.withColumn("piece", F.explode(F.array_distinct(pieces)))
+def _sharing_a_piece(
+    longer: DataFrame,
+    shorter: DataFrame,
+    on: tuple[str, str],
+    tolerance: Tolerance,
+    by: Sequence[str],
+    least_gap: int,
+) -> DataFrame:
+    """Pair rows, once per shared piece, where the first key is longer by ``least_gap`` or more."""
+    index = Lookup(longer.withColumn("piece", _pieces(on[0], tolerance)))
+    probes = fan_out(shorter).withColumn("piece", _probes(on[1], tolerance, least_gap))
+    joined = index.join(probes, [*by, "piece"]).drop("piece")
+    return joined.where(F.length(on[0]) - F.length(on[1]) >= least_gap)
 
 
 def _plausible(candidates: DataFrame, on: tuple[str, str], tolerance: Tolerance) -> DataFrame:
@@ -167,22 +177,27 @@ def _cuts(length: Column, tolerance: Tolerance) -> Column:
     return F.transform(F.sequence(F.lit(0), edits), cut)
 
 
-def _signature(text: str, side: int, length: Column, cut: Column, shift: Column | int) -> Column:
-    piece = F.substring(text, cut["start"] + shift, cut["width"])
-    return F.xxhash64(F.lit(side), length, cut["before"], piece)
+def _signature(text: str, length: Column, cut: Column, shift: Column | int = 0) -> Column:
+    return F.xxhash64(length, cut["before"], F.substring(text, cut["start"] + shift, cut["width"]))
+
 
+def _hashes(pieces: Column) -> Column:
+    return F.transform(F.array_distinct(pieces), lambda piece: F.xxhash64(piece))
 
-def _pieces(text: str, tolerance: Tolerance, side: int) -> Column:
-    """The join keys of a text as the longer one of a pair. ``side`` tells whose text that is."""
+
+@cache
+def _pieces(text: str, tolerance: Tolerance) -> Column:
+    """A generator of the join keys of a text as the longer one of a pair."""
     length = F.length(text)
     long_from, width = _unplaced(tolerance)
-    placed = F.transform(_cuts(length, tolerance), lambda c: _signature(text, side, length, c, 0))
-    unplaced = F.transform(substrings(text, width, width), lambda p: F.xxhash64(F.lit(side), p))
-    return F.when(length < long_from, placed).otherwise(unplaced)
+    placed = F.transform(_cuts(length, tolerance), lambda cut: _signature(text, length, cut))
+    unplaced = _hashes(substrings(text, width, width))
+    return F.explode(F.when(length < long_from, placed).otherwise(unplaced))
 
 
-def _probes(text: str, tolerance: Tolerance, side: int, least_gap: int) -> Column:
-    """The keys under which a text finds the partners that are longer by at least ``least_gap``.
+@cache
+def _probes(text: str, tolerance: Tolerance, least_gap: int) -> Column:
+    """A generator of the keys under which a text finds partners longer by ``least_gap`` or more.
 
     Some untouched piece has no more edits before it than pieces before it, and the same holds
     after it. That bounds how far it can have moved (Pass-Join; Li et al., 2011).
@@ -197,7 +212,7 @@ def _probes(text: str, tolerance: Tolerance, side: int, least_gap: int) -> Colum
                 F.greatest(-cut["before"], length - partner - cut["after"]),
                 F.least(cut["before"], length - partner + cut["after"]),
             )
-            return F.transform(shifts, lambda shift: _signature(text, side, partner, cut, shift))
+            return F.transform(shifts, lambda shift: _signature(text, partner, cut, shift))
 
         return F.flatten(F.transform(_cuts(partner, tolerance), for_cut))
 
@@ -205,10 +220,7 @@ def _probes(text: str, tolerance: Tolerance, side: int, least_gap: int) -> Colum
         F.sequence(length, longest), lambda size, gap: (gap >= least_gap) & (size < long_from)
     )
     anywhere = F.when(longest >= long_from, substrings(text, width)).otherwise(F.array())
-    return F.concat(
-        F.flatten(F.transform(partners, for_partner)),
-        F.transform(anywhere, lambda piece: F.xxhash64(F.lit(side), piece)),
-    )
+    return F.explode(F.concat(F.flatten(F.transform(partners, for_partner)), _hashes(anywhere)))
 
 
 def near_duplicates(texts: DataFrame, by: Sequence[str], tolerance: Tolerance) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from copy import copy
 from dataclasses import replace
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +45,7 @@ class Matcher:
         self.blocks = Lookup(catalog.blocks(listings, rules), most_entries=F.max("entry_count"))
         self._delivered = spread_if_small(listings, "listing_id")
 
-    @cached_property
+    @property
     def listings(self) -> DataFrame:
         """The listings, usable or not, with one row per ``listing_id``."""
         return self._delivered.dropDuplicates(["listing_id"])
@@ -57,6 +56,13 @@ class Matcher:
         other.rules = replace(self.rules, similarity_cutoff=cutoff)
         return other
 
+    def narrowed(self, listings: DataFrame, catalog: Catalog | None = None) -> Matcher:
+        """A matcher for some of the same listings and products, which reuses this one's blocks."""
+        other = copy(self)
+        other.catalog = catalog or self.catalog
+        other._delivered = spread_if_small(listings, "listing_id")
+        return other
+
     def in_blocks(self, listings: DataFrame) -> DataFrame:
         """Each of these usable listings once for every catalog maker in whose block it falls."""
         usable = listings.where(is_usable_listing())
@@ -94,8 +100,8 @@ class Matcher:
 
     def contenders(self) -> DataFrame:
         """Qualifying pairs among which each listing's best one is, perhaps more than once."""
-        is_documented = self.rules.token_rule == DOCUMENTED
-        wanted = search.leading_pairs(1) if is_documented else self._cheap_search()
+        leading = search.leading_pairs(1, above_cheap_cutoff=True)
+        wanted = leading if self.rules.token_rule == DOCUMENTED else self._cheap_search()
         return self._qualifying_pairs(self._delivered, wanted)
 
     def best(self, *columns: str) -> DataFrame:
@@ -107,7 +113,8 @@ class Matcher:
 
     def unmatched(self) -> DataFrame:
         """The listings, usable or not, that get no product."""
-        return self.listings.join(self.contenders().select("listing_id"), "listing_id", "left_anti")
+        matched = self.contenders().select("listing_id").distinct()
+        return self.listings.join(matched, "listing_id", "left_anti")
 
     def sized_blocks(self) -> DataFrame:
         """Each pair of maker keys with ``listing_count`` and ``product_count``.

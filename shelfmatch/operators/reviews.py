@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.records import PAIR, prepare_listings, prepare_products
-from shelfmatch.operators.skew import Lookup, spread_if_small
+from shelfmatch.operators.records import PAIR, drop_repeats, prepare_listings, prepare_products
+from shelfmatch.operators.skew import Lookup
 
 
 def _majority(verdict: str) -> Column:
@@ -28,16 +28,45 @@ def pair_consensus(reviews: DataFrame) -> DataFrame:
     )
 
 
+def verdict_agreement(reviews: DataFrame) -> DataFrame:
+    """For each ``reviewer``, how many votes could be compared with others' and how many agree.
+
+    A vote for or against a match is compared with the majority of the other people's votes on the
+    same pair, where there is one. This shows whose labels to trust less.
+    """
+    is_yes = F.col("verdict") == "match"
+    own = (
+        reviews.where(F.isnotnull("verdict"))
+        .groupBy(*PAIR, "reviewer")
+        .agg(F.count_if(is_yes).alias("yes"), F.count_if(~is_yes).alias("no"))
+    )
+    own_lead = F.col("yes") - F.col("no")
+    shared = own.groupBy(*PAIR).agg(F.sum(own_lead).alias("lead"), F.count("*").alias("people"))
+    others_lead, votes = F.col("lead") - own_lead, F.col("yes") + F.col("no")
+    agreeing = F.when(others_lead > 0, F.col("yes")).when(others_lead < 0, F.col("no"))
+    return (
+        Lookup(shared.where(F.col("people") > 1))
+        .join(own, PAIR, "left")
+        .groupBy("reviewer")
+        .agg(
+            F.sum(votes).alias("votes"),
+            F.sum(F.when(others_lead != 0, votes).otherwise(0)).alias("compared_votes"),
+            F.sum(agreeing.otherwise(0)).alias("agreeing_votes"),
+        )
+        .withColumn("agreement", F.try_divide("agreeing_votes", "compared_votes"))
+    )
+
+
 def accessory_consensus(reviews: DataFrame) -> DataFrame:
     """``is_accessory`` for each reviewed listing, over all the products it was shown with."""
     return reviews.groupBy("listing_id").agg(_majority("accessory").alias("is_accessory"))
 
 
 def attach_records(pairs: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
-    """Make distinct pairs of ids ready for scoring; those without two usable records drop out."""
-    with_listing = Lookup(pairs).join(spread_if_small(listings, "listing_id"), ["listing_id"])
-    prepared = prepare_listings(with_listing.dropDuplicates(list(PAIR)))
-    return Lookup(prepare_products(products)).join(prepared, ["product_id"])
+    """Make pairs of ids ready for scoring; those without two usable records drop out."""
+    named = listings.join(pairs.select("listing_id").distinct(), "listing_id", "left_semi")
+    with_listing = Lookup(prepare_listings(drop_repeats(named))).join(pairs, ["listing_id"])
+    return Lookup(prepare_products(products)).join(with_listing, ["product_id"])
 
 
 def labelled_pairs(reviews: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:

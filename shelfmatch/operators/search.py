@@ -7,7 +7,7 @@ which pairs a caller needs, and the token index finds a superset of those from t
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +20,9 @@ from shelfmatch.operators.skew import Lookup
 from shelfmatch.operators.token_index import build_index, enclosing_words, similar_words, words_of
 from shelfmatch.rules import MatchRules
 
+# The fields in which the products of one maker differ.
+_FIELDS = ("family", "model")
+
 
 @dataclass(frozen=True)
 class Search:
@@ -35,46 +38,52 @@ def _needles(entries: DataFrame, needle: Column) -> DataFrame:
     return entries.select("product_maker", "product_id", needle.alias("needle"))
 
 
-def _has_tokens(field: str) -> Column:
-    return F.col(f"{field}_words") != ""
+def _all_words(fields: Sequence[str]) -> Column:
+    return F.trim(F.concat_ws(" ", *[f"{field}_words" for field in fields]))
 
 
-def _model_or_else_family(entries: DataFrame) -> DataFrame:
-    model = F.when(_has_tokens("model"), F.col("model_words"))
-    return _needles(entries, F.coalesce(model, "family_words", F.lit("")))
+def _family_and_model(entries: DataFrame) -> DataFrame:
+    return _needles(entries, _all_words(_FIELDS))
 
 
-def _model_and_family(entries: DataFrame) -> DataFrame:
-    return _needles(entries, F.explode(F.array_distinct(F.array("model_words", "family_words"))))
+def _family_or_model(entries: DataFrame) -> DataFrame:
+    return _needles(entries, F.explode(F.array_distinct(F.array("family_words", "model_words"))))
 
 
-def _models_and_leaders(entries: DataFrame, count: int) -> DataFrame:
-    """Entries that differ only in fields that a title does not name tie, so the first ones do."""
+def _leaders(entries: DataFrame, count: int) -> DataFrame:
+    """For each choice of fields that a title may name, the entries that would then come first.
 
-    def unless_named(field: str) -> Column:
-        return F.when(_has_tokens(field), "*").otherwise(F.col(f"{field}_text"))
+    Entries that differ only in fields that the title does not name tie, and naming more never
+    lowers a score. So only the first ``count`` of them can be among a listing's best.
+    """
 
-    def leaders(family: Column) -> DataFrame:
-        alike = [F.col("product.manufacturer"), family, unless_named("model")]
-        return first_rows(entries, alike, ["product"], count)
+    def compared(field: str, named: Sequence[str]) -> Column:
+        is_passed_over = F.lit(field not in named) & (F.col(f"{field}_words") != "")
+        return F.when(is_passed_over, "*").otherwise(F.col(f"{field}_text"))
 
-    models = _needles(entries.where(_has_tokens("model")), F.col("model_words"))
-    families = leaders(F.col("family_text")).where(_has_tokens("family"))
-    return models.union(_needles(families, F.col("family_words"))).union(
-        _needles(leaders(unless_named("family")), F.lit(""))
-    )
+    choices = [
+        F.struct(F.array(*[compared(field, named) for field in _FIELDS]), _all_words(named))
+        for named in ((), ("family",), ("model",), _FIELDS)
+    ]
+    distinct_choices = F.array_distinct(F.array(*choices))
+    cases = entries.select("*", F.inline(distinct_choices).alias("alike", "needle"))
+    leaders = first_rows(cases, ["product.manufacturer", "alike", "needle"], ["product"], count)
+    return _needles(leaders, F.col("needle")).distinct()
 
 
 # Every pair that scores above BEST_SIMILARITY_WITHOUT_MODEL under the documented rule.
-STRONG_PAIRS = Search(_model_or_else_family, as_tokens=True, as_substrings=False)
+STRONG_PAIRS = Search(_family_and_model, as_tokens=True, as_substrings=False)
 
 # Every pair whose title contains the model or the family as a plain substring.
-SUBSTRING_PAIRS = Search(_model_and_family, as_tokens=False, as_substrings=True)
+SUBSTRING_PAIRS = Search(_family_or_model, as_tokens=False, as_substrings=True)
 
 
-def leading_pairs(count: int) -> Search:
-    """Each listing's best ``count`` pairs under the documented rule, whatever the cut-offs."""
-    return Search(partial(_models_and_leaders, count=count), as_tokens=True, as_substrings=True)
+def leading_pairs(count: int, above_cheap_cutoff: bool = False) -> Search:
+    """Each listing's best ``count`` pairs under the documented rule.
+
+    With ``above_cheap_cutoff``, also the best ones that remain under any cheap cut-off.
+    """
+    return Search(partial(_leaders, count=count), as_tokens=True, as_substrings=above_cheap_cutoff)
 
 
 def search_blocks(

@@ -20,6 +20,9 @@ _PAIRS_PER_ROW = 50
 # With less input than this per core, a scan of few files does not give every core a task.
 _BYTES_PER_CORE = 4 * 1024 * 1024
 
+# One task gets through less input than this sooner than a shuffle does.
+_BYTES_WORTH_SPREADING = 200 * 1024
+
 # What a field takes in a hash table beside its text: its slot, padding and share of the row.
 _FIELD_BYTES = 16
 
@@ -102,8 +105,11 @@ def salted_join(
         return fan_out(marked.withColumn("_salt", salt).drop("_key", "_salts"), *on, "_salt")
 
     # A task that is run again sends every row the same way. The task's number parts equal rows.
+    # Hashing only the ids, where there are some, leaves Spark free to prune the other columns.
+    ids = [name for name in facts.columns if name.endswith("_id") and name not in on]
+    lot = F.xxhash64(F.spark_partition_id(), *(ids or facts.columns))
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts))
+    dealt = with_salt(facts, F.pmod(lot, salts))
     repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
@@ -136,6 +142,6 @@ def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:
         return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < cores * _BYTES_PER_CORE and 0 < len(frame.inputFiles()) < cores:
+    if _BYTES_WORTH_SPREADING < size < cores * _BYTES_PER_CORE and len(frame.inputFiles()) < cores:
         return frame.repartition(cores, *keys)
     return frame

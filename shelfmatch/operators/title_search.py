@@ -134,9 +134,9 @@ def trigram_candidates(
     pairs = texts.join(
         candidates.join(titles.select("listing_id", "title_text"), "listing_id"), ["product_id"]
     )
-    held = F.filter("trigrams", lambda trigram: F.contains("title_text", trigram))
     return (
-        evaluate_once(pairs, overlap=F.array_size(held) / F.array_size("trigrams"))
+        pairs.withColumn("trigram", F.explode("trigrams"))
+        .groupBy("listing_id", "product_id")
+        .agg(F.avg(F.contains("title_text", "trigram").cast("int")).alias("overlap"))
         .where(F.col("overlap") >= least_overlap)
-        .select("listing_id", "product_id", "overlap")
     )

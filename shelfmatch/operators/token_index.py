@@ -8,14 +8,14 @@ proposes pairs: it loses none that could qualify, and callers score what it prop
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.columns import ColumnOrName, evaluate_once, int_div
+from shelfmatch.functions.columns import ColumnOrName, evaluate_once, int_div, stack
 from shelfmatch.functions.containment import containment
-from shelfmatch.functions.text import with_substrings
+from shelfmatch.functions.text import split_words, with_substrings
 from shelfmatch.operators.skew import fan_out
 from shelfmatch.rules import MatchRules
 from shelfmatch.sources.workspace import materialize
@@ -50,16 +50,16 @@ def build_index(
     ``least_share`` of a needle's tokens in that sense has a word that leads to the needle.
     """
     owner = [name for name in needles.columns if name not in (*by, "needle")]
-    anchors = materialize(
-        anchor_tokens(needles, F.split("needle", " "), [*owner, "needle"], least_share, by)
-    )
-    tokens = anchors.where(F.col("token") != _ANY_TEXT).select(*by, "token").distinct()
-    vocabulary = fan_out(words.select(*by, "word").distinct())
-    related = reduce(
-        DataFrame.unionByName, [relate(vocabulary, tokens, by=by) for relate in relations]
-    )
-    everywhere = anchors.where(F.col("token") == _ANY_TEXT).select(*by, "token", *owner)
+    needle_tokens = F.split("needle", " ")
+    tokens = needles.select(*by, F.explode(split_words("needle")).alias("token")).distinct()
+    vocabulary = fan_out(words.groupBy(*by, "word").count())
+    related = materialize(stack(*[relate(vocabulary, tokens, by=by) for relate in relations]))
+
+    # The anchors that fewest texts lead to make the fewest pairs.
+    uses = related.groupBy(*by, "token").agg(F.sum("count").alias("uses"))
+    anchors = anchor_tokens(needles, needle_tokens, [*owner, "needle"], least_share, by, uses)
     filed = related.join(anchors, [*by, "token"]).select(*by, "word", *owner)
+    everywhere = needles.where(F.col("needle") == _ANY_TEXT).select(*by, "needle", *owner)
     return filed.union(everywhere).distinct()
 
 
@@ -69,20 +69,23 @@ def anchor_tokens(
     keys: Sequence[str],
     least_share: float | Column,
     by: Sequence[str] = (),
+    uses: DataFrame | None = None,
 ) -> DataFrame:
     """Each record's rarest tokens: so many that missing all leaves less than ``least_share``.
 
-    Rarity is counted within ``by``, which keeps words like "imaging" or "zoom" out of the index.
-    Returns ``by``, ``keys`` and ``token``; records without tokens have no row.
+    Unless the tokens' ``uses`` are given, they are counted among the records, within ``by``. This
+    keeps words like "imaging" or "zoom" out of the index. Records must be distinct in ``by`` and
+    ``keys``. Returns those and ``token``; records without tokens have no row.
     """
     placed = records.select(
         *by, *keys, F.array_size(tokens).alias("token_count"), F.explode(tokens).alias("token")
     )
-    uses = placed.groupBy(*by, "token").agg(F.count("*").alias("uses"))
+    if uses is None:
+        uses = placed.groupBy(*by, "token").agg(F.count("*").alias("uses"))
     rarest_first = Window.partitionBy(*by, *keys).orderBy("uses", -F.length("token"), "token")
     remaining = F.col("token_count") - F.row_number().over(rarest_first) + 1
     return (
-        placed.join(uses, [*by, "token"])
+        placed.join(uses, [*by, "token"], "left")
         .withColumn("reachable", remaining / F.col("token_count"))
         .where(F.col("reachable") >= least_share)
         .select(*by, *keys, "token")

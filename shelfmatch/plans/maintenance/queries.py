@@ -10,7 +10,7 @@ from shelfmatch.jobs.rematch import MatchTable, describe_differences
 from shelfmatch.operators.catalog import Catalog
 from shelfmatch.sources.archive import DEFAULT_LOADS, arrival_second, load_conditions
 from shelfmatch.sources.tables import Tables
-from shelfmatch.sources.workspace import materialize, new_folder
+from shelfmatch.sources.workspace import new_folder
 
 
 def catalog_merge(spark: SparkSession, data_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
@@ -29,9 +29,9 @@ def rematch_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     matches = MatchTable(spark, new_folder(spark, "matches"))
     matches.add(0, tables.listings, tables.products)
-    products = materialize(apply_changes(tables.products, tables.product_changes))
-    affected = matches.affected_listings(1, tables.listings, products, tables.product_changes)
-    return describe_differences(matches.rematch(1, affected, products))
+    products = apply_changes(tables.products, tables.product_changes)
+    differences = matches.update(1, tables.listings, products, tables.product_changes)
+    return describe_differences(differences)
 
 
 def incremental_match_merge(

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmatch.operators import reviews
 from shelfmatch.operators.catalog import Catalog
-from shelfmatch.operators.reviews import pair_consensus
 from shelfmatch.plans.inputs import read_labelled_pairs, read_matcher
 from shelfmatch.reports import quality
 from shelfmatch.sources.tables import Tables
@@ -13,7 +13,12 @@ from shelfmatch.sources.tables import Tables
 
 def review_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label per listing and product pair, by the majority of its verdicts."""
-    return pair_consensus(Tables(spark, data_dir).match_reviews)
+    return reviews.pair_consensus(Tables(spark, data_dir).match_reviews)
+
+
+def verdict_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each person's verdict agrees with the other people's on the same pair."""
+    return reviews.verdict_agreement(Tables(spark, data_dir).match_reviews)
 
 
 def match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +27,12 @@ def match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.match_quality(read_labelled_pairs(spark, data_dir), catalog)
 
 
+def match_quality_by_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each second pass adds to recall and at what precision, to decide which to run."""
+    catalog = Catalog(Tables(spark, data_dir).products)
+    return quality.quality_by_pass(read_labelled_pairs(spark, data_dir), catalog)
+
+
 def precision_recall_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall at each similarity cut-off from 0 to 15, for choosing one."""
     catalog = Catalog(Tables(spark, data_dir).products)

@@ -1,6 +1,8 @@
 """What the quality queries must return, as DuckDB statements."""
 
 from shelfmatch.plans import sql
+from shelfmatch.plans.matching.sql import BEST_PRODUCT_SQL
+from shelfmatch.plans.recovery.sql import MATCH_BY_TITLE_MAKER_SQL, NEAREST_MODEL_SQL
 
 REVIEW_CONSENSUS_SQL = """
 SELECT listing_id, product_id, count(*) AS votes,
@@ -8,6 +10,16 @@ SELECT listing_id, product_id, count(*) AS votes,
        if(2 * match_votes = votes, NULL, 2 * match_votes > votes) AS is_match
 FROM match_reviews WHERE verdict IS NOT NULL GROUP BY listing_id, product_id"""
 
+VERDICT_AGREEMENT_SQL = """
+SELECT reviewer, count(*) AS votes, count(*) FILTER (others <> 0) AS compared_votes,
+       count(*) FILTER (others * if(verdict = 'match', 1, -1) > 0) AS agreeing_votes,
+       agreeing_votes / nullif(compared_votes, 0) AS agreement
+FROM (SELECT *, (SELECT sum(if(b.verdict = 'match', 1, -1)) FROM match_reviews b
+                 WHERE b.listing_id = a.listing_id AND b.product_id = a.product_id
+                   AND b.reviewer <> a.reviewer AND b.verdict IS NOT NULL) AS others
+      FROM match_reviews a WHERE verdict IS NOT NULL)
+GROUP BY reviewer"""
+
 LABELLED_PAIRS = f"""(
     SELECT listing_id, product_id, is_match FROM ({REVIEW_CONSENSUS_SQL})
     SEMI JOIN {sql.usable_listings()} USING (listing_id)
@@ -26,6 +38,22 @@ MATCH_QUALITY_SQL = " UNION ALL ".join(
     for name, rule in {"documented": sql.DOCUMENTED_RULE, "as_written": sql.AS_WRITTEN_RULE}.items()
 )
 
+_PASSES = {
+    "main": BEST_PRODUCT_SQL,
+    "title_maker": MATCH_BY_TITLE_MAKER_SQL,
+    "nearest_model": NEAREST_MODEL_SQL,
+}
+
+MATCH_QUALITY_BY_PASS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS match_pass, count(found) AS predicted,
+               count(found) FILTER (is_match) AS true_positives,
+               true_positives / nullif(predicted, 0) AS match_precision,
+               true_positives / nullif(count(*) FILTER (is_match), 0) AS match_recall
+        FROM {LABELLED_PAIRS}
+        LEFT JOIN (SELECT *, true AS found FROM ({matches})) USING (listing_id, product_id)"""
+    for name, matches in _PASSES.items()
+)
+
 PRECISION_RECALL_BY_CUTOFF_SQL = f"""
 WITH {sql.stages(similarity_cutoff=0.0)},
 label AS MATERIALIZED {LABELLED_PAIRS},

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.operators.skew import Lookup
-from shelfmatch.sources.archive import arrival_second, load_conditions, unpack_lines
+from shelfmatch.sources.archive import arrival_second, deliver, load_conditions, unpack_lines
 from shelfmatch.sources.json_lines import stream_lines
 from shelfmatch.sources.tables import Tables
 from shelfmatch.sources.workspace import new_folder
@@ -68,7 +68,7 @@ def stream_match_live_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = interleave(*[stream_table(spark, f"{job.path}/inbox/{name}", name) for name in feeds])
     for arrived in load_conditions(tables.listings, arrival_second()):
         for name, rows in feeds.items():
-            rows.where(arrived).write.mode("append").parquet(f"{job.path}/inbox/{name}")
+            deliver(rows.where(arrived), f"{job.path}/inbox/{name}")
         job.start(stream).awaitTermination()
     return job.read()
 
@@ -77,6 +77,6 @@ def _replay(tables: Tables, job: MicroBatchJob | DistinctOffers) -> DataFrame:
     inbox = f"{job.path}/inbox"
     stream = stream_table(job.spark, inbox, "listings")
     for arrived in load_conditions(tables.listings, arrival_second()):
-        tables.listings.where(arrived).write.mode("append").parquet(inbox)
+        deliver(tables.listings.where(arrived), inbox)
         job.start(stream).awaitTermination()
     return job.read()

@@ -6,16 +6,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.columns import evaluate_once
+from shelfmatch.functions.columns import evaluate_once, stack, summary_rows
 from shelfmatch.operators import scoring
 from shelfmatch.operators.catalog import Catalog
 from shelfmatch.operators.matching import Matcher
 from shelfmatch.operators.records import PAIR, is_usable_listing
+from shelfmatch.operators.recovery import match_by_title_maker, nearest_model
 from shelfmatch.operators.sampling import DEFAULT_SEED, stratified_sample
 from shelfmatch.rules import AS_WRITTEN_RULES, DEFAULT_RULES, MatchRules
 from shelfmatch.sources.workspace import materialize
@@ -72,6 +72,35 @@ def precision_recall_by_cutoff(
     )
 
 
+def quality_by_pass(labelled: DataFrame, catalog: Catalog) -> DataFrame:
+    """The precision of the main pass and of each second pass, and the recall that each adds.
+
+    No listing is matched by two of them, so their recalls add up.
+    """
+    labels = _labels(labelled)
+    matcher = Matcher(labels.select("listing_id", "title", "manufacturer"), catalog)
+    passes = {
+        "main": matcher.best(),
+        "title_maker": match_by_title_maker(matcher),
+        "nearest_model": nearest_model(matcher),
+    }
+    found = [matches.select(*PAIR, F.lit(name).alias("pass")) for name, matches in passes.items()]
+
+    def measure(name: str) -> Column:
+        predicted = F.col("pass") == name
+        hits = F.count_if(predicted & F.col("is_match"))
+        return F.struct(
+            F.lit(name).alias("match_pass"),
+            F.count_if(predicted).alias("predicted"),
+            hits.alias("true_positives"),
+            F.try_divide(hits, F.count_if(predicted)).alias("match_precision"),
+            F.try_divide(hits, F.count_if("is_match")).alias("match_recall"),
+        )
+
+    outcomes = labels.join(stack(*found), list(PAIR), "left")
+    return summary_rows(outcomes, map(measure, passes))
+
+
 def _labels(labelled: DataFrame) -> DataFrame:
     return materialize(labelled.select(*PAIR, "is_match", "title", "manufacturer"))
 
@@ -117,8 +146,7 @@ def blocking_quality(labelled: DataFrame, matcher: Matcher) -> DataFrame:
             F.try_divide(kept, F.count(f"{scheme}_keeps")).alias("completeness"),
         )
 
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), summands)
-    return stacked.agg(F.array(*map(measure, keeps)).alias("rows")).select(F.inline("rows"))
+    return summary_rows(stack(*summands), map(measure, keeps))
 
 
 def review_sample(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.columns import evaluate_once
+from shelfmatch.functions.columns import evaluate_once, summary_rows
 from shelfmatch.operators import scoring
 from shelfmatch.operators.catalog import Catalog
 from shelfmatch.operators.matching import Matcher, keep_best, standing
@@ -76,7 +76,7 @@ def token_threshold_sweep(
         )
 
     winners = pairs.groupBy("listing_id").agg(*map(winner, rules))
-    return winners.agg(F.array(*map(compare, percents)).alias("rows")).select(F.inline("rows"))
+    return summary_rows(winners, map(compare, percents))
 
 
 def token_rule_differences(listings: DataFrame, catalog: Catalog) -> DataFrame:

@@ -19,7 +19,7 @@ class Setting:
 
 
 # The largest measured, uncompressed size of a table that is broadcast.
-BROADCAST_BYTES = Setting("spark.shelfmatch.broadcastBytes", 64 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.shelfmatch.broadcastBytes", 128 * 1024 * 1024)
 
 # The most rows of one key that a single task gets; a larger group is split.
 ROWS_PER_TASK = Setting("spark.shelfmatch.rowsPerTask", 200_000)

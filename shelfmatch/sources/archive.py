@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmatch.operators.skew import spread_if_small
+
 DEFAULT_LOADS = 3
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> str:
     """Add the ``line_text`` of archived lines to a folder of text files, and return the folder."""
-    lines.select("line_text").write.mode("append").text(folder)
+    spread_if_small(lines.select("line_text")).write.mode("append").text(folder)
     return folder
 
 
+def deliver(rows: DataFrame, folder: str) -> None:
+    """Add archived rows to a folder of Parquet files."""
+    spread_if_small(rows).write.mode("append").parquet(folder)
+
+
 def arrival_second() -> Column:
     """``received_at`` in seconds since 1970, whatever the session's time zone."""
     return F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.functions.money import MAX_DECIMALS
+from shelfmatch.sources.local import small_frame
 from shelfmatch.sources.tables import SCHEMAS
 
 
@@ -13,4 +14,4 @@ def iso_currencies(spark: SparkSession) -> DataFrame:
     known = spark._jvm.java.util.Currency.getAvailableCurrencies()
     rows = sorted((unit.getCurrencyCode(), unit.getDefaultFractionDigits()) for unit in known)
     priced = [(code, decimals) for code, decimals in rows if 0 <= decimals <= MAX_DECIMALS]
-    return spark.createDataFrame(priced, SCHEMAS["currencies"])
+    return small_frame(spark, priced, SCHEMAS["currencies"])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmatch.sources.files import finished_subfolders
+from shelfmatch.sources.local import empty_frame
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
@@ -26,11 +27,6 @@ class _Folder(NamedTuple):
     path: str
 
 
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A frame without rows that the optimiser knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 class AppendTable:
     """A table to which each load adds rows."""
 

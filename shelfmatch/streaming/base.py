@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfmatch.kernels.repeats import first_of_each_key
 from shelfmatch.sources.files import make_folder
-from shelfmatch.sources.store import empty_frame
+from shelfmatch.sources.local import empty_frame
 from shelfmatch.sources.tables import SCHEMAS
 from shelfmatch.sources.workspace import materialize
 
@@ -28,6 +30,16 @@ def stream_table(spark: SparkSession, folder: str, table: str, **options: str |
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each ``key``, however long after it its copies arrive.
+
+    Spark would send all copies to the one task that holds their key's state. Thinning every Arrow
+    batch first leaves a key that fills a third of the stream with one row in thousands.
+    """
+    thinned = stream.mapInArrow(partial(first_of_each_key, key=key), stream.schema)
+    return thinned.dropDuplicates([key])
+
+
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None
 ) -> StreamingQuery:

@@ -14,7 +14,7 @@ from shelfmatch.rules import DEFAULT_RULES, MatchRules
 from shelfmatch.sources.store import AppendTable, KeyedTable
 from shelfmatch.sources.tables import SCHEMAS
 from shelfmatch.sources.workspace import materialize
-from shelfmatch.streaming.base import MicroBatchJob, start_query
+from shelfmatch.streaming.base import MicroBatchJob, first_arrivals, start_query
 
 LATE_AFTER_HOURS = 48
 
@@ -34,9 +34,9 @@ class DistinctOffers:
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. The state holds a 32-byte digest per offer, not its texts."""
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*OFFER)), 256))
-        offers = valid_offers(stream, self._currencies).withColumn("digest", digest)
-        first = offers.dropDuplicates(["digest"]).select(*OFFER, "listing_id")
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*OFFER)), 256)).alias("digest")
+        offers = valid_offers(stream, self._currencies).select(*OFFER, "listing_id", digest)
+        first = first_arrivals(offers, "digest").drop("digest")
         writer = first.writeStream.format("parquet").option("path", f"{self.path}/offers")
         return start_query(self.spark, writer, self.path, interval)
 
@@ -73,7 +73,7 @@ class ListingRouter(FixedCatalogJob):
         return AppendTable(self.spark, f"{self.path}/unmatched", SCHEMAS["listings"])
 
     def select_rows(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["listing_id"])
+        return first_arrivals(stream, "listing_id")
 
     def apply_batch(self, load: int, rows: DataFrame) -> None:
         self.matched.append(load, self.match(rows))
@@ -109,7 +109,7 @@ class DailyCoverage(FixedCatalogJob):
             F.col("seen_at").cast("date").alias("seen_day"),
             (F.col("received_at") > deadline).alias("is_late"),
         )
-        return sightings.dropDuplicates(["listing_id"])
+        return first_arrivals(sightings, "listing_id")
 
     def apply_batch(self, load: int, rows: DataFrame) -> None:
         arrived = rows.groupBy("seen_day").agg(

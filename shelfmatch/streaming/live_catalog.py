@@ -56,8 +56,7 @@ class LiveMatches(MicroBatchJob):
         changed = self.catalog.changed_products(catalog_load)
         if load > 0 and not changed.isEmpty():
             earlier = self._listings.read(before=load)
-            affected = self._matches.affected_listings(load, earlier, products, changed)
-            self._matches.rematch(load, listings.unionByName(affected), products)
+            self._matches.update(load, earlier, products, changed, arrivals=listings)
         else:
             self._matches.add(load, listings, products)
 

@@ -60,9 +60,8 @@ def test_stored_matches_end_as_a_full_run_and_then_stay(spark, tables, odd_dir,
     matches = MatchTable(spark, str(tmp_path))
     matches.add(0, tables.listings, tables.products)
     products = apply_changes(tables.products, tables.product_changes)
-    affected = matches.affected_listings(1, tables.listings, products, tables.product_changes)
-    assert not matches.rematch(1, affected, products).isEmpty()
-    assert matches.rematch(2, tables.listings, products).isEmpty()
+    assert not matches.update(1, tables.listings, products, tables.product_changes).isEmpty()
+    assert matches.update(2, tables.listings, products, tables.product_changes).isEmpty()
     expected = run_sql(f"FROM {sql.MATCHES_AFTER_CHANGES}", odd_dir)
     assert_same_records(records(matches.read()), expected)
 
