@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmatch.kernels.links import merge_links, merge_links_by_batch
 from shelfmatch.operators.skew import Lookup
 from shelfmatch.settings import ROWS_PER_TASK
-from shelfmatch.sources.workspace import materialize
+from shelfmatch.sources.workspace import materialize, materialize_and_measure
 
 
 def with_clusters(
@@ -40,12 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     meets in a task, so the smaller the graph, the fewer the passes. Batches are merged once before
     the shuffle as well, which leaves a hub with one link per batch.
     """
-    links = materialize(
-        edges.select(
-            F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root")
-        )
-    )
-    tasks = math.ceil(links.count() / ROWS_PER_TASK.value(edges.sparkSession)) or 1
+    ends = F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root")
+    links, total = materialize_and_measure(edges.select(*ends), links=F.count("*"))
+    tasks = math.ceil(total.links / ROWS_PER_TASK.value(edges.sparkSession)) or 1
     schema = links.schema
     while True:
         links = materialize(
@@ -53,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .repartition(tasks, "node")
             .mapInPandas(merge_links, schema)
         )
-        if _are_stars(links):
+        if tasks == 1 or _are_stars(links):
             return links
         links = _skip_to_grandparents(links)
 

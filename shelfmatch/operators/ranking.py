@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.columns import ColumnOrName
 from shelfmatch.operators.skew import Lookup
+from shelfmatch.settings import ROWS_PER_TASK
 from shelfmatch.sources.workspace import materialize
 
 
@@ -51,16 +52,24 @@ def with_group_position(
 ) -> DataFrame:
     """Number the rows of each group from 1, and add ``group_size``. ``by`` must not be null.
 
-    Unlike a window, this spreads a large group over as many tasks as its size calls for.
+    A window numbers the groups that fit one task. Larger ones go through a distributed sort.
     """
-    placed = with_position(frame, [*by, *order], name)
-    groups = placed.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("group_size"))
-    return (
-        Lookup(groups)
-        .join(placed, list(by))
-        .withColumn(name, F.col(name) - F.col("_first") + 1)
-        .drop("_first")
-    )
+    rows = materialize(frame)
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_size"))
+    large = Lookup(sizes.where(F.col("group_size") > ROWS_PER_TASK.value(frame.sparkSession)))
+    group = Window.partitionBy(*by)
+    by_window = {
+        "group_size": F.count("*").over(group),
+        name: F.row_number().over(group.orderBy(*order)).cast("bigint"),
+    }
+    if not large.measured.row_count:
+        return rows.withColumns(by_window)
+
+    placed = with_position(large.join(rows, by), [*by, *order], name)
+    starts = Lookup(placed.groupBy(*by).agg(F.min(name).alias("_start")))
+    by_sort = starts.join(placed, by).withColumn(name, F.col(name) - F.col("_start") + 1)
+    small = large.join(rows, by, "left_anti")
+    return small.withColumns(by_window).unionByName(by_sort.drop("_start"))
 
 
 def with_shared_rank(placed: DataFrame, by: Sequence[str], position: str, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.columns import ColumnOrName, evaluate_once, int_div, stack
+from shelfmatch.functions.columns import ColumnOrName, each_number, evaluate_once, int_div, stack
 from shelfmatch.functions.containment import containment
 from shelfmatch.functions.text import split_words, with_substrings
 from shelfmatch.operators.skew import fan_out
@@ -85,7 +85,7 @@ def anchor_tokens(
     rarest_first = Window.partitionBy(*by, *keys).orderBy("uses", -F.length("token"), "token")
     remaining = F.col("token_count") - F.row_number().over(rarest_first) + 1
     return (
-        placed.join(uses, [*by, "token"], "left")
+        placed.join(uses.hint("merge"), [*by, "token"], "left")
         .withColumn("reachable", remaining / F.col("token_count"))
         .where(F.col("reachable") >= least_share)
         .select(*by, *keys, "token")
@@ -112,13 +112,18 @@ def with_variants(frame: DataFrame, token: str, rules: MatchRules) -> DataFrame:
     Tokens that match under the documented rule become equal when a few characters are deleted
     from each, and so do their beginnings. Such tokens therefore always share a variant.
     """
-    limits, masks, is_allowed, variant = _deletion_columns(token, rules.token_percent)
-    masked = evaluate_once(frame, **limits).select("*", masks)
-    return masked.where(is_allowed).select(*frame.columns, variant)
+    span, deletions, mask, variant = _deletion_columns(token, rules.token_percent)
+    return (
+        evaluate_once(frame, span=span)
+        .withColumn("deletions", deletions)
+        .withColumn("mask", mask)
+        .where("mask < shiftleft(1, size(span))")
+        .select(*frame.columns, variant)
+    )
 
 
 @cache
-def _deletion_columns(token: str, percent: int) -> tuple[dict[str, Column], Column, Column, Column]:
+def _deletion_columns(token: str, percent: int) -> tuple[Column, Column, Column, Column]:
     """Columns that enumerate deletion variants as bit masks over the leading characters.
 
     If the longer token of a pair has n characters, each side loses at most ``slack(n)``, so both
@@ -130,17 +135,24 @@ def _deletion_columns(token: str, percent: int) -> tuple[dict[str, Column], Colu
         return size - int_div(size * percent, 100) - 1
 
     length = F.length(token)
+    width = F.least(length, F.lit(_SIGNATURE_SPAN))
     longest_partner = int_div(length * 100 - 1, percent)
-    limits = {
-        "span": F.split(F.left(token, F.lit(_SIGNATURE_SPAN)), ""),
-        "fewest": F.least(length - slack(length), _SIGNATURE_SPAN - slack(longest_partner)),
-        "most": F.greatest(_SIGNATURE_SPAN - slack(length), F.lit(0)),
-    }
-    masks = F.explode(F.expr("sequence(0, shiftleft(1, size(span)) - 1)")).alias("mask")
-    is_allowed = F.expr("bit_count(mask) >= fewest AND bit_count(mask) <= most")
+    fewest_kept = F.least(length - slack(length), _SIGNATURE_SPAN - slack(longest_partner))
+    most_kept = F.least(width, _SIGNATURE_SPAN - slack(length))
+    deletions = each_number(*[F.least(width - kept, width) for kept in (most_kept, fewest_kept)])
+
+    masks = [[] for _ in range(_SIGNATURE_SPAN + 1)]
+    for mask in range(2**_SIGNATURE_SPAN):
+        masks[mask.bit_count()].append(mask)
+    by_deletions = F.from_json(F.lit(str(masks)), "array<array<int>>")
     # A hash skips nulls, so this is the hash of the kept characters in order.
-    kept = [F.expr(f"if(getbit(mask, {i}) = 1, span[{i}], null)") for i in range(_SIGNATURE_SPAN)]
-    return limits, masks, is_allowed, F.xxhash64(*kept).alias("variant")
+    kept = [f"if(getbit(mask, {i}) = 0, get(span, {i}), null)" for i in range(_SIGNATURE_SPAN)]
+    return (
+        F.split(F.left(token, width), ""),
+        deletions,
+        F.explode(by_deletions[F.col("deletions")]),
+        F.expr(f"xxhash64({', '.join(kept)}) AS variant"),
+    )
 
 
 def enclosing_words(words: DataFrame, tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:

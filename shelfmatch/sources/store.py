@@ -20,6 +20,9 @@ from shelfmatch.sources.local import empty_frame
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 
+# Some clusters switch the marker file off, but a load counts only with it.
+_MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class _Folder(NamedTuple):
     load: int
@@ -60,7 +63,8 @@ class AppendTable:
 
     def _write(self, load: int, kind: str, rows: DataFrame) -> None:
         folder = f"{self._path}/{load:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.select([F.col(f.name).cast(f.dataType) for f in self._schema]).write.parquet(folder)
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
+        typed.write.option(_MARK_FINISHED, "true").parquet(folder)
 
     def _folders(self) -> list[_Folder]:
         """The finished folders in order, one for each load and kind."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
@@ -16,11 +17,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfmatch-"))
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, ""), context.getCheckpointDir()
+    if current and urlparse(configured).path.strip("./") in current:
+        return current
+    if not configured and not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfmatch-"))
     return context.getCheckpointDir()
 
 

@@ -32,8 +32,9 @@ def lookup(spark):
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Keep Spark from merging the partitions of small tables into one."""
+def many_partitions(spark, configure):
+    """Make the largest groups too large for a task, and keep Spark from merging partitions."""
+    configure(ROWS_PER_TASK, 200)
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
     yield
