@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.columns import ColumnOrName, each_number, evaluate_once
+from shelfmatch.functions.columns import ColumnOrName, as_column, each_number, evaluate_once
 
 # Everything but the letters, decimal digits and white space up to U+FFFF. Like the next pattern,
 # it passes over plain ASCII before it looks up any Unicode property.
@@ -17,6 +17,7 @@ _GAP = (
     rf"(?! ?[!-~])(?<!{_NO_BREAK})"
     rf"(?:{_NO_BREAK}*+\p{{IsWhite_Space}}++|\A{_NO_BREAK}++|{_NO_BREAK}++\z)"
 )
+_UNUSUAL_SPACE = r"[^ -~](?<=\p{IsWhite_Space})"
 
 
 def normalize(text: ColumnOrName) -> Column:
@@ -25,13 +26,15 @@ def normalize(text: ColumnOrName) -> Column:
 
 
 def tidy_spaces(normalized: ColumnOrName) -> Column:
-    """The tokens of an already normalised text, joined by single spaces."""
-    return F.trim(F.regexp_replace(normalized, _GAP, " "))
+    """``to_words`` for a column that is already normalised. Most texts need no rewriting."""
+    text = as_column(normalized)
+    is_untidy = text.contains("  ") | text.rlike(_UNUSUAL_SPACE)
+    return F.trim(F.when(is_untidy, F.regexp_replace(text, _GAP, " ")).otherwise(text))
 
 
 def to_words(text: ColumnOrName) -> Column:
     """The tokens of a raw text, joined by single spaces; null for null."""
-    return tidy_spaces(normalize(text))
+    return F.trim(F.regexp_replace(normalize(text), _GAP, " "))
 
 
 def split_words(words: ColumnOrName) -> Column:

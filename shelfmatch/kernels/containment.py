@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from shelfmatch.kernels.subsequence import common_length
 
 # From the lengths of a common subsequence, of the token and of the word: whether the two match.
+# A rule changes its answer at most once as the subsequence grows, and treats all pairs without
+# one alike.
 TokenRule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 # Characters are told apart by this remainder, which is different for all of a-z and 0-9.
@@ -40,14 +42,20 @@ class _Vocabulary:
     def match(self, tokens: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Apply the rule, computing a subsequence only where its bounds leave the answer open."""
         lengths = self._lengths[tokens], self._lengths[words]
-        lacking = np.bitwise_count(self._classes[tokens] & ~self._classes[words])
-        matches = self._rule(np.minimum(lengths[0] - lacking, lengths[1]), *lengths)
-        undecided = np.flatnonzero(matches != self._rule((tokens == words) * lengths[0], *lengths))
+        mine, theirs = self._classes[tokens], self._classes[words]
+        shared = np.bitwise_count(mine & theirs)
+        most = np.minimum(
+            lengths[0] - (np.bitwise_count(mine) - shared),
+            lengths[1] - (np.bitwise_count(theirs) - shared),
+        )
+        matches = self._rule(most, *lengths)
+        undecided = np.flatnonzero((matches != self._rule(0, 1, 1)) & (tokens != words))
 
         size = len(self._words)
         pairs, places = np.unique(tokens[undecided] * size + words[undecided], return_inverse=True)
-        common = [common_length(self._words[p // size], self._words[p % size]) for p in pairs]
-        matches[undecided] = self._rule(np.array(common)[places], *(n[undecided] for n in lengths))
+        texts = [(self._words[pair // size], self._words[pair % size]) for pair in pairs.tolist()]
+        common = np.array([common_length(*pair) for pair in texts])[places]
+        matches[undecided] = self._rule(common, lengths[0][undecided], lengths[1][undecided])
         return matches
 
 
@@ -69,23 +77,32 @@ def containments(
     widths = {name: part.sizes[rows] for name, part in parts.items()}
 
     # hits[field][place]: how many of the field's tokens match if it starts at that place.
-    hits = {name: np.zeros(len(rows), np.int64) for name in parts}
+    hits = {name: np.zeros(len(rows), np.int32) for name in parts}
     for name, part in parts.items():
         places = np.flatnonzero(widths[name] <= room)
         for step in range(widths[name][places].max(initial=0)):
             places = places[widths[name][places] > step]
             tokens = part.words[part.starts[rows[places]] + step]
-            hits[name][places] += vocabulary.match(tokens, searched.words[places + step])
+            hits[name][places[vocabulary.match(tokens, searched.words[places + step])]] += 1
+
+    hit_places = {name: np.flatnonzero(counts) for name, counts in hits.items()}
 
     def best_share(needle: Sequence[str]) -> pa.Array:
-        places, total, width = np.arange(len(rows)), 0, 0
+        """Credit each hit to the place at which the whole needle would have to start."""
+        size = sum(parts[name].sizes for name in needle)
+        totals, best = np.zeros(len(rows), np.int32), np.zeros(len(haystack), np.int32)
+        before = np.zeros_like(size)
         for name in needle:
-            total += np.minimum(hits[name].take(places + width, mode="clip"), widths[name])
-            width += widths[name]
-        best = np.maximum.reduceat(total * (width <= room), searched.starts)
+            places = hit_places[name]
+            row = rows[places]
+            starts = places - before[row]
+            fits = (starts >= searched.starts[row]) & (room[places] + before[row] >= size[row])
+            totals[starts[fits]] += hits[name][places[fits]]
+            np.maximum.at(best, row[fits], totals[starts[fits]])
+            before += parts[name].sizes
         texts = [haystack, *(fields[name] for name in needle)]
         is_null = np.any([text.is_null().to_numpy(zero_copy_only=False) for text in texts], axis=0)
-        return pa.array(best / np.maximum(width[searched.starts], 1), mask=is_null)
+        return pa.array(best / np.maximum(size, 1), mask=is_null)
 
     return pa.StructArray.from_arrays(list(map(best_share, needles.values())), list(needles))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from copy import copy
 from dataclasses import replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,12 @@ from shelfmatch.operators.skew import Lookup, spread_if_small
 from shelfmatch.rules import DEFAULT_RULES, DOCUMENTED, MatchRules
 from shelfmatch.settings import DIRECT_GROUP_SIZE
 
+# Scoring a pair in full takes about as long as the cheap tests of this many pairs.
+_COST_OF_FULL_SCORE = 25
+
+# Fewer pairs than this are scored in less time than it takes to build an index.
+_PAIRS_WORTH_AN_INDEX = 8_000_000
+
 
 def match_listings(
     listings: DataFrame, products: DataFrame, *columns: str, rules: MatchRules = DEFAULT_RULES
@@ -42,7 +50,11 @@ class Matcher:
     def __init__(self, listings: DataFrame, catalog: Catalog, rules: MatchRules = DEFAULT_RULES):
         self.catalog = catalog
         self.rules = rules
-        self.blocks = Lookup(catalog.blocks(listings, rules), most_entries=F.max("entry_count"))
+        self.blocks = Lookup(
+            catalog.blocks(listings, rules),
+            most_entries=F.max("entry_count"),
+            pair_count=F.expr("sum(double(row_count) * entry_count)"),
+        )
         self._delivered = spread_if_small(listings, "listing_id")
 
     @property
@@ -68,14 +80,19 @@ class Matcher:
         usable = listings.where(is_usable_listing())
         return self.blocks.join(usable, ["manufacturer"], key_counts=self.blocks.rows)
 
-    def pairs(self, blocked: DataFrame, wanted: search.Search | None = None) -> DataFrame:
+    def pairs(
+        self, blocked: DataFrame, wanted: search.Search | None = None, scores_all: bool = False
+    ) -> DataFrame:
         """Pair rows of ``in_blocks`` with the catalog entries of their blocks.
 
         If only the pairs of a search are ``wanted``, makers with more than ``DIRECT_GROUP_SIZE``
-        entries are not expanded in full but contribute the pairs that the search finds.
+        entries are not expanded in full but contribute the pairs that the search finds. Where the
+        caller ``scores_all`` pairs in full, a large run searches smaller makers too.
         """
         entries = self.catalog.entries
         limit = DIRECT_GROUP_SIZE.value(blocked.sparkSession)
+        if scores_all and (self.blocks.measured.pair_count or 0) > _PAIRS_WORTH_AN_INDEX:
+            limit //= _COST_OF_FULL_SCORE
         if wanted is None or (self.blocks.measured.most_entries or 0) <= limit:
             return entries.join(blocked, ["product_maker"], key_counts=self.blocks.rows)
 
@@ -155,23 +172,28 @@ class Matcher:
         needs_substring = self.rules.cheap_cutoff >= scoring.BEST_CHEAP_FROM_MAKER_ALONE
         return search.SUBSTRING_PAIRS if needs_substring else None
 
-    def _cheap_pairs(self, listings: DataFrame, wanted: search.Search | None) -> DataFrame:
-        pairs = self.pairs(with_title_forms(self.in_blocks(listings)), wanted)
-        if self._cheap_search():
+    def _cheap_pairs(
+        self, listings: DataFrame, wanted: search.Search | None, *tests: Column
+    ) -> DataFrame:
+        """The pairs that pass ``tests`` and the cheap cut-off, all tried inside the join."""
+        is_selective = self._cheap_search() is not None
+        if is_selective:
             # The cut-off implies this test, which settles most pairs at half the cost.
-            pairs = pairs.where(scoring.names_model_or_family())
-        scored = pairs.withColumn("cheap_score", scoring.cheap_score())
-        return scored.where(F.col("cheap_score") > self.rules.cheap_cutoff)
+            tests = (*tests, scoring.names_model_or_family())
+        passes = reduce(and_, [*tests, scoring.cheap_score() > self.rules.cheap_cutoff])
+        blocked = with_title_forms(self.in_blocks(listings))
+        pairs = self.pairs(blocked, wanted, scores_all=not is_selective)
+        return pairs.where(passes).withColumn("cheap_score", scoring.cheap_score())
 
     def _qualifying_pairs(self, listings: DataFrame, wanted: search.Search | None) -> DataFrame:
         cutoff = self.rules.similarity_cutoff
-        if self.rules.token_rule == DOCUMENTED and cutoff >= scoring.BEST_SIMILARITY_WITHOUT_MODEL:
-            pairs = self._cheap_pairs(listings, search.STRONG_PAIRS)
-            pairs = pairs.where(scoring.may_name_model(self.rules.token_percent))
-        else:
-            pairs = self._cheap_pairs(listings, wanted)
+        implied = []
         if cutoff >= scoring.BEST_SIMILARITY_WITHOUT_FAMILY:
-            pairs = pairs.where(F.isnotnull("family_text"))
+            implied.append(F.isnotnull("family_text"))
+        if cutoff >= scoring.BEST_SIMILARITY_WITHOUT_MODEL and self.rules.token_rule == DOCUMENTED:
+            implied.append(scoring.may_name_model(self.rules.token_percent))
+            wanted = search.STRONG_PAIRS
+        pairs = self._cheap_pairs(listings, wanted, *implied)
         return scoring.with_similarity(pairs, self.rules).where(F.col("similarity") > cutoff)
 
 

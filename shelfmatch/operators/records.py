@@ -84,9 +84,12 @@ def prepare_products(products: DataFrame, *keep: str) -> DataFrame:
         normalize("family").alias("family_text"),
         normalize("model").alias("model_text"),
     )
+    # A model of fewer than five words is present only if all of them are.
+    needs_all = F.substring_index("model_words", " ", 4) == F.col("model_words")
+    needed_word = F.when(needs_all, F.substring_index("model_words", " ", -1)).otherwise("")
     return evaluate_once(
         texts,
         product_maker=tidy_spaces("maker_text"),
         family_words=tidy_spaces("family_text"),
         model_words=tidy_spaces("model_text"),
-    )
+    ).withColumn("needed_model_word", needed_word)

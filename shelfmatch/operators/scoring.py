@@ -75,14 +75,10 @@ def block_score(rules: MatchRules = DEFAULT_RULES) -> Column:
 def may_name_model(token_percent: int) -> Column:
     """False only if the model is surely absent from the title under the documented rule.
 
-    A model of fewer than five words needs them all, and a short word matches only itself.
+    A short word matches only itself, so a substring test can rule it out.
     """
-    last_word = F.substring_index("model_words", " ", -1)
-    return (
-        (F.length(last_word) > token_percent // (100 - token_percent))
-        | F.contains("title_words", last_word)
-        | (F.substring_index("model_words", " ", 4) != F.col("model_words"))
-    )
+    is_long = F.length("needed_model_word") > token_percent // (100 - token_percent)
+    return is_long | F.contains("title_text", "needed_model_word")
 
 
 def with_similarity(pairs: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:

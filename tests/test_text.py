@@ -36,6 +36,7 @@ def test_words_follow_the_definition(spark):
     texts = random_texts()
     expected = [" ".join(brute_force.tokenize(value)) for value in texts]
     assert apply(spark, text.to_words, texts) == expected
+    assert apply(spark, text.tidy_spaces, map(brute_force.normalize, texts)) == expected
 
 
 def test_a_code_ignores_how_it_is_split(spark):
