@@ -50,7 +50,7 @@ class OfferTable:
         """Match one load of listings and upsert its offers."""
         matcher = Matcher(listings, catalog, self._rules)
         matched = matcher.best("title", "manufacturer", "currency", "price", "seen_at")
-        uncounted = matched.join(self._counted.read(before=load), "listing_id", "left_anti")
+        uncounted = self._counted.unseen(matched, ["listing_id"], before=load)
         sightings = materialize(with_valid_money(uncounted, currencies))
         self._counted.append(load, sightings)
         seen_at = F.col("seen_at")

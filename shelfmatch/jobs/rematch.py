@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.operators.catalog import Catalog
 from shelfmatch.operators.matching import Matcher, match_listings
-from shelfmatch.operators.skew import Lookup
+from shelfmatch.operators.skew import Lookup, fan_out
 from shelfmatch.rules import DEFAULT_RULES, MatchRules
 from shelfmatch.sources.store import KeyedTable
 from shelfmatch.sources.workspace import materialize
@@ -56,10 +56,11 @@ class MatchTable:
         rivals = Catalog(ids.join(products, ["product_id"]))
         contested = matcher.narrowed(listings, rivals).contenders()
         affected = held.select("listing_id").union(contested.select("listing_id")).distinct()
-        due = materialize(listings.join(affected, "listing_id", "left_semi").union(arrivals))
+        due = Lookup(listings.join(affected, "listing_id", "left_semi").union(arrivals).distinct())
 
         old = self._table.read(before=load, keys_of=due)
-        return self._store_differences(load, old, matcher.narrowed(due).best())
+        new = matcher.narrowed(fan_out(due.rows, "listing_id")).best()
+        return self._store_differences(load, old, new)
 
     def _store_differences(self, load: int, old: DataFrame, new: DataFrame) -> DataFrame:
         match = F.struct("product_id", "product_name", "similarity")

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.columns import evaluate_once
-from shelfmatch.settings import ROWS_PER_TASK
 from shelfmatch.sources.workspace import materialize_and_measure
 
 # Hashing fixes the model's size however many different words the data holds.
@@ -21,6 +20,8 @@ HELD_OUT_EVERY = 5
 # The probability from which a prediction counts as a yes.
 ACCEPT_FROM = 0.5
 
+_EXAMPLES_PER_TASK = 10_000
+
 
 def is_held_out() -> Column:
     """Whether a row is kept from training. Splitting by listing keeps its verdicts together."""
@@ -47,7 +48,8 @@ def train(examples: DataFrame, label: str, path: str, ridge: float = 5e-4) -> No
     )
     # Every iteration runs one task per partition, so there are only as many as the rows need.
     # Sorting them makes the fit independent of the order in which the examples came.
-    partitions = math.ceil(total.rows / ROWS_PER_TASK.value(examples.sparkSession))
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    partitions = min(math.ceil(total.rows / _EXAMPLES_PER_TASK), cores)
     ordered = counted.repartition(partitions, "terms").sortWithinPartitions("terms", "label")
     learner = LogisticRegression(
         weightCol="count", regParam=ridge, standardization=False, maxIter=20, tol=1e-4

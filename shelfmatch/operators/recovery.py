@@ -18,7 +18,8 @@ MODEL_TOLERANCE = Tolerance(0.2)
 
 def top_candidates(matcher: Matcher, count: int = 3) -> DataFrame:
     """The most similar products of every unmatched listing, for a person to choose from."""
-    pairs = matcher.pairs(with_title_forms(_unmatched_in_blocks(matcher)), leading_pairs(count))
+    blocked = with_title_forms(_unmatched_in_blocks(matcher))
+    pairs = matcher.pairs(blocked, leading_pairs(count), scores_all=True)
     ranked = matcher.rank_products(with_similarity(pairs, matcher.rules), count)
     return ranked.withColumnRenamed("rank", "candidate_rank")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.operators.records import PAIR, drop_repeats, prepare_listings, prepare_products
-from shelfmatch.operators.skew import Lookup
+from shelfmatch.operators.skew import Lookup, fan_out
 
 
 def _majority(verdict: str) -> Column:
@@ -65,7 +65,8 @@ def accessory_consensus(reviews: DataFrame) -> DataFrame:
 def attach_records(pairs: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
     """Make pairs of ids ready for scoring; those without two usable records drop out."""
     named = listings.join(pairs.select("listing_id").distinct(), "listing_id", "left_semi")
-    with_listing = Lookup(prepare_listings(drop_repeats(named))).join(pairs, ["listing_id"])
+    spread = fan_out(pairs)
+    with_listing = Lookup(prepare_listings(drop_repeats(named))).join(spread, ["listing_id"])
     return Lookup(prepare_products(products)).join(with_listing, ["product_id"])
 
 

@@ -14,6 +14,9 @@ from shelfmatch.sources.workspace import materialize_and_measure
 # A key that is not among this many largest ones holds less than a ten-thousandth of the work.
 _MOST_HOT_KEYS = 10_000
 
+# This many salts spread a key evenly over all partitions; more would only repeat lookup rows.
+_SALTS_PER_PARTITION = 16
+
 # Trying this many pairs in a join costs about as much as shuffling and sorting one row.
 _PAIRS_PER_ROW = 50
 
@@ -116,14 +119,15 @@ def salted_join(
 
 def _hot_keys(counted: DataFrame, lookup: DataFrame, key_hash: Column) -> DataFrame:
     """Each ``_key`` that is too much for one task, with the number of ``_salts`` that it needs."""
-    key = key_hash.alias("_key")
+    spark, key = counted.sparkSession, key_hash.alias("_key")
     cost_per_fact = F.greatest(F.col("count") / _PAIRS_PER_ROW, F.lit(1))
-    tasks = F.ceil(F.col("facts") * cost_per_fact / ROWS_PER_TASK.value(counted.sparkSession))
+    tasks = F.ceil(F.col("facts") * cost_per_fact / ROWS_PER_TASK.value(spark))
+    most_salts = F.lit(_SALTS_PER_PARTITION * _shuffle_partitions(spark))
     return (
         counted.groupBy(key)
         .agg(F.sum("row_count").alias("facts"))
         .join(lookup.groupBy(key).count().where(F.col("count") > _PAIRS_PER_ROW), "_key", "left")
-        .select("_key", F.least(tasks, "facts").alias("_salts"))
+        .select("_key", F.least(tasks, "facts", most_salts).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MOST_HOT_KEYS)
@@ -132,8 +136,11 @@ def _hot_keys(counted: DataFrame, lookup: DataFrame, key_hash: Column) -> DataFr
 
 def fan_out(frame: DataFrame, *keys: str) -> DataFrame:
     """Shuffle few but costly rows evenly. Adaptive execution would merge them by size alone."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, *keys)
+    return frame.repartition(_shuffle_partitions(frame.sparkSession), *keys)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:

@@ -104,25 +104,23 @@ def trigram_candidates(
     stay selective, and miss only titles that hold the anchors' trigrams in scattered places.
     """
     allowed, whole = (1 - Fraction(str(least_overlap))).as_integer_ratio()
+    named = products.where(is_usable_product() & (maker_key("manufacturer") != ""))
     texts = Lookup(
-        products.where(is_usable_product() & (maker_key("manufacturer") != ""))
-        .select("product_id", compact_code(*SCORED_FIELDS).alias("product_text"))
+        evaluate_once(named, product_text=compact_code(*SCORED_FIELDS))
         .where(F.length("product_text") >= _TRIGRAM)
+        .select("product_id", "product_text")
         .withColumn("trigrams", F.array_distinct(substrings("product_text", _TRIGRAM)))
     )
 
     # Fragments are counted from the end, where the model and so the rarest characters are.
     width = F.least(F.length("product_text"), F.lit(anchor_width))
-    backwards = substrings(F.reverse("product_text"), width, width - (_TRIGRAM - 1))
-    fragments = F.array_distinct(F.transform(backwards, lambda fragment: F.reverse(fragment)))
+    starts = F.sequence(F.length("product_text") - width + 1, F.lit(1), _TRIGRAM - 1 - width)
+    fragments = F.transform(starts, lambda start: F.substring("product_text", start, width))
     misses = int_div(F.array_size("trigrams") * allowed, whole)
-    intact_share = (F.array_size(fragments) - misses) / F.array_size(fragments)
-    anchors = anchor_tokens(
-        texts.rows.withColumn("intact_share", intact_share),
-        fragments,
-        ["product_id", "intact_share"],
-        F.col("intact_share"),
+    cut = evaluate_once(texts.rows, fragments=F.array_distinct(fragments)).withColumn(
+        "intact_share", (F.array_size("fragments") - misses) / F.array_size("fragments")
     )
+    anchors = anchor_tokens(cut, "fragments", ["product_id", "intact_share"], F.col("intact_share"))
     filed = anchors.select(F.col("token").alias("piece"), "product_id")
     index = Lookup(filed, narrowest=F.min(F.length("piece")))
     narrowest = index.measured.narrowest or anchor_width

@@ -32,11 +32,19 @@ def match_job_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_job_custom_cutoffs(
-    spark: SparkSession, data_dir: str, cheap_cutoff: float = 1.0, similarity_cutoff: float = 4.0
+    spark: SparkSession,
+    data_dir: str,
+    cheap_cutoff: float = 1.0,
+    similarity_cutoff: float = 4.0,
+    output_path: str | None = None,
 ) -> DataFrame:
     """The job's written result under looser cut-offs, which trade precision for coverage."""
     return match_job(
-        spark, data_dir, cheap_cutoff=cheap_cutoff, similarity_cutoff=similarity_cutoff
+        spark,
+        data_dir,
+        cheap_cutoff=cheap_cutoff,
+        similarity_cutoff=similarity_cutoff,
+        output_path=output_path or new_folder(spark, "loose-result"),
     )
 
 
@@ -88,14 +96,18 @@ def match_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(
-    product_lines: DataFrame, listing_lines: DataFrame, currencies: DataFrame, **settings
+    product_lines: DataFrame,
+    listing_lines: DataFrame,
+    currencies: DataFrame,
+    output_path: str | None = None,
+    **settings: float | str,
 ) -> DataFrame:
     """Unpack the lines into files, run the job on those, and read its result back."""
     spark = product_lines.sparkSession
     folder = new_folder(spark, "match-job")
     products_path = unpack_lines(product_lines, f"{folder}/products")
     listings_path = unpack_lines(listing_lines, f"{folder}/listings")
-    output_path = f"{folder}/result"
+    output_path = output_path or f"{folder}/result"
     match.run_match_job(
         spark, products_path, listings_path, output_path, currencies=currencies, **settings
     )

@@ -1,7 +1,7 @@
 """Lasting tables on plain Parquet, changed in numbered loads.
 
 Every load is a new folder that counts only once Spark has marked it finished. So a load is applied
-whole or not at all, a repeated load is recognised and skipped, and a load costs what it changes.
+whole or not at all, a repeated load is recognised and skipped, and only changes are written.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmatch.operators.skew import Lookup
 from shelfmatch.sources.files import finished_subfolders
 from shelfmatch.sources.local import empty_frame
 
@@ -53,6 +54,17 @@ class AppendTable:
         snapshots = [index for index, folder in enumerate(folders) if folder.kind == _SNAPSHOT]
         return self._scan(folders[max(snapshots, default=0) :])
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
+        """Those of the rows whose ``keys`` no load before this one has added.
+
+        A small load is broadcast to the stored rows, so those are scanned but not shuffled.
+        """
+        if not any(folder.load < before for folder in self._folders()):
+            return rows
+        arrived = Lookup(rows)
+        seen = arrived.join(self.read(before), keys, "left_semi")
+        return arrived.rows.join(seen, list(keys), "left_anti")
+
     def read_load(self, load: int) -> DataFrame:
         """The rows that one load wrote."""
         return self._scan([folder for folder in self._folders() if folder[:2] == (load, _CHANGES)])
@@ -105,11 +117,11 @@ class KeyedTable:
         """Whether this load has been applied."""
         return self._versions.has_load(load)
 
-    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, keys_of: Lookup | None = None) -> DataFrame:
         """The rows now or before a load; with ``keys_of``, only those whose keys occur there."""
         versions = self._versions.read(before)
         if keys_of is not None:
-            versions = versions.join(keys_of.select(self._keys).distinct(), self._keys, "left_semi")
+            versions = keys_of.join(versions, self._keys, "left_semi")
         values = [name for name in self._columns if name not in self._keys]
         newest = F.max_by(F.struct(*values, "_deleted"), "_load").alias("newest")
         current = versions.groupBy(self._keys).agg(newest).select(*self._keys, "newest.*")
@@ -132,12 +144,12 @@ class KeyedTable:
             self._versions.write_snapshot(load, _as_versions(self.read(), load, deleted=False))
 
     def merge(self, load: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert ``rows`` by letting ``combine`` reduce them and their stored rows to one per key.
-
-        ``rows`` is read twice, so it should be stored or materialised.
-        """
-        stored = self.read(before=load, keys_of=rows)
-        self.apply(load, combine(stored.unionByName(rows.select(self._columns))))
+        """Upsert ``rows``. ``combine`` reduces any mix of new and stored rows to one per key."""
+        if self.has_load(load):
+            return
+        arrived = Lookup(combine(rows).select(self._columns))
+        stored = self.read(before=load, keys_of=arrived)
+        self.apply(load, combine(stored.unionByName(arrived.rows)))
 
 
 def _as_versions(rows: DataFrame, load: int, deleted: bool) -> DataFrame:

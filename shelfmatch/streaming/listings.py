@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmatch.functions.columns import stack
 from shelfmatch.functions.money import AMOUNT_TYPE
 from shelfmatch.operators.catalog import Catalog
 from shelfmatch.operators.matching import Matcher
@@ -13,7 +14,6 @@ from shelfmatch.operators.prices import OFFER, valid_offers, with_valid_money
 from shelfmatch.rules import DEFAULT_RULES, MatchRules
 from shelfmatch.sources.store import AppendTable, KeyedTable
 from shelfmatch.sources.tables import SCHEMAS
-from shelfmatch.sources.workspace import materialize
 from shelfmatch.streaming.base import MicroBatchJob, first_arrivals, start_query
 
 LATE_AFTER_HOURS = 48
@@ -121,8 +121,7 @@ class DailyCoverage(FixedCatalogJob):
             .groupBy("seen_day")
             .agg(F.count("*").alias("matched_listings"))
         )
-        counts = materialize(arrived.unionByName(matched, allowMissingColumns=True))
-        self.days.merge(load, counts, self._add_up)
+        self.days.merge(load, stack(arrived, matched), self._add_up)
 
     def read(self) -> DataFrame:
         coverage = F.try_divide("matched_listings", "listing_count")
@@ -166,8 +165,8 @@ class LatestOffers(FixedCatalogJob):
 
     def apply_batch(self, load: int, rows: DataFrame) -> None:
         matched = self.match(rows, "currency", "seen_at", "amount")
-        latest = self._keep_latest(matched.withColumn("lowest_amount", F.col("amount")))
-        self.offers.merge(load, materialize(latest), self._keep_latest)
+        offers = matched.withColumn("lowest_amount", F.col("amount"))
+        self.offers.merge(load, offers, self._keep_latest)
 
     def read(self) -> DataFrame:
         return self.offers.read()

@@ -63,8 +63,7 @@ class MatchStream(MicroBatchJob):
         self.quarantine.append(load, faults)
 
         matched = match_records(rows, self._catalog, self._rules)
-        known = self._matches.read(before=load)
-        self._matches.append(load, matched.join(known, "listing_id", "left_anti"))
+        self._matches.append(load, self._matches.unseen(matched, ["listing_id"], before=load))
         added = self._matches.read_load(load).withColumn("group_size", F.lit(1))
         self._products.merge(load, added, _add_group_sizes)
 
