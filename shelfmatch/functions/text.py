@@ -19,6 +19,9 @@ _GAP = (
 )
 _UNUSUAL_SPACE = r"[^ -~](?<=\p{IsWhite_Space})"
 
+# Spark finds a character by counting from the start, so long texts are cut into stretches first.
+_STRETCH = 128
+
 
 def normalize(text: ColumnOrName) -> Column:
     """Delete punctuation and symbols, then lower-case: ``QX-7.5 (Red)`` gives ``qx75 red``."""
@@ -73,12 +76,19 @@ def substrings(text: ColumnOrName, width: Column | int, step: Column | int = 1)
     return F.coalesce(pieces, F.array())
 
 
-def with_substrings(
-    frame: DataFrame, text: str, width: Column | int, step: Column | int = 1
-) -> DataFrame:
-    """The same as rows, each a ``piece`` with its ``place`` from 0. This form is compiled."""
-    placed = frame.withColumn("place", each_number(0, F.length(text) - width, step))
-    return placed.withColumn("piece", F.substring(text, F.col("place") + 1, width))
+def with_substrings(frame: DataFrame, text: str, width: Column | int) -> DataFrame:
+    """A row for every ``piece`` of ``width`` characters, with its ``place`` from 0."""
+    stretch = F.substring(text, F.col("_start") + 1, width + (_STRETCH - 1))
+    return (
+        frame.withColumn("_start", each_number(0, F.length(text) - width, _STRETCH))
+        .withColumn("_stretch", stretch)
+        .withColumn("_offset", each_number(0, F.length("_stretch") - width))
+        .select(
+            *frame.columns,
+            (F.col("_start") + F.col("_offset")).alias("place"),
+            F.substring("_stretch", F.col("_offset") + 1, width).alias("piece"),
+        )
+    )
 
 
 def with_word_runs(frame: DataFrame, words: ColumnOrName, longest: int = 3) -> DataFrame:

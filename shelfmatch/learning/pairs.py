@@ -19,6 +19,9 @@ from shelfmatch.operators.skew import Lookup
 # In a crowded block, a model code is looked up by this many of its first characters.
 _OPENING = 8
 
+# A pattern takes stack for each character that it spells out, so it merely counts those after.
+_SPELLED_OUT = 100
+
 
 def train_pair_classifier(labelled: DataFrame, path: str) -> None:
     """Fit on prepared pairs with ``is_match``, and save the model."""
@@ -78,10 +81,12 @@ def _with_code_ending(pairs: DataFrame) -> DataFrame:
     makes it another. Normalised text has no characters that a pattern would have to escape.
     """
     code = run_together("model_words")
-    loosely = F.array_join(F.split(code, ""), " ?")
-    pattern = F.concat(F.lit("(?<![^ ])"), loosely, F.lit("(?=( ?[^ ]*))"))
+    spelled_out = F.array_join(F.split(F.left(code, F.lit(_SPELLED_OUT)), ""), " ?")
+    rest = F.greatest(F.length(code) - _SPELLED_OUT, F.lit(0))
+    pattern = F.format_string("(?<![^ ])%s(?: ?[^ ]){%d}+(?=( ?[^ ]*))", spelled_out, rest)
+    is_in_title = (code != "") & F.contains(run_together("title_words"), code)
     endings = F.regexp_extract_all("title_words", pattern, 1)
-    return evaluate_once(pairs, code_ending=F.when(code != "", F.array_min(endings)))
+    return evaluate_once(pairs, code_ending=F.when(is_in_title, F.array_min(endings)))
 
 
 def _with_terms(pairs: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Catalog and listing files: UTF-8 text with one JSON object per line.
 
 Spark's JSON reader takes a number or an object where a string is due, and accepts single quotes.
-Lines are therefore read as text and decoded against their fixed schema through ``VARIANT``, which
-keeps the JSON types apart. Checking gives every line a ``status``: ``valid``, ``blank``, or the
+Lines are therefore read as text and checked against their fixed schema through ``VARIANT``, which
+keeps the JSON types apart. That gives every line a ``status``: ``valid``, ``blank``, or the
 first fault among ``malformed``, ``bad_field``, ``bad_date``, ``bad_currency`` and ``bad_price``.
 """
 
@@ -87,16 +87,15 @@ def _decode(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's fields, and a ``status`` that is null while nothing is wrong."""
     is_object = F.col("line_text").rlike(r"\A\s*\{") & F.is_valid_utf8("line_text")
     parsed = evaluate_once(lines, document=F.when(is_object, F.try_parse_json("line_text")))
-    return evaluate_once(parsed, **_decoded_columns(schema)).drop("document")
+    decoded = evaluate_once(parsed, **_decoded_columns(schema))
+    return decoded.select(*lines.columns, "status", "record.*")
 
 
 @cache
 def _decoded_columns(schema: StructType) -> dict[str, Column]:
-    def member(name: str, as_type: str) -> Column:
-        return F.try_variant_get("document", f'$["{name}"]', as_type)
-
     def has_right_type(field: StructField) -> Column:
-        found = F.coalesce(F.schema_of_variant(member(field.name, "variant")), F.lit("VOID"))
+        member = F.try_variant_get("document", f'$["{field.name}"]', "variant")
+        found = F.coalesce(F.schema_of_variant(member), F.lit("VOID"))
         return found.isin("STRING", "VOID") if field.nullable else found == "STRING"
 
     status = (
@@ -104,7 +103,9 @@ def _decoded_columns(schema: StructType) -> dict[str, Column]:
         .when(F.isnull("document"), "malformed")
         .when(~reduce(and_, map(has_right_type, schema)), "bad_field")
     )
-    return {"status": status} | {name: member(name, "string") for name in schema.names}
+    # The values do not come from the VARIANT, which decodes text in the JVM's default charset.
+    record = F.when(F.isnotnull("document"), F.from_json("line_text", schema))
+    return {"status": status, "record": record}
 
 
 @cache

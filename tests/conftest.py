@@ -11,7 +11,7 @@ from tests import sample_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone is not UTC, since no result may depend on that."""
+    """A local session. Its time zone and character set are odd, as no result may depend on them."""
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config("spark.driver.extraJavaOptions", "-Dfile.encoding=US-ASCII")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfmatch.plans import all_queries
@@ -15,9 +17,18 @@ def check(spark, name, folder):
     return expected
 
 
+@pytest.fixture(scope="module")
+def odd_checks(request, spark, odd_dir):
+    """The selected comparisons, run side by side since each spends most of its time planning."""
+    selected = [item for item in request.session.items if item.originalname == "test_odd_tables"]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, odd_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_odd_tables(spark, odd_dir, name):
-    assert check(spark, name, odd_dir)
+def test_odd_tables(odd_checks, name):
+    assert odd_checks[name].result()
 
 
 @pytest.mark.parametrize("name", ["match_job", "match_job_as_written", "full_scores"])

@@ -51,7 +51,8 @@ def test_word_runs(spark):
     assert runs == {"a", "b", "c", "d", "ab", "bc", "cd", "abc", "bcd"}
 
 
-def test_substrings(spark):
-    texts = spark.createDataFrame([("abédef",), ("ab",), (None,)], "value string")
-    pieces = text.with_substrings(texts, "value", 3, step=2).select("place", "piece")
-    assert list(map(tuple, pieces.collect())) == [(0, "abé"), (2, "éde")]
+def test_substrings_cover_a_long_text_without_gaps(spark):
+    value = "".join(random_texts())[:1000]
+    texts = spark.createDataFrame([(value,), ("ab",), (None,)], "value string")
+    pieces = text.with_substrings(texts, "value", 3).select("place", "piece").collect()
+    assert list(map(tuple, pieces)) == [(place, value[place : place + 3]) for place in range(998)]
