@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.operators.catalog import Catalog
 from shelfmatch.plans.inputs import read_matcher
-from shelfmatch.reports import stages, sweeps
+from shelfmatch.reports import listings, stages, sweeps
 from shelfmatch.sources.tables import Tables
 
 
@@ -31,6 +31,17 @@ def ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.ambiguous_matches(read_matcher(spark, data_dir))
 
 
+def multi_model_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches whose title lists three or more models, as an accessory's does."""
+    return listings.multi_model_matches(read_matcher(spark, data_dir))
+
+
+def listing_faults_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day of arrival, how many listings lack a title or maker or have a bad value."""
+    tables = Tables(spark, data_dir)
+    return listings.faults_by_day(tables.listings, tables.currencies)
+
+
 def coverage_by_maker(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each catalog maker, the shares of its products and blocked listings that matched."""
     return stages.coverage_by_maker(read_matcher(spark, data_dir))

@@ -47,6 +47,23 @@ FROM (SELECT listing_id, list(product_id ORDER BY similarity DESC, {sql.TIE_ORDE
              list(similarity ORDER BY similarity DESC) AS scores
       FROM qualified GROUP BY ALL HAVING count(*) > 1)"""
 
+MULTI_MODEL_MATCHES_SQL = rf"""
+WITH {sql.STAGES},
+mention AS (SELECT listing_id, product_id, unnest({sql.TITLE_RUNS}) AS code FROM best),
+known AS (SELECT listing_id, array_to_string(model_tokens, '') AS code FROM candidate)
+SELECT listing_id, product_id, count(DISTINCT code) AS model_count
+FROM mention SEMI JOIN known USING (listing_id, code)
+WHERE length(code) >= 4 AND regexp_matches(code, '\pL') AND regexp_matches(code, '[0-9]')
+GROUP BY listing_id, product_id HAVING model_count >= 3"""
+
+LISTING_FAULTS_BY_DAY_SQL = f"""
+SELECT received_at::DATE AS received_day, count(*) AS listing_count,
+       count(*) FILTER ({sql.code("title")} = '') AS no_title,
+       count(*) FILTER ({sql.code("manufacturer")} = '') AS no_maker,
+       count(*) - count(decimals) AS bad_currency, count(decimals) - count(amount) AS bad_price,
+       count(*) - count(*) FILTER (seen_at <= received_at) AS bad_time
+FROM {sql.with_money()} GROUP BY received_day"""
+
 CUTOFF_SWEEP_SQL = f"""
 WITH {sql.stages(cheap_cutoff=2.0, similarity_cutoff=3.0)},
 grid AS (

@@ -33,9 +33,7 @@ SELECT * EXCLUDE (share) FROM {sql.containments("sibling")} WHERE share = 1"""
 NEAREST_MODEL_SQL = f"""
 WITH {sql.STAGES},
 piece AS (
-    SELECT DISTINCT listing_id, unnest(flatten([
-        [array_to_string(title_tokens[i:i + more], '') FOR more IN range(3)]
-        FOR i IN generate_series(1, len(title_tokens))])) AS piece
+    SELECT DISTINCT listing_id, unnest({sql.TITLE_RUNS}) AS piece
     FROM offered ANTI JOIN best USING (listing_id)),
 tried AS MATERIALIZED (
     SELECT listing_id, product_id, code, piece

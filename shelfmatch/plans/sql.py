@@ -244,6 +244,9 @@ def with_money(listings: str = LISTINGS) -> str:
 
 
 STAGES = stages()
+TITLE_RUNS = """flatten([
+    [array_to_string(title_tokens[i:i + more], '') FOR more IN range(3)]
+    FOR i IN generate_series(1, len(title_tokens))])"""
 PRICED_LISTINGS = f"(SELECT * FROM {with_money()} WHERE amount IS NOT NULL)"
 OFFERS = f"(SELECT * FROM {PRICED_LISTINGS} WHERE title IS NOT NULL AND manufacturer IS NOT NULL)"
 LISTING_MAKERS = f"""(

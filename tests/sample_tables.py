@@ -51,7 +51,7 @@ TITLES = [
     "{maker} {family} 12MP {model}",
     "{maker}\t{family}\n{model}\xa0",
     "{maker}\xa0{family}  {model} cafe\u0301",
-    "Case for {maker} {family} {model}, X5 / DSC-W320",
+    "Case for {maker} {family} {model}, X5 / DSC-W320 / QX 760",
     "{maker} {family} NEW77 Camera",
     "{maker} {family} {model} " + "with much more " * 30,
 ]

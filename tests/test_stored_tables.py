@@ -14,7 +14,7 @@ from shelfmatch.plans.streams.sql import STREAM_MATCH_LISTINGS_SQL
 from shelfmatch.sources.store import AppendTable, KeyedTable
 from shelfmatch.sources.tables import Tables
 from shelfmatch.streaming.base import stream_table
-from shelfmatch.streaming.listings import ListingRouter
+from shelfmatch.streaming.listings import DistinctOffers, ListingRouter
 from tests.support import assert_same_records, records, run_sql
 
 SCHEMA = "key int, value string"
@@ -106,3 +106,18 @@ def test_a_stream_passes_on_one_copy_of_each_offer(spark, odd_dir):
     passed = stream_distinct_listings(spark, odd_dir).collect()
     assert sorted(row[:-1] for row in passed) == sorted(copies)
     assert all(row.listing_id in copies[row[:-1]] for row in passed)
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tables, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    job = DistinctOffers(spark, str(tmp_path / "job"), tables.currencies)
+    query = job.start(stream_table(spark, inbox, "listings"), interval="200 milliseconds")
+    counts = []
+    try:
+        for part in ("listing_id < 300", "true", "true"):
+            tables.listings.where(part).write.mode("append").parquet(inbox)
+            query.processAllAvailable()
+            counts.append(job.read().count())
+    finally:
+        query.stop()
+    assert 0 < counts[0] < counts[1] == counts[2]
