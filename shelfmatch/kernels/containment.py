@@ -48,6 +48,7 @@ class _Vocabulary:
             lengths[0] - (np.bitwise_count(mine) - shared),
             lengths[1] - (np.bitwise_count(theirs) - shared),
         )
+        # The upper bound is exact for equal words, and decides where it does what 0 would.
         matches = self._rule(most, *lengths)
         undecided = np.flatnonzero((matches != self._rule(0, 1, 1)) & (tokens != words))
 

@@ -59,7 +59,7 @@ def train(examples: DataFrame, label: str, path: str, ridge: float = 5e-4) -> No
 
 def predict(rows: DataFrame, path: str) -> DataFrame:
     """Add the ``probability`` that the model saved at ``path`` gives each row's ``terms``."""
-    model = LogisticRegressionModel.load(path).setProbabilityCol("chances")
+    model = LogisticRegressionModel.load(path).setProbabilityCol("chances").setRawPredictionCol("")
     chance_of_yes = vector_to_array("chances")[1]
     scored = evaluate_once(model.transform(_hashed(rows)), probability=chance_of_yes)
     return scored.select(*rows.columns, "probability")

@@ -9,7 +9,8 @@ from shelfmatch.functions.columns import ColumnOrName, evaluate_once
 from shelfmatch.functions.text import compact_code, maker_key, normalize
 from shelfmatch.operators.assignment import assign_one_to_one
 from shelfmatch.operators.components import with_clusters
-from shelfmatch.operators.edit_join import Tolerance, near_duplicates, near_join, near_pairs
+from shelfmatch.operators.edit_join import Tolerance, near_join, near_pairs
+from shelfmatch.operators.near_duplicates import near_duplicates
 from shelfmatch.operators.prices import valid_offers
 from shelfmatch.operators.records import count_makers, drop_repeats
 from shelfmatch.sources.workspace import materialize

@@ -5,13 +5,8 @@ from itertools import combinations, product
 
 import pytest
 
-from shelfmatch.operators.edit_join import (
-    Tolerance,
-    near_duplicates,
-    near_join,
-    near_lookup,
-    near_pairs,
-)
+from shelfmatch.operators.edit_join import Tolerance, near_join, near_lookup, near_pairs
+from shelfmatch.operators.near_duplicates import near_duplicates
 from shelfmatch.operators.token_index import enclosing_words, similar_words
 from shelfmatch.rules import MatchRules
 from shelfmatch.settings import DIRECT_GROUP_SIZE
