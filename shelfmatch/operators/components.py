@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.kernels.links import merge_links, merge_links_by_batch
-from shelfmatch.operators.skew import Lookup
+from shelfmatch.operators.skew import Lookup, salted_join
 from shelfmatch.settings import ROWS_PER_TASK
 from shelfmatch.sources.workspace import materialize, materialize_and_measure
 
@@ -64,8 +64,5 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     parents = links.groupBy("node").agg(F.min("root")).toDF("root", "above")
-    return (
-        Lookup(parents)
-        .join(links, ["root"], "left")
-        .select("node", F.coalesce("above", "root").alias("root"))
-    )
+    raised = salted_join(links, parents, ["root"], "left")
+    return raised.select("node", F.coalesce("above", "root").alias("root"))
