@@ -28,7 +28,12 @@ _MOST_SAMPLE_CHARS = 32 << 20
 # Texts are compressed in frames of this size. In one long frame a text's own beginning would
 # serve as its dictionary and drown the difference between the languages.
 _FRAME_BYTES = 2048
-_LEVEL = 3
+
+# Lower levels take the first match that they find, which makes the sizes too noisy to compare.
+_LEVEL = 6
+
+# A frame that would hardly shrink is stored as it is. This ending makes every frame worth it.
+_ENDING = b" " + bytes(48)
 
 
 def fit_dictionaries(
@@ -37,7 +42,7 @@ def fit_dictionaries(
     """A dictionary for each non-null ``lang``, made of one passage from each sampled ``text``.
 
     A language's sample is its ``passages`` distinct texts with the smallest hashes, so copies
-    count once. Texts without a letter teach nothing.
+    count once. Texts without a letter teach nothing. The commonest language comes first.
     """
     labelled = (
         docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
@@ -56,7 +61,10 @@ def fit_dictionaries(
     by_language = defaultdict(list)
     for lang, _, text in sorted(sample.distinct().collect()):
         by_language[lang].append(text)
-    return {lang: b" ".join(_folded(pa.array(texts))) for lang, texts in by_language.items()}
+    sizes = docs.groupBy(F.col("lang").cast("string").alias("lang")).count()
+    sizes = dict(sizes.where(F.col("lang").isin(*by_language)).collect())
+    commonest_first = sorted(by_language, key=lambda lang: -sizes[lang])
+    return {lang: b" ".join(_folded(pa.array(by_language[lang]))) for lang in commonest_first}
 
 
 def identify_language(
@@ -64,13 +72,13 @@ def identify_language(
 ) -> DataFrame:
     """Each document's ``doc_id`` and language, from its whole text alone and without a shuffle.
 
-    ``nearest`` is the language that compresses best; ties go to the first by name. ``margin``,
+    ``nearest`` is the language that compresses best; ties go to the earlier one. ``margin``,
     from 0 to 1, is the share of bytes that it saves over the runner-up, which may be compression
     without a dictionary. Below ``min_margin`` the text is ``rejected``, and ``language`` is
     ``und`` instead of the nearest. A null text or one without a letter is ``und`` in both with a
     margin of 0, and so is every text if there is no dictionary.
     """
-    names = sorted(dictionaries) or [UNDETERMINED]
+    names = list(dictionaries) or [UNDETERMINED]
     contents = docs.sparkSession.sparkContext.broadcast([dictionaries.get(n) for n in names])
 
     def make_kernel():
@@ -118,7 +126,8 @@ def _folded(texts: pa.Array) -> list[bytes]:
 
 
 def _frames(text: bytes) -> list[bytes]:
-    return [text[start : start + _FRAME_BYTES] for start in range(0, len(text), _FRAME_BYTES)]
+    starts = range(0, len(text), _FRAME_BYTES)
+    return [b" " + text[start : start + _FRAME_BYTES] + _ENDING for start in starts]
 
 
 def _compressor(content: bytes | None) -> zstandard.ZstdCompressor:

@@ -45,10 +45,10 @@ def test_narrow_margins_are_rejected_and_the_whole_text_counts(spark, training):
     ]
 
 
-def test_a_tie_names_the_first_language_and_is_rejected(spark):
+def test_a_tie_names_the_earlier_language_and_is_rejected(spark):
     same = prose(1).encode()
     row = identify_language(frame(spark, [(1, prose(2))]), {"b": same, "a": same}).first()
-    assert row == (1, "und", "a", 0.0, True)
+    assert row == (1, "und", "b", 0.0, True)
 
 
 def test_without_dictionaries_nothing_is_determined(spark):
