@@ -25,9 +25,15 @@ _CLOSING_QUOTE = r"""^[^"“„«\n]*?(?:(?<!\s)["'”“’]|»)(?![\p{L}\p{N}]
 # What is left of a hit's weight inside a quotation, and just after a reporting word.
 _QUOTED, _REPORTED = 0.15, 0.25
 
+# The odds that a word is abusive, before any label is seen.
+_ABUSIVE_WORD_ODDS = 1 / 2000
+
 # What a misspelling weighs, as a share of its term's weight, until the labels say otherwise.
 _MISSPELLING_PRIOR = 0.6
 
+# Lighter misspellings are taken for ordinary words, of which a long text would hold many.
+_LEAST_MISSPELLED_WEIGHT = 0.45
+
 
 def score_toxicity(docs: DataFrame, lexicon: Iterable[Term]) -> DataFrame:
     """Each document's ``doc_id``, ``score`` from 0 to 1, and ``hits``, without a shuffle.
@@ -66,13 +72,13 @@ def learn_lexicon(
     labels: DataFrame,
     max_rows: int = 50_000,
     max_terms: int = 20_000,
-    min_evidence: float = 7.0,
+    min_weight: float = 0.15,
 ) -> list[Term]:
     """Learn terms and weights from the ``toxic`` labels of at most ``max_rows`` documents.
 
-    Candidates are the ``max_terms`` words most surely tied to the label, with a log-likelihood
-    ratio of at least ``min_evidence``. Each toxic document is then credited to its surest
-    candidate alone, which leaves little weight to words that merely share a text with abuse.
+    A word's weight is the share of toxic texts among those that hold it, times the chance that
+    this is no coincidence. The ``max_terms`` heaviest from ``min_weight`` on are kept, less those
+    that merely accompany one heavier word, as the other words of a much copied insult do.
     Misspellings count unless the labels show that a term's neighbours are ordinary words. Copies
     of a text count once. Without both toxic and clean documents the lexicon is empty.
     """
@@ -84,65 +90,75 @@ def learn_lexicon(
     )
     if total.toxic in (0, total.rows):
         return []
-    candidates = _candidates(texts, total.toxic / total.rows, max_terms, min_evidence)
-    return _with_misspellings(texts, _credited(texts, candidates))
+    weighed = _weighed_words(texts, total.toxic / total.rows).where(F.col("weight") >= min_weight)
+    heaviest = weighed.orderBy(F.desc("weight"), "word").limit(max_terms).collect()
+    terms = [Term(word, weight) for word, weight in heaviest if word]
+    return _weighed_alone(texts, _without_bystanders(texts, terms))
 
 
-def _candidates(
-    texts: DataFrame, base_rate: float, max_terms: int, min_evidence: float
-) -> dict[str, tuple[int, int]]:
-    """Words with the numbers of toxic and of clean texts that hold them."""
+def _weighed_words(texts: DataFrame, base_rate: float) -> DataFrame:
     toxic, clean = F.col("toxic"), F.col("clean")
     rate = toxic / (toxic + clean)
-    evidence = toxic * F.log(rate / base_rate) + F.coalesce(
+    log_ratio = toxic * F.log(rate / base_rate) + F.coalesce(
         clean * F.log((1 - rate) / (1 - base_rate)), F.lit(0.0)
     )
-    words = (
+    no_coincidence = 1 / (1 + F.exp(-log_ratio) / _ABUSIVE_WORD_ODDS)
+    return (
         texts.select(F.explode_outer(distinct_words(texts.text)).alias("word"), "toxic")
         .groupBy("word")
         .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
-        .where((rate >= (1 + base_rate) / 2) & (evidence >= min_evidence))
-        .orderBy(evidence.desc(), "word")
-        .limit(max_terms)
+        .where(rate >= (1 + base_rate) / 2)
+        .select("word", (no_coincidence * toxic / (toxic + clean + 1)).alias("weight"))
     )
-    return {row.word: (row.toxic, row.clean) for row in words.collect() if row.word}
 
 
-def _credited(texts: DataFrame, candidates: dict[str, tuple[int, int]]) -> list[Term]:
-    sureness = [Term(word, t / (t + clean + 1)) for word, (t, clean) in candidates.items()]
-    hits = find_terms(texts.text, sureness, context_chars=0)
-    surest = F.array_max(F.transform(hits, lambda hit: F.struct(hit.weight, hit.term))).term
-    credits = dict(texts.where("toxic").select(surest.alias("w")).groupBy("w").count().collect())
-    terms = []
-    for word, (_, clean) in sorted(candidates.items()):
-        credit = credits.get(word, 0)
-        if credit or not clean:
-            weight = (credit + 0.25) / (credit + clean + 1)
-            terms.append(Term(word, weight, _edits_for(word) if credit else 0))
-    return terms
+def _without_bystanders(texts: DataFrame, terms: list[Term]) -> list[Term]:
+    """Leave out each term that has the same heaviest term beside it in 90% of its toxic texts."""
+    hits = find_terms(texts.text, terms, context_chars=0)
+    heaviest = F.array_max(F.transform("hits", lambda hit: F.struct(hit.weight, hit.term))).term
+    beside_another = F.when(F.col("term") != F.col("heaviest"), F.col("count"))
+    shares = (
+        texts.where("toxic")
+        .select(hits.alias("hits"))
+        .select(heaviest.alias("heaviest"), F.array_distinct("hits.term").alias("terms"))
+        .select("heaviest", F.explode_outer("terms").alias("term"))
+        .groupBy("term", "heaviest")
+        .count()
+        .groupBy("term")
+        .agg((F.max(beside_another) / F.sum("count")).alias("share"))
+    )
+    bystanders = {row.term for row in shares.where("share >= 0.9").collect()}
+    return [term for term in terms if term.term not in bystanders]
 
 
 def _edits_for(word: str) -> int:
     return 0 if len(word) < 4 else 1 if len(word) < 9 else 2
 
 
-def _with_misspellings(texts: DataFrame, terms: list[Term]) -> list[Term]:
-    """Weigh each term's misspellings by the texts that hold one of them and no exact term."""
-    hits = find_terms(texts.text, terms, context_chars=0)
-    misspelled = F.when(F.array_min("hits.edits") > 0, F.array_distinct("hits.term"))
+def _weighed_alone(texts: DataFrame, terms: list[Term]) -> list[Term]:
+    """Revise the weights of terms and misspellings by the texts with no other exact term.
+
+    Only those show what one is worth by itself. The weight so far counts as one such text.
+    """
+    terms = [term._replace(max_edits=_edits_for(term.term)) for term in terms]
+    exact = F.array_distinct(F.filter("hits", lambda hit: hit.edits == 0).term)
+    alone = F.when(F.size(exact) == 1, exact).when(F.size(exact) == 0, F.array_distinct("hits.term"))
     counted = (
-        texts.select("toxic", hits.alias("hits"))
-        .select("toxic", F.explode(misspelled).alias("term"))
-        .groupBy("term")
+        texts.select("toxic", find_terms(texts.text, terms, context_chars=0).alias("hits"))
+        .select("toxic", (F.size(exact) == 1).alias("is_exact"), F.explode(alone).alias("term"))
+        .groupBy("term", "is_exact")
         .agg(F.count_if("toxic"), F.count("*"))
     )
-    seen = {term: (toxic, total) for term, toxic, total in counted.collect()}
+    seen = {row[:2]: row[2:] for row in counted.collect()}
+
+    def revised(term: Term, is_exact: bool, prior: float) -> float:
+        toxic, total = seen.get((term.term, is_exact), (0, 0))
+        return (toxic + prior) / (total + 1)
+
     weighed = []
     for term in terms:
-        toxic, total = seen.get(term.term, (0, 0))
-        share = (toxic + _MISSPELLING_PRIOR) / (total + 1)
-        if term.max_edits and share >= 0.5:
-            weighed.append(term._replace(misspelled_weight=share * term.weight))
-        else:
-            weighed.append(term._replace(max_edits=0))
+        weight, prior = revised(term, True, term.weight), _MISSPELLING_PRIOR * term.weight
+        misspelled = min(revised(term, False, prior), weight)
+        is_telling = misspelled >= _LEAST_MISSPELLED_WEIGHT
+        weighed.append(Term(term.term, weight, term.max_edits * is_telling, misspelled * is_telling))
     return weighed
