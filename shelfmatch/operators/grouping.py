@@ -7,27 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.columns import ColumnOrName, as_column
+from shelfmatch.operators.pages import SortedGroups
 from shelfmatch.operators.ranking import with_group_position, with_position
 
 
-def listings_best_first(listing: ColumnOrName) -> Column:
-    """An aggregate: the group's ``listing`` structs by falling similarity, then in their order."""
-    scored = F.struct(F.negative("similarity"), as_column(listing).alias("listing"))
-    return F.sort_array(F.collect_list(scored))["listing"].alias("listings")
+def listings_by_product(
+    matches: DataFrame, listing: Column, *by: str, largest_group: int | None = None
+) -> SortedGroups:
+    """Items of each product and ``by``: the ``listing`` by falling similarity, then in its order."""
+    item = F.struct((0 - F.col("similarity")).alias("shortfall"), listing.alias("listing"))
+    group = ["product_id", "product_name", *by]
+    return SortedGroups(matches.withColumn("item", item), group, largest_group)
 
 
-def nest_by_product(matches: DataFrame, fields: Sequence[str], *by: str) -> DataFrame:
+def nest_by_product(
+    matches: DataFrame, fields: Sequence[str], *by: str, largest_group: int | None = None
+) -> DataFrame:
     """One record per product and ``by``, holding its listings' ids and ``fields``, best first.
 
-    A record must fit into memory. Where one product may have millions of listings, number the
-    pages with ``with_pages`` and nest by ``page``.
+    A product too large for one row raises ``GroupTooLargeError``. Where that may happen, number
+    the pages with ``with_pages`` and nest by ``page``.
     """
-    return matches.groupBy("product_id", "product_name", *by).agg(
-        F.count("*").alias("listing_count"),
-        F.max("similarity").alias("best_similarity"),
-        listings_best_first(F.struct("listing_id", *fields)),
-    )
+    listing = F.struct("listing_id", *fields)
+    groups = listings_by_product(matches, listing, *by, largest_group=largest_group)
+    summary = {
+        "listing_count": F.size("items").cast("bigint"),
+        "best_similarity": 0 - F.col("items")[0]["shortfall"],
+        "listings": F.col("items.listing"),
+    }
+    return groups.lists().withColumns(summary).drop("items")
 
 
 def with_pages(matches: DataFrame, page_size: int) -> DataFrame:

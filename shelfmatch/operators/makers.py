@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.text import maker_key
 from shelfmatch.operators.blocking import MakerIndex
 from shelfmatch.operators.edit_join import Tolerance, near_join
+from shelfmatch.operators.pages import SortedGroups
 from shelfmatch.operators.records import count_makers, drop_repeats
 from shelfmatch.rules import DEFAULT_RULES, MatchRules
 from shelfmatch.sources.workspace import materialize
@@ -19,15 +20,19 @@ _MAKERS = ("listing_maker", "product_maker")
 
 
 def group_products(products: DataFrame) -> DataFrame:
-    """The catalog's product ids and number of spellings for each maker key."""
-    return (
-        products.where(F.isnotnull("manufacturer"))
-        .groupBy(maker_key("manufacturer").alias("maker_key"))
-        .agg(
-            F.count("*").alias("product_count"),
-            F.count_distinct("manufacturer").alias("spellings"),
-            F.sort_array(F.collect_list("product_id")).alias("product_ids"),
-        )
+    """The catalog's product ids and number of spellings for each maker key.
+
+    A maker too large for one row raises ``GroupTooLargeError``.
+    """
+    named = products.where(F.isnotnull("manufacturer")).withColumns(
+        {"maker_key": maker_key("manufacturer"), "item": F.col("product_id")}
+    )
+    spellings = named.groupBy("maker_key").agg(F.count_distinct("manufacturer").alias("spellings"))
+    return spellings.join(SortedGroups(named, ["maker_key"]).lists(), "maker_key").select(
+        "maker_key",
+        F.size("items").cast("bigint").alias("product_count"),
+        "spellings",
+        F.col("items").alias("product_ids"),
     )
 
 

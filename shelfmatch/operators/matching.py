@@ -22,14 +22,11 @@ from shelfmatch.operators.records import (
 )
 from shelfmatch.operators.skew import Lookup, spread_if_small
 from shelfmatch.rules import DEFAULT_RULES, DOCUMENTED, MatchRules
-from shelfmatch.settings import DIRECT_GROUP_SIZE
+from shelfmatch.settings import DIRECT_GROUP_SIZE, PAIRS_WORTH_AN_INDEX
 
 # Scoring a pair in full takes about as long as the cheap tests of this many pairs.
 _COST_OF_FULL_SCORE = 25
 
-# Fewer pairs than this are scored in less time than it takes to build an index.
-_PAIRS_WORTH_AN_INDEX = 8_000_000
-
 
 def match_listings(
     listings: DataFrame, products: DataFrame, *columns: str, rules: MatchRules = DEFAULT_RULES
@@ -89,9 +86,9 @@ class Matcher:
         entries are not expanded in full but contribute the pairs that the search finds. Where the
         caller ``scores_all`` pairs in full, a large run searches smaller makers too.
         """
-        entries = self.catalog.entries
-        limit = DIRECT_GROUP_SIZE.value(blocked.sparkSession)
-        if scores_all and (self.blocks.measured.pair_count or 0) > _PAIRS_WORTH_AN_INDEX:
+        entries, spark = self.catalog.entries, blocked.sparkSession
+        limit, pair_count = DIRECT_GROUP_SIZE.value(spark), self.blocks.measured.pair_count or 0
+        if scores_all and pair_count > PAIRS_WORTH_AN_INDEX.value(spark):
             limit //= _COST_OF_FULL_SCORE
         if wanted is None or (self.blocks.measured.most_entries or 0) <= limit:
             return entries.join(blocked, ["product_maker"], key_counts=self.blocks.rows)

@@ -65,11 +65,17 @@ def with_group_position(
     if not large.measured.row_count:
         return rows.withColumns(by_window)
 
-    placed = with_position(large.join(rows, by), [*by, *order], name)
+    by_sort = number_large_groups(large.join(rows, by), by, order, name)
+    return large.join(rows, by, "left_anti").withColumns(by_window).unionByName(by_sort)
+
+
+def number_large_groups(
+    frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """Number the rows of each group from 1 by a distributed sort. ``by`` must not be null."""
+    placed = with_position(frame, [*by, *order], name)
     starts = Lookup(placed.groupBy(*by).agg(F.min(name).alias("_start")))
-    by_sort = starts.join(placed, by).withColumn(name, F.col(name) - F.col("_start") + 1)
-    small = large.join(rows, by, "left_anti")
-    return small.withColumns(by_window).unionByName(by_sort.drop("_start"))
+    return starts.join(placed, by).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
 
 def with_shared_rank(placed: DataFrame, by: Sequence[str], position: str, name: str) -> DataFrame:

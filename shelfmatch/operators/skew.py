@@ -39,7 +39,7 @@ class Lookup:
     """
 
     def __init__(self, frame: DataFrame, **statistics: Column):
-        size = F.expr(f"coalesce(sum({_row_bytes(frame.schema)}), 0)")
+        size = F.coalesce(F.sum(row_bytes(frame.schema)), F.lit(0))
         self.rows, self.measured = materialize_and_measure(
             frame, row_count=F.count("*"), size_in_bytes=size, **statistics
         )
@@ -63,6 +63,11 @@ class Lookup:
         return self.rows.coalesce(1) if self.is_small and is_few else self.rows
 
 
+def row_bytes(schema: StructType) -> Column:
+    """About how much memory a row of these columns takes."""
+    return F.expr(_row_bytes(schema))
+
+
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
     sizes = [f"{_FIELD_BYTES * len(schema)}L"]
     for field in schema:

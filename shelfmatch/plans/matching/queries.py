@@ -62,7 +62,8 @@ def product_result_pages(spark: SparkSession, data_dir: str, page_size: int = 10
     """All of each product's listings, best first, in pages that stay small for any product."""
     matches = read_matcher(spark, data_dir).best(*LISTING_FIELDS)
     paged = grouping.with_pages(matches, page_size)
-    return grouping.nest_by_product(paged, LISTING_FIELDS, "group_size", "page")
+    page = "group_size", "page"
+    return grouping.nest_by_product(paged, LISTING_FIELDS, *page, largest_group=page_size)
 
 
 def matches_by_score(spark: SparkSession, data_dir: str) -> DataFrame:

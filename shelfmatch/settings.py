@@ -27,5 +27,5 @@ ROWS_PER_TASK = Setting("spark.shelfmatch.rowsPerTask", 200_000)
 # A group up to this size is compared directly; a larger one is searched through an index.
 DIRECT_GROUP_SIZE = Setting("spark.shelfmatch.directGroupSize", 200)
 
-# The most listings on one line of a result file; a product with more continues on further lines.
-LISTINGS_PER_LINE = Setting("spark.shelfmatch.listingsPerLine", 500_000)
+# Fewer pairs than this are scored in full in less time than it takes to build an index.
+PAIRS_WORTH_AN_INDEX = Setting("spark.shelfmatch.pairsWorthAnIndex", 8_000_000)

@@ -5,45 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.operators.grouping import listings_best_first, with_pages
-from shelfmatch.settings import LISTINGS_PER_LINE
+from shelfmatch.operators.grouping import listings_by_product
 from shelfmatch.sources.files import publishing
 from shelfmatch.sources.json_lines import LISTING_JSON
 
-RESULT_SCHEMA = (
-    f"product_name string, listings array<{LISTING_JSON.simpleString()}>, "
-    "part bigint, group_size bigint"
-)
+RESULT_SCHEMA = f"product_name string, listings array<{LISTING_JSON.simpleString()}>"
 
 
 def write_results(matches: DataFrame, path: str, largest_group: int | None = None) -> None:
     """Publish matches of records, whose ``listing_id`` is the listing itself, at ``path``.
 
-    A line must fit into memory to be written or read. A product with more listings than
-    ``LISTINGS_PER_LINE`` therefore continues on further lines, built by separate tasks; only such
-    lines carry ``part`` (from 1) and the product's ``group_size``. Knowing the ``largest_group``
-    saves the sort that this takes where no product needs it.
+    Every product gets one line, however many listings it has. Knowing the ``largest_group`` saves
+    counting them where all products are small.
     """
-    spark = matches.sparkSession
-    per_line = LISTINGS_PER_LINE.value(spark)
-    line = ["product_id", "product_name"]
-    continuation = {}
-    if largest_group is None or largest_group > per_line:
-        is_split = F.col("group_size") > per_line
-        continuation = {
-            "part": F.when(is_split, F.col("page")),
-            "group_size": F.when(is_split, F.col("group_size")),
-        }
-        matches = with_pages(matches, per_line).withColumns(continuation)
-    lines = matches.groupBy(*line, *continuation).agg(listings_best_first("listing_id"))
-    with publishing(spark, path) as folder:
-        lines.select("product_name", "listings", *continuation).write.json(
-            folder, encoding="UTF-8", ignoreNullFields=True
-        )
+    groups = listings_by_product(matches, F.col("listing_id"), largest_group=largest_group)
+    lines = groups.whole.select("product_name", F.col("items.listing").alias("listings"))
+    with publishing(matches.sparkSession, path) as folder:
+        lines.write.json(folder, encoding="UTF-8")
+        if groups.has_large:
+            _append_long_lines(groups.pages(), folder)
+
+
+def _append_long_lines(pages: DataFrame, folder: str) -> None:
+    """Stream the serialised pages of each product into one line, which no task holds whole.
+
+    The text writer must end every row with something, so each page leaves its last brace to the
+    writer. Line feeds go between products, and these files do not end in one.
+    """
+    listings = F.to_json(F.col("items.listing"))
+    serialised = pages.withColumn("items", F.substring(listings, 2, F.length(listings) - 3))
+    ordered = serialised.repartition("product_id").sortWithinPartitions("product_id", "page")
+
+    # The low 33 bits of this id number the rows of a task.
+    line_feed = F.when(F.monotonically_increasing_id() % 2**33 > 0, "\n").otherwise("")
+    name = F.regexp_replace(F.to_json(F.struct("product_name")), r"\}\z", ',"listings":[')
+    fragment = F.concat(
+        F.when(F.col("page") == 1, F.concat("line_feed", name)).otherwise(","),
+        "items",
+        F.when(F.col("is_last"), "}]").otherwise(""),
+    )
+    fragments = ordered.withColumn("line_feed", line_feed).select(fragment)
+    fragments.write.mode("append").option("maxRecordsPerFile", 0).text(folder, lineSep="}")
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
-    """A written result with one row per listing, and its product's ``group_size``."""
+    """A written result with one row per listing, and its product's ``group_size``.
+
+    Spark reads a line whole, so none may exceed 2 GB here. A run's ``matches`` have no such limit.
+    """
     lines = spark.read.json(path, schema=RESULT_SCHEMA, mode="FAILFAST")
-    sized = lines.withColumn("group_size", F.coalesce("group_size", F.array_size("listings")))
+    sized = lines.withColumn("group_size", F.array_size("listings").cast("bigint"))
     return sized.select("product_name", F.inline("listings"), "group_size")

@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfmatch.operators import pages
+from shelfmatch.operators.grouping import nest_by_product
+from shelfmatch.operators.makers import group_products
 from shelfmatch.operators.prices import summarize_prices
 from shelfmatch.operators.ranking import with_group_position
 from shelfmatch.operators.sampling import simple_sample, stratified_sample
@@ -79,6 +82,47 @@ def test_group_positions_equal_a_window(facts):
     assert_same_records(records(placed), records(expected))
 
 
+@pytest.fixture
+def thirds(spark):
+    """Rows of which a third have ``key`` 0, in no helpful order."""
+    shuffled = spark.range(ROWS, numPartitions=4).selectExpr(f"id * 7 % {ROWS} AS id")
+    return shuffled.selectExpr("id", "if(id % 3 = 0, 0, id % 99) AS key")
+
+
+def members(key):
+    return [n for n in range(ROWS) if (n % 99 if n % 3 else 0) == key]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_product_with_a_third_of_the_listings_gets_them_all_in_order(thirds):
+    matches = thirds.selectExpr(
+        "id AS listing_id", "key AS product_id", "'P' AS product_name", "id % 4 / 2 AS similarity"
+    )
+    rows = nest_by_product(matches, []).collect()
+    assert sum(row.listing_count for row in rows) == ROWS
+    for row in rows:
+        expected = sorted(members(row.product_id), key=lambda n: -(n % 4))
+        assert [listing.listing_id for listing in row.listings] == expected
+        assert row.best_similarity == 1.5
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_maker_with_a_third_of_the_catalog_gets_it_all_in_order(thirds):
+    rows = group_products(thirds.selectExpr("id AS product_id", "string(key) AS manufacturer"))
+    found = {int(row.maker_key): row.product_ids for row in rows.collect()}
+    assert found == {key: members(key) for key in range(99) if members(key)}
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_large_group_is_paged_by_many_tasks_and_never_cut(thirds, monkeypatch):
+    groups = pages.SortedGroups(thirds.toDF("item", "key"), ["key"])
+    built = groups.pages().select(F.size("items"), F.spark_partition_id()).collect()
+    assert [size for size, _ in built] == [200] * 10 and len({task for _, task in built}) > 3
+    monkeypatch.setattr(pages, "ROW_LIMIT_BYTES", 1000)
+    with pytest.raises(pages.GroupTooLargeError):
+        groups.lists()
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_medians_are_exact(spark):
     amounts = {

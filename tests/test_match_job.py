@@ -6,7 +6,7 @@ import pytest
 
 from shelfmatch import BadInputError, run_match_job
 from shelfmatch.cli import main
-from shelfmatch.settings import LISTINGS_PER_LINE
+from shelfmatch.settings import ROWS_PER_TASK
 from shelfmatch.sources.files import publishing
 from shelfmatch.sources.results import read_results
 
@@ -15,7 +15,7 @@ PRODUCT = {
     "manufacturer": "Acme",
     "model": "QX-750",
     "family": "Orbit",
-    "announced-date": "2010-01-06T19:00:00.000-05:00",
+    "announced-date": "2021-09-14T08:30:00.000+02:00",
 }
 
 
@@ -78,12 +78,22 @@ def test_a_strict_run_names_the_fault_and_writes_nothing(spark, paths):
     assert not paths[2].exists()
 
 
-def test_a_popular_product_continues_on_further_lines(spark, paths, configure):
-    configure(LISTINGS_PER_LINE, 2)
+@pytest.mark.parametrize("page_size", [1, 2])
+def test_products_of_many_pages_still_get_one_line_each(spark, paths, configure, page_size):
+    configure(ROWS_PER_TASK, page_size)
+    expected = [*RESULT]
+    for model, count in [("LM-11", 1), ("RT-22", 7), ("VB-33", 4)]:
+        name = f'"{model}" }}'
+        with paths[0].open("a") as products:
+            products.write("\n" + json.dumps(PRODUCT | {"model": model, "product_name": name}))
+        listings = [listing(f"Acme Orbit {model} }}] {n}") for n in range(count)]
+        (paths[1] / model).write_text("\n".join(map(json.dumps, reversed(listings))))
+        expected.insert(-1, {"product_name": name, "listings": listings})
+
     run_match_job(spark, *map(str, paths))
-    lines = sorted(written(paths[2]), key=lambda line: line["part"])
-    assert [line["listings"] for line in lines] == [BEST_FIRST[:2], BEST_FIRST[2:]]
-    assert [row.group_size for row in read_results(spark, str(paths[2])).collect()] == [3, 3, 3]
+    assert sorted(written(paths[2]), key=lambda line: line["product_name"]) == expected
+    sizes = sorted(row.group_size for row in read_results(spark, str(paths[2])).collect())
+    assert sizes == [size for size in (1, 3, 4, 7) for _ in range(size)]
 
 
 def test_the_output_may_not_hold_an_input(spark, paths, tmp_path):
