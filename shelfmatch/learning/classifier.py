@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.columns import evaluate_once
+from shelfmatch.sources.files import publishing
 from shelfmatch.sources.workspace import materialize_and_measure
 
+logger = logging.getLogger(__name__)
+
 # Hashing fixes the model's size however many different words the data holds.
 HASHED_FEATURES = 2**15
 HELD_OUT_EVERY = 5
@@ -37,7 +41,8 @@ def train(examples: DataFrame, label: str, path: str, ridge: float = 5e-4) -> No
     """Fit a model on the string array ``terms`` and a boolean label, and save it at ``path``.
 
     One blank example of each label is added as a prior, so that a model with finite weights
-    exists even while the verdicts are all alike or there are none yet.
+    exists even while the verdicts are all alike or there are none yet. An earlier model at the
+    path is replaced once the new one is complete.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.array().cast("array<string>"), F.col("id").cast("double")
@@ -54,7 +59,10 @@ def train(examples: DataFrame, label: str, path: str, ridge: float = 5e-4) -> No
     learner = LogisticRegression(
         weightCol="count", regParam=ridge, standardization=False, maxIter=20, tol=1e-4
     )
-    learner.fit(_hashed(ordered)).save(path)
+    model = learner.fit(_hashed(ordered))
+    with publishing(examples.sparkSession, path) as folder:
+        model.save(folder)
+    logger.info("saved a model of %s at %s", label, path)
 
 
 def predict(rows: DataFrame, path: str) -> DataFrame:

@@ -5,98 +5,152 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.columns import evaluate_once
+from shelfmatch.functions.columns import evaluate_once, stack
 from shelfmatch.functions.text import run_together, split_words
 from shelfmatch.learning import classifier
 from shelfmatch.learning.accessories import listing_terms
 from shelfmatch.learning.classifier import term
 from shelfmatch.operators import scoring
 from shelfmatch.operators.matching import Matcher, keep_best
+from shelfmatch.operators.ranking import with_group_position
 from shelfmatch.operators.records import with_title_forms
 from shelfmatch.operators.search import Search
-from shelfmatch.operators.skew import Lookup
+from shelfmatch.sources.workspace import materialize
 
 # In a crowded block, a model code is looked up by this many of its first characters.
 _OPENING = 8
 
-# A pattern takes stack for each character that it spells out, so it merely counts those after.
-_SPELLED_OUT = 100
+_FINDINGS = ("flags", "code_ending")
 
 
 def train_pair_classifier(labelled: DataFrame, path: str) -> None:
     """Fit on prepared pairs with ``is_match``, and save the model."""
-    classifier.train(_with_terms(_with_code_ending(labelled)), "is_match", path)
+    classifier.train(_with_terms(labelled), "is_match", path)
 
 
 def score_pairs(pairs: DataFrame, path: str) -> DataFrame:
     """Add to prepared pairs the ``probability`` that the listing offers the product."""
-    return classifier.predict(_with_terms(_with_code_ending(pairs)), path)
+    return classifier.predict(_with_terms(pairs), path)
 
 
 def likeliest_products(matcher: Matcher, path: str) -> DataFrame:
-    """For every blocked listing, its likeliest ``product_id`` and that ``probability``.
+    """For every blocked listing, its likeliest candidate ``product_id`` and that ``probability``.
 
-    A product whose model code the title does not spell out, however split or joined, has
-    probability 0. The classifier judges all the others, so the work follows the codes that titles
-    mention and not the size of the blocks.
+    Candidates with the same findings against a listing have the same probability, and the first
+    in ``TIE_ORDER`` wins their tie. So the classifier judges one of each such class.
     """
-    blocked = matcher.in_blocks(matcher.listings)
-    titles = evaluate_once(with_title_forms(blocked), title_code=run_together("title_words"))
-    wanted = Search(_code_openings, as_tokens=False, as_substrings=True, words="title_openings")
-    pairs = matcher.pairs(_with_title_openings(titles), wanted)
-    named = _with_code_ending(pairs.where(F.contains("title_code", run_together("model_words"))))
-    judged = classifier.predict(_with_terms(named.where(F.isnotnull("code_ending"))), path)
+    listings = materialize(with_title_forms(matcher.in_blocks(matcher.listings)))
+    wanted = Search(_class_leaders, as_tokens=True, as_substrings=True, words="searched_words")
+    pairs = matcher.pairs(_with_searched_words(_with_title_code(listings)), wanted, scores_all=True)
+    classes = (
+        _with_findings(pairs).groupBy("listing_id", *_FINDINGS).agg(F.min("product").alias("product"))
+    )
+    own_terms = listings.select("listing_id", listing_terms().alias("own_terms")).distinct()
+    described = classes.join(own_terms, "listing_id").select(
+        "listing_id", "product", F.concat(_pair_terms(), "own_terms").alias("terms")
+    )
+    return keep_best(classifier.predict(described, path), score="probability").drop("product_name")
+
 
-    entries = matcher.catalog.entries.gathered()
-    first_products = Lookup(entries.groupBy("product_maker").agg(F.min("product").alias("product")))
-    unnamed = first_products.join(blocked, ["product_maker"], key_counts=matcher.blocks.rows)
-    columns = ["listing_id", "product"]
-    both = judged.select(*columns, "probability").union(unnamed.select(*columns, F.lit(0.0)))
-    return keep_best(both, score="probability").drop("product_name")
+def _class_leaders(entries: DataFrame) -> DataFrame:
+    """Needles that lead, for any title, to the first entry of every class of candidates.
+
+    A title that names a model leads to its entry. All other entries differ only by their family,
+    and those of the families that it does not name not at all. The first entry that is not named
+    either heads its list or follows a named one, so each needle also leads to the next in line:
+    to the next model of the family, and from a family's first entry to that of the next family.
+    """
+    code_opening = F.left(run_together("model_words"), F.lit(_OPENING))
+    lined_up = entries.select(
+        "product_maker", "product", "family_words", F.array("model_words", code_opening).alias("names")
+    )
+    in_family = _in_line(lined_up, F.col("product.family"))
+    heads = in_family.where("place = 1").withColumn("names", F.array_append("names", F.col("family_words")))
+    in_maker = _in_line(heads, F.isnull("product.family"))
 
+    def needles(placed: DataFrame) -> DataFrame:
+        before = placed.select("line", (F.col("place") + 1).alias("place"), "names")
+        names = F.array_union("names", F.coalesce("names_before", F.array()))
+        following = placed.join(before.toDF("line", "place", "names_before"), ["line", "place"], "left")
+        return following.withColumn("needle", F.explode(F.array_compact(names)))
 
-def _code_openings(entries: DataFrame) -> DataFrame:
-    opening = F.left(run_together("model_words"), F.lit(_OPENING)).alias("needle")
-    return entries.where("model_words != ''").select("product_maker", "product_id", opening)
+    always = in_maker.where("place = 1").withColumn("needle", F.lit(""))
+    found = stack(needles(in_family), needles(in_maker), always)
+    return materialize(found.select("product_maker", "product.product_id", "needle").distinct())
 
 
-def _with_title_openings(listings: DataFrame) -> DataFrame:
-    """Add ``title_openings``: for each word, the characters from there on without spaces."""
+def _in_line(entries: DataFrame, kind: Column) -> DataFrame:
+    """Give each entry its ``place`` in the ``line`` of its maker's spelling and its ``kind``."""
+    line = F.array("product.manufacturer", kind.cast("string"))
+    lined = entries.drop("place", "group_size").withColumn("line", line)
+    return with_group_position(lined, ["line"], ["product"], "place")
+
+
+def _with_searched_words(listings: DataFrame) -> DataFrame:
+    """Add ``searched_words``: the title's words, and from each the next characters without spaces."""
 
     def opening(_: Column, place: Column) -> Column:
         return F.left(F.concat_ws("", F.slice("tokens", place + 1, _OPENING)), F.lit(_OPENING))
 
     return (
         listings.withColumn("tokens", split_words("title_words"))
-        .withColumn("title_openings", F.array_join(F.transform("tokens", opening), " "))
+        .withColumn("searched_words", F.concat_ws(" ", "tokens", F.transform("tokens", opening)))
         .drop("tokens")
     )
 
 
-def _with_code_ending(pairs: DataFrame) -> DataFrame:
-    """Add ``code_ending``: what follows the model code where a title word starts it, else null.
+def _with_title_code(listings: DataFrame) -> DataFrame:
+    return evaluate_once(listings, title_code=run_together("title_words"))
+
 
-    That is the rest of the word or, if the code stands alone, a space and the next word. It tells
-    a colour or region suffix, which leaves the product the same, from a mark such as "II" that
-    makes it another. Normalised text has no characters that a pattern would have to escape.
+def code_ending() -> Column:
+    """What follows the whole of ``model_words`` where a title word starts it, else null.
+
+    The code may be split or joined in any way. Its ending is the rest of the word or, if the code
+    stands alone, a space and the next word. That tells a colour or region suffix, which leaves the
+    product the same, from a mark such as "II" that makes it another.
     """
     code = run_together("model_words")
-    spelled_out = F.array_join(F.split(F.left(code, F.lit(_SPELLED_OUT)), ""), " ?")
-    rest = F.greatest(F.length(code) - _SPELLED_OUT, F.lit(0))
-    pattern = F.format_string("(?<![^ ])%s(?: ?[^ ]){%d}+(?=( ?[^ ]*))", spelled_out, rest)
-    is_in_title = (code != "") & F.contains(run_together("title_words"), code)
-    endings = F.regexp_extract_all("title_words", pattern, 1)
-    return evaluate_once(pairs, code_ending=F.when(is_in_title, F.array_min(endings)))
 
+    def endings(places: Column) -> Column:
+        """``places`` says where each character of ``title_code`` stands in ``title_words``."""
 
-def _with_terms(pairs: DataFrame) -> DataFrame:
+        def ending(place: Column, start: Column) -> Column:
+            starts_word = ~F.get(places, start - 1).eqNullSafe(place - 1)
+            is_code = F.substr("title_code", start + 1, F.length(code)) == code
+            rest = F.substr("title_words", F.get(places, start + F.length(code) - 1) + 2)
+            return F.when(starts_word & is_code, F.regexp_extract(rest, "^ ?[^ ]*", 0))
+
+        return F.array_min(F.transform(places, ending))
+
+    characters = F.split("title_words", "")
+    places = F.array_compact(F.transform(characters, lambda c, place: F.when(c != " ", place)))
+    is_in_title = (code != "") & F.contains("title_code", code)
+    return F.when(is_in_title, F.transform(F.array(places), endings)[0])
+
+
+def _flags() -> dict[str, Column]:
+    tests = {name: scoring.cheap_test(name) for name in scoring.CHEAP_TESTS}
+    return scoring.evidence() | tests | {"no_family": F.isnull("family_text")}
+
+
+def _with_findings(pairs: DataFrame) -> DataFrame:
+    """Add all that the model sees of the product: the bits of ``flags``, and ``code_ending``."""
+    bits = [flag.cast("int") * (1 << place) for place, flag in enumerate(_flags().values())]
+    scored = scoring.with_similarity(evaluate_once(pairs, code_ending=code_ending()))
+    return scored.withColumn("flags", sum(bits))
+
+
+def _pair_terms() -> Column:
     ending = F.col("code_ending")
-    terms = F.array(
-        *[term(name, flag) for name, flag in scoring.evidence().items()],
-        *[term(name, scoring.cheap_test(name)) for name in scoring.CHEAP_TESTS],
-        term("no_family", F.isnull("family_text")),
+    return F.array(
+        *[term(name, F.getbit("flags", F.lit(n)) == 1) for n, name in enumerate(_flags())],
         term("code_named", ending.isNotNull()),
         term("code_alone", F.substring_index(ending, " ", 1) == ""),
         term("code_ending", F.regexp_replace(ending, r"\d+", "0")),
     )
-    return scoring.with_similarity(pairs).withColumn("terms", F.concat(terms, listing_terms()))
+
+
+def _with_terms(pairs: DataFrame) -> DataFrame:
+    found = _with_findings(_with_title_code(pairs))
+    return found.withColumn("terms", F.concat(_pair_terms(), listing_terms()))

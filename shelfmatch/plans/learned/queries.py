@@ -1,4 +1,7 @@
-"""Training runs over the tables. Every fifth listing is held out, so results can be measured."""
+"""Training runs over the tables. Every fifth listing is held out, so results can be measured.
+
+Models and tables are saved below ``output``, by default a new folder in the shared one.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,7 @@ from shelfmatch.operators.records import count_makers, drop_repeats
 from shelfmatch.operators.reviews import accessory_consensus
 from shelfmatch.operators.skew import Lookup
 from shelfmatch.plans.inputs import read_labelled_pairs, read_matcher
+from shelfmatch.sources.files import publishing
 from shelfmatch.sources.tables import Tables
 from shelfmatch.sources.workspace import materialize, new_folder
 
@@ -31,32 +35,38 @@ def learned_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.calibrate_similarity(read_labelled_pairs(spark, data_dir))
 
 
-def learned_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out labelled pairs, scored by a saved model that was trained on the others."""
+def learned_pair_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The held-out labelled pairs, scored by ``pair_model``, which was trained on the others."""
     labelled = materialize(read_labelled_pairs(spark, data_dir))
-    model_path = new_folder(spark, "pair-model")
+    model_path = f"{_folder(spark, output)}/pair_model"
     pairs.train_pair_classifier(labelled.where(~is_held_out()), model_path)
     scored = pairs.score_pairs(labelled.where(is_held_out()), model_path)
     return scored.select("listing_id", "product_id", "is_match", "probability")
 
 
-def learned_best_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each blocked listing's likeliest product by the pair model. Accepted ones are stored."""
-    folder = new_folder(spark, "learned-matches")
+def learned_best_product(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each blocked listing's likeliest product by ``pair_model``. The ``accepted`` are stored."""
+    folder = _folder(spark, output)
     examples = read_labelled_pairs(spark, data_dir).where(~is_held_out())
-    pairs.train_pair_classifier(examples, f"{folder}/model")
-    likeliest = pairs.likeliest_products(read_matcher(spark, data_dir), f"{folder}/model")
+    pairs.train_pair_classifier(examples, f"{folder}/pair_model")
+    likeliest = pairs.likeliest_products(read_matcher(spark, data_dir), f"{folder}/pair_model")
     judged = materialize(likeliest.withColumn("accepted", F.col("probability") >= ACCEPT_FROM))
-    judged.where("accepted").drop("accepted").write.parquet(f"{folder}/accepted")
+    with publishing(spark, f"{folder}/accepted") as table:
+        judged.where("accepted").drop("accepted").write.parquet(table)
     return judged
 
 
-def learned_accessory_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each titled listing's chance of being an accessory, beside its label if it has one."""
+def learned_accessory_filter(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each titled listing's chance of being an accessory by ``accessory_model``, and its label."""
     tables = Tables(spark, data_dir)
     labels = accessory_consensus(tables.match_reviews)
     listings = drop_repeats(tables.listings).join(labels, "listing_id", "left")
-    scored = accessories.score_accessories(listings, _accessory_model(tables))
+    model_path = _accessory_model(tables, _folder(spark, output))
+    scored = accessories.score_accessories(listings, model_path)
     return scored.select("listing_id", "is_accessory", "probability")
 
 
@@ -79,19 +89,24 @@ def learned_maker_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return makers.predict_makers(listings.where(~is_example), maker_terms).drop("title")
 
 
-def learned_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_new_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unmatched listings grouped by the uncatalogued product they offer, with a proposed entry."""
     confirmed = materialize(read_labelled_pairs(spark, data_dir).where("is_match"))
-    code_model = new_folder(spark, "code-model")
+    folder = _folder(spark, output)
+    code_model = f"{folder}/code_model"
     model_codes.train_code_finder(confirmed, code_model)
-    accessory_model = _accessory_model(Tables(spark, data_dir))
+    accessory_model = _accessory_model(Tables(spark, data_dir), folder)
     matcher = read_matcher(spark, data_dir)
     return new_products.propose_products(matcher, confirmed, accessory_model, code_model)
 
 
-def _accessory_model(tables: Tables) -> str:
+def _folder(spark: SparkSession, output: str | None) -> str:
+    return output or new_folder(spark, "learned")
+
+
+def _accessory_model(tables: Tables, folder: str) -> str:
     """Train the accessory filter and return where it is saved."""
-    path = new_folder(tables.listings.sparkSession, "accessory-model")
+    path = f"{folder}/accessory_model"
     labels = accessory_consensus(tables.match_reviews).where(~is_held_out())
     labelled = drop_repeats(Lookup(labels).join(tables.listings, ["listing_id"]))
     accessories.train_accessory_filter(labelled, path)

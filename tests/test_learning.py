@@ -4,14 +4,19 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import functions as F
 
+from shelfmatch.learning import pairs
+from shelfmatch.operators.records import with_title_forms
 from shelfmatch.plans.blocking.sql import CANDIDATE_PAIRS_SQL
+from shelfmatch.plans.inputs import read_labelled_pairs, read_matcher
 from shelfmatch.plans.learned import queries
 from shelfmatch.plans.learned.sql import CHEAP_TEST_OUTCOMES_SQL, LABELLED_EVIDENCE_SQL
 from shelfmatch.plans.matching.sql import BEST_PRODUCT_SQL
 from shelfmatch.settings import DIRECT_GROUP_SIZE
 from tests import brute_force, sample_tables
-from tests.support import run_sql
+from tests.support import evaluate, run_sql
 
 
 def pair_of(row):
@@ -102,15 +107,70 @@ def test_learned_matching_finds_more_at_high_precision(spark, medium_dir, held_o
     assert len(accepted & true) > len(by_hand & true)
 
 
-def test_learned_matching_picks_the_same_candidates_in_crowded_blocks(spark, odd_dir, configure):
-    def picks():
-        return sorted(map(pair_of, queries.learned_best_product(spark, odd_dir).collect()))
+def likeliest_of_all_candidates(spark, folder, model_path):
+    matcher = read_matcher(spark, folder, merge_copies=False)
+    candidates = matcher.pairs(with_title_forms(matcher.in_blocks(matcher.listings)))
+    scored = pairs.score_pairs(candidates, model_path)
+    rows = scored.orderBy("probability", "product", ascending=[True, False]).collect()
+    assert sorted(map(pair_of, rows)) == sorted(map(pair_of, run_sql(CANDIDATE_PAIRS_SQL, folder)))
+    return {row.listing_id: (row.product_id, row.probability) for row in rows}
+
+
+def test_learned_matching_picks_what_the_saved_model_finds_likeliest(spark, odd_dir, tmp_path):
+    rows = queries.learned_best_product(spark, odd_dir, str(tmp_path)).collect()
+    expected = likeliest_of_all_candidates(spark, odd_dir, f"{tmp_path}/pair_model")
+    assert {row.listing_id: row[1:3] for row in rows} == expected and len(rows) == len(expected)
+    stored = spark.read.parquet(f"{tmp_path}/accepted").collect()
+    assert sorted(stored) == sorted(row[:3] for row in rows if row.probability >= 0.5)
+
+
+@pytest.mark.parametrize("label", ["is_match", "NOT is_match", "hash(listing_id) % 2 = 0"])
+def test_searching_crowded_blocks_finds_the_likeliest_under_any_model(
+    spark, odd_dir, tmp_path, configure, label
+):
+    examples, path = read_labelled_pairs(spark, odd_dir), str(tmp_path / "model")
+    pairs.train_pair_classifier(examples.withColumn("is_match", F.expr(label)), path)
+    configure(DIRECT_GROUP_SIZE, 1)
+    found = pairs.likeliest_products(read_matcher(spark, odd_dir), path).collect()
+    assert {row[0]: row[1:] for row in found} == likeliest_of_all_candidates(spark, odd_dir, path)
+
+
+def test_the_code_ending_follows_the_whole_code(spark):
+    long = "a" * 120
+    cases = {
+        ("acme qx 750k red", "qx750"): "k",
+        ("acme qx750 ii", "qx 750"): " ii",
+        ("qx750", "qx750"): "",
+        ("aqx750", "qx750"): None,
+        ("acme", ""): None,
+        (f"{long}2 alike {long}1 real", f"{long}1"): " real",
+    }
+    rows = [(title, title.replace(" ", ""), model) for title, model in cases]
+    schema = "title_words string, title_code string, model_words string"
+    assert evaluate(spark, pairs.code_ending(), schema, rows) == list(cases.values())
+
 
-    direct, candidates = picks(), set(map(pair_of, run_sql(CANDIDATE_PAIRS_SQL, odd_dir)))
-    assert set(direct) <= candidates
-    assert [listing for listing, _ in direct] == sorted({listing for listing, _ in candidates})
-    configure(DIRECT_GROUP_SIZE, 3)
-    assert picks() == direct
+@pytest.mark.parametrize(
+    ("query", "model"),
+    [
+        (queries.learned_pair_classifier, "pair_model"),
+        (queries.learned_best_product, "pair_model"),
+        (queries.learned_accessory_filter, "accessory_model"),
+    ],
+)
+def test_retraining_on_flipped_held_out_verdicts_gives_the_same_model(
+    spark, odd_dir, tmp_path, query, model
+):
+    rows, flipped = sample_tables.odd_rows(), {"match": "accessory", "accessory": "other"}
+    rows["match_reviews"] = [
+        (*review[:3], flipped.get(review[3], "match"), *review[4:]) if review[1] % 5 == 0 else review
+        for review in rows["match_reviews"]
+    ]
+    weights = []
+    for folder in (odd_dir, sample_tables.write(tmp_path, rows)):
+        query(spark, folder, str(tmp_path))
+        weights.append(LogisticRegressionModel.load(f"{tmp_path}/{model}").coefficients.toArray())
+    assert weights[0].any() and np.array_equal(*weights)
 
 
 def test_the_accessory_filter_ranks_held_out_listings(spark, medium_dir):
