@@ -28,7 +28,7 @@ def count_spellings(listings: DataFrame) -> DataFrame:
 
 
 class MakerIndex:
-    """Distinct ``product_maker`` keys, filed under the deletion variants of their rarest words."""
+    """Distinct ``product_maker`` keys, filed under the signatures of their rarest words."""
 
     def __init__(self, product_makers: DataFrame, rules: MatchRules = DEFAULT_RULES):
         if rules.token_rule != DOCUMENTED:
@@ -37,7 +37,7 @@ class MakerIndex:
         anchors = token_index.anchor_tokens(
             product_makers, split_words("product_maker"), product_makers.columns, rules.block_cutoff
         )
-        self._variants = Lookup(token_index.with_variants(anchors, "token", rules).drop("token"))
+        self._index = token_index.TokenIndex(anchors, rules)
 
     def blocks(self, listing_makers: DataFrame) -> DataFrame:
         """Pair distinct rows that have a ``listing_maker`` with the makers that it contains.
@@ -45,17 +45,16 @@ class MakerIndex:
         Returns the columns of both sides and ``block_score``, for scores above the block cut-off.
         """
         words = listing_makers.withColumn("word", F.explode(split_words("listing_maker")))
-        if self._variants.is_small:
+        if self._index.filed.is_small:
             candidates = self._look_up(words)
         else:
-            # Variants now have to be shuffled, so they are made only once for each word.
+            # Signatures now have to be shuffled, so they are made only once for each word.
             related = self._look_up(words.select("word").distinct()).distinct()
             candidates = Lookup(related).join(words, ["word"])
         return _above_block_cutoff(candidates.drop("word"), self._rules)
 
     def _look_up(self, words: DataFrame) -> DataFrame:
-        variants = token_index.with_variants(words, "word", self._rules)
-        return self._variants.join(variants, ["variant"]).drop("variant")
+        return self._index.candidates(words).drop("token")
 
 
 def substring_blocks(

@@ -7,22 +7,20 @@ proposes pairs: it loses none that could qualify, and callers score what it prop
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.columns import ColumnOrName, each_number, evaluate_once, int_div, stack
+from shelfmatch.functions.columns import ColumnOrName, evaluate_once, stack
 from shelfmatch.functions.containment import containment
 from shelfmatch.functions.text import split_words, with_substrings
-from shelfmatch.operators.skew import fan_out
+from shelfmatch.kernels.signatures import EXACT_LENGTHS, Signatures
+from shelfmatch.operators.skew import Lookup, fan_out
 from shelfmatch.rules import MatchRules
 from shelfmatch.sources.workspace import materialize
 
-# A signature is drawn from this many leading characters, so a token has at most 2**10 of them.
-_SIGNATURE_SPAN = 10
-
 # A substring is looked up by as many of its leading characters as the widest step that it fills.
 _PROBE_WIDTHS = (1, 2, 3, 4, 5, 6, 8, 12, 16)
 
@@ -96,63 +94,37 @@ def similar_words(
     words: DataFrame, tokens: DataFrame, rules: MatchRules, by: Sequence[str] = ()
 ) -> DataFrame:
     """Join distinct rows with a ``word`` to those with a ``token`` that it matches."""
-    candidates = (
-        with_variants(words, "word", rules)
-        .join(with_variants(tokens, "token", rules), [*by, "variant"])
-        .drop("variant")
-        .distinct()
-    )
+    candidates = TokenIndex(tokens, rules, by).candidates(words).distinct()
     compared = evaluate_once(candidates, share=containment("token", "word", rules))
     return compared.where("share = 1").drop("share")
 
 
-def with_variants(frame: DataFrame, token: str, rules: MatchRules) -> DataFrame:
-    """A row for each deletion ``variant`` of a token, as a hash.
+class TokenIndex:
+    """Rows with a non-null ``token``, filed under its signatures (see ``kernels.signatures``)."""
 
-    Tokens that match under the documented rule become equal when a few characters are deleted
-    from each, and so do their beginnings. Such tokens therefore always share a variant.
-    """
-    span, deletions, mask, variant = _deletion_columns(token, rules.token_percent)
-    return (
-        evaluate_once(frame, span=span)
-        .withColumn("deletions", deletions)
-        .withColumn("mask", mask)
-        .where("mask < shiftleft(1, size(span))")
-        .select(*frame.columns, variant)
-    )
+    def __init__(self, tokens: DataFrame, rules: MatchRules, by: Sequence[str] = ()):
+        self._percent, self._keys = rules.token_percent, [*by, "signature"]
+        length = F.length("token")
+        doublings = F.length(F.bin(F.floor(length / EXACT_LENGTHS)))
+        length_class = F.least(length, EXACT_LENGTHS - 1 + doublings)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), length_class)
+        self.filed = Lookup(self._signed(tokens, "token", None), lengths=F.bit_or(bit))
 
+    def candidates(self, words: DataFrame) -> DataFrame:
+        """Join rows with a ``word`` to the tokens that it may match, once per shared signature."""
+        signed = self._signed(words, "word", self.filed.measured.lengths or 0)
+        return self.filed.join(signed, self._keys).drop("signature")
 
-@cache
-def _deletion_columns(token: str, percent: int) -> tuple[Column, Column, Column, Column]:
-    """Columns that enumerate deletion variants as bit masks over the leading characters.
+    def _signed(self, frame: DataFrame, text: str, token_lengths: int | None) -> DataFrame:
+        percent = self._percent
 
-    If the longer token of a pair has n characters, each side loses at most ``slack(n)``, so both
-    keep the same ``min(n, span) - slack(n)`` characters of their span. A token must offer every
-    such count that one of its possible partners could ask for.
-    """
+        def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            signatures = Signatures(percent, token_lengths)
+            for texts in batches:
+                yield from signatures.of(texts)
 
-    def slack(size: Column) -> Column:
-        return size - int_div(size * percent, 100) - 1
-
-    length = F.length(token)
-    width = F.least(length, F.lit(_SIGNATURE_SPAN))
-    longest_partner = int_div(length * 100 - 1, percent)
-    fewest_kept = F.least(length - slack(length), _SIGNATURE_SPAN - slack(longest_partner))
-    most_kept = F.least(width, _SIGNATURE_SPAN - slack(length))
-    deletions = each_number(*[F.least(width - kept, width) for kept in (most_kept, fewest_kept)])
-
-    masks = [[] for _ in range(_SIGNATURE_SPAN + 1)]
-    for mask in range(2**_SIGNATURE_SPAN):
-        masks[mask.bit_count()].append(mask)
-    by_deletions = F.from_json(F.lit(str(masks)), "array<array<int>>")
-    # A hash skips nulls, so this is the hash of the kept characters in order.
-    kept = [f"if(getbit(mask, {i}) = 0, get(span, {i}), null)" for i in range(_SIGNATURE_SPAN)]
-    return (
-        F.split(F.left(token, width), ""),
-        deletions,
-        F.explode(by_deletions[F.col("deletions")]),
-        F.expr(f"xxhash64({', '.join(kept)}) AS variant"),
-    )
+        signatures = F.arrow_udf(sign, "array<bigint>")(text)
+        return frame.withColumn("signature", F.explode(F.array_distinct(signatures)))
 
 
 def enclosing_words(words: DataFrame, tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:

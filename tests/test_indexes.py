@@ -7,7 +7,7 @@ import pytest
 
 from shelfmatch.operators.edit_join import Tolerance, near_join, near_lookup, near_pairs
 from shelfmatch.operators.near_duplicates import near_duplicates
-from shelfmatch.operators.token_index import enclosing_words, similar_words
+from shelfmatch.operators.token_index import TokenIndex, enclosing_words, similar_words
 from shelfmatch.rules import MatchRules
 from shelfmatch.settings import DIRECT_GROUP_SIZE
 from tests import brute_force
@@ -45,6 +45,39 @@ def test_similar_words(spark, percent):
     assert sorted((row.token, row.word) for row in found) == expected
 
 
+@pytest.mark.parametrize("percent", [60, 80])
+def test_words_at_the_very_threshold_are_proposed_at_every_length(spark, percent):
+    rng, pairs = random.Random(percent), set()
+
+    def padded(text, length):
+        letters = list(text)
+        while len(letters) < length:
+            letters.insert(rng.randint(0, len(letters)), chr(rng.randrange(0x4E00, 0x9000)))
+        return "".join(letters)
+
+    for longer in [*range(1, 45), 63, 64, 70]:
+        common = padded("", longer * percent // 100 + 1)
+        for shorter in {len(common), rng.randint(len(common), longer), longer}:
+            pair = padded(common, longer), padded(common, shorter)
+            pairs |= {pair, pair[::-1]}
+    tokens, words = (sorted(set(side)) for side in zip(*pairs))
+    index = TokenIndex(frame(spark, tokens, "token"), MatchRules(token_percent=percent), ["kind"])
+    found = index.candidates(frame(spark, words, "word")).select("token", "word").distinct()
+    assert pairs <= set(map(tuple, found.collect()))
+
+
+@pytest.mark.parametrize(
+    ("opening", "rest", "most_pairs"),
+    [("", 7, 400), ("powershotx", 8, 700), ("", 32, 1_000), ("", 64, 3_000)],
+)
+def test_long_tokens_and_shared_openings_propose_few_pairs(spark, opening, rest, most_pairs):
+    rng = random.Random(rest)
+    texts = [opening + "".join(rng.choices("0123456789abcdef", k=rest)) for _ in range(300)]
+    index = TokenIndex(frame(spark, texts, "token"), MatchRules(), ["kind"])
+    proposed = index.candidates(frame(spark, texts, "word")).distinct().count()
+    assert len(texts) <= proposed <= most_pairs
+
+
 def test_enclosing_words(spark):
     words = variations(1)
     tokens = sorted({word[1:-1] for word in words} - {""})
