@@ -51,4 +51,7 @@ def stricter_threshold(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 def fuzzy_equal(left: ColumnOrName, right: ColumnOrName, threshold: Column | float) -> Column:
     """Whether the relative distance is at most ``threshold``; false where either is undefined."""
-    return F.coalesce(relative_distance(left, right) <= threshold, F.lit(False))
+    length, share = longer_length(left, right), F.greatest(F.lit(threshold), F.lit(0.0))
+    edits = edits_within(left, right, F.ceil(F.least(share, F.lit(1.0)) * length).cast("int"))
+    distance = F.try_divide(F.nullif(edits, F.lit(-1)), length)
+    return F.coalesce(distance <= threshold, F.lit(False))

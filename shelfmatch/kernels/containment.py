@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfmatch.kernels.subsequence import common_length
+from shelfmatch.kernels.subsequence import common_lengths
 
 # From the lengths of a common subsequence, of the token and of the word: whether the two match.
 # A rule changes its answer at most once as the subsequence grows, and treats all pairs without
@@ -33,9 +33,10 @@ class _Vocabulary:
 
     def __init__(self, words: pa.Array, rule: TokenRule):
         self._rule = rule
-        self._words = [word or " " for word in words.to_numpy(zero_copy_only=False)]
-        self._lengths = np.fromiter(map(len, self._words), np.int64)
-        characters = np.frombuffer("".join(self._words).encode("utf-32-le"), np.uint32)
+        texts = [word or " " for word in words.to_numpy(zero_copy_only=False)]
+        self._words = pa.array(texts, pa.string())
+        self._lengths = np.fromiter(map(len, texts), np.int64)
+        characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
         classes = np.int64(1) << characters % _CHARACTER_CLASSES
         self._classes = np.bitwise_or.reduceat(classes, self._lengths.cumsum() - self._lengths)
 
@@ -54,8 +55,7 @@ class _Vocabulary:
 
         size = len(self._words)
         pairs, places = np.unique(tokens[undecided] * size + words[undecided], return_inverse=True)
-        texts = [(self._words[pair // size], self._words[pair % size]) for pair in pairs.tolist()]
-        common = np.array([common_length(*pair) for pair in texts])[places]
+        common = common_lengths(*map(self._words.take, divmod(pairs, size))).to_numpy()[places]
         matches[undecided] = self._rule(common, lengths[0][undecided], lengths[1][undecided])
         return matches
 

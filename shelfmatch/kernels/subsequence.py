@@ -7,14 +7,49 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # A subsequence is traced back through one bit per pair of characters; this many take 16 MB.
 TRACE_BITS = 1 << 27
 
+# Pairs are worked on side by side in the narrowest of these machine words that holds both texts.
+_WORD_BITS = (8, 16, 32, 64)
+
 
 def common_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
     """``common_length`` for each pair of texts; null for null."""
-    return pa.array(_for_each_pair(common_length, left, right), pa.int32())
+    is_null = pc.or_(left.is_null(), right.is_null()).to_numpy(zero_copy_only=False)
+    left, right = left.fill_null(""), right.fill_null("")
+    longer = np.maximum(pc.utf8_length(left).to_numpy(), pc.utf8_length(right).to_numpy())
+    size_class, lengths = np.searchsorted(_WORD_BITS, longer), np.zeros(len(left), np.int32)
+    for number in np.unique(size_class):
+        rows = np.flatnonzero(size_class == number)
+        sides = left.take(rows), right.take(rows)
+        if number < len(_WORD_BITS):
+            lengths[rows] = _common_lengths_within(_WORD_BITS[number], *sides)
+        else:
+            lengths[rows] = _for_each_pair(common_length, *sides)
+    return pa.array(lengths, mask=is_null)
+
+
+def _common_lengths_within(bits: int, left: pa.Array, right: pa.Array) -> np.ndarray:
+    """The steps of ``_bit_rows`` for all pairs at once. The two paddings never match."""
+    lefts, rights, word = _padded(left, bits, -1), _padded(right, bits, -2), f"<u{bits // 8}"
+    rows = ~np.zeros(len(left), word)
+    for characters in lefts.T:
+        places = np.packbits(rights == characters[:, None], bitorder="little").view(word)
+        matches = rows & places
+        rows = (rows + matches) | (rows - matches)
+    return np.bitwise_count(~rows)
+
+
+def _padded(texts: pa.Array, width: int, padding: int) -> np.ndarray:
+    """A row of code points for each text."""
+    joined = "".join(texts.to_numpy(zero_copy_only=False))
+    matrix = np.full((len(texts), width), padding, np.int32)
+    is_filled = np.arange(width) < pc.utf8_length(texts).to_numpy()[:, None]
+    matrix[is_filled] = np.frombuffer(joined.encode("utf-32-le"), "<i4")
+    return matrix
 
 
 def common_subsequences(left: pa.Array, right: pa.Array) -> pa.Array:
