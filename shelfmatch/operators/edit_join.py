@@ -1,8 +1,8 @@
 """Exact joins on relative edit distance, as equi-joins on pieces of the texts.
 
-If two texts are at most k edits apart and the longer is cut into k + 1 pieces, one piece comes
-through untouched and lies at nearly the same place in the shorter. So only texts that share such
-a piece are compared, and no qualifying pair is missed. Texts must be normalised and non-empty.
+If two texts are at most k edits apart and the longer is cut into k + 2 pieces, two pieces come
+through untouched and lie at nearly the same places in the shorter. So only texts that share such
+a couple are compared, and no qualifying pair is missed. Texts must be normalised and non-empty.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,9 @@ from shelfmatch.operators.skew import Lookup, fan_out
 from shelfmatch.settings import DIRECT_GROUP_SIZE
 from shelfmatch.sources.workspace import materialize
 
+# Beyond this many edits the couples are too many, and one piece out of k + 1 has to do.
+_MOST_COUPLED_EDITS = 5
+
 # The places to try grow with the cube of the edits; beyond this many, places are ignored.
 _MOST_PLACED_EDITS = 12
 
@@ -77,11 +79,21 @@ def near_join(
 
     Meant for names and codes. Adds ``edits`` and ``relative_distance`` to both sides' columns.
     """
-    left, right = materialize(left), materialize(right)
-    candidates = _sharing_a_piece(left, right, on, tolerance, by, least_gap=0).unionByName(
+    candidates = near_candidates(materialize(left), materialize(right), on, tolerance, by)
+    return _verified(_plausible(candidates, on, tolerance).distinct(), on, tolerance)
+
+
+def near_candidates(
+    left: DataFrame,
+    right: DataFrame,
+    on: tuple[str, str],
+    tolerance: Tolerance,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The pairs that ``near_join`` compares, once for each key that they share."""
+    return _sharing_a_piece(left, right, on, tolerance, by, least_gap=0).unionByName(
         _sharing_a_piece(right, left, on[::-1], tolerance, by, least_gap=1)
     )
-    return _verified(_plausible(candidates, on, tolerance).distinct(), on, tolerance)
 
 
 def near_lookup(
@@ -135,8 +147,8 @@ def _sharing_a_piece(
     least_gap: int,
 ) -> DataFrame:
     """Pair rows, once per shared piece, where the first key is longer by ``least_gap`` or more."""
-    index = Lookup(longer.withColumn("piece", _pieces(on[0], tolerance)))
-    probes = fan_out(shorter).withColumn("piece", _probes(on[1], tolerance, least_gap))
+    index = Lookup(_with_pieces(longer, on[0], tolerance))
+    probes = _with_probes(fan_out(shorter), on[1], tolerance, least_gap)
     joined = index.join(probes, [*by, "piece"]).drop("piece")
     return joined.where(F.length(on[0]) - F.length(on[1]) >= least_gap)
 
@@ -160,63 +172,73 @@ def _unplaced(tolerance: Tolerance) -> tuple[int, int]:
     return length, length // (_MOST_PLACED_EDITS + 2)
 
 
-def _cuts(length: Column, tolerance: Tolerance) -> Column:
-    """How a text of this length is cut evenly into one more piece than it may have edits."""
-    edits = tolerance.edits(length)
+class _Cutting:
+    """How a text of some length is cut evenly, and its couples of pieces ``_first``, ``_second``.
 
-    def cut(number: Column) -> Column:
-        start = int_div(number * length, edits + 1)
-        return F.struct(
-            number.alias("before"),
-            (edits - number).alias("after"),
-            (start + 1).alias("start"),
-            (int_div((number + 1) * length, edits + 1) - start).alias("width"),
-        )
+    Where one piece has to do, it is coupled with itself.
+    """
 
-    return F.transform(F.sequence(F.lit(0), edits), cut)
+    def __init__(self, length: Column, tolerance: Tolerance):
+        self._length, self.edits = length, tolerance.edits(length)
+        self.spare = (self.edits <= _MOST_COUPLED_EDITS).cast("int")
 
+    def with_couples(self, frame: DataFrame) -> DataFrame:
+        first = F.col("_first")
+        last = F.when(self.spare == 1, self.edits + 1).otherwise(first)
+        numbered = frame.withColumn("_first", each_number(0, self.edits))
+        return numbered.withColumn("_second", each_number(first + self.spare, last))
 
-def _signature(text: str, length: Column, cut: Column, shift: Column | int = 0) -> Column:
-    return F.xxhash64(length, cut["before"], F.substring(text, cut["start"] + shift, cut["width"]))
+    def key(self, text: str, shifts: Sequence[Column | int] = (0, 0)) -> Column:
+        def start(number: Column) -> Column:
+            return int_div(number * self._length, self.edits + 1 + self.spare)
 
+        numbers = F.col("_first"), F.col("_second")
+        pieces = [
+            F.substring(text, start(number) + 1 + shift, start(number + 1) - start(number))
+            for number, shift in zip(numbers, shifts)
+        ]
+        return F.xxhash64(self._length, *numbers, *pieces).alias("piece")
 
-def _hashes(pieces: Column) -> Column:
-    return F.transform(F.array_distinct(pieces), lambda piece: F.xxhash64(piece))
 
+def _unplaced_keys(pieces: Column) -> Column:
+    hashes = F.transform(F.array_distinct(pieces), lambda piece: F.xxhash64(piece))
+    return F.explode(hashes).alias("piece")
 
-@cache
-def _pieces(text: str, tolerance: Tolerance) -> Column:
-    """A generator of the join keys of a text as the longer one of a pair."""
-    length = F.length(text)
-    long_from, width = _unplaced(tolerance)
-    placed = F.transform(_cuts(length, tolerance), lambda cut: _signature(text, length, cut))
-    unplaced = _hashes(substrings(text, width, width))
-    return F.explode(F.when(length < long_from, placed).otherwise(unplaced))
+
+def _with_pieces(frame: DataFrame, text: str, tolerance: Tolerance) -> DataFrame:
+    """A row for each join key ``piece`` of a text as the longer one of a pair."""
+    length, (long_from, width) = F.length(text), _unplaced(tolerance)
+    cutting = _Cutting(length, tolerance)
+    placed = cutting.with_couples(frame.where(length < long_from))
+    return placed.select(*frame.columns, cutting.key(text)).union(
+        frame.where(length >= long_from).select("*", _unplaced_keys(substrings(text, width, width)))
+    )
 
 
-@cache
-def _probes(text: str, tolerance: Tolerance, least_gap: int) -> Column:
-    """A generator of the keys under which a text finds partners longer by ``least_gap`` or more.
+def _with_probes(frame: DataFrame, text: str, tolerance: Tolerance, least_gap: int) -> DataFrame:
+    """A row for each ``piece`` under which a text finds partners longer by ``least_gap`` or more.
 
-    Some untouched piece has no more edits before it than pieces before it, and the same holds
-    after it. That bounds how far it can have moved (Pass-Join; Li et al., 2011).
+    Some untouched couple has no more edits than pieces before it, between its two and after it.
+    That bounds how far each can have moved (as in Pass-Join; Li et al., 2011).
     """
-    length = F.length(text)
-    long_from, width = _unplaced(tolerance)
-    longest = tolerance.longest_partner(length)
-
-    def for_partner(partner: Column) -> Column:
-        def for_cut(cut: Column) -> Column:
-            shifts = F.sequence(
-                F.greatest(-cut["before"], length - partner - cut["after"]),
-                F.least(cut["before"], length - partner + cut["after"]),
-            )
-            return F.transform(shifts, lambda shift: _signature(text, partner, cut, shift))
-
-        return F.flatten(F.transform(_cuts(partner, tolerance), for_cut))
-
-    partners = F.filter(
-        F.sequence(length, longest), lambda size, gap: (gap >= least_gap) & (size < long_from)
+    length, (long_from, width) = F.length(text), _unplaced(tolerance)
+    longest, partner = tolerance.longest_partner(length), F.col("_partner")
+    cutting = _Cutting(partner, tolerance)
+
+    def shifts(so_far: Column | int, edits_since: Column, edits_before: Column) -> Column:
+        edits_after = cutting.edits - edits_before
+        return each_number(
+            F.greatest(so_far - edits_since, length - partner - edits_after),
+            F.least(so_far + edits_since, length - partner + edits_after),
+        )
+
+    first, second = F.col("_first"), F.col("_second") - cutting.spare
+    partners = each_number(length + least_gap, F.least(longest, F.lit(long_from - 1)))
+    placed = (
+        cutting.with_couples(frame.withColumn("_partner", partners))
+        .withColumn("_first_shift", shifts(0, first, first))
+        .withColumn("_second_shift", shifts(F.col("_first_shift"), second - first, second))
+        .select(*frame.columns, cutting.key(text, [F.col("_first_shift"), F.col("_second_shift")]))
     )
-    anywhere = F.when(longest >= long_from, substrings(text, width)).otherwise(F.array())
-    return F.explode(F.concat(F.flatten(F.transform(partners, for_partner)), _hashes(anywhere)))
+    anywhere = _unplaced_keys(substrings(text, width))
+    return placed.union(frame.where(longest >= long_from).select("*", anywhere))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,15 +73,24 @@ def nearly_equal_makers(
 def suggest_makers(
     listings: DataFrame, products: DataFrame, tolerance: Tolerance = SUGGESTION_TOLERANCE
 ) -> DataFrame:
-    """For each listing maker without a block, the nearest catalog maker, if any is near."""
+    """For each listing maker without a block, the nearest catalog maker, if any is near.
+
+    A wide search compares far more pairs, so it is left to the makers that a narrow one misses.
+    """
     listing_makers, product_makers = map(materialize, _maker_keys(drop_repeats(listings), products))
     blocks = MakerIndex(product_makers).blocks(listing_makers)
     unknown = materialize(listing_makers.join(blocks, "listing_maker", "left_anti"))
-    nearest = (
-        near_join(unknown.select("listing_maker"), product_makers, _MAKERS, tolerance)
-        .groupBy("listing_maker")
-        .agg(F.min(F.struct("relative_distance", "product_maker")).alias("nearest"))
-    )
+
+    def nearest_within(keys: DataFrame, reach: Tolerance) -> DataFrame:
+        return (
+            near_join(keys.select("listing_maker"), product_makers, _MAKERS, reach)
+            .groupBy("listing_maker")
+            .agg(F.min(F.struct("relative_distance", "product_maker")).alias("nearest"))
+        )
+
+    settled = materialize(nearest_within(unknown, replace(tolerance, ratio=tolerance.ratio / 2)))
+    unsettled = unknown.join(settled, "listing_maker", "left_anti")
+    nearest = settled.union(nearest_within(unsettled, tolerance))
     return unknown.join(nearest, "listing_maker", "left").select(
         "listing_maker",
         "listing_count",
