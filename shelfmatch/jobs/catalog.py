@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.sources.store import KeyedTable
+from shelfmatch.sources.store import MergedTable
 from shelfmatch.sources.tables import SCHEMAS
 
 _RECORD = ("product_name", "manufacturer", "model", "family", "announced_date")
@@ -22,21 +24,21 @@ class CatalogTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _VERSION_SCHEMA, ["product_id"])
+        self._table = MergedTable(spark, path, _VERSION_SCHEMA, _latest_versions)
 
     def initialize(self, products: DataFrame) -> None:
         """Store the starting catalog, unless there is one."""
-        self._table.apply(0, _first_versions(products))
+        self._table.upsert(0, _first_versions(products))
 
     def merge_changes(self, load: int, changes: DataFrame) -> None:
         """Apply a load of changes, numbered from 1."""
-        self._table.merge(load, _changed_versions(changes), _latest_versions)
+        self._table.upsert(load, _changed_versions(changes))
 
     def changed_products(self, load: int) -> DataFrame:
         """The ``product_id`` of every product for which a load held an edit."""
-        return self._table.touched_keys(load)
+        return self._table.read_load(load).select("product_id")
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The products now or before a load, with the ``last_change_id`` that decided each."""
         return _remaining(self._table.read(before))
 

@@ -12,7 +12,7 @@ from shelfmatch.operators.catalog import Catalog
 from shelfmatch.operators.matching import Matcher
 from shelfmatch.operators.prices import OFFER, with_valid_money
 from shelfmatch.rules import DEFAULT_RULES, MatchRules
-from shelfmatch.sources.store import AppendTable, KeyedTable
+from shelfmatch.sources.store import AppendTable, MergedTable
 from shelfmatch.sources.workspace import materialize
 
 _OFFER_SCHEMA = (
@@ -20,18 +20,24 @@ _OFFER_SCHEMA = (
     "product_id bigint, similarity double, sightings bigint, "
     "first_seen_at timestamp_ntz, last_seen_at timestamp_ntz"
 )
+_COUNTED_SCHEMA = "listing_id bigint, received_at timestamp_ntz"
+
+# Days share a bucket only if they are more than eleven years apart.
+_DAY_BUCKETS = 4096
 
 
 class OfferTable:
     """Each distinct offer with its product, and how often and when it was seen.
 
     The listing ids that were counted are stored too, so that a row which is delivered again in a
-    later load adds no sighting.
+    later load adds no sighting. Such a copy has the same ``received_at``, so a load reads only the
+    ids of its own days.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: MatchRules = DEFAULT_RULES):
-        self._offers = KeyedTable(spark, f"{path}/offers", _OFFER_SCHEMA, OFFER)
-        self._counted = AppendTable(spark, f"{path}/counted_listings", "listing_id bigint")
+        self._offers = MergedTable(spark, f"{path}/offers", _OFFER_SCHEMA, _combine_sightings)
+        day = F.pmod(F.unix_date(F.col("received_at").cast("date")), _DAY_BUCKETS)
+        self._counted = AppendTable(spark, f"{path}/counted_listings", _COUNTED_SCHEMA, day)
         self._rules = rules
 
     def read(self) -> DataFrame:
@@ -49,13 +55,13 @@ class OfferTable:
     ) -> None:
         """Match one load of listings and upsert its offers."""
         matcher = Matcher(listings, catalog, self._rules)
-        matched = matcher.best("title", "manufacturer", "currency", "price", "seen_at")
+        matched = matcher.best("title", "manufacturer", "currency", "price", "seen_at", "received_at")
         uncounted = self._counted.unseen(matched, ["listing_id"], before=load)
         sightings = materialize(with_valid_money(uncounted, currencies))
         self._counted.append(load, sightings)
         seen_at = F.col("seen_at")
         once = {"sightings": F.lit(1), "first_seen_at": seen_at, "last_seen_at": seen_at}
-        self._offers.merge(load, sightings.withColumns(once), _combine_sightings)
+        self._offers.upsert(load, sightings.withColumns(once))
 
 
 def _combine_sightings(offers: DataFrame) -> DataFrame:

@@ -2,80 +2,102 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmatch.functions.text import maker_key
 from shelfmatch.operators.catalog import Catalog
-from shelfmatch.operators.matching import Matcher, match_listings
+from shelfmatch.operators.matching import Matcher
 from shelfmatch.operators.skew import Lookup, fan_out
 from shelfmatch.rules import DEFAULT_RULES, MatchRules
-from shelfmatch.sources.store import KeyedTable
+from shelfmatch.sources.store import MergedTable
 from shelfmatch.sources.workspace import materialize
 
-MATCH_SCHEMA = "listing_id bigint, product_id bigint, product_name string, similarity double"
+DEFAULT_BUCKETS = 16
 
 _COMPARED = ["listing_id", "title", "manufacturer"]
+_LISTING = ["listing_id", "manufacturer"]
+_MATCH = ["product_id", "product_name", "similarity"]
+
+# A version without a product says that the listing lost its match in that load.
+_VERSION_SCHEMA = (
+    "listing_id bigint, manufacturer string, product_id bigint, product_name string, "
+    "similarity double, load bigint"
+)
+
+
+def maker_bucket(buckets: int) -> Column:
+    """A number below ``buckets`` for ``manufacturer``. Most spellings of a maker share it."""
+    return F.pmod(F.xxhash64(F.substring_index(maker_key("manufacturer"), " ", 1)), buckets)
 
 
 class MatchTable:
-    """The current product of every matched listing."""
+    """The current product of every matched listing, stored in ``buckets`` by manufacturer."""
 
-    def __init__(self, spark: SparkSession, path: str, rules: MatchRules = DEFAULT_RULES):
-        self._table = KeyedTable(spark, path, MATCH_SCHEMA, ["listing_id"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: MatchRules = DEFAULT_RULES,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
+        self._table = MergedTable(spark, path, _VERSION_SCHEMA, _newest, maker_bucket(buckets))
         self._rules = rules
 
     def read(self) -> DataFrame:
         """One row per matched ``listing_id``."""
-        return self._table.read()
+        return self._table.read().where(F.isnotnull("product_id")).select("listing_id", *_MATCH)
 
-    def add(self, load: int, listings: DataFrame, products: DataFrame) -> None:
+    def add(self, load: int, listings: DataFrame, catalog: Catalog) -> None:
         """Store the matches of listings that have no outdated match."""
-        self._table.apply(load, match_listings(listings, products, rules=self._rules))
+        self._store(load, Matcher(listings, catalog, self._rules).best("manufacturer"))
 
     def update(
         self,
         load: int,
         listings: DataFrame,
-        products: DataFrame,
+        catalog: Catalog,
         changed: DataFrame,
-        arrivals: DataFrame | None = None,
+        buckets: Sequence[int] | None = None,
     ) -> DataFrame:
         """Bring the matches of ``listings`` up to date with a catalog whose ``changed`` ids differ.
 
         A listing is matched afresh only if it held a changed product or qualifies for one as it is
-        now; for all others the winner and its rivals are untouched. New ``arrivals`` are matched
-        along with those. Returns the ``old`` and ``new`` match wherever they differ.
+        now; for all others the winner and its rivals are untouched. If the listings all lie in
+        some ``buckets``, no others are read. Returns the ``old`` and ``new`` match wherever they
+        differ.
         """
         listings = listings.select(_COMPARED)
-        arrivals = listings.limit(0) if arrivals is None else arrivals.select(_COMPARED)
-        products = materialize(products)
-        matcher = Matcher(listings.union(arrivals), Catalog(products), self._rules)
+        matcher = Matcher(listings, catalog, self._rules)
+        stored = self._table.read(load, buckets).where(F.isnotnull("product_id"))
 
         ids = Lookup(changed.select("product_id").distinct())
-        held = ids.join(self._table.read(before=load), ["product_id"])
-        rivals = Catalog(ids.join(products, ["product_id"]))
+        held = ids.join(stored, ["product_id"])
+        rivals = Catalog(ids.join(catalog.products, ["product_id"]))
         contested = matcher.narrowed(listings, rivals).contenders()
         affected = held.select("listing_id").union(contested.select("listing_id")).distinct()
-        due = Lookup(listings.join(affected, "listing_id", "left_semi").union(arrivals).distinct())
+        due = materialize(listings.join(affected, "listing_id", "left_semi").distinct())
 
-        old = self._table.read(before=load, keys_of=due)
-        new = matcher.narrowed(fan_out(due.rows, "listing_id")).best()
-        return self._store_differences(load, old, new)
-
-    def _store_differences(self, load: int, old: DataFrame, new: DataFrame) -> DataFrame:
-        match = F.struct("product_id", "product_name", "similarity")
+        old = stored.join(due, "listing_id", "left_semi")
+        new = matcher.narrowed(fan_out(due, "listing_id")).best("manufacturer")
         differences = materialize(
-            old.select("listing_id", match.alias("old"))
-            .join(new.select("listing_id", match.alias("new")), "listing_id", "full")
+            old.select(*_LISTING, F.struct(*_MATCH).alias("old"))
+            .join(new.select(*_LISTING, F.struct(*_MATCH).alias("new")), _LISTING, "full")
             .where(~F.col("old").eqNullSafe(F.col("new")))
         )
-        self._table.apply(
-            load,
-            upserts=differences.where(F.isnotnull("new")).select("listing_id", "new.*"),
-            deletes=differences.where(F.isnull("new")),
-        )
+        self._store(load, differences.select(*_LISTING, "new.*"))
         return differences
 
+    def _store(self, load: int, matches: DataFrame) -> None:
+        self._table.upsert(load, matches.withColumn("load", F.lit(load)))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("load", *_MATCH)).alias("newest")
+    return versions.groupBy(_LISTING).agg(newest).select(*_LISTING, "newest.*")
+
 
 def describe_differences(differences: DataFrame) -> DataFrame:
     """The ``outcome`` of each difference in product or score. A new name alone is none."""

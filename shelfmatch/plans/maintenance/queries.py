@@ -28,9 +28,9 @@ def rematch_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose stored match was gained, lost, moved or rescored by catalog changes."""
     tables = Tables(spark, data_dir)
     matches = MatchTable(spark, new_folder(spark, "matches"))
-    matches.add(0, tables.listings, tables.products)
-    products = apply_changes(tables.products, tables.product_changes)
-    differences = matches.update(1, tables.listings, products, tables.product_changes)
+    matches.add(0, tables.listings, Catalog(tables.products))
+    catalog = Catalog(apply_changes(tables.products, tables.product_changes))
+    differences = matches.update(1, tables.listings, catalog, tables.product_changes)
     return describe_differences(differences)
 
 

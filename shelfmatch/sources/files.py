@@ -22,15 +22,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders in ``path`` that Spark has finished writing."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, path: str) -> set[str]:
+    """The names in a folder, from a single listing; none if there is no such folder."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return []
-    children = [status.getPath() for status in file_system.listStatus(location)]
-    return sorted(
-        child.getName() for child in children if file_system.exists(child.suffix("/_SUCCESS"))
-    )
+        return set()
+    return {status.getPath().getName() for status in file_system.listStatus(location)}
 
 
 def require_apart(spark: SparkSession, published: str, others: Sequence[str]) -> None:

@@ -6,98 +6,125 @@ whole or not at all, a repeated load is recognised and skipped, and only changes
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmatch.operators.skew import Lookup
-from shelfmatch.sources.files import finished_subfolders
+from shelfmatch.sources.files import exists, names_in
 from shelfmatch.sources.local import empty_frame
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+# This many loads are compacted into one folder, this many of those into one, and so on. A row is
+# thus rewritten once per level, and a table is read from a few folders per level.
+COMPACT_EVERY = 8
 
 # Some clusters switch the marker file off, but a load counts only with it.
 _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class _Folder(NamedTuple):
-    load: int
-    kind: str
+    first_load: int
+    last_load: int
     path: str
 
 
 class AppendTable:
-    """A table to which each load adds rows."""
+    """A table to which each load adds rows. Loads come in ascending order.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    ``bucket`` is a whole number of bounded range that follows from a row. Rows are then stored
+    apart by it, and a reader can ask for just the buckets that it needs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket: Column | None = None):
         self._spark = spark
-        self._path = path
+        self.path = path
         self._schema = StructType.fromDDL(schema)
+        self._bucket = bucket
 
     def has_load(self, load: int) -> bool:
         """Whether this load has been applied."""
-        return any(folder.load == load for folder in self._folders())
+        return bool(self._folders(load, load))
 
     def append(self, load: int, rows: DataFrame) -> None:
         """Apply a load, unless it has been applied before."""
-        if not self.has_load(load):
-            self._write(load, _CHANGES, rows)
+        if self.has_load(load):
+            return
+        self._write(load, load, rows)
+        span = 1
+        while (load + 1) % (span * COMPACT_EVERY) == 0:
+            span *= COMPACT_EVERY
+        if span > 1:
+            first = load + 1 - span
+            self._write(first, load, self._scan(self._folders(first, load)))
+
+    def read(self, before: float = math.inf, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a load; all of it, or some buckets."""
+        return self._scan(self._folders(0, before - 1), buckets)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a load."""
-        folders = [folder for folder in self._folders() if before is None or folder.load < before]
-        snapshots = [index for index, folder in enumerate(folders) if folder.kind == _SNAPSHOT]
-        return self._scan(folders[max(snapshots, default=0) :])
+    def read_load(self, load: int) -> DataFrame:
+        """The rows that one load wrote."""
+        return self._scan(self._folders(load, load))
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets into which these rows fall."""
+        return [row[0] for row in rows.select(self._bucket).distinct().collect()]
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
-        """Those of the rows whose ``keys`` no load before this one has added.
+        """Those of the rows whose ``keys`` no load before this one has added to their bucket.
 
         A small load is broadcast to the stored rows, so those are scanned but not shuffled.
         """
-        if not any(folder.load < before for folder in self._folders()):
+        if not self._folders(0, before - 1):
             return rows
         arrived = Lookup(rows)
-        seen = arrived.join(self.read(before), keys, "left_semi")
+        seen = arrived.join(self.read(before, self.buckets_of(arrived.rows)), keys, "left_semi")
         return arrived.rows.join(seen, list(keys), "left_anti")
 
-    def read_load(self, load: int) -> DataFrame:
-        """The rows that one load wrote."""
-        return self._scan([folder for folder in self._folders() if folder[:2] == (load, _CHANGES)])
-
-    def write_snapshot(self, load: int, rows: DataFrame) -> None:
-        """Store rows that stand for all loads up to this one; reading then starts from them."""
-        self._write(load, _SNAPSHOT, rows)
-
-    def _write(self, load: int, kind: str, rows: DataFrame) -> None:
-        folder = f"{self._path}/{load:012d}-{kind}-{uuid.uuid4().hex}"
+    def _write(self, first_load: int, last_load: int, rows: DataFrame) -> None:
+        folder = f"{self.path}/{first_load:012d}-{last_load:012d}-{uuid.uuid4().hex}"
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        typed.write.option(_MARK_FINISHED, "true").parquet(folder)
-
-    def _folders(self) -> list[_Folder]:
-        """The finished folders in order, one for each load and kind."""
-        folders = {}
-        for name in finished_subfolders(self._spark, self._path):
-            load, kind, _ = name.split("-")
-            folders.setdefault((load, kind), _Folder(int(load), kind, f"{self._path}/{name}"))
-        return list(folders.values())
-
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
-        if not folders:
+        writer = typed.write
+        if self._bucket is not None:
+            bucketed = typed.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+            writer = bucketed.write.partitionBy("bucket")
+        writer.option(_MARK_FINISHED, "true").parquet(folder)
+
+    def _folders(self, first_load: int, last_load: float) -> list[_Folder]:
+        """The fewest finished folders that hold each of these loads once."""
+        listed = [
+            _Folder(*map(int, name.split("-")[:2]), f"{self.path}/{name}")
+            for name in names_in(self._spark, self.path)
+        ]
+        chosen = []
+        for folder in sorted(listed, key=lambda folder: (-folder.last_load, folder)):
+            is_wanted = first_load <= folder.first_load and folder.last_load <= last_load
+            if is_wanted and exists(self._spark, f"{folder.path}/_SUCCESS"):
+                chosen.append(folder)
+                last_load = folder.first_load - 1
+        return chosen
+
+    def _scan(self, folders: list[_Folder], buckets: Sequence[int] | None = None) -> DataFrame:
+        paths = [folder.path for folder in folders]
+        if buckets is not None:
+            wanted = {f"bucket={bucket}" for bucket in buckets}
+            paths = [
+                f"{path}/{name}" for path in paths for name in wanted & names_in(self._spark, path)
+            ]
+        if not paths:
             return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*[folder.path for folder in folders])
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
 
-class KeyedTable:
-    """A table with one row per key, which each load may insert, replace or delete.
+class MergedTable(AppendTable):
+    """A table with one row per key, into which each load upserts.
 
-    Loads must come in ascending order, and keys must not be null. Reading takes each key's newest
-    version. Every ``snapshot_every`` loads the versions are folded into a snapshot, so that
-    reading stays cheap; older folders are then free for a retention job to remove.
+    ``combine`` reduces any mix of new and stored rows to one per key, however they are grouped.
+    A load writes just its own combined rows; they meet the stored ones on reading and compacting.
     """
 
     def __init__(
@@ -105,52 +132,18 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        keys: Sequence[str],
-        snapshot_every: int = 16,
+        combine: Callable[[DataFrame], DataFrame],
+        bucket: Column | None = None,
     ):
-        self._versions = AppendTable(spark, path, f"{schema}, _load bigint, _deleted boolean")
-        self._columns = StructType.fromDDL(schema).names
-        self._keys = list(keys)
-        self._snapshot_every = snapshot_every
+        super().__init__(spark, path, schema, bucket)
+        self._combine = combine
 
-    def has_load(self, load: int) -> bool:
-        """Whether this load has been applied."""
-        return self._versions.has_load(load)
-
-    def read(self, before: int | None = None, keys_of: Lookup | None = None) -> DataFrame:
-        """The rows now or before a load; with ``keys_of``, only those whose keys occur there."""
-        versions = self._versions.read(before)
-        if keys_of is not None:
-            versions = keys_of.join(versions, self._keys, "left_semi")
-        values = [name for name in self._columns if name not in self._keys]
-        newest = F.max_by(F.struct(*values, "_deleted"), "_load").alias("newest")
-        current = versions.groupBy(self._keys).agg(newest).select(*self._keys, "newest.*")
-        return current.where(~F.col("_deleted")).select(self._columns)
-
-    def touched_keys(self, load: int) -> DataFrame:
-        """The keys that a load inserted, replaced or deleted."""
-        return self._versions.read_load(load).select(self._keys)
-
-    def apply(self, load: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Insert or replace ``upserts`` and remove the keys of ``deletes``, once per load."""
-        if self.has_load(load):
-            return
-        versions = _as_versions(upserts.select(self._columns), load, deleted=False)
-        if deletes is not None:
-            removed = _as_versions(deletes.select(self._keys), load, deleted=True)
-            versions = versions.unionByName(removed, allowMissingColumns=True)
-        self._versions.append(load, versions)
-        if (load + 1) % self._snapshot_every == 0:
-            self._versions.write_snapshot(load, _as_versions(self.read(), load, deleted=False))
-
-    def merge(self, load: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert ``rows``. ``combine`` reduces any mix of new and stored rows to one per key."""
-        if self.has_load(load):
-            return
-        arrived = Lookup(combine(rows).select(self._columns))
-        stored = self.read(before=load, keys_of=arrived)
-        self.apply(load, combine(stored.unionByName(arrived.rows)))
+    def upsert(self, load: int, rows: DataFrame) -> None:
+        """Merge a load into the table, unless it has been merged before."""
+        self.append(load, rows)
 
+    def read(self, before: float = math.inf, buckets: Sequence[int] | None = None) -> DataFrame:
+        return self._combine(super().read(before, buckets)).select(self._schema.names)
 
-def _as_versions(rows: DataFrame, load: int, deleted: bool) -> DataFrame:
-    return rows.withColumns({"_load": F.lit(load), "_deleted": F.lit(deleted)})
+    def _write(self, first_load: int, last_load: int, rows: DataFrame) -> None:
+        super()._write(first_load, last_load, self._combine(rows))

@@ -12,7 +12,7 @@ from shelfmatch.operators.catalog import Catalog
 from shelfmatch.operators.matching import Matcher
 from shelfmatch.operators.prices import OFFER, valid_offers, with_valid_money
 from shelfmatch.rules import DEFAULT_RULES, MatchRules
-from shelfmatch.sources.store import AppendTable, KeyedTable
+from shelfmatch.sources.store import AppendTable, MergedTable
 from shelfmatch.sources.tables import SCHEMAS
 from shelfmatch.streaming.base import MicroBatchJob, first_arrivals, start_query
 
@@ -96,9 +96,9 @@ class DailyCoverage(FixedCatalogJob):
     _COUNTS = ("listing_count", "matched_listings", "late_listings")
 
     @property
-    def days(self) -> KeyedTable:
+    def days(self) -> MergedTable:
         schema = ", ".join(["seen_day date", *(f"{name} bigint" for name in self._COUNTS)])
-        return KeyedTable(self.spark, f"{self.path}/days", schema, ["seen_day"])
+        return MergedTable(self.spark, f"{self.path}/days", schema, self._add_up)
 
     def select_rows(self, stream: DataFrame) -> DataFrame:
         deadline = F.col("seen_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
@@ -121,7 +121,7 @@ class DailyCoverage(FixedCatalogJob):
             .groupBy("seen_day")
             .agg(F.count("*").alias("matched_listings"))
         )
-        self.days.merge(load, stack(arrived, matched), self._add_up)
+        self.days.upsert(load, stack(arrived, matched))
 
     def read(self) -> DataFrame:
         coverage = F.try_divide("matched_listings", "listing_count")
@@ -152,12 +152,12 @@ class LatestOffers(FixedCatalogJob):
         self._currencies = currencies
 
     @property
-    def offers(self) -> KeyedTable:
+    def offers(self) -> MergedTable:
         schema = (
             "product_id bigint, currency string, listing_id bigint, seen_at timestamp_ntz, "
             f"amount {AMOUNT_TYPE}, lowest_amount {AMOUNT_TYPE}"
         )
-        return KeyedTable(self.spark, f"{self.path}/offers", schema, self._KEYS)
+        return MergedTable(self.spark, f"{self.path}/offers", schema, self._keep_latest)
 
     def select_rows(self, stream: DataFrame) -> DataFrame:
         priced = with_valid_money(stream.where(F.isnotnull("seen_at")), self._currencies)
@@ -166,7 +166,7 @@ class LatestOffers(FixedCatalogJob):
     def apply_batch(self, load: int, rows: DataFrame) -> None:
         matched = self.match(rows, "currency", "seen_at", "amount")
         offers = matched.withColumn("lowest_amount", F.col("amount"))
-        self.offers.merge(load, offers, self._keep_latest)
+        self.offers.upsert(load, offers)
 
     def read(self) -> DataFrame:
         return self.offers.read()

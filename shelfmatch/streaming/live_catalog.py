@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.jobs.catalog import CatalogTable
-from shelfmatch.jobs.rematch import MatchTable
+from shelfmatch.jobs.rematch import DEFAULT_BUCKETS, MatchTable, maker_bucket
+from shelfmatch.operators.catalog import Catalog
 from shelfmatch.operators.records import is_usable_listing
-from shelfmatch.rules import DEFAULT_RULES, MatchRules
-from shelfmatch.sources.store import AppendTable
+from shelfmatch.operators.skew import Lookup
+from shelfmatch.rules import DEFAULT_RULES, DOCUMENTED, MatchRules
+from shelfmatch.sources.store import AppendTable, MergedTable
 from shelfmatch.streaming.base import MicroBatchJob
 
 _LISTING_SCHEMA = "listing_id bigint, title string, manufacturer string"
@@ -33,16 +35,31 @@ class LiveMatches(MicroBatchJob):
 
     Only the batch's listings, and the earlier ones that its changes affect, are matched again. A
     listing that is delivered twice gets the same match twice, so the stream needs no state.
+
+    Listings and matches are stored in ``buckets`` by manufacturer, and a change reads only those of
+    its maker's spellings. Choose their number for the size to which the tables will grow; it cannot
+    be changed later.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, products: DataFrame, rules: MatchRules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        path: str,
+        products: DataFrame,
+        rules: MatchRules = DEFAULT_RULES,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         super().__init__(spark, path)
         self.catalog = CatalogTable(spark, f"{path}/catalog")
         self.catalog.initialize(products)
-        self._listings = AppendTable(spark, f"{path}/listings", _LISTING_SCHEMA)
-        self._matches = MatchTable(spark, f"{path}/matches", rules)
+        self._rules, self._prepared = rules, None
+        self._listings = AppendTable(
+            spark, f"{path}/listings", _LISTING_SCHEMA, maker_bucket(buckets)
+        )
+        self._spellings = MergedTable(
+            spark, f"{path}/spellings", "manufacturer string", lambda rows: rows.distinct()
+        )
+        self._matches = MatchTable(spark, f"{path}/matches", rules, buckets)
 
     def apply_batch(self, load: int, rows: DataFrame) -> None:
         listings, changes = (
@@ -51,14 +68,27 @@ class LiveMatches(MicroBatchJob):
         catalog_load = load + 1
         self.catalog.merge_changes(catalog_load, changes)
         self._listings.append(load, listings)
+        self._spellings.upsert(load, listings.select("manufacturer"))
 
-        products = self.catalog.read()
         changed = self.catalog.changed_products(catalog_load)
-        if load > 0 and not changed.isEmpty():
-            earlier = self._listings.read(before=load)
-            self._matches.update(load, earlier, products, changed, arrivals=listings)
-        else:
-            self._matches.add(load, listings, products)
+        has_changes = not changed.isEmpty()
+        if has_changes or self._prepared is None:
+            self._prepared = Catalog(self.catalog.read())
+        # A batch is two loads of matches: corrections of earlier listings, then its own.
+        if has_changes and load > 0:
+            versions = self.catalog.read(before=catalog_load).union(self._prepared.products)
+            spellings = self._spellings_of(versions.join(changed, "product_id", "left_semi"))
+            buckets = self._listings.buckets_of(spellings.rows)
+            earlier = spellings.join(self._listings.read(load, buckets), ["manufacturer"])
+            self._matches.update(2 * load, earlier, self._prepared, changed, buckets)
+        self._matches.add(2 * load + 1, listings, self._prepared)
+
+    def _spellings_of(self, products: DataFrame) -> Lookup:
+        """Each stored ``manufacturer`` whose listings may be compared with one of the products."""
+        spellings = self._spellings.read()
+        if self._rules.token_rule == DOCUMENTED:
+            spellings = Catalog(products).blocks(spellings, self._rules)
+        return Lookup(spellings.select("manufacturer").distinct())
 
     def read(self) -> DataFrame:
         return self._matches.read()

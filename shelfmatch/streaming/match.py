@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmatch.functions.columns import stack
 from shelfmatch.jobs.match import match_records, record_catalog
 from shelfmatch.operators.skew import Lookup
 from shelfmatch.rules import DEFAULT_RULES, MatchRules
 from shelfmatch.sources import json_lines
 from shelfmatch.sources.results import write_results
-from shelfmatch.sources.store import AppendTable, KeyedTable
+from shelfmatch.sources.store import AppendTable, MergedTable
 from shelfmatch.sources.workspace import materialize
-from shelfmatch.streaming.base import MicroBatchJob
+from shelfmatch.streaming.base import MicroBatchJob, first_arrivals
 
 
 class MatchStream(MicroBatchJob):
     """Validates arriving lines (see ``stream_lines``) and merges their matches per product.
 
     A product's result is stored as its rows in ``matches`` and its running total in ``products``.
-    A batch adds to them without rewriting the listings that a popular product already has.
+    A batch adds to them without reading either: the stream's state knows which records are new.
     """
 
     def __init__(
@@ -49,12 +50,16 @@ class MatchStream(MicroBatchJob):
             f"{path}/matches",
             f"listing_id {listing}, product_id {product}, product_name string, similarity double",
         )
-        self._products = KeyedTable(
-            spark, f"{path}/products", f"product_id {product}, group_size bigint", ["product_id"]
+        self._products = MergedTable(
+            spark, f"{path}/products", f"product_id {product}, group_size bigint", _add_group_sizes
         )
 
     def select_rows(self, stream: DataFrame) -> DataFrame:
-        return json_lines.check_listing_lines(stream, self._currencies)
+        checked = json_lines.check_listing_lines(stream, self._currencies)
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*json_lines.LISTING_FIELDS)), 256))
+        records = checked.where(json_lines.is_valid()).drop("file_name", "line_text")
+        new = first_arrivals(records.withColumn("digest", digest), "digest").drop("digest")
+        return stack(checked.where(json_lines.is_bad()), new)
 
     def apply_batch(self, load: int, rows: DataFrame) -> None:
         # The catalog's own bad lines are quarantined along with the first batch.
@@ -62,10 +67,9 @@ class MatchStream(MicroBatchJob):
         faults = json_lines.bad_lines(product_lines, rows, ["file_name", "line_text"])
         self.quarantine.append(load, faults)
 
-        matched = match_records(rows, self._catalog, self._rules)
-        self._matches.append(load, self._matches.unseen(matched, ["listing_id"], before=load))
+        self._matches.append(load, match_records(rows, self._catalog, self._rules))
         added = self._matches.read_load(load).withColumn("group_size", F.lit(1))
-        self._products.merge(load, added, _add_group_sizes)
+        self._products.upsert(load, added)
 
     def read(self) -> DataFrame:
         """One row per matched listing, as ``read_results`` gives them for the batch job."""

@@ -1,23 +1,40 @@
 """Lasting tables and streams stay right when loads repeat, come late or are interrupted."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
-from shelfmatch import Catalog
+from shelfmatch import Catalog, match_listings
 from shelfmatch.jobs.catalog import CatalogTable, apply_changes
 from shelfmatch.jobs.offers import OfferTable
-from shelfmatch.jobs.rematch import MatchTable
+from shelfmatch.jobs.rematch import MatchTable, maker_bucket
 from shelfmatch.plans.maintenance import sql
 from shelfmatch.plans.sql import OFFERS
-from shelfmatch.plans.streams.queries import stream_distinct_listings
+from shelfmatch.plans.streams import queries as streams
 from shelfmatch.plans.streams.sql import STREAM_MATCH_LISTINGS_SQL
-from shelfmatch.sources.store import AppendTable, KeyedTable
+from shelfmatch.sources import store
+from shelfmatch.sources.store import AppendTable, MergedTable
 from shelfmatch.sources.tables import Tables
-from shelfmatch.streaming.base import stream_table
+from shelfmatch.streaming.base import MicroBatchJob, stream_table
 from shelfmatch.streaming.listings import DistinctOffers, ListingRouter
-from tests.support import assert_same_records, records, run_sql
+from shelfmatch.streaming.live_catalog import LiveMatches, interleave
+from tests.support import assert_same_records, records, run_sql, statement_of
+
+
+@pytest.fixture
+def paths_read(monkeypatch):
+    """A list that gets every path from which Parquet is read."""
+    seen, read = [], DataFrameReader.parquet
+
+    def note_and_read(reader, *paths, **options):
+        seen.extend(paths)
+        return read(reader, *paths, **options)
 
-SCHEMA = "key int, value string"
+    monkeypatch.setattr(DataFrameReader, "parquet", note_and_read)
+    return seen
 
 
 @pytest.fixture
@@ -35,16 +52,28 @@ def test_an_unfinished_load_does_not_count_and_a_finished_one_counts_once(spark,
     assert table.read().count() == 3
 
 
-def test_a_keyed_table_has_the_newest_rows_across_snapshots(spark, tmp_path):
-    def rows(*pairs):
-        return spark.createDataFrame(list(pairs), SCHEMA)
+def test_loads_are_compacted_level_by_level(spark, tmp_path, monkeypatch, paths_read):
+    monkeypatch.setattr(store, "COMPACT_EVERY", 2)
+    table = AppendTable(spark, str(tmp_path), "id bigint", F.col("id") % 3)
+    for load in range(7):
+        table.append(load, spark.range(load, load + 1))
+    paths_read.clear()
+    assert sorted(row.id for row in table.read().collect()) == list(range(7))
+    assert len(paths_read) == 3
+    assert sorted(row.id for row in table.read(before=3).collect()) == [0, 1, 2]
+    assert sorted(row.id for row in table.read(buckets=[0]).collect()) == [0, 3, 6]
 
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
-    table.apply(0, rows((1, "a"), (2, "b"), (3, "c")))
-    table.apply(1, rows((1, None)), deletes=rows((2, None), (9, None)))
-    table.apply(2, rows((2, "back")), deletes=rows((3, None)))
-    assert dict(table.read().collect()) == {1: None, 2: "back"}
-    assert dict(table.read(before=2).collect()) == {1: None, 3: "c"}
+
+def test_a_merged_table_counts_each_load_once_across_compactions(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr(store, "COMPACT_EVERY", 2)
+    table = MergedTable(spark, str(tmp_path), "id bigint, n bigint", add_up)
+    for load in (0, 1, 1, 2):
+        table.upsert(load, spark.range(load + 1).withColumn("n", F.lit(10**load)))
+    assert dict(table.read().collect()) == {0: 111, 1: 110, 2: 100}
+    assert dict(table.read(before=1).collect()) == {0: 1}
 
 
 def test_the_catalog_ignores_arrival_order_and_repeated_loads(spark, tables, odd_dir, tmp_path):
@@ -58,10 +87,10 @@ def test_the_catalog_ignores_arrival_order_and_repeated_loads(spark, tables, odd
 
 def test_stored_matches_end_as_a_full_run_and_then_stay(spark, tables, odd_dir, tmp_path):
     matches = MatchTable(spark, str(tmp_path))
-    matches.add(0, tables.listings, tables.products)
-    products = apply_changes(tables.products, tables.product_changes)
-    assert not matches.update(1, tables.listings, products, tables.product_changes).isEmpty()
-    assert matches.update(2, tables.listings, products, tables.product_changes).isEmpty()
+    matches.add(0, tables.listings, Catalog(tables.products))
+    catalog = Catalog(apply_changes(tables.products, tables.product_changes))
+    assert not matches.update(1, tables.listings, catalog, tables.product_changes).isEmpty()
+    assert matches.update(2, tables.listings, catalog, tables.product_changes).isEmpty()
     expected = run_sql(f"FROM {sql.MATCHES_AFTER_CHANGES}", odd_dir)
     assert_same_records(records(matches.read()), expected)
 
@@ -74,12 +103,72 @@ def test_offers_resume_after_a_stop_within_a_load(spark, tables, odd_dir, tmp_pa
     offers, catalog = OfferTable(spark, str(tmp_path)), Catalog(tables.products)
     offers.catch_up(overlapping[:1], catalog, tables.currencies)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "merge", stop)
+        patch.setattr(MergedTable, "upsert", stop)
         offers.catch_up(overlapping, catalog, tables.currencies)
     offers.catch_up(overlapping, catalog, tables.currencies)
     assert_same_records(records(offers.read()), run_sql(sql.INCREMENTAL_MATCH_MERGE_SQL, odd_dir))
 
 
+def test_a_load_of_offers_reads_only_the_ids_of_its_own_days(spark, tables, tmp_path, paths_read):
+    catalog = Catalog(tables.products)
+    again = match_listings(tables.listings, tables.products, "price", "currency")
+    again = again.where("price = '120' AND currency = 'USD'").first().listing_id
+    loads = [tables.listings, tables.listings.where(F.col("listing_id") == again)]
+    OfferTable(spark, str(tmp_path)).catch_up(loads, catalog, tables.currencies)
+    [stored] = [path for path in paths_read if path.startswith(str(tmp_path))]
+    assert re.search(r"/counted_listings/[^/]+/bucket=\d+$", stored)
+
+
+def test_a_change_to_one_product_reads_only_its_makers_bucket(spark, tmp_path, paths_read):
+    numbered = spark.range(40).selectExpr("id", "left(md5(string(id)), 8) AS manufacturer")
+    listings = numbered.selectExpr("id AS listing_id", "manufacturer || ' Orbit Q1' AS title", "*")
+    record = {"product_name": "P", "model": "Q1", "family": "Orbit", "announced_date": ""}
+    products = numbered.toDF("product_id", "manufacturer")
+    products = products.withColumns({name: F.lit(value) for name, value in record.items()})
+    change = products.where("product_id = 7").selectExpr(
+        "*", "1 AS change_id", "'delete' AS change_type", "localtimestamp() AS changed_at"
+    )
+    job = LiveMatches(spark, str(tmp_path), products)
+    job.apply_batch(0, interleave(listings, change.limit(0)))
+    job.apply_batch(1, interleave(listings.limit(0), change))
+
+    own = f"bucket={change.select(maker_bucket(16)).first()[0]}"
+    history = [path for path in paths_read if re.search("/(listings|matches)/", path)]
+    assert [path.rpartition("/")[2] for path in history] == [own, own]
+    assert {row.listing_id for row in job.read().collect()} == set(range(40)) - {7}
+
+
+@pytest.mark.parametrize(
+    ("query", "tables_written"),
+    [
+        (streams.stream_match_job, ["quarantine", "matches", "products"]),
+        (streams.stream_match_live_catalog, ["catalog", "listings", "matches"]),
+        (streams.stream_daily_coverage, ["days"]),
+    ],
+)
+def test_a_stream_survives_a_stop_after_each_table_of_a_batch(
+    spark, odd_dir, monkeypatch, query, tables_written
+):
+    append, start, stops, runs = AppendTable.append, MicroBatchJob.start, [], []
+
+    def append_then_stop(table, load, rows):
+        append(table, load, rows)
+        if stops and table.path.endswith(stops[0]):
+            raise InterruptedError(stops.pop(0))
+
+    def restart_through_stops(job, stream):
+        runs.append(job)
+        stops.extend(tables_written if len(runs) == 2 else [])
+        while stops:
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                start(job, stream).awaitTermination()
+        return start(job, stream)
+
+    monkeypatch.setattr(AppendTable, "append", append_then_stop)
+    monkeypatch.setattr(MicroBatchJob, "start", restart_through_stops)
+    assert_same_records(records(query(spark, odd_dir)), run_sql(statement_of(query), odd_dir))
+
+
 def test_a_stream_resumes_after_a_stop_between_its_two_tables(spark, tables, odd_dir, tmp_path):
     class InterruptedRouter(ListingRouter):
         @property
@@ -103,7 +192,7 @@ def test_a_stream_passes_on_one_copy_of_each_offer(spark, odd_dir):
     offer = "title, manufacturer, currency, amount"
     groups = run_sql(f"SELECT {offer}, list(listing_id) AS ids FROM {OFFERS} GROUP BY ALL", odd_dir)
     copies = {tuple(group.values())[:-1]: group["ids"] for group in groups}
-    passed = stream_distinct_listings(spark, odd_dir).collect()
+    passed = streams.stream_distinct_listings(spark, odd_dir).collect()
     assert sorted(row[:-1] for row in passed) == sorted(copies)
     assert all(row.listing_id in copies[row[:-1]] for row in passed)
 
