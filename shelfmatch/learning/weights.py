@@ -14,10 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.operators import scoring
+from shelfmatch.operators.counting import named_groups
 from shelfmatch.operators.matching import Matcher
-from shelfmatch.operators.records import with_title_forms
-from shelfmatch.operators.search import SUBSTRING_PAIRS
-from shelfmatch.operators.skew import Lookup
 from shelfmatch.sources.local import small_frame
 from shelfmatch.sources.workspace import materialize
 
@@ -46,26 +44,13 @@ def estimate_test_weights(matcher: Matcher, iterations: int = 20) -> DataFrame:
 
 
 def _count_test_patterns(matcher: Matcher) -> dict[tuple[bool, ...], int]:
-    """The number of pairs for each of the 16 outcomes, without writing out crowded blocks.
-
-    Two tests depend only on the maker's spelling, so all pairs are first counted per spelling as
-    if the other two failed. The few pairs that do name a model or family are then moved over.
-    """
-    tests = [scoring.cheap_test(name) for name in scoring.CHEAP_TESTS]
-    blocked = with_title_forms(matcher.in_blocks(matcher.listings))
-    spellings = matcher.catalog.entries.gathered().groupBy("product_maker", "maker_text")
-    by_spelling = Lookup(spellings.agg(F.sum("copies").alias("copies")))
-    everything = by_spelling.join(blocked, ["product_maker"]).select(
-        F.array(*tests[:2], F.lit(False), F.lit(False)).alias("pattern"), "copies"
-    )
-    named = matcher.pairs(blocked, SUBSTRING_PAIRS).where(scoring.names_model_or_family())
-    totals = everything.union(named.select(F.array(*tests), "copies")).groupBy("pattern")
-
+    """The number of pairs for each of the 16 outcomes, without writing out any block."""
+    totals = named_groups(matcher).groupBy("outcome", "wider_outcome").sum("copies")
     counts = Counter()
-    for pattern, pairs in totals.sum("copies").collect():
-        counts[tuple(pattern)] += pairs
-        if any(pattern[2:]):
-            counts[(*pattern[:2], False, False)] -= pairs
+    for outcome, wider_outcome, pairs in totals.collect():
+        counts[tuple(outcome)] += pairs
+        if wider_outcome:
+            counts[tuple(wider_outcome)] -= pairs
     return dict(sorted((+counts).items()))
 
 

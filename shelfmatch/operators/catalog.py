@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,12 @@ class Catalog:
         self.entries = Lookup(prepare_products(records, "copies"))
         self._maker_indexes: dict[MatchRules, MakerIndex] = {}
 
+    def with_entries(self, entries: DataFrame) -> Catalog:
+        """The same makers with other rows in place of the entries."""
+        other = copy(self)
+        other.entries = Lookup(entries)
+        return other
+
     def makers(self) -> DataFrame:
         """One row per ``product_maker``, the empty key included, with entry and product counts."""
         return (

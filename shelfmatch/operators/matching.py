@@ -65,10 +65,15 @@ class Matcher:
         other.rules = replace(self.rules, similarity_cutoff=cutoff)
         return other
 
+    def with_catalog(self, catalog: Catalog) -> Matcher:
+        """A matcher for other entries of the same makers, which reuses this one's blocks."""
+        other = copy(self)
+        other.catalog = catalog
+        return other
+
     def narrowed(self, listings: DataFrame, catalog: Catalog | None = None) -> Matcher:
         """A matcher for some of the same listings and products, which reuses this one's blocks."""
-        other = copy(self)
-        other.catalog = catalog or self.catalog
+        other = self.with_catalog(catalog or self.catalog)
         other._delivered = spread_if_small(listings, "listing_id")
         return other
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.columns import evaluate_once, stack, summary_rows
 from shelfmatch.operators import scoring
 from shelfmatch.operators.catalog import Catalog
+from shelfmatch.operators.counting import cheap_groups
 from shelfmatch.operators.matching import Matcher
 from shelfmatch.operators.records import PAIR, is_usable_listing
 from shelfmatch.operators.recovery import match_by_title_maker, nearest_model
@@ -132,7 +133,7 @@ def blocking_quality(labelled: DataFrame, matcher: Matcher) -> DataFrame:
             F.when(same_maker, F.col("product_count")).alias("equal_maker"),
             F.col("product_count").alias("fuzzy_maker"),
         ),
-        matcher.cheap_pairs().select(F.col("copies").alias("cheap_score")),
+        cheap_groups(matcher).select(F.col("copies").alias("cheap_score")),
         true_pairs.select([test.alias(f"{scheme}_keeps") for scheme, test in keeps.items()]),
     ]
 

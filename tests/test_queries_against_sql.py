@@ -1,11 +1,13 @@
 """Every query whose result SQL can state, against that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import pytest
 
+from shelfmatch.operators import search
 from shelfmatch.plans import all_queries
-from shelfmatch.settings import DIRECT_GROUP_SIZE
+from shelfmatch.settings import DIRECT_GROUP_SIZE, PAIRS_WORTH_AN_INDEX
 from tests.support import assert_same_records, records, run_sql, statement_of
 
 QUERIES = {name: query for name, query in all_queries().items() if statement_of(query)}
@@ -44,13 +46,26 @@ def test_empty_tables(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["cheap_scores", "cutoff_sweep", "top_candidates", "nearest_model", "match_rule_diff"]
+    "name",
+    [
+        *("cheap_scores", "cutoff_sweep", "top_candidates", "nearest_model", "match_rule_diff"),
+        *("match_funnel", "blocking_quality", "unmatched_products"),
+    ],
 )
 def test_searching_crowded_makers_changes_nothing(spark, odd_dir, configure, name):
     configure(DIRECT_GROUP_SIZE, 3)
     assert check(spark, name, odd_dir)
 
 
+def test_searching_smaller_makers_in_a_large_run_changes_nothing(
+    spark, odd_dir, configure, monkeypatch
+):
+    monkeypatch.setattr(search, "search_blocks", searches := Mock(wraps=search.search_blocks))
+    configure(DIRECT_GROUP_SIZE, 75)
+    configure(PAIRS_WORTH_AN_INDEX, 0)
+    assert check(spark, "cutoff_sweep", odd_dir) and searches.called
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name", ["best_product", "candidate_pairs", "score_given_pairs", "repost_clusters"]
