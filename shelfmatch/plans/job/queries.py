@@ -48,10 +48,13 @@ def match_job_custom_cutoffs(
     )
 
 
-def strict_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_input_check(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
     """Line counts and a verdict for every delivered file.
 
     The job is run in strict mode. If the delivery fails that, it is run on the accepted files.
+    Both runs publish at ``output_path``, where the failed one leaves an earlier result as it is.
     """
     tables = Tables(spark, data_dir)
     lines = json_lines.stack_sources(
@@ -74,13 +77,14 @@ def strict_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
         names = files.where(F.col("accepted") & (F.col("source") == source)).select("file_name")
         return Lookup(names).join(delivered, ["file_name"])
 
+    output_path = output_path or new_folder(spark, "strict-result")
     try:
-        _run(tables.product_lines, tables.listing_lines, tables.currencies, strict=True)
+        _run(tables.product_lines, tables.listing_lines, tables.currencies, output_path, strict=True)
     except match.BadInputError as fault:
         logger.info("going on with the accepted files only, after %s", fault)
         products = accepted("products", tables.product_lines)
         listings = accepted("listings", tables.listing_lines)
-        _run(products, listings, tables.currencies, strict=True)
+        _run(products, listings, tables.currencies, output_path, strict=True)
     return files
 
 

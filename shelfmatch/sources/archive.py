@@ -11,8 +11,12 @@ DEFAULT_LOADS = 3
 
 
 def unpack_lines(lines: DataFrame, folder: str) -> str:
-    """Add the ``line_text`` of archived lines to a folder of text files, and return the folder."""
-    spread_if_small(lines.select("line_text")).write.mode("append").text(folder)
+    """Add the ``line_text`` of archived lines to a folder of text files, and return the folder.
+
+    Each delivered file becomes a subfolder ``file_name=<name>``, so that faults can be traced.
+    """
+    by_file = lines.select("file_name", "line_text").hint("rebalance", "file_name")
+    by_file.write.mode("append").partitionBy("file_name").text(folder)
     return folder
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,16 +15,28 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session that runs on one machine may leave the setting out; it then gets a temporary
+    folder. On a cluster, a ``file:`` folder is refused unless it proves to be a shared mount.
     """
-    context = spark.sparkContext
-    configured, current = spark.conf.get(CHECKPOINT_SETTING, ""), context.getCheckpointDir()
-    if current and urlparse(configured).path.strip("./") in current:
-        return current
-    if not configured and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, "")
+    is_cluster = not context.master.startswith("local")
+    if is_cluster and not configured:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfmatch-"))
-    return context.getCheckpointDir()
+    folder = context.getCheckpointDir()
+    if not folder or urlparse(configured).path.strip("./") not in folder:
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfmatch-"))
+        folder = context.getCheckpointDir()
+    if is_cluster and urlparse(folder).scheme == "file" and not _is_shared_mount(spark, folder):
+        raise RuntimeError(f"{CHECKPOINT_SETTING} names {configured}, which executors do not share")
+    return folder
+
+
+@cache
+def _is_shared_mount(spark: SparkSession, folder: str) -> bool:
+    """Whether what executors write into the folder can be read from here."""
+    tasks, probe = spark.sparkContext.defaultParallelism, f"{folder}/probe-{uuid.uuid4().hex}"
+    spark.range(tasks, numPartitions=tasks).write.parquet(probe)
+    return spark.read.schema("id long").parquet(probe).count() == tasks
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -6,6 +6,7 @@ import pytest
 
 from shelfmatch import BadInputError, run_match_job
 from shelfmatch.cli import main
+from shelfmatch.plans.job.queries import match_job, strict_input_check
 from shelfmatch.settings import ROWS_PER_TASK
 from shelfmatch.sources.files import publishing
 from shelfmatch.sources.results import read_results
@@ -78,6 +79,16 @@ def test_a_strict_run_names_the_fault_and_writes_nothing(spark, paths):
     assert not paths[2].exists()
 
 
+def test_a_strict_replay_names_the_delivered_file_and_keeps_the_result(spark, small_dir, tmp_path):
+    output = tmp_path / "result"
+    refused = strict_input_check(spark, small_dir, str(output)).where("NOT accepted").collect()
+    earlier = sorted(output.iterdir())
+    with pytest.raises(BadInputError) as fault:
+        match_job(spark, small_dir, output_path=str(output), strict=True)
+    assert any(f"file_name={file.file_name}/" in str(fault.value) for file in refused)
+    assert earlier and sorted(output.iterdir()) == earlier
+
+
 @pytest.mark.parametrize("page_size", [1, 2])
 def test_products_of_many_pages_still_get_one_line_each(spark, paths, configure, page_size):
     configure(ROWS_PER_TASK, page_size)

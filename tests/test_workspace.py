@@ -4,8 +4,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelfmatch.sources.files import make_folder
 from shelfmatch.sources.workspace import CHECKPOINT_SETTING, materialize_and_measure, shared_folder
 
 
@@ -18,7 +20,17 @@ def test_materialised_rows_are_read_from_the_folder_that_the_session_names(spark
     assert b"ReliableCheckpointRDD" in rows.rdd.toDebugString()
 
 
-def test_a_cluster_session_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("earlier", [None, "file:/tmp/earlier"])
+def test_a_cluster_session_must_name_a_shared_folder(earlier):
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: earlier)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_cluster_takes_a_local_path_only_if_it_is_a_shared_mount(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert shared_folder(spark).startswith("file:")
+    # Executors with disks of their own leave nothing in the folder that this machine sees.
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda _, path: make_folder(spark, path))
+    with pytest.raises(RuntimeError, match="do not share"):
+        shared_folder(spark.newSession())
