@@ -19,8 +19,8 @@ def empty_corpus(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def large_dir(data_dir):
+    return os.path.join(data_dir, "sf0.1")
 
 
 @pytest.fixture(params=["odd_corpus", "empty_corpus", "small_dir"])
