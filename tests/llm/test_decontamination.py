@@ -1,5 +1,8 @@
+import duckdb
+
 from shelfmatch.llm import queries
 from shelfmatch.llm.decontamination import Contamination
+from shelfmatch.llm.sql import DECONTAMINATION_SQL
 from tests.llm import plain
 from tests.llm.corpora import BENCHMARK, bag, frame, odd_documents, prose, read
 
@@ -13,6 +16,14 @@ def test_the_report_equals_the_plain_one(spark, corpus, docs):
     assert bag(queries.decontamination(spark, corpus).collect()) == bag(expected)
 
 
+def test_the_report_equals_its_statement(spark, corpus):
+    connection = duckdb.connect()
+    for table in ("documents", "benchmark"):
+        connection.execute(f"CREATE VIEW {table} AS FROM '{corpus}/{table}.parquet'")
+    expected = connection.sql(DECONTAMINATION_SQL).fetchall()
+    assert bag(queries.decontamination(spark, corpus).collect()) == bag(expected)
+
+
 def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, odd_corpus, as_if_large):
     expected = plain.contamination(odd_documents(), BENCHMARK)
     assert bag(queries.decontamination(spark, odd_corpus).collect()) == bag(expected)
