@@ -54,8 +54,8 @@ class OfferTable:
         self, load: int, listings: DataFrame, catalog: Catalog, currencies: DataFrame
     ) -> None:
         """Match one load of listings and upsert its offers."""
-        matcher = Matcher(listings, catalog, self._rules)
-        matched = matcher.best("title", "manufacturer", "currency", "price", "seen_at", "received_at")
+        columns = "title", "manufacturer", "currency", "price", "seen_at", "received_at"
+        matched = Matcher(listings, catalog, self._rules).best(*columns)
         uncounted = self._counted.unseen(matched, ["listing_id"], before=load)
         sightings = materialize(with_valid_money(uncounted, currencies))
         self._counted.append(load, sightings)

@@ -20,8 +20,6 @@ from shelfmatch.sources.workspace import materialize
 # In a crowded block, a model code is looked up by this many of its first characters.
 _OPENING = 8
 
-_FINDINGS = ("flags", "code_ending")
-
 
 def train_pair_classifier(labelled: DataFrame, path: str) -> None:
     """Fit on prepared pairs with ``is_match``, and save the model."""
@@ -42,9 +40,8 @@ def likeliest_products(matcher: Matcher, path: str) -> DataFrame:
     listings = materialize(with_title_forms(matcher.in_blocks(matcher.listings)))
     wanted = Search(_class_leaders, as_tokens=True, as_substrings=True, words="searched_words")
     pairs = matcher.pairs(_with_searched_words(_with_title_code(listings)), wanted, scores_all=True)
-    classes = (
-        _with_findings(pairs).groupBy("listing_id", *_FINDINGS).agg(F.min("product").alias("product"))
-    )
+    alike = _with_findings(pairs).groupBy("listing_id", "flags", "code_ending")
+    classes = alike.agg(F.min("product").alias("product"))
     own_terms = listings.select("listing_id", listing_terms().alias("own_terms")).distinct()
     described = classes.join(own_terms, "listing_id").select(
         "listing_id", "product", F.concat(_pair_terms(), "own_terms").alias("terms")
@@ -60,18 +57,17 @@ def _class_leaders(entries: DataFrame) -> DataFrame:
     either heads its list or follows a named one, so each needle also leads to the next in line:
     to the next model of the family, and from a family's first entry to that of the next family.
     """
-    code_opening = F.left(run_together("model_words"), F.lit(_OPENING))
-    lined_up = entries.select(
-        "product_maker", "product", "family_words", F.array("model_words", code_opening).alias("names")
-    )
-    in_family = _in_line(lined_up, F.col("product.family"))
-    heads = in_family.where("place = 1").withColumn("names", F.array_append("names", F.col("family_words")))
+    code_names = F.array("model_words", F.left(run_together("model_words"), F.lit(_OPENING)))
+    named = entries.select("product_maker", "product", "family_words", code_names.alias("names"))
+    in_family = _in_line(named, F.col("product.family"))
+    with_family = F.array_append("names", F.col("family_words"))
+    heads = in_family.where("place = 1").withColumn("names", with_family)
     in_maker = _in_line(heads, F.isnull("product.family"))
 
     def needles(placed: DataFrame) -> DataFrame:
-        before = placed.select("line", (F.col("place") + 1).alias("place"), "names")
+        handed_on = placed.selectExpr("line", "place + 1 AS place", "names AS names_before")
         names = F.array_union("names", F.coalesce("names_before", F.array()))
-        following = placed.join(before.toDF("line", "place", "names_before"), ["line", "place"], "left")
+        following = placed.join(handed_on, ["line", "place"], "left")
         return following.withColumn("needle", F.explode(F.array_compact(names)))
 
     always = in_maker.where("place = 1").withColumn("needle", F.lit(""))
@@ -87,7 +83,7 @@ def _in_line(entries: DataFrame, kind: Column) -> DataFrame:
 
 
 def _with_searched_words(listings: DataFrame) -> DataFrame:
-    """Add ``searched_words``: the title's words, and from each the next characters without spaces."""
+    """Add ``searched_words``: the title's words, and from each on the text without spaces."""
 
     def opening(_: Column, place: Column) -> Column:
         return F.left(F.concat_ws("", F.slice("tokens", place + 1, _OPENING)), F.lit(_OPENING))

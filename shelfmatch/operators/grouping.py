@@ -14,7 +14,7 @@ from shelfmatch.operators.ranking import with_group_position, with_position
 def listings_by_product(
     matches: DataFrame, listing: Column, *by: str, largest_group: int | None = None
 ) -> SortedGroups:
-    """Items of each product and ``by``: the ``listing`` by falling similarity, then in its order."""
+    """For each product and ``by``, the ``listing`` by falling similarity, then in its order."""
     item = F.struct((0 - F.col("similarity")).alias("shortfall"), listing.alias("listing"))
     group = ["product_id", "product_name", *by]
     return SortedGroups(matches.withColumn("item", item), group, largest_group)

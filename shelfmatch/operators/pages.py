@@ -47,7 +47,7 @@ class SortedGroups:
         self.whole = small.groupBy(*by).agg(F.sort_array(F.collect_list("item")).alias("items"))
 
     def pages(self) -> DataFrame:
-        """The groups that ``has_large`` reports: ``by``, ``page`` from 1, ``is_last``, ``items``."""
+        """If ``has_large``, those groups as ``by``, ``page`` from 1, ``is_last`` and ``items``."""
         size = min(self._limit, _MOST_PER_PAGE)
         large = self._large.join(self._rows, self._by)
         return (

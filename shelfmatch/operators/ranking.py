@@ -75,7 +75,8 @@ def number_large_groups(
     """Number the rows of each group from 1 by a distributed sort. ``by`` must not be null."""
     placed = with_position(frame, [*by, *order], name)
     starts = Lookup(placed.groupBy(*by).agg(F.min(name).alias("_start")))
-    return starts.join(placed, by).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
+    in_group = F.col(name) - F.col("_start") + 1
+    return starts.join(placed, by).withColumn(name, in_group).drop("_start")
 
 
 def with_shared_rank(placed: DataFrame, by: Sequence[str], position: str, name: str) -> DataFrame:

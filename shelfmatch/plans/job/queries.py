@@ -77,14 +77,14 @@ def strict_input_check(
         names = files.where(F.col("accepted") & (F.col("source") == source)).select("file_name")
         return Lookup(names).join(delivered, ["file_name"])
 
-    output_path = output_path or new_folder(spark, "strict-result")
+    result = output_path or new_folder(spark, "strict-result")
     try:
-        _run(tables.product_lines, tables.listing_lines, tables.currencies, output_path, strict=True)
+        _run(tables.product_lines, tables.listing_lines, tables.currencies, result, strict=True)
     except match.BadInputError as fault:
         logger.info("going on with the accepted files only, after %s", fault)
         products = accepted("products", tables.product_lines)
         listings = accepted("listings", tables.listing_lines)
-        _run(products, listings, tables.currencies, output_path, strict=True)
+        _run(products, listings, tables.currencies, result, strict=True)
     return files
 
 

@@ -46,7 +46,9 @@ def learned_pair_classifier(
     return scored.select("listing_id", "product_id", "is_match", "probability")
 
 
-def learned_best_product(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def learned_best_product(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each blocked listing's likeliest product by ``pair_model``. The ``accepted`` are stored."""
     folder = _folder(spark, output)
     examples = read_labelled_pairs(spark, data_dir).where(~is_held_out())
@@ -89,7 +91,9 @@ def learned_maker_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return makers.predict_makers(listings.where(~is_example), maker_terms).drop("title")
 
 
-def learned_new_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def learned_new_products(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Unmatched listings grouped by the uncatalogued product they offer, with a proposed entry."""
     confirmed = materialize(read_labelled_pairs(spark, data_dir).where("is_match"))
     folder = _folder(spark, output)

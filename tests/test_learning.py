@@ -163,8 +163,8 @@ def test_retraining_on_flipped_held_out_verdicts_gives_the_same_model(
 ):
     rows, flipped = sample_tables.odd_rows(), {"match": "accessory", "accessory": "other"}
     rows["match_reviews"] = [
-        (*review[:3], flipped.get(review[3], "match"), *review[4:]) if review[1] % 5 == 0 else review
-        for review in rows["match_reviews"]
+        row if row[1] % 5 else (*row[:3], flipped.get(row[3], "match"), *row[4:])
+        for row in rows["match_reviews"]
     ]
     weights = []
     for folder in (odd_dir, sample_tables.write(tmp_path, rows)):
