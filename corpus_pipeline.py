@@ -7,6 +7,9 @@ were given, extra ones included. An empty input gives an empty output.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.llm.corpus import read_documents, read_table, tokenizer_file
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, which gets one table for each stage")
+    options = parser.parse_args(arguments)
+    run(SparkSession.builder.getOrCreate(), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
