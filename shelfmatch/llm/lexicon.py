@@ -24,7 +24,7 @@ _HIT = "term:string,edits:int,weight:double,start:int,end:int,before:string,afte
 _DEAD, _INITIAL = 0, 1
 _UNKNOWN = -1
 
-# The cached transitions are forgotten once they have this many cells; they are then worked out anew.
+# Once the table of transitions has this many cells, it is forgotten and worked out anew.
 _MOST_CELLS = 4 << 20
 
 

@@ -153,7 +153,8 @@ class Encoder:
         # Without byte pieces, a run of unknown characters is one unknown piece.
         repeats = np.flatnonzero((ids[1:] == ids[:-1]) & (ids[1:] == self._vocabulary.unknown_id))
         repeats = np.setdiff1d(repeats + 1, firsts)
-        return batches.list_array(firsts - np.searchsorted(repeats, firsts), np.delete(ids, repeats))
+        firsts -= np.searchsorted(repeats, firsts)
+        return batches.list_array(firsts, np.delete(ids, repeats))
 
     def _packed_ids(self, stretch: bytes) -> bytes:
         vocabulary, ids = self._vocabulary, array("i")

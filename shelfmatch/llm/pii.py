@@ -124,7 +124,7 @@ def _is_seed() -> Column:
 
 
 def _mentions(rows: DataFrame) -> DataFrame:
-    """Every seed, and every identifier-like string that touches none, with its place and context."""
+    """Every seed, and every identifier-like string that touches none, with place and context."""
     in_order = Window.partitionBy(*KEY).orderBy("start", F.desc(_is_seed()))
     seed_before = F.max(F.when(_is_seed(), F.col("end"))).over(in_order)
     backwards = Window.partitionBy(*KEY).orderBy(F.desc("start"))

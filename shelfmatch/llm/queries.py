@@ -87,7 +87,7 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word windows of benchmark items, and of which."""
     found = Contamination(read_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.report().select(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfmatch.llm import batches
 from shelfmatch.llm.corpus import text_or_empty
 
-# A token goes to the first or last section that it overlaps, or to that with most of its characters.
+# A token goes to the first or last section that it overlaps, or to that which it overlaps most.
 RULES = ("first", "last", "largest")
 
 # How byte-level BPE vocabularies of the GPT-2 kind split text before merging.
@@ -160,7 +160,11 @@ def _attributed(rows: pa.RecordBatch, encoder: _Encoder, rule: str) -> pa.Record
 
 
 def _allocate(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: str,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join the two sorted lists of intervals, and keep each token's pair that the rule prefers."""
     filled = np.flatnonzero(ends > starts)

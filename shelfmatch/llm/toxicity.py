@@ -142,23 +142,26 @@ def _weighed_alone(texts: DataFrame, terms: list[Term]) -> list[Term]:
     """
     terms = [term._replace(max_edits=_edits_for(term.term)) for term in terms]
     exact = F.array_distinct(F.filter("hits", lambda hit: hit.edits == 0).term)
-    alone = F.when(F.size(exact) == 1, exact).when(F.size(exact) == 0, F.array_distinct("hits.term"))
+    is_exact = F.size(exact) == 1
+    alone = F.when(is_exact, exact).when(F.size(exact) == 0, F.array_distinct("hits.term"))
     counted = (
         texts.select("toxic", find_terms(texts.text, terms, context_chars=0).alias("hits"))
-        .select("toxic", (F.size(exact) == 1).alias("is_exact"), F.explode(alone).alias("term"))
+        .select("toxic", is_exact.alias("is_exact"), F.explode(alone).alias("term"))
         .groupBy("term", "is_exact")
         .agg(F.count_if("toxic"), F.count("*"))
     )
     seen = {row[:2]: row[2:] for row in counted.collect()}
 
-    def revised(term: Term, is_exact: bool, prior: float) -> float:
-        toxic, total = seen.get((term.term, is_exact), (0, 0))
+    def revised(term: Term, exactly: bool, prior: float) -> float:
+        toxic, total = seen.get((term.term, exactly), (0, 0))
         return (toxic + prior) / (total + 1)
 
     weighed = []
     for term in terms:
         weight, prior = revised(term, True, term.weight), _MISSPELLING_PRIOR * term.weight
         misspelled = min(revised(term, False, prior), weight)
-        is_telling = misspelled >= _LEAST_MISSPELLED_WEIGHT
-        weighed.append(Term(term.term, weight, term.max_edits * is_telling, misspelled * is_telling))
+        if misspelled >= _LEAST_MISSPELLED_WEIGHT:
+            weighed.append(Term(term.term, weight, term.max_edits, misspelled))
+        else:
+            weighed.append(Term(term.term, weight))
     return weighed

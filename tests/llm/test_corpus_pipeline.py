@@ -35,3 +35,8 @@ def test_a_stage_takes_odd_rows_and_passes_other_columns_through(spark, odd_corp
     result = stage(spark, given, odd_corpus)
     assert result.dtypes == given.dtypes
     assert set(result.select(*CLASHING).collect()) == {tuple(CLASHING)}
+
+
+def test_the_command_writes_a_table_for_each_stage(spark, empty_corpus, tmp_path):
+    corpus_pipeline.main([empty_corpus, str(tmp_path)])
+    assert {path.name for path in tmp_path.iterdir()} == set(dict(corpus_pipeline.STAGES))

@@ -52,7 +52,8 @@ def test_a_tie_names_the_earlier_language_and_is_rejected(spark):
 
 
 def test_without_dictionaries_nothing_is_determined(spark):
-    assert identify_language(frame(spark, [(1, prose(2))]), {}).first() == (1, "und", "und", 0, True)
+    row = identify_language(frame(spark, [(1, prose(2))]), {}).first()
+    assert row == (1, "und", "und", 0, True)
 
 
 def test_copies_order_and_null_rows_leave_the_dictionaries_alone(spark, training):

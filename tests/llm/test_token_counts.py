@@ -68,7 +68,8 @@ def test_crossing_tokens_follow_the_rule(spark, ranks, token_spans, rule):
 
 
 def test_fields_share_a_token_that_spans_them(spark, ranks):
-    posts = spark.createDataFrame([(1, "hel", None, "lo")], "doc_id long, a string, b string, c string")
+    schema = "doc_id long, a string, b string, c string"
+    posts = spark.createDataFrame([(1, "hel", None, "lo")], schema)
     for rule, counts in [("first", [1, 0, 0]), ("last", [0, 0, 1]), ("largest", [1, 0, 0])]:
         row = count_tokens(posts, ranks, *joined_fields("abc", ""), rule=rule).first()
         assert [(part.name, part.n_tokens) for part in row.sections] == list(zip("abc", counts))
