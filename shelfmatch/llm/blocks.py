@@ -1,44 +1,35 @@
-"""Asking corpus-wide questions about every position of every text, at a few bytes a question.
-
-A row per n-gram would shuffle many times the corpus. Instead the documents are stored in *blocks*
-of a few megabytes. A block sends each of its distinct keys once, to the *shard* that owns that
-range of hashes, with all keys for one shard packed in one row. The shard answers in the same
-order, so neither keys nor positions travel back. Blocks and shards are both of bounded size and
-grow in number with the corpus; however frequent a key is, it reaches its shard once per block.
-"""
+"""Documents in blocks of a few megabytes, which ask the ``shards`` about their texts."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfmatch.llm import batches
+from shelfmatch.llm.shards import FAN_OUT, QUESTIONS, Counts, Merged, Shards
 from shelfmatch.settings import Setting
 from shelfmatch.sources.workspace import materialize_and_measure
 
 # How much text a task works on at a time. A longer document is never cut.
 BLOCK_BYTES = Setting("spark.shelfmatch.llm.blockBytes", 3 << 20)
 
-MESSAGES = "block long, shard long, payload binary"
-
-_COUNTED = np.dtype([("key", "<u8"), ("count", "<u4")])
-
-# A shard that only adds up counts can take the keys of this many blocks.
+# A shard that only adds up counts can take as many keys as this many blocks send.
 _BLOCKS_PER_COUNTING_SHARD = 2
 
+_LEVEL = 5
+
 
 class Blocks:
     """The rows of a frame with a non-null ``text``, compressed in blocks in the shared folder."""
 
     def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        block_bytes = BLOCK_BYTES.value(spark)
+        self._spark = rows.sparkSession
+        self._block_bytes = block_bytes = BLOCK_BYTES.value(self._spark)
 
         def store(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in parts:
@@ -49,104 +40,48 @@ class Blocks:
         stored = rows.mapInArrow(store, "size long, rows binary")
         numbered = stored.withColumn("block", F.monotonically_increasing_id())
         self._stored, total = materialize_and_measure(numbered, size=F.sum("size"))
-        full_blocks = math.ceil((total.size or 0) / block_bytes)
-        # With this many shards, each gets about as much as one full block sends.
-        self.shards = max(full_blocks, 2 * spark.sparkContext.defaultParallelism)
+        self.total_bytes = total.size or 0
 
-    def total_counts(
-        self, count_keys: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
-    ) -> tuple[DataFrame, Row]:
-        """Add up over all blocks the counts that ``count_keys`` gives for a block's sorted keys.
+    def shards(self, blocks_each: int = 1) -> Shards:
+        """So many shards that each gets what ``blocks_each`` blocks send, and no core idles."""
+        needed = math.ceil(self.total_bytes / self._block_bytes / blocks_each)
+        cores = self._spark.sparkContext.defaultParallelism
+        return Shards.at_least(max(needed, cores), FAN_OUT.value(self._spark))
 
-        The answers hold each key's total as ``int64``. The row tells how many ``distinct`` keys
-        with the lowest bit set have a count, and their ``total``.
-        """
-        shards = math.ceil(self.shards / _BLOCKS_PER_COUNTING_SHARD)
+    def total_counts(self, count: Callable[[pa.RecordBatch], Merged]) -> tuple[DataFrame, Row]:
+        """The materialised answers to each block's ``Counts`` questions, and the two tallies."""
+        shards = self.shards(_BLOCKS_PER_COUNTING_SHARD)
 
         def ask(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in parts:
                 for block, rows in zip(part["block"], part["rows"]):
-                    keys, counts = count_keys(_restored(rows))
-                    records = np.rec.fromarrays([keys, counts], _COUNTED)
-                    yield from questions(block.as_py(), keys, records, shards).to_batches()
-
-        def add_up(messages: pa.Table) -> pa.Table:
-            records, offsets = unpacked(messages, _COUNTED)
-            keys, places = np.unique(records["key"], return_inverse=True)
-            totals = np.bincount(places, records["count"]).astype(np.int64)
-            marked = totals[keys & 1 == 1]
-            once = np.arange(len(messages)) == 0
-            return (
-                answers(messages, totals[places], offsets)
-                .append_column("distinct", [once * np.count_nonzero(marked)])
-                .append_column("total", [once * marked.sum()])
-            )
-
-        asked = self._stored.mapInArrow(ask, MESSAGES).groupBy("shard")
-        answered, summary = materialize_and_measure(
-            asked.applyInArrow(add_up, f"{MESSAGES}, distinct long, total long"),
+                    yield from shards.address(block.as_py(), count(_restored(rows))).to_batches()
+
+        return materialize_and_measure(
+            shards.consult(self._stored.mapInArrow(ask, QUESTIONS), Counts()),
             **{name: F.coalesce(F.sum(name), F.lit(0)) for name in ("distinct", "total")},
         )
-        return answered.drop("distinct", "total"), summary
 
     def revisit(
         self,
-        replies: DataFrame,
+        answers: DataFrame,
         kernel: Callable[[int, pa.RecordBatch, pa.Table], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Call ``kernel`` with each block's number, its rows and its replies, ordered by shard."""
+        """Call ``kernel`` with each block's number, its rows and its answers."""
 
         def visit(stored: pa.Table, messages: pa.Table) -> pa.Table:
-            block, rows = stored["block"][0].as_py(), _restored(stored["rows"][0])
-            return kernel(block, rows, messages.sort_by("shard"))
+            return kernel(stored["block"][0].as_py(), _restored(stored["rows"][0]), messages)
 
         blocks = self._stored.select("block", "rows").groupBy("block")
-        return blocks.cogroup(replies.groupBy("block")).applyInArrow(visit, schema)
-
-
-def questions(block: int, keys: np.ndarray, records: np.ndarray, shards: int) -> pa.Table:
-    """The messages that take a block's records to the shards of their sorted 64-bit keys."""
-    shard = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int64)
-    firsts = np.flatnonzero(np.diff(shard, prepend=-1))
-    payloads = _payloads(records, np.append(firsts, len(keys)))
-    return pa.table(
-        {"block": np.full(len(firsts), block), "shard": shard[firsts], "payload": payloads}
-    )
-
-
-def answers(messages: pa.Table, values: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    """The messages that bring one value for each ``unpacked`` record back to its block."""
-    return messages.select(["block", "shard"]).append_column("payload", _payloads(values, offsets))
-
-
-def unpacked(messages: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all messages in a row, and where each message's records begin."""
-    width, decompress = np.dtype(dtype).itemsize, zstandard.ZstdDecompressor().decompress
-    parts = [
-        np.frombuffer(decompress(payload), np.uint8).reshape(width, -1).T
-        for payload in messages["payload"].to_pylist()
-    ]
-    offsets = batches.offsets_of([len(part) for part in parts])
-    records = np.empty(offsets[-1], dtype)
-    if parts:
-        np.concatenate(parts, out=records.view(np.uint8).reshape(-1, width))
-    return records, offsets
-
-
-def _payloads(records: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Byte by byte across records, the heads of sorted keys and small counts compress well."""
-    matrix = np.asarray(records).view(np.uint8).reshape(-1, records.itemsize)
-    compress = zstandard.ZstdCompressor(1).compress
-    parts = (matrix[start:end].T.tobytes() for start, end in zip(offsets, offsets[1:]))
-    return pa.array(map(compress, parts), pa.binary())
+        return blocks.cogroup(answers.groupBy("asker")).applyInArrow(visit, schema)
 
 
 def _compressed(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as writer:
         writer.write_batch(rows)
-    return zstandard.compress(sink.getvalue())
+    return zstandard.compress(sink.getvalue(), _LEVEL)
 
 
 def _restored(rows: pa.Scalar) -> pa.RecordBatch:

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from shelfmatch.llm import batches
 from shelfmatch.llm.batches import Words
-from shelfmatch.llm.blocks import Blocks, unpacked
+from shelfmatch.llm.blocks import Blocks
 from shelfmatch.llm.corpus import text_or_empty
+from shelfmatch.llm.shards import Counts, Merged
 
 # The token that ends one text and is the history of the next one's first word.
 _BOUNDARY = 0
@@ -75,17 +76,13 @@ def score_documents(
             in_training.eqNullSafe(True).alias("in_training"),
         )
     )
+    totals, (vocabulary, train_tokens) = stored.total_counts(
+        lambda rows: _Ngrams(rows, order).questions()
+    )
 
-    def count_ngrams(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        ngrams = _Ngrams(rows, order)
-        return ngrams.keys[ngrams.by_key], ngrams.counts[ngrams.by_key]
-
-    totals, (vocabulary, train_tokens) = stored.total_counts(count_ngrams)
-
-    def score(_: int, rows: pa.RecordBatch, replies: pa.Table) -> pa.Table:
+    def score(_: int, rows: pa.RecordBatch, answers: pa.Table) -> pa.Table:
         ngrams = _Ngrams(rows, order)
-        counts = np.zeros(len(ngrams.keys), np.int64)
-        counts[ngrams.by_key], _ = unpacked(replies, np.int64)
+        counts = np.append(train_tokens, ngrams.questions().spread(Counts().answers_in(answers)))
         unigram_mass = train_tokens + vocabulary + 1
         weights = _Automaton(ngrams, counts, unigram_mass, smoothing).read(ngrams.tokens)
         seen, firsts = counts[_START + ngrams.tokens], ngrams.offsets[:-1]
@@ -147,7 +144,10 @@ class _Ngrams:
             self.word = np.append(self.word, word.astype(np.int32))
             self.shorter = np.append(self.shorter, shorter)
             self.keys, self.counts = np.append(self.keys, keys), np.append(self.counts, counts)
-        self.by_key = _START + np.argsort(self.keys[_START:])
+
+    def questions(self) -> Merged:
+        """How often each n-gram but the root occurs in all training rows."""
+        return Counts().of(self.keys[_START:], self.counts[_START:])
 
 
 class _Automaton:

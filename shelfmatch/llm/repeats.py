@@ -29,59 +29,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.llm import batches
-from shelfmatch.llm.blocks import BLOCK_BYTES, MESSAGES, Blocks, answers, questions, unpacked
+from shelfmatch.llm.blocks import Blocks
+from shelfmatch.llm.shards import QUESTIONS, Counts, Merged, Topic
+from shelfmatch.settings import ROWS_PER_TASK
 
 _LAST_ID = np.iinfo(np.int64).max
 _ROLLING_BASE = np.uint32(0x9E3779B1)
 
+# In a run like "aaaa" every position is a trigger, so only this many are copied out at a time.
+_PHRASES_AT_ONCE = 1 << 18
+
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, hot_trigger: int = 20_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove each byte in a string of ``length`` bytes that a document of a smaller id holds.
 
     Strings are judged on the input and never cross documents. The result has ``doc_id``,
     ``n_bytes``, the maximal removed ``spans`` (UTF-8 offsets, end exclusive) and the ``kept``
     bytes. A span may split a character, which ``text`` then shows as U+FFFD. Rows that share an
     id remove nothing from each other, nor does a text from itself.
-
-    Triggers that occur more than ``hot_trigger`` times are spread over all shards; the result
-    does not depend on it.
     """
     if length < 2:
         raise ValueError("repeats are at least 2 bytes long")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     stored = Blocks(docs.select(F.col("doc_id").cast("long"), text.alias("text")))
-    corpus_bytes = stored.shards * BLOCK_BYTES.value(docs.sparkSession)
     # Triggers whose shortened hashes collide are merely sorted for nothing.
-    layout = _Layout(length, hot_trigger, min(corpus_bytes.bit_length() + 4, 64))
-    shards = stored.shards
-
-    def count_triggers(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(_Parse(rows, layout).hashes, return_counts=True)
+    hash_bits = min(max(stored.total_bytes.bit_length() + 4, 32), 64)
+    layout = _Layout(length, ROWS_PER_TASK.value(docs.sparkSession), hash_bits)
+    shards, topic = stored.shards(), _Suffixes(layout)
 
-    def send_phrases(block: int, rows: pa.RecordBatch, replies: pa.Table) -> pa.Table:
-        shared = _SharedPhrases(_Parse(rows, layout), replies)
-        return questions(block, shared.routes, shared.entries, shards)
+    def send_phrases(block: int, rows: pa.RecordBatch, counts: pa.Table) -> pa.Table:
+        return shards.address(block, _SharedPhrases(_Parse(rows, layout), counts).merged)
 
-    def compare(messages: pa.Table) -> pa.Table:
-        entries, offsets = unpacked(messages, layout.entry)
-        return answers(messages, _held_earlier(entries, layout), offsets)
-
-    def cut(_: int, rows: pa.RecordBatch, replies: pa.Table) -> pa.Table:
+    def cut(_: int, rows: pa.RecordBatch, answers: pa.Table) -> pa.Table:
         parse = _Parse(rows, layout)
-        shared = _SharedPhrases(parse, replies.filter(pc.invert(replies["is_verdict"])))
-        verdicts, _ = unpacked(replies.filter(replies["is_verdict"]), np.uint32)
+        shared = _SharedPhrases(parse, answers.filter(pc.invert(answers["is_verdict"])))
+        verdicts = topic.answers_in(answers.filter(answers["is_verdict"]))
         return _without(rows, parse, shared.repeat_starts(verdicts))
 
-    counts, _ = stored.total_counts(count_triggers)
-    phrases = stored.revisit(counts, send_phrases, MESSAGES)
-    verdicts = phrases.groupBy("shard").applyInArrow(compare, MESSAGES)
-    replies = counts.withColumn("is_verdict", F.lit(False)).union(
+    counts, _ = stored.total_counts(lambda rows: Counts().of(_Parse(rows, layout).hashes))
+    verdicts = shards.consult(stored.revisit(counts, send_phrases, QUESTIONS), topic)
+    both = counts.withColumn("is_verdict", F.lit(False)).union(
         verdicts.withColumn("is_verdict", F.lit(True))
     )
     remaining = F.make_valid_utf8(F.col("kept").cast("string"))
-    return stored.revisit(replies, cut, _RESULT).withColumn("text", remaining)
+    return stored.revisit(both, cut, _RESULT).withColumn("text", remaining)
 
 
 @dataclass(frozen=True)
@@ -101,15 +94,6 @@ class _Layout:
     def trigger(self) -> int:
         return self.length - self.max_lead
 
-    @property
-    def entry(self) -> np.dtype:
-        """A phrase with the opening of its parse suffix, its range of leads and its first holder.
-
-        The closing trigger begins at ``max_lead``. Bytes that no lead covers are zero.
-        """
-        text = ("text", np.uint8, (self.max_lead + self.length,))
-        return np.dtype([text, ("low", np.uint8), ("high", np.uint8), ("holder", "<i8")])
-
 
 class _Parse:
     """The phrases of a block, each known by the position and hash of its closing trigger.
@@ -131,8 +115,13 @@ class _Parse:
         self.low, self.high = low[used].astype(np.uint8), high[used].astype(np.uint8)
         self.holders = rows["doc_id"].fill_null(_LAST_ID).to_numpy()[document[used]]
         triggers = sliding_window_view(self.padded, layout.trigger)[layout.max_lead :]
+        hashes = [_row_hashes(triggers[part]) for part in _in_parts(self.positions)]
         dropped = 64 - layout.hash_bits
-        self.hashes = _row_hashes(triggers[self.positions]) >> dropped << dropped
+        self.hashes = np.concatenate(hashes) >> dropped << dropped
+
+
+def _in_parts(values: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(values, len(values) // _PHRASES_AT_ONCE + 1)
 
 
 def _trigger_positions(data: np.ndarray, layout: _Layout) -> np.ndarray:
@@ -157,54 +146,88 @@ def _row_hashes(matrix: np.ndarray) -> np.ndarray:
     return hashes
 
 
-class _SharedPhrases:
-    """The distinct ``entries`` of a block whose trigger occurs again, sorted by their ``routes``."""
+class _Suffixes(Topic):
+    """Which of the strings that begin in a phrase does a document before ``holder`` have?
 
-    def __init__(self, parse: _Parse, counts: pa.Table):
-        layout = parse.layout
-        totals, _ = unpacked(counts, np.int64)
-        totals = totals[np.unique(parse.hashes, return_inverse=True)[1]]
-
-        # A phrase with a hot trigger becomes one entry for each of its suffixes.
-        is_hot = totals > layout.hot_trigger
-        firsts = batches.offsets_of(np.where(is_hot, parse.high - parse.low + 1, totals > 1))
-        phrase = batches.owners(firsts)
-        is_hot = is_hot[phrase]
-        low = parse.low[phrase] + (np.arange(len(phrase)) - firsts[phrase]).astype(np.uint8)
-        high = np.where(is_hot, low, parse.high[phrase])
-        self._positions = parse.positions[phrase]
-
-        places = np.arange(-layout.max_lead, layout.length)
-        text = sliding_window_view(parse.padded, len(places))[self._positions]
-        text *= places >= -high[:, None].astype(int)
-        text *= places < layout.length - low[:, None].astype(int)
+    A question's ``text`` is the phrase and the opening of the parse suffix after it, with the
+    closing trigger at ``max_lead``. It asks about the leads ``low`` to ``high``, and the answer has
+    a bit for each lead.
+    """
+
+    answer_type = np.dtype("<u4")
+
+    def __init__(self, layout: _Layout):
+        self._layout = layout
+        self._places = np.arange(-layout.max_lead, layout.length)
+        leads = [("low", np.uint8), ("high", np.uint8), ("is_hot", bool)]
+        self.question_type = np.dtype(
+            [("text", np.uint8, self._places.shape), *leads, ("holder", "<i8")]
+        )
+
+    def merge(self, questions: np.ndarray) -> Merged:
+        layout, low, high = self._layout, questions["low"], questions["high"]
+        text = questions["text"] * (self._places >= -high[:, None].astype(int))
+        text *= self._places < layout.length - low[:, None].astype(int)
         examples, kinds = batches.distinct_rows(np.column_stack([text, low, high]))
-        routes = parse.hashes[phrase[examples]]
-        routes[is_hot[examples]] = _row_hashes(text[examples[is_hot[examples]]])
-        order = np.argsort(routes, kind="stable")
-        examples, self.routes = examples[order], routes[order]
-        self._entry_of = np.argsort(order)[kinds]
-
-        holders = np.full(len(examples), _LAST_ID)
-        np.minimum.at(holders, self._entry_of, parse.holders[phrase])
-        self.entries = np.empty(len(examples), layout.entry)
-        self.entries["holder"] = holders
-        for name, values in {"text": text, "low": low, "high": high}.items():
-            self.entries[name] = values[examples]
+        text, is_hot = text[examples], questions["is_hot"][examples]
+        keys = _row_hashes(text[:, layout.max_lead : layout.length])
+        keys[is_hot] = _row_hashes(text[is_hot])
+
+        order = np.argsort(keys, kind="stable")
+        merged, places = questions.take(examples[order]), np.argsort(order)[kinds]
+        merged["text"] = text[order]
+        np.minimum.at(merged["holder"], places, questions["holder"])
         all_leads = (2 << high.astype(np.int64)) - (1 << low.astype(np.int64))
-        self._held_in_block = all_leads * (parse.holders[phrase] > holders[self._entry_of])
+        settled = (all_leads * (questions["holder"] > merged["holder"][places])).astype(np.uint32)
+        return Merged(keys[order], merged, lambda masks: masks[places] | settled)
+
+    def answer(self, questions: np.ndarray) -> np.ndarray:
+        return _held_earlier(questions, self._layout)
+
+
+class _SharedPhrases:
+    """The ``merged`` questions about those phrases of a block whose trigger occurs again."""
+
+    def __init__(self, parse: _Parse, counts: pa.Table):
+        layout, topic = parse.layout, _Suffixes(parse.layout)
+        totals = Counts().of(parse.hashes).spread(Counts().answers_in(counts))
+        texts = sliding_window_view(parse.padded, layout.max_lead + layout.length)
+        self._parts, questions = [], []
+        for chosen in _in_parts(np.flatnonzero(totals > 1)):
+            phrases, positions = np.empty(len(chosen), topic.question_type), parse.positions[chosen]
+            phrases["text"], phrases["holder"] = texts[positions], parse.holders[chosen]
+            phrases["low"], phrases["high"] = parse.low[chosen], parse.high[chosen]
+            phrases["is_hot"] = totals[chosen] > layout.hot_trigger
+            distinct = topic.merge(phrases)
+            split, firsts = _split_hot(distinct.questions)
+            questions.append(split)
+            self._parts.append((positions, distinct.spread, firsts))
+        self.merged = topic.merge(np.concatenate(questions))
 
     def repeat_starts(self, verdicts: np.ndarray) -> np.ndarray:
-        """The sorted positions of repeated strings, given each entry's mask of repeated leads."""
-        masks = verdicts[self._entry_of] | self._held_in_block
-        starts = [self._positions[masks >> lead & 1 == 1] - lead for lead in range(32)]
-        return np.sort(np.concatenate(starts))
+        """The positions of the repeated strings, given the answers."""
+        remaining, starts = self.merged.spread(verdicts), []
+        for positions, spread, firsts in self._parts:
+            own, remaining = np.split(remaining, firsts[-1:])
+            masks = spread(np.bitwise_or.reduceat(own, firsts[:-1]))
+            starts += [positions[masks >> lead & 1 == 1] - lead for lead in range(32)]
+        return np.concatenate(starts)
+
+
+def _split_hot(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A question for each lead of a phrase with a hot trigger, and where each phrase's begin."""
+    firsts = batches.offsets_of(phrases["is_hot"] * (phrases["high"] - phrases["low"]) + 1)
+    phrase = batches.owners(firsts)
+    split = phrases.take(phrase)
+    split["low"] += (np.arange(len(phrase)) - firsts[phrase]).astype(np.uint8)
+    split["high"] = np.where(split["is_hot"], split["low"], split["high"])
+    return split, firsts
 
 
 def _held_earlier(entries: np.ndarray, layout: _Layout) -> np.ndarray:
     """For each entry of a shard, a mask of the leads whose string has an earlier holder."""
     parse_order, common = _parse_suffix_array(entries["text"][:, layout.max_lead :])
-    entries = entries[parse_order]
+    entries = entries.take(parse_order)
     low, high, holders = (np.ascontiguousarray(entries[n]) for n in ("low", "high", "holder"))
     phrases = np.column_stack([entries["text"][:, : layout.length], high])
     examples, phrase_of = batches.distinct_rows(phrases)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from shelfmatch.llm import queries
 from shelfmatch.llm.blocks import BLOCK_BYTES
 from shelfmatch.llm.language_model import Smoothing, score_documents
+from shelfmatch.llm.shards import FAN_OUT
 from tests.llm import plain
 from tests.llm.corpora import frame, odd_documents
 
@@ -24,8 +25,9 @@ def test_scores_equal_the_recursive_formula(spark, corpus, docs):
     assert all(row.held_out == plain.held_out(row.doc_id, 7) for row in rows)
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_other_orders_over_many_blocks(spark, configure, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 999), (3, 6), (4, 999)])
+def test_other_orders_over_many_blocks(spark, configure, order, fan_out):
+    configure(FAN_OUT, fan_out)
     configure(BLOCK_BYTES, 1500)
     docs, smoothing = odd_documents(), Smoothing(0.5, 0.3)
     rows = score_documents(frame(spark, docs), F.col("doc_id") % 3 != 0, order, smoothing)

@@ -5,6 +5,8 @@ import pytest
 from shelfmatch.llm import queries
 from shelfmatch.llm.blocks import BLOCK_BYTES
 from shelfmatch.llm.repeats import remove_repeats
+from shelfmatch.llm.shards import FAN_OUT
+from shelfmatch.settings import ROWS_PER_TASK
 from tests.llm import plain
 from tests.llm.corpora import bag, frame, prose
 
@@ -15,10 +17,13 @@ def test_digests_equal_the_plain_ones(spark, corpus, docs):
 
 
 @pytest.mark.parametrize(
-    ("length", "hot_trigger"), [(50, 20_000), (50, 3), (2, 20_000), (11, 5), (90, 20_000)]
+    ("length", "hot_from", "fan_out"),
+    [(50, 10**6, 99), (50, 3, 99), (50, 30, 3), (2, 10**6, 99), (11, 5, 7), (90, 10**6, 99)],
 )
-def test_highly_repetitive_text_over_many_blocks(spark, configure, length, hot_trigger):
+def test_highly_repetitive_text_over_many_blocks(spark, configure, length, hot_from, fan_out):
     configure(BLOCK_BYTES, 2000)
+    configure(ROWS_PER_TASK, hot_from)
+    configure(FAN_OUT, fan_out)
     chance = random.Random(length)
     sources = [prose(1), prose(2, lang="xb"), "ab" * 200, "\0" * 400, "abcabd" * 70]
 
@@ -30,7 +35,7 @@ def test_highly_repetitive_text_over_many_blocks(spark, configure, length, hot_t
     docs = [(chance.randrange(200), text) for text in texts + texts[:1] * 120]
     found = [
         (r.doc_id, r.n_bytes, sum(s.end - s.start for s in r.spans), len(r.spans), bytes(r.kept))
-        for r in remove_repeats(frame(spark, docs), length, hot_trigger).collect()
+        for r in remove_repeats(frame(spark, docs), length).collect()
     ]
     assert bag(found) == bag(plain.without_repeats(docs, length))
 
@@ -40,4 +45,11 @@ def test_spans_begin_at_fifty_bytes_and_never_cross_documents(spark):
     docs = [(1, text[:50]), (2, text[50:]), (3, f"({text[:49]})"), (4, f"<{text[:50]}>")]
     docs += [(5, text[25:75]), (6, f"é{text}")]
     rows = remove_repeats(frame(spark, docs).coalesce(1)).where("size(spans) > 0").collect()
-    assert [(r.doc_id, r.spans, r.text) for r in rows] == [(4, [(1, 51)], "<>"), (6, [(2, 102)], "é")]
+    found = [(row.doc_id, row.spans, row.text) for row in rows]
+    assert found == [(4, [(1, 51)], "<>"), (6, [(2, 102)], "é")]
+
+
+def test_runs_in_which_every_position_is_a_trigger(spark):
+    docs = [(1, "a" * 60), (2, "a" * 400_000 + "b" + "a" * 400_000), (3, "c" * 300_000)]
+    rows = remove_repeats(frame(spark, docs).coalesce(1)).select("doc_id", "text").collect()
+    assert bag(rows) == bag([docs[0], (2, "b"), docs[2]])
