@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.columns import evaluate_once
@@ -55,19 +57,22 @@ def propose_products(
         )
     )
 
-    own_spelling = F.when(maker_key("manufacturer") == F.col("maker"), F.trim("manufacturer"))
     groups = materialize(
         members.groupBy(_GROUP)
         .agg(
             F.min("listing_id").alias("proposal_id"),
             F.count("*").alias("listing_count"),
-            F.coalesce(F.mode(own_spelling, True), F.initcap("maker")).alias("manufacturer"),
-            F.mode("model", True).alias("model"),
             F.count_distinct("currency", "amount").alias("prices"),
         )
         .where(F.col("prices") >= least_prices)
     )
-    proposals = groups.join(_families(members, groups, confirmed), _GROUP, "left")
+    own_spelling = F.when(maker_key("manufacturer") == F.col("maker"), F.trim("manufacturer"))
+    proposals = (
+        groups.join(_commonest(members, _GROUP, F.col("model"), "model"), _GROUP)
+        .join(_commonest(members, _GROUP, own_spelling, "manufacturer"), _GROUP, "left")
+        .join(_families(members, groups, confirmed), _GROUP, "left")
+        .withColumn("manufacturer", F.coalesce("manufacturer", F.initcap("maker")))
+    )
     return (
         Lookup(proposals)
         .join(members.select("listing_id", *_GROUP), _GROUP)
@@ -75,6 +80,12 @@ def propose_products(
     )
 
 
+def _commonest(rows: DataFrame, by: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Each group's most frequent non-null value. ``mode`` would hold all its values at once."""
+    counted = rows.groupBy(*by, value.alias(name)).count().dropna(subset=name)
+    return counted.groupBy(*by).agg(F.min(F.struct(F.negative("count"), name))[name].alias(name))
+
+
 def _with_maker(listings: DataFrame, matcher: Matcher) -> DataFrame:
     """The listings for which a ``maker`` key can be told, materialised.
 
@@ -113,17 +124,17 @@ def _families(members: DataFrame, groups: DataFrame, confirmed: DataFrame) -> Da
     spelled = F.posexplode(model_codes.spelled_words("title")).alias("place", "spelling")
     explained = split_words(F.concat_ws(" ", "maker", to_words("model")))
     titles = evaluate_once(members, explained=explained).select("*", spelled)
-    words = (
-        evaluate_once(titles.where(~F.col("spelling").rlike(r"\d")), word=normalize("spelling"))
-        .where(~F.array_contains("explained", F.col("word")))
-        .groupBy(*_GROUP, "word")
-        .agg(
-            F.count_distinct("currency", "amount").alias("uses"),
-            F.struct(F.avg("place"), F.mode("spelling", True).alias("spelling")).alias("usual"),
-        )
+    words = evaluate_once(titles.where(~F.col("spelling").rlike(r"\d")), word=normalize("spelling"))
+    words, in_group = words.where(~F.array_contains("explained", F.col("word"))), [*_GROUP, "word"]
+    shared = (
+        words.groupBy(in_group)
+        .agg(F.count_distinct("currency", "amount").alias("uses"), F.avg("place").alias("place"))
+        .join(groups, _GROUP)
+        .where(F.col("uses") > F.col("prices") * FAMILY_SUPPORT)
+        .join(_commonest(words, in_group, F.col("spelling"), "spelling"), in_group)
     )
-    shared = words.join(groups, _GROUP).where(F.col("uses") > F.col("prices") * FAMILY_SUPPORT)
-    family = F.array_join(F.sort_array(F.collect_list("usual"))["spelling"], " ")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "spelling")))
+    family = F.array_join(in_order["spelling"], " ")
     unexplained = Lookup(_stock_words(confirmed)).join(shared, ["word"], "left_anti")
     return unexplained.groupBy(_GROUP).agg(family.alias("family"))
 
