@@ -103,8 +103,11 @@ def _decoded_columns(schema: StructType) -> dict[str, Column]:
         .when(F.isnull("document"), "malformed")
         .when(~reduce(and_, map(has_right_type, schema)), "bad_field")
     )
-    # The values do not come from the VARIANT, which decodes text in the JVM's default charset.
-    record = F.when(F.isnotnull("document"), F.from_json("line_text", schema))
+    # A VARIANT decodes text in the JVM's default charset, so beyond ASCII the line is read again.
+    line, document = F.col("line_text"), F.col("document")
+    is_ascii = (F.octet_length(line) == F.length(line)) & ~line.contains("\\u")
+    read_again = F.when(document.isNotNull(), F.from_json(line, schema))
+    record = F.when(is_ascii, document.try_cast(schema.toNullable())).otherwise(read_again)
     return {"status": status, "record": record}
 
 
