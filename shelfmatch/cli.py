@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from shelfmatch.jobs.match import BadInputError, preview, run_match_job
+from shelfmatch.jobs.match import PREVIEW_PRODUCTS, BadInputError, preview, run_match_job
 from shelfmatch.plans import all_queries
 from shelfmatch.rules import DEFAULT_RULES, TOKEN_RULES, MatchRules
 from shelfmatch.sources.currencies import iso_currencies
@@ -43,8 +43,10 @@ def _match(spark: SparkSession, options: argparse.Namespace) -> None:
         quarantine_path=options.quarantine,
     )
     if options.preview:
-        shown = preview(run.matches).orderBy("product_rank", "similarity", ascending=[True, False])
-        shown.show(options.preview, truncate=False)
+        shown = preview(run.matches, options.preview)
+        ordered = shown.orderBy("product_rank", "similarity", ascending=[True, False])
+        for row in ordered.toLocalIterator():
+            print(f"{row.product_rank}. {row.product_name} [{row.similarity}] {row.title!r}")
     print(run.report)
 
 
@@ -84,7 +86,14 @@ def _parser() -> argparse.ArgumentParser:
     match = commands.add_parser("match", parents=[job], help="match all listing files")
     match.add_argument("--strict", action="store_true", help="fail if any line is bad")
     match.add_argument("--quarantine", help="where bad lines go; by default OUTPUT-quarantine")
-    match.add_argument("--preview", type=int, metavar="ROWS", help="show some of the best matches")
+    match.add_argument(
+        "--preview",
+        type=int,
+        nargs="?",
+        const=PREVIEW_PRODUCTS,
+        metavar="PRODUCTS",
+        help="show the best-matched products, by default %(const)s, with all their listings",
+    )
     match.set_defaults(run=_match)
 
     stream = commands.add_parser("stream", parents=[job], help="add newly arrived listing files")

@@ -63,8 +63,10 @@ def test_a_run_writes_results_quarantine_and_report(spark, paths):
 
 
 def test_a_rerun_replaces_the_result_and_a_failed_one_leaves_it(spark, paths, capsys):
-    assert main(["match", *arguments(paths), "--preview=5"]) == 0
-    assert "3 of 5 listings" in capsys.readouterr().out
+    assert main(["match", *arguments(paths), "--preview=1"]) == 0
+    *shown, report = capsys.readouterr().out.splitlines()
+    assert [line.partition("] ")[2] for line in shown] == [repr(x["title"]) for x in BEST_FIRST]
+    assert "3 of 5 listings" in report
 
     assert main(["match", *arguments(paths), "--similarity-cutoff=6", "--strict"]) == 1
     assert written(paths[2]) == RESULT

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfmatch.functions import distance
 from shelfmatch.functions.containment import containment, token_rule
 from shelfmatch.kernels.containment import containments
-from shelfmatch.kernels.subsequence import common_length, common_subsequence
+from shelfmatch.kernels.subsequence import common_length, common_lengths, common_subsequence
 from shelfmatch.plans.text.queries import lcs_gated
 from shelfmatch.rules import AS_WRITTEN_RULES, DEFAULT_RULES, MatchRules
 from shelfmatch.sources.tables import Tables
@@ -27,6 +27,14 @@ def test_common_length_follows_the_definition(left, right):
     assert common_length(left, right) == brute_force.common_length(left, right)
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.none() | texts, st.none() | texts), max_size=6))
+def test_a_batch_has_the_same_common_lengths_at_every_word_size(pairs):
+    pairs += [("a" * size, ("ab" * size)[:size]) for size in (8, 9, 16, 17, 32, 33, 64, 65)]
+    found = common_lengths(*(pa.array(side, pa.string()) for side in zip(*pairs))).to_pylist()
+    assert found == [None if None in pair else brute_force.common_length(*pair) for pair in pairs]
+
+
 @given(texts, texts, st.sampled_from([1, 50, 10_000]))
 def test_a_subsequence_is_common_and_longest_however_often_it_is_halved(left, right, trace_bits):
     common = common_subsequence(left, right, trace_bits)
