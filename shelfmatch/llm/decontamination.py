@@ -1,8 +1,8 @@
 """Finding and removing benchmark passages in training text, with DataFrame functions only.
 
-The benchmark's word windows form a hash table that is broadcast if its measured size allows; a
-larger one is joined by a salted shuffle. Every window of every document probes it by hash, and
-each hit is verified word by word. Only hits are shuffled.
+The hashes of the benchmark's word windows form a set that is broadcast if its measured size allows;
+a larger one is joined by a salted shuffle. Every window of every document probes that set. The few
+that hit are verified word by word against the benchmark, and only they are shuffled.
 """
 
 from __future__ import annotations
@@ -76,12 +76,13 @@ class Contamination:
 def _overlaps(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """The sorted ``hit_words`` and ``item_ids`` of each document that has any."""
     known = Lookup(_benchmark_windows(benchmark, window))
-    widths = [row[0] for row in known.rows.select(F.size("item_words")).distinct().collect()]
+    hash_set = Lookup(known.rows.select(F.xxhash64("window").alias("hash")))
+    widths = [row[0] for row in known.rows.select(F.size("window")).distinct().collect()]
     scanned = rows.select(*KEY, _words(F.col("text")).alias("words")).withColumn(
         "width", F.explode(F.lit(sorted(widths) or [window]))
     )
     probes = _windows(scanned, *KEY).withColumn("hash", F.xxhash64("window"))
-    hits = known.join(probes, ["hash"]).where(_same_words("window", "item_words"))
+    hits = known.join(hash_set.join(probes, ["hash"], "left_semi"), ["window"])
     covered = F.sequence("start", F.col("start") + F.size("window") - 1)
     return hits.groupBy(*KEY).agg(
         _sorted_union(covered).alias("hit_words"), _sorted_union("item_ids").alias("item_ids")
@@ -93,9 +94,8 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     width = F.greatest(F.least(F.size("words"), F.lit(window)), F.lit(1))
     return (
         _windows(items.withColumn("width", width), "item_id")
-        .groupBy(F.col("window").alias("item_words"))
+        .groupBy("window")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        .withColumn("hash", F.xxhash64("item_words"))
     )
 
 
@@ -112,10 +112,5 @@ def _windows(frame: DataFrame, *carried: str) -> DataFrame:
     return starts.select(*carried, "start", window.alias("window"))
 
 
-def _same_words(left: str, right: str) -> Column:
-    # A plain equality would join the key, and every probe would then copy and hash its words again.
-    return F.array_contains(F.array(left), F.col(right))
-
-
 def _sorted_union(arrays: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))

@@ -1,8 +1,10 @@
 import duckdb
+import pytest
 
 from shelfmatch.llm import queries
 from shelfmatch.llm.decontamination import Contamination
 from shelfmatch.llm.sql import DECONTAMINATION_SQL
+from shelfmatch.settings import BROADCAST_BYTES
 from tests.llm import plain
 from tests.llm.corpora import BENCHMARK, bag, frame, odd_documents, prose, read
 
@@ -24,7 +26,10 @@ def test_the_report_equals_its_statement(spark, corpus):
     assert bag(queries.decontamination(spark, corpus).collect()) == bag(expected)
 
 
-def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, odd_corpus, as_if_large):
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("limit", [0, 2000], ids=["nothing fits", "only the hashes fit"])
+def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, odd_corpus, configure, limit):
+    configure(BROADCAST_BYTES, limit)
     expected = plain.contamination(odd_documents(), BENCHMARK)
     assert bag(queries.decontamination(spark, odd_corpus).collect()) == bag(expected)
 
