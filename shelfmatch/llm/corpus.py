@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmatch.operators.sampling import simple_sample
 from shelfmatch.operators.skew import spread_if_small
 
 # The columns that identify a document, even where ids are null or repeated.
@@ -68,13 +69,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     Ids are drawn by their hash. Null labels and ids with conflicting labels are left out. The
     bound is what allows the labels to be broadcast, so that no text is shuffled.
     """
-    chosen = (
+    clear = (
         labels.where(F.col("doc_id").isNotNull())
         .groupBy("doc_id")
         .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
         .where(F.col("label") == F.col("highest"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    chosen = simple_sample(clear.drop("highest"), ["doc_id"], max_rows, clear.count())
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
