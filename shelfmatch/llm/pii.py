@@ -229,7 +229,8 @@ def _bootstrap(mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, Dat
     scored = edges.withColumn("confidence", F.lit(0.0))
     for _ in range(settings.iterations):
         belief = F.coalesce("fixed", "confidence", F.lit(0.0))
-        patterns = (
+        # Apart from their aggregation, Spark can split the join on a very frequent pattern.
+        patterns = materialize(
             scored.groupBy("pattern")
             .agg(
                 (_exact_sum(belief) / (F.count("*") + 1)).alias("confidence"),
