@@ -67,7 +67,8 @@ def near_duplicate_groups(
     other. The component is null only where all its ids are.
     """
     members, leaders = _groups(docs, shingle_words, max_distance)
-    return salted_join(members, leaders, ["root"]).select(
+    # Spark splits a large group's join only if neither side comes straight from an aggregation.
+    return salted_join(members, materialize(leaders), ["root"]).select(
         "doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
     )
 
