@@ -97,12 +97,13 @@ def close_fingerprints(
     keys = F.arrow_udf(_golay_keys, "array<long>")("fingerprint")
     distinct = fingerprints.select("fingerprint").distinct()
     entries = distinct.select("fingerprint", F.explode_outer(keys).alias("key"))
-    shared_keys = entries.groupBy("key").count().where(F.col("count") > 1)
-    shared = materialize(entries.join(shared_keys, "key"))
+    size = F.col("row_count")
+    buckets = materialize(entries.groupBy("key").count().toDF("key", "row_count").where(size > 1))
+    shared = materialize(salted_join(entries, buckets, ["key"], key_counts=buckets))
 
-    few = shared.where(F.col("count") <= max_bucket).select("key", "fingerprint")
+    few = shared.where(size <= max_bucket).select("key", "fingerprint")
     pairs = few.toDF("key", "left").join(few.toDF("key", "right"), "key").where("left < right")
-    crowded = shared.where(F.col("count") > max_bucket).select("fingerprint").distinct()
+    crowded = shared.where(size > max_bucket).select("fingerprint").distinct()
     return (
         pairs.select("left", "right")
         .union(_links_through_midpoints(crowded))
