@@ -6,7 +6,8 @@ give every piece that ends there, and each relaxes the best score of that positi
 For a unigram model the scores are log-probabilities, and the best path is the encoding. A BPE
 model's scores are merge ranks, whose sum means nothing. There a piece may follow another only if
 merging their characters gives back the two; just one path obeys this at every step, and it is the
-BPE encoding (Berglund and van der Merwe 2023). Both kinds get the ids that SentencePiece gives.
+BPE encoding (Berglund and van der Merwe 2023). Both kinds get the ids that SentencePiece gives,
+except that user-defined symbols get no precedence and unigram ties may be rounded otherwise.
 """
 
 from __future__ import annotations

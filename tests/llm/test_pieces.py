@@ -1,3 +1,6 @@
+import math
+import struct
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -5,8 +8,8 @@ from sentencepiece import SentencePieceProcessor
 
 from shelfmatch.llm import queries
 from shelfmatch.llm.corpus import tokenizer_file
-from shelfmatch.llm.pieces import Encoder, Vocabulary, decode_documents
-from tests.llm.corpora import bag
+from shelfmatch.llm.pieces import Encoder, Vocabulary, decode_documents, encode_documents
+from tests.llm.corpora import bag, frame, odd_documents
 
 # A made-up unigram model: log-probabilities of which no two sums are equal.
 SCORES = {"a": -1.1, "b": -1.53, "c": -2.007, "ab": -2.4001, "bc": -2.90002, "abca": -5.300003}
@@ -56,6 +59,24 @@ def test_a_unigram_model_gets_its_likeliest_segmentation(text):
     assert sum(map(SCORES.get, path)) == pytest.approx(best(text))
 
 
+def test_a_unigram_model_gets_the_librarys_ids(spark, library, tmp_path):
+    def message(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return message(1, message(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind))
+
+    # A model file with the supplied pieces under made-up log-probabilities, and no byte pieces.
+    pieces = [piece(library.id_to_piece(n), -math.log(n + 0.3), 1) for n in range(259, 32000)]
+    path = tmp_path / "unigram.model"
+    path.write_bytes(b"".join([piece("<unk>", 0, 2), *pieces]))
+    unigram = SentencePieceProcessor(model_file=str(path))
+
+    docs = [(n, text) for n, text in odd_documents() if text and len(text) < 2000]
+    rows = encode_documents(frame(spark, docs), str(path)).collect()
+    assert [row.ids for row in rows] == [unigram.encode(text) for _, text in docs]
+
+
 def test_without_byte_pieces_a_run_of_unknown_characters_is_one_piece():
     encoder = Encoder(Vocabulary({"a": (1, -0.5)}, unknown_id=0))
     assert encoder.encode(["a??a?", "", "?a"]).to_pylist() == [[1, 0, 1, 0], [], [0, 1]]
