@@ -6,7 +6,6 @@ dictionary and gets the language that needs the fewest bytes, unless the runner-
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 
 import numpy as np
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 
 from shelfmatch.llm import batches
 from shelfmatch.llm.corpus import text_or_empty
-from shelfmatch.sources.workspace import materialize_and_measure
+from shelfmatch.sources.local import small_frame
+from shelfmatch.sources.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -49,22 +49,29 @@ def fit_dictionaries(
         .where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
         .withColumn("lot", F.xxhash64("text"))
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    ranked = labelled.select("lang", "lot").distinct().withColumn("place", place)
-    drawn, size = materialize_and_measure(ranked.where(F.col("place") <= passages), n=F.count("*"))
-    if size.n * passage_chars > _MOST_SAMPLE_CHARS:
-        raise ValueError(f"{size.n} sample passages are too many; take fewer for each language")
-
+    lots = materialize(labelled.select("lang", "lot").distinct())
+    most_languages = _MOST_SAMPLE_CHARS // (passages * passage_chars)
+    commonest_first = lots.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = commonest_first.take(most_languages + 1)
+    if len(sizes) > most_languages:
+        raise ValueError("there are too many languages for so many passages of each")
+
+    # Thinning leaves the task that ranks a language about twice the texts that it needs.
+    is_early = F.col("lot") / 2.0**64 + 0.5 <= (2 * passages + 20) / F.col("count")
+    sized = small_frame(docs.sparkSession, sizes, "lang string, count long")
+    drawn = (
+        lots.join(F.broadcast(sized), "lang")
+        .where(is_early)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
+        .where(F.col("place") <= passages)
+    )
     slack = F.greatest(F.length("text") - passage_chars, F.lit(0))
     passage = F.substring("text", (F.pmod("lot", slack + 1) + 1).cast("int"), passage_chars)
     sample = labelled.join(F.broadcast(drawn), ["lang", "lot"]).select("lang", "place", passage)
-    by_language = defaultdict(list)
+    by_language = {lang: [] for lang, _ in sizes}
     for lang, _, text in sorted(sample.distinct().collect()):
         by_language[lang].append(text)
-    sizes = docs.groupBy(F.col("lang").cast("string").alias("lang")).count()
-    sizes = dict(sizes.where(F.col("lang").isin(*by_language)).collect())
-    commonest_first = sorted(by_language, key=lambda lang: -sizes[lang])
-    return {lang: b" ".join(_folded(pa.array(by_language[lang]))) for lang in commonest_first}
+    return {lang: b" ".join(_folded(pa.array(texts))) for lang, texts in by_language.items()}
 
 
 def identify_language(
