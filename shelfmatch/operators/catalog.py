@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.operators.blocking import MakerIndex, count_spellings, substring_blocks
-from shelfmatch.operators.records import SCORED_FIELDS, is_usable_product, prepare_products
+from shelfmatch.operators.records import (
+    SCORED_FIELDS,
+    TIE_ORDER,
+    is_usable_product,
+    prepare_products,
+)
 from shelfmatch.operators.skew import Lookup
 from shelfmatch.rules import DOCUMENTED, MatchRules
 
@@ -19,6 +24,7 @@ class Catalog:
     Records that agree in ``SCORED_FIELDS`` form one *entry*: the record that wins their ties,
     with their number in ``copies``. However often a product was entered, it is scored once.
     With ``merge_copies=False`` every record is its own entry, for reports that list each pair.
+    An entry's ``tie_rank`` is a number that rises in ``TIE_ORDER``.
     """
 
     def __init__(self, products: DataFrame, merge_copies: bool = True):
@@ -34,7 +40,8 @@ class Catalog:
             )
         else:
             records = self.products.withColumn("copies", F.lit(1).cast("bigint"))
-        self.entries = Lookup(prepare_products(records, "copies"))
+        ranked = records.orderBy(*TIE_ORDER).withColumn("tie_rank", F.monotonically_increasing_id())
+        self.entries = Lookup(prepare_products(ranked, "copies", "tie_rank"))
         self._maker_indexes: dict[MatchRules, MakerIndex] = {}
 
     def with_entries(self, entries: DataFrame) -> Catalog:

@@ -27,6 +27,9 @@ from shelfmatch.settings import DIRECT_GROUP_SIZE, PAIRS_WORTH_AN_INDEX
 # Scoring a pair in full takes about as long as the cheap tests of this many pairs.
 _COST_OF_FULL_SCORE = 25
 
+# Every tie rank is below this, so one number holds a similarity's halves and the rank.
+_TIE_RANKS = 2**56
+
 
 def match_listings(
     listings: DataFrame, products: DataFrame, *columns: str, rules: MatchRules = DEFAULT_RULES
@@ -128,7 +131,19 @@ class Matcher:
 
         It holds the listing's ``columns``, ``product_id``, ``product_name`` and ``similarity``.
         """
-        return keep_best(self.contenders(), *columns)
+        entries = self.catalog.entries
+        if not entries.is_small:
+            # Sorting the pairs by name costs less than another shuffle to look the winner up.
+            return keep_best(self.contenders(), *columns)
+        halves = (F.col("similarity") * 2).cast("bigint")
+        first = F.min(F.col("tie_rank") - halves * _TIE_RANKS)
+        winners = (
+            self.contenders()
+            .groupBy("listing_id", *columns)
+            .agg(F.pmod(first, _TIE_RANKS).alias("tie_rank"), F.max("similarity").alias("best"))
+        )
+        match = "product_id", "product.product_name", F.col("best").alias("similarity")
+        return entries.join(winners, ["tie_rank"]).select("listing_id", *columns, *match)
 
     def unmatched(self) -> DataFrame:
         """The listings, usable or not, that get no product."""

@@ -123,5 +123,5 @@ def test_the_plan_reads_three_columns_joins_on_keys_and_scores_once(spark, small
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<listing_id:bigint,title:string,manufacturer:string>" in plan
     assert "PushedFilters: [IsNotNull(title), IsNotNull(manufacturer)]" in plan
-    assert "Cartesian" not in plan and "NestedLoop" not in plan
+    assert not any(node in plan for node in ("Cartesian", "NestedLoop", "SortAggregate"))
     assert plan.count(") ArrowEvalPython") == 1
