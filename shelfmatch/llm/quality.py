@@ -3,6 +3,9 @@
 Unigrams and bigrams are hashed into a fixed number of buckets. One multinomial over the buckets
 is fitted to the trusted documents and one to the whole corpus (Xie et al. 2023). A text's score
 is its log-likelihood ratio divided by its number of n-grams.
+
+A text with very many copies would make its own n-grams typical of the raw corpus and so be
+rejected, however clean. Such copies, exact or near, therefore share a limited weight in the counts.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfmatch.llm import batches
 from shelfmatch.llm.batches import IN_WORD, Words
 from shelfmatch.llm.corpus import labelled_sample, text_or_empty
+from shelfmatch.sources.workspace import materialize_and_measure
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -29,6 +33,12 @@ _TOKEN_CLASSES = IN_WORD * np.array(
 )
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
+# Near copies are recognised by sharing one of this many MinHash values of their 4-token shingles.
+_MIN_HASHES = 3
+
+# Weights are whole multiples of one over this, so that sums do not depend on their order.
+_FULL_WEIGHT = 4096
+
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "score double"
@@ -47,35 +57,71 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, raw: DataFrame, buckets: int = 10_000, threshold: float = -0.25
+        cls,
+        trusted: DataFrame,
+        raw: DataFrame,
+        buckets: int = 10_000,
+        threshold: float = -0.25,
+        copy_share: float = 0.002,
     ) -> QualityModel:
         """Count the n-grams of every ``text`` of both frames, with add-one smoothing.
 
-        If either holds no token there is nothing to compare, and every text scores zero.
+        A group of copies weighs as ``copy_share`` of the corpus at most, and as one text at least.
+        If either frame holds no token there is nothing to compare, and every text scores zero.
         """
         texts = trusted.select(text_or_empty(), F.lit(0)).union(
             raw.select(text_or_empty(), F.lit(1))
         )
+        lowered = _copy_weights(raw, copy_share)
+
+        def weights_of(tokens: _Tokens) -> np.ndarray:
+            found = [map(lowered.get, keys) for keys in tokens.min_hashes().to_pylist()]
+            return np.array([min(filter(None, own), default=_FULL_WEIGHT) for own in found])
 
         def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(2 * buckets, np.int64)
+            counts = np.zeros(2 * buckets)
             for part in parts:
                 for rows in batches.slices(part["text"]):
-                    bucket, owner = _hashed_ngrams(part["text"][rows], buckets)
-                    side = part["side"][rows].to_numpy()[owner]
-                    counts += np.bincount(side * buckets + bucket, minlength=2 * buckets)
+                    tokens = _Tokens(part["text"][rows])
+                    bucket, owner = tokens.ngrams(buckets)
+                    cell = part["side"][rows].to_numpy()[owner] * buckets + bucket
+                    counts += np.bincount(cell, weights_of(tokens)[owner], 2 * buckets)
             cells = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": cells, "n": counts[cells]})
+            yield pa.record_batch({"cell": cells, "n": counts[cells].astype(np.int64)})
 
         counted = texts.toDF("text", "side").mapInArrow(count, "cell long, n long")
         counts = np.zeros((2, buckets))
         for cell, total in counted.groupBy("cell").sum("n").collect():
-            counts.flat[cell] = total
+            counts.flat[cell] = total / _FULL_WEIGHT
         totals = counts.sum(axis=1, keepdims=True)
         target, background = np.log((counts + 1) / (totals + buckets))
         return cls(target - background if totals.all() else np.zeros(buckets), threshold)
 
 
+def _copy_weights(docs: DataFrame, share: float) -> dict[int, int]:
+    """The weight of the texts with each MinHash value that more than ``share`` of all bytes have.
+
+    There cannot be more than ``_MIN_HASHES / share`` such values.
+    """
+
+    def min_hashes(texts: pa.Array) -> pa.Array:
+        return _Tokens(texts).min_hashes()
+
+    keys = batches.text_function(lambda: min_hashes, "array<long>")
+    text, size = text_or_empty(), F.col("size")
+    groups, total = materialize_and_measure(
+        docs.select(F.octet_length(text).alias("size"), keys(text).alias("keys"))
+        .select(size, F.explode_outer("keys").alias("key"))
+        .groupBy("key")
+        .agg(F.count("key").alias("copies"), F.sum(size).alias("size")),
+        size=F.coalesce(F.sum(size), F.lit(0)),
+    )
+    allowed = share * total.size / _MIN_HASHES
+    weight = F.ceil(_FULL_WEIGHT * F.greatest(allowed / size, 1 / F.col("copies")))
+    heavy = groups.where((size > allowed) & (F.col("copies") > 1))
+    return dict(heavy.select("key", weight).collect())
+
+
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """The texts whose ``quality`` label is 1, for at most ``max_rows`` ids."""
     return labelled_sample(docs, labels, "quality", max_rows).where("label = 1").select("text")
@@ -123,7 +169,7 @@ def _measures(model: QualityModel) -> Column:
         data, offsets = batches.flat_bytes(texts)
         words = Words.of(texts)
         no_word_character = ~IN_WORD[data] | (data >> 6 == 0b10)
-        bucket, owner = _hashed_ngrams(texts, len(log_ratios))
+        bucket, owner = _Tokens(texts).ngrams(len(log_ratios))
         ngrams = np.bincount(owner, minlength=len(texts))
         return batches.struct_array(
             n_words=np.diff(words.offsets),
@@ -137,18 +183,33 @@ def _measures(model: QualityModel) -> Column:
     return batches.text_function(lambda: measure, _MEASURES)(text_or_empty())
 
 
-def _hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every unigram and bigram, and the number of its text.
+class _Tokens:
+    """The hashed tokens of some texts in a row."""
 
-    All bigrams of a token with itself share a bucket, so that stuttering shows whatever the word.
-    """
-    tokens = Words.of(texts, _TOKEN_CLASSES)
-    unigrams, owner = tokens.hashes()[tokens.ids], batches.owners(tokens.offsets)
-    first, second = unigrams[:-1], unigrams[1:]
-    bigrams = batches.chain_hash(first, second) * (first != second)
-    within = owner[:-1] == owner[1:]
-    hashes = np.concatenate([unigrams, bigrams[within]])
-    return (hashes % np.uint64(buckets)).astype(np.int64), np.append(owner, owner[1:][within])
+    def __init__(self, texts: pa.Array):
+        tokens = Words.of(texts, _TOKEN_CLASSES)
+        self._offsets, self._owner = tokens.offsets, batches.owners(tokens.offsets)
+        self._unigrams = tokens.hashes()[tokens.ids]
+        self._bigrams = batches.chain_hash(self._unigrams[:-1], self._unigrams[1:])
+
+    def ngrams(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket of every unigram and bigram, and the number of its text.
+
+        All bigrams of a token with itself share a bucket, so that any stuttering shows.
+        """
+        unigrams, owner = self._unigrams, self._owner
+        bigrams, within = self._bigrams * (unigrams[:-1] != unigrams[1:]), owner[:-1] == owner[1:]
+        hashes = np.concatenate([unigrams, bigrams[within]])
+        return (hashes % np.uint64(buckets)).astype(np.int64), np.append(owner, owner[1:][within])
+
+    def min_hashes(self) -> pa.ListArray:
+        """The MinHash values of each text; none if it has fewer than four tokens."""
+        within = self._owner[:-3] == self._owner[3:]
+        shingles = batches.chain_hash(self._bigrams[:-2], self._bigrams[2:])[within].view(np.int64)
+        sizes = np.maximum(np.diff(self._offsets) - 3, 0)
+        firsts = batches.offsets_of(sizes[sizes > 0])[:-1]
+        least = [np.minimum.reduceat(shingles << 12 * n, firsts) for n in range(_MIN_HASHES)]
+        return batches.list_array(batches.offsets_of(sizes > 0) * _MIN_HASHES, np.ravel(least, "F"))
 
 
 def _repeated_lines(text: bytes) -> int:

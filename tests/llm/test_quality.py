@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 
@@ -27,6 +29,20 @@ def test_the_ratio_rejects_junk_that_passes_the_base_rules(spark):
     assert bag(keep_good_documents(everything, model).collect()) == bag(clean)
 
 
+@pytest.mark.parametrize("edits", [0, 4])
+def test_a_clean_text_stays_although_its_copies_are_a_third_of_the_corpus(spark, edits):
+    def copy(seed):
+        words, chance = prose("popular", 300).split(), random.Random(seed)
+        for word in prose(-seed, edits).split():
+            words[chance.randrange(len(words))] = word
+        return " ".join(words)
+
+    clean = [(n, prose(n, 300) if n < 600 else copy(n)) for n in range(900)]
+    everything = frame(spark, [*clean, (1000, " | ".join(prose("table").split()))])
+    model = QualityModel.fit(frame(spark, clean[:300]), everything)
+    assert bag(keep_good_documents(everything, model).collect()) == bag(clean)
+
+
 def test_the_score_is_a_mean_and_a_tie_with_the_threshold_is_kept(spark):
     texts = frame(spark, [(1, prose(1, 30)), (2, prose(2, 3000))])
     for threshold, kept in [(-0.5, True), (-0.499, False)]:
