@@ -19,7 +19,9 @@ from pyspark.sql import Column
 
 from shelfmatch.llm import batches
 
-_HIT = "term:string,edits:int,weight:double,start:int,end:int,before:string,after:string"
+_HIT = (
+    "term:string,edits:int,weight:double,start:int,end:int,word:string,before:string,after:string"
+)
 
 _DEAD, _INITIAL = 0, 1
 _UNKNOWN = -1
@@ -42,7 +44,7 @@ def find_terms(text: Column, lexicon: Iterable[Term], context_chars: int = 60) -
 
     A word is a run of letters and digits, read in lower case. Its hit names the nearest ``term``
     (the first by name on a tie), the ``edits``, the ``weight``, its ``start`` and ``end`` in code
-    points, and the lower-cased text ``before`` and ``after`` it.
+    points, and in lower case the ``word`` and the text ``before`` and ``after`` it.
     """
     lexicon = list(lexicon)
     max_edits = {entry.term: entry.max_edits for entry in lexicon}
@@ -64,6 +66,7 @@ def find_terms(text: Column, lexicon: Iterable[Term], context_chars: int = 60) -
                 weight=pa.array([weights[t][n > 0] for t, n in zip(terms, edits)], pa.float64()),
                 start=(starts - opening).astype(np.int32),
                 end=(ends - opening).astype(np.int32),
+                word=_substrings(joined, starts, ends),
                 before=_substrings(joined, np.maximum(starts - context_chars, opening), starts),
                 after=_substrings(joined, ends, np.minimum(ends + context_chars, close)),
             )

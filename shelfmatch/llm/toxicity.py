@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.llm.corpus import labelled_sample, text_or_empty
 from shelfmatch.llm.lexicon import Term, distinct_words, find_terms
-from shelfmatch.sources.workspace import materialize_and_measure
+from shelfmatch.sources.workspace import materialize, materialize_and_measure
 
 # English, German, French and Spanish words that report or discuss speech, and that address someone.
 _REPORTING = (
@@ -41,9 +41,10 @@ def score_toxicity(docs: DataFrame, lexicon: Iterable[Term]) -> DataFrame:
     A term's weight is the chance that it makes a text toxic. A hit's ``strength`` is that weight,
     lowered if the surrounding window shows that it is quoted or reported rather than addressed to
     someone. The score is the chance that at least one hit is abuse; equal hits count once. A text
-    without hits, null or empty too, scores 0.
+    without hits, null or empty too, scores 0. A term of weight 0 is an ordinary word that is
+    thereby kept from being read as a misspelling.
     """
-    found = find_terms(text_or_empty(), lexicon)
+    found = F.filter(find_terms(text_or_empty(), lexicon), lambda hit: hit.weight > 0)
 
     def weighed(hit: Column) -> Column:
         strength = hit.weight * _context_factor(hit.before, hit.after)
@@ -79,8 +80,8 @@ def learn_lexicon(
     A word's weight is the share of toxic texts among those that hold it, times the chance that
     this is no coincidence. The ``max_terms`` heaviest from ``min_weight`` on are kept, less those
     that merely accompany one heavier word, as the other words of a much copied insult do.
-    Misspellings count unless the labels show that a term's neighbours are ordinary words. Copies
-    of a text count once. Without both toxic and clean documents the lexicon is empty.
+    Up to as many ordinary words near a term are added with weight 0. Copies of a text count once.
+    Without both toxic and clean documents the lexicon is empty.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     texts, total = materialize_and_measure(
@@ -93,7 +94,7 @@ def learn_lexicon(
     weighed = _weighed_words(texts, total.toxic / total.rows).where(F.col("weight") >= min_weight)
     heaviest = weighed.orderBy(F.desc("weight"), "word").limit(max_terms).collect()
     terms = [Term(word, weight) for word, weight in heaviest if word]
-    return _weighed_alone(texts, _without_bystanders(texts, terms))
+    return _weighed_alone(texts, _without_bystanders(texts, terms), max_terms)
 
 
 def _weighed_words(texts: DataFrame, base_rate: float) -> DataFrame:
@@ -135,33 +136,49 @@ def _edits_for(word: str) -> int:
     return 0 if len(word) < 4 else 1 if len(word) < 9 else 2
 
 
-def _weighed_alone(texts: DataFrame, terms: list[Term]) -> list[Term]:
+def _weighed_alone(texts: DataFrame, terms: list[Term], max_words: int) -> list[Term]:
     """Revise the weights of terms and misspellings by the texts with no other exact term.
 
-    Only those show what one is worth by itself. The weight so far counts as one such text.
+    Only those show what one is worth by itself; the weight so far counts as one such text. A near
+    word that several clean texts hold is ordinary, and the rarer it is, the more it counts against
+    the term's misspellings, since it suggests further ordinary words that were not seen.
     """
     terms = [term._replace(max_edits=_edits_for(term.term)) for term in terms]
-    exact = F.array_distinct(F.filter("hits", lambda hit: hit.edits == 0).term)
-    is_exact = F.size(exact) == 1
-    alone = F.when(is_exact, exact).when(F.size(exact) == 0, F.array_distinct("hits.term"))
-    counted = (
-        texts.select("toxic", find_terms(texts.text, terms, context_chars=0).alias("hits"))
-        .select("toxic", is_exact.alias("is_exact"), F.explode(alone).alias("term"))
-        .groupBy("term", "is_exact")
-        .agg(F.count_if("toxic"), F.count("*"))
+    spellings = materialize(_spellings_alone(texts, terms))
+    is_exact, total = F.col("word") == F.col("term"), F.col("total")
+    mostly_clean = spellings.where(~is_exact & (total > 1) & (2 * F.col("toxic") < total))
+    commonest = mostly_clean.orderBy(total.desc(), "word").limit(max_words)
+    evidence = spellings.join(commonest.select("word"), "word", "left_anti").unionByName(
+        commonest.withColumns({"toxic": F.lit(0), "total": (1 / total).cast("decimal(9,6)")})
     )
-    seen = {row[:2]: row[2:] for row in counted.collect()}
+    counted = evidence.groupBy("term", is_exact).sum("toxic", "total").collect()
+    seen = {(term, exactly): (toxic, float(n)) for term, exactly, toxic, n in counted}
 
     def revised(term: Term, exactly: bool, prior: float) -> float:
-        toxic, total = seen.get((term.term, exactly), (0, 0))
-        return (toxic + prior) / (total + 1)
+        toxic_texts, all_texts = seen.get((term.term, exactly), (0, 0))
+        return (toxic_texts + prior) / (all_texts + 1)
 
-    weighed = []
+    weighed = {}
     for term in terms:
         weight, prior = revised(term, True, term.weight), _MISSPELLING_PRIOR * term.weight
         misspelled = min(revised(term, False, prior), weight)
         if misspelled >= _LEAST_MISSPELLED_WEIGHT:
-            weighed.append(Term(term.term, weight, term.max_edits, misspelled))
+            weighed[term.term] = Term(term.term, weight, term.max_edits, misspelled)
         else:
-            weighed.append(Term(term.term, weight))
-    return weighed
+            weighed[term.term] = Term(term.term, weight)
+    ordinary = [Term(row.word, 0.0) for row in commonest.collect() if weighed[row.term].max_edits]
+    return [*weighed.values(), *ordinary]
+
+
+def _spellings_alone(texts: DataFrame, terms: list[Term]) -> DataFrame:
+    """How many texts without another exact term hold each ``word`` for a ``term``."""
+    exact = F.filter("hits", lambda hit: hit.edits == 0)
+    exact_terms = F.size(F.array_distinct(exact.term))
+    alone = F.when(exact_terms == 1, exact).when(exact_terms == 0, F.col("hits"))
+    spelled = F.array_distinct(F.transform(alone, lambda hit: F.struct(hit.term, hit.word)))
+    return (
+        texts.select("toxic", find_terms(texts.text, terms, context_chars=0).alias("hits"))
+        .select("toxic", F.inline(spelled))
+        .groupBy("term", "word")
+        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("total"))
+    )

@@ -67,8 +67,8 @@ def test_the_lexicon_is_learned_from_labels(spark):
     lexicon = learn_lexicon(
         frame(spark, list(enumerate(texts))), spark.createDataFrame(labels, ["doc_id", "toxic"])
     )
-    found = scores(spark, ["nitwit", "twerp", "nitwitt", "twerk", "bystander", prose(999)], lexicon)
-    assert [score >= 0.3 for score in found] == [True, True, True, False, False, False]
+    assert min(scores(spark, ["nitwit", "twerp", "nitwitt", "tw3rp"], lexicon)) >= 0.3
+    assert scores(spark, ["twerk", "bystander", prose(999)], lexicon) == [0, 0, 0]
 
 
 def test_every_row_gets_a_score(spark, corpus, docs):
