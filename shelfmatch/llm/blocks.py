@@ -32,10 +32,8 @@ class Blocks:
         self._block_bytes = block_bytes = BLOCK_BYTES.value(self._spark)
 
         def store(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in parts:
-                for chosen in batches.slices(part["text"], block_bytes):
-                    block = part[chosen]
-                    yield pa.record_batch({"size": [block.nbytes], "rows": [_compressed(block)]})
+            for block in _regrouped(parts, block_bytes):
+                yield pa.record_batch({"size": [block.nbytes], "rows": [_compressed(block)]})
 
         stored = rows.mapInArrow(store, "size long, rows binary")
         numbered = stored.withColumn("block", F.monotonically_increasing_id())
@@ -77,6 +75,17 @@ class Blocks:
         return blocks.cogroup(answers.groupBy("asker")).applyInArrow(visit, schema)
 
 
+def _regrouped(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches with about ``size`` bytes of text, however they arrive."""
+    rest = []
+    for part in filter(len, parts):
+        rows = pa.concat_batches([*rest, part]) if rest else part
+        *full, last = (rows[chosen] for chosen in batches.slices(rows["text"], size))
+        yield from full
+        rest = [last]
+    yield from rest
+
+
 def _compressed(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as writer:
