@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the
 tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they
-were given, extra ones included. An empty input gives an empty output.
+were given, extra ones included. An empty input gives an empty output. Unless the session sets the
+size of Arrow batches, the stages that run Python lower it.
 """
 
 from __future__ import annotations
@@ -21,15 +22,25 @@ from shelfmatch.llm.queries import PIECE_MODEL_FILE
 from shelfmatch.llm.simhash import drop_near_duplicates
 from shelfmatch.sources.workspace import new_folder
 
+# By default a batch for Python holds up to 64 MB of text, in several copies outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2_000_000
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, short, repetitive or unlike the well-labelled ones."""
+    _limit_batches(spark)
     trusted = trusted_documents(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
     return keep_good_documents(docs, QualityModel.fit(trusted, docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the smallest id, from each group of near duplicates or repeated rows."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -45,6 +56,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, piece ``ids`` (none for a null text) and ``round_trip``."""
+    _limit_batches(spark)
     return encode_documents(docs, tokenizer_file(PIECE_MODEL_FILE))
 
 
