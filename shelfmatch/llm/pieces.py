@@ -16,7 +16,7 @@ import math
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -37,7 +37,7 @@ _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
 # How many encoded stretches, and how many verdicts on pairs of pieces, a task remembers.
-_REMEMBERED = 250_000
+_REMEMBERED = 500_000
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
@@ -120,6 +120,7 @@ class Encoder:
         self._alphabet = {piece for piece in self._scores if len(piece) == 1}
         self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart) if vocabulary.is_bpe else None
         self._known: dict[bytes, bytes] = {}
+        self._packed_piece = cache(self._pack_piece)
 
         self._automaton = ahocorasick.Automaton()
         self._may_cut = np.ones((256, 256), bool)
@@ -158,20 +159,22 @@ class Encoder:
         return batches.list_array(firsts, np.delete(ids, repeats))
 
     def _packed_ids(self, stretch: bytes) -> bytes:
-        vocabulary, ids = self._vocabulary, array("i")
-        for piece in self._best_path(stretch.decode()):
-            if piece in vocabulary.pieces:
-                ids.append(vocabulary.pieces[piece][0])
-            elif vocabulary.byte_ids:
-                ids.extend(vocabulary.byte_ids[value] for value in piece.encode())
-            else:
-                ids.append(vocabulary.unknown_id)
-        packed = ids.tobytes()
+        packed = b"".join(map(self._packed_piece, self._best_path(stretch.decode())))
         # A longer stretch hardly ever comes again, and would make the memory's size unbounded.
         if len(stretch) <= 32:
             self._known[stretch] = packed
         return packed
 
+    def _pack_piece(self, piece: str) -> bytes:
+        vocabulary = self._vocabulary
+        if piece in vocabulary.pieces:
+            ids = [vocabulary.pieces[piece][0]]
+        elif vocabulary.byte_ids:
+            ids = [vocabulary.byte_ids[value] for value in piece.encode()]
+        else:
+            ids = [vocabulary.unknown_id]
+        return array("i", ids).tobytes()
+
     def _best_path(self, text: str) -> list[str]:
         matches = self._automaton.iter(text)
         if not self._alphabet.issuperset(text):
