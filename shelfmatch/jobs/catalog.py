@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmatch.operators.ranking import with_successor
 from shelfmatch.sources.store import MergedTable
 from shelfmatch.sources.tables import SCHEMAS
 
@@ -49,6 +50,22 @@ def apply_changes(products: DataFrame, changes: DataFrame) -> DataFrame:
     return _remaining(_latest_versions(versions))
 
 
+def catalog_history(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per product version, with its fields and the ``change_id`` that made it.
+
+    A version holds from ``valid_from`` to just before ``valid_until``; null leaves that end open.
+    Of a product's edits at one instant only the last counts. A delete just ends a version.
+    """
+    edits = _latest_versions(_changed_versions(changes), "changed_at")
+    versions = _first_versions(products).unionByName(edits)
+    return (
+        with_successor(versions, ["product_id"], "changed_at", "valid_until")
+        .where(~F.col("is_removed"))
+        .withColumnsRenamed({"last_change_id": "change_id", "changed_at": "valid_from"})
+        .select("product_id", *_RECORD, "change_id", "valid_from", "valid_until")
+    )
+
+
 def _first_versions(products: DataFrame) -> DataFrame:
     return products.select(
         "product_id",
@@ -69,9 +86,9 @@ def _changed_versions(changes: DataFrame) -> DataFrame:
     )
 
 
-def _latest_versions(versions: DataFrame) -> DataFrame:
+def _latest_versions(versions: DataFrame, *by: str) -> DataFrame:
     latest = F.max(F.struct("changed_at", "last_change_id", "is_removed", *_RECORD)).alias("latest")
-    return versions.groupBy("product_id").agg(latest).select("product_id", "latest.*")
+    return versions.groupBy("product_id", *by).agg(latest).select("product_id", "latest.*")
 
 
 def _remaining(versions: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from shelfmatch.jobs.match import check_inputs
 from shelfmatch.sources.files import publishing
 from shelfmatch.sources.json_lines import LISTING_RECORD, PRODUCT_RECORD, bad_lines, is_valid
+from shelfmatch.sources.tables import publish_tables
 
 
 def ingest_delivery(
@@ -17,17 +18,14 @@ def ingest_delivery(
     The three are published together below ``path``, so a rerun replaces them and adds no
     duplicates. Returns the stored quarantine.
     """
-    spark = product_lines.sparkSession
     products, listings = check_inputs(product_lines, listing_lines, currencies)
-    tables = {
-        "products": products.where(is_valid()).select("line_id", *PRODUCT_RECORD),
-        "listings": listings.where(is_valid()).select("line_id", *LISTING_RECORD),
-        "quarantine": bad_lines(products, listings, ["line_id", "file_name", "line_text"]),
-    }
-    with publishing(spark, path) as folder:
-        for name, table in tables.items():
-            table.write.parquet(f"{folder}/{name}")
-    return spark.read.schema(tables["quarantine"].schema).parquet(f"{path}/quarantine")
+    return publish_tables(
+        product_lines.sparkSession,
+        path,
+        products=products.where(is_valid()).select("line_id", *PRODUCT_RECORD),
+        listings=listings.where(is_valid()).select("line_id", *LISTING_RECORD),
+        quarantine=bad_lines(products, listings, ["line_id", "file_name", "line_text"]),
+    )["quarantine"]
 
 
 def export_json_lines(records: DataFrame, path: str) -> None:

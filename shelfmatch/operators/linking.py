@@ -45,11 +45,12 @@ def cluster_products(products: DataFrame, tolerance: Tolerance = FAMILY_TOLERANC
     Records of one maker are linked by an equal name, or by an equal model with families that are
     near or missing. Each record is tied to a node for its name and one for its model and family,
     so a group of equal records takes as many links as it has members, not one per pair.
+    ``product_id`` may be a struct of numbers, where records come from several sources.
     """
     products = materialize(
         products.select(
             "product_id",
-            _node("product", "product_id").alias("node"),
+            _node("product", F.col("product_id").cast("string")).alias("node"),
             maker_key("manufacturer").alias("maker"),
             *[compact_code(field).alias(field) for field in ("product_name", "model", "family")],
         )

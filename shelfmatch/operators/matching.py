@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.columns import ColumnOrName, as_column
 from shelfmatch.operators import scoring, search
 from shelfmatch.operators.catalog import Catalog
-from shelfmatch.operators.ranking import first_rows
+from shelfmatch.operators.ranking import first_rows, with_successor
 from shelfmatch.operators.records import (
+    PAIR,
     SCORED_FIELDS,
     TIE_ORDER,
+    entry_key,
     is_usable_listing,
     with_title_forms,
 )
 from shelfmatch.operators.skew import Lookup, spread_if_small
 from shelfmatch.rules import DEFAULT_RULES, DOCUMENTED, MatchRules
 from shelfmatch.settings import DIRECT_GROUP_SIZE, PAIRS_WORTH_AN_INDEX
+from shelfmatch.sources.workspace import materialize
 
 # Scoring a pair in full takes about as long as the cheap tests of this many pairs.
 _COST_OF_FULL_SCORE = 25
@@ -116,9 +119,13 @@ class Matcher:
         """The pairs whose ``cheap_score`` is above the cheap cut-off."""
         return self._cheap_pairs(self.listings, self._cheap_search())
 
-    def qualifying_pairs(self) -> DataFrame:
-        """The pairs above both cut-offs, with their ``similarity``."""
-        return self._qualifying_pairs(self.listings, self._cheap_search())
+    def qualifying_pairs(self, repeats: bool = False) -> DataFrame:
+        """The pairs above both cut-offs, with their ``similarity``.
+
+        A caller that does not mind the ``repeats`` of a listing saves a shuffle of all listings.
+        """
+        listings = self._delivered if repeats else self.listings
+        return self._qualifying_pairs(listings, self._cheap_search())
 
     def contenders(self) -> DataFrame:
         """Qualifying pairs among which each listing's best one is, perhaps more than once."""
@@ -145,6 +152,26 @@ class Matcher:
         match = "product_id", "product.product_name", F.col("best").alias("similarity")
         return entries.join(winners, ["tie_rank"]).select("listing_id", *columns, *match)
 
+    def best_except(self, barred: DataFrame) -> DataFrame:
+        """``best`` without the ``barred`` pairs of ``listing_id`` and ``product_id``.
+
+        The first copy of an entry that is not barred is its very first or follows a barred one.
+        Only those are tried, so each barred pair adds one row however many copies there are.
+        """
+        copies = self.catalog.products.select("product_id", F.struct(*TIE_ORDER).alias("product"))
+        entry = entry_key().alias("entry")
+        chain = with_successor(copies.select("*", entry), ["entry"], "product", "next")
+        next_copies = Lookup(chain.where(F.isnotnull("next")).drop("product"))
+        scored = self.qualifying_pairs().select("listing_id", "product", "similarity")
+        firsts = materialize(scored.select("*", entry))
+        stand_ins = (
+            next_copies.join(barred, ["product_id"])
+            .select("listing_id", "entry", F.col("next").alias("product"))
+            .join(firsts.drop("product"), ["listing_id", "entry"])
+        )
+        tried = firsts.unionByName(stand_ins).select("*", "product.product_id")
+        return keep_best(tried.join(barred, list(PAIR), "left_anti"))
+
     def unmatched(self) -> DataFrame:
         """The listings, usable or not, that get no product."""
         matched = self.contenders().select("listing_id").distinct()

@@ -55,8 +55,7 @@ def with_group_position(
     A window numbers the groups that fit one task. Larger ones go through a distributed sort.
     """
     rows = materialize(frame)
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_size"))
-    large = Lookup(sizes.where(F.col("group_size") > ROWS_PER_TASK.value(frame.sparkSession)))
+    large = _large_groups(rows, by)
     group = Window.partitionBy(*by)
     by_window = {
         "group_size": F.count("*").over(group),
@@ -69,6 +68,29 @@ def with_group_position(
     return large.join(rows, by, "left_anti").withColumns(by_window).unionByName(by_sort)
 
 
+def with_successor(frame: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the group's next greater ``value`` as ``name``; null for its last row.
+
+    ``by`` must not be null and values must differ within a group, where a null one comes first.
+    Groups too large for one task are sorted across tasks, and each row is joined with the next.
+    """
+    rows = materialize(frame)
+    large = _large_groups(rows, by)
+    by_window = F.lead(value).over(Window.partitionBy(*by).orderBy(value))
+    if not large.measured.row_count:
+        return rows.withColumn(name, by_window)
+
+    placed = with_position(large.join(rows, by, "left_semi"), [*by, value], "_place")
+    following = placed.select(*by, F.col("_place") - 1, value).toDF(*by, "_place", name)
+    by_sort = placed.join(following, [*by, "_place"], "left").drop("_place")
+    return large.join(rows, by, "left_anti").withColumn(name, by_window).unionByName(by_sort)
+
+
+def _large_groups(rows: DataFrame, by: Sequence[str]) -> Lookup:
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_size"))
+    return Lookup(sizes.where(F.col("group_size") > ROWS_PER_TASK.value(rows.sparkSession)))
+
+
 def number_large_groups(
     frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:

@@ -37,6 +37,11 @@ def is_usable_product() -> Column:
     return F.isnotnull("product_name") & F.isnotnull("manufacturer") & F.isnotnull("model")
 
 
+def entry_key() -> Column:
+    """The ``SCORED_FIELDS`` of the struct ``product``: a key that joins without a family too."""
+    return F.struct(*[f"product.{field}" for field in SCORED_FIELDS])
+
+
 def drop_repeats(listings: DataFrame) -> DataFrame:
     """One row per ``listing_id``. Rows that share an id are copies of each other."""
     return spread_if_small(listings, "listing_id").dropDuplicates(["listing_id"])

@@ -27,12 +27,15 @@ SELECT id AS maker_key,
        cluster_size
 FROM cluster JOIN item USING (id)"""
 
-PRODUCT_DUPLICATE_CLUSTERS_SQL = f"""
+
+def duplicate_clusters(products: str) -> str:
+    """Each ``product_id`` of a table of catalog records, with its cluster."""
+    return f"""
 WITH RECURSIVE item AS MATERIALIZED (
     SELECT product_id AS id, {sql.maker_key("manufacturer")} AS maker,
            {sql.code("product_name")} AS name, {sql.code("model")} AS model,
            {sql.code("family")} AS family
-    FROM products),
+    FROM {products}),
 link AS MATERIALIZED (
     SELECT x.id AS a, y.id AS b FROM item x JOIN item y USING (maker, name)
     WHERE maker <> '' AND name <> ''
@@ -43,6 +46,9 @@ link AS MATERIALIZED (
 {_CLUSTERS}
 SELECT id AS product_id, cluster_id, cluster_size FROM cluster"""
 
+
+PRODUCT_DUPLICATE_CLUSTERS_SQL = duplicate_clusters("products")
+
 REPOST_CLUSTERS_SQL = f"""
 WITH RECURSIVE item AS MATERIALIZED (
     SELECT listing_id AS id, {sql.maker_key("manufacturer")} AS maker, currency, amount,

@@ -20,18 +20,11 @@ def _decoded(lines: str, required: list[str], optional: list[str]) -> str:
           FROM {lines}))"""
 
 
-_CLOCK = r"(?:[01]\d|2[0-3])"
-_DATE = rf"\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d:[0-5]\d\.\d{{3}}(Z|[+-]{_CLOCK}:?[0-5]\d)"
 _PRODUCT_KEYS = ["product_name", "manufacturer", "model", "announced-date"]
 _LISTING_KEYS = ["title", "manufacturer", "currency", "price"]
 
 _CHECKED_PRODUCTS = f"""(
-    SELECT *, "announced-date" AS date_text,
-           CASE WHEN regexp_full_match(date_text, '{_DATE}')
-                THEN try_cast(date_text[:23] AS TIMESTAMP) - to_minutes(CASE date_text[24]
-                    WHEN 'Z' THEN 0
-                    WHEN '+' THEN date_text[25:26]::INT * 60 + date_text[-2:]::INT
-                    ELSE -(date_text[25:26]::INT * 60 + date_text[-2:]::INT) END) END AS announced,
+    SELECT *, "announced-date" AS date_text, {sql.instant("date_text")} AS announced,
            coalesce(fault, if(announced IS NULL, 'bad_date', NULL)) AS reason
     FROM {_decoded("product_lines", _PRODUCT_KEYS, ["family"])})"""
 

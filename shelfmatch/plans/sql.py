@@ -13,6 +13,8 @@ _BREAKING = (
 _NO_BREAK = r"\x{A0}\x{2007}\x{202F}"
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 _NUMBER = r"^ *([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))? *$"
+_CLOCK = r"(?:[01]\d|2[0-3])"
+_DATE = rf"\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d:[0-5]\d\.\d{{3}}(Z|[+-]{_CLOCK}:?[0-5]\d)"
 
 TIE_ORDER = "product_name, model, family NULLS FIRST, maker, product_id"
 LISTINGS = "(SELECT DISTINCT * FROM listings)"
@@ -43,6 +45,14 @@ def code(text: str) -> str:
     return f"coalesce(array_to_string({tokens(text)}, ''), '')"
 
 
+def instant(text: str) -> str:
+    """The UTC time that a valid announcement date denotes."""
+    minutes = f"({text}[25:26]::INT * 60 + {text}[-2:]::INT)"
+    offset = f"CASE {text}[24] WHEN 'Z' THEN 0 WHEN '+' THEN {minutes} ELSE -{minutes} END"
+    return f"""CASE WHEN regexp_full_match({text}, '{_DATE}')
+        THEN try_cast({text}[:23] AS TIMESTAMP) - to_minutes({offset}) END"""
+
+
 def _characters(text: str) -> str:
     return f"regexp_extract_all({text}, '(?s).')"
 

@@ -1,4 +1,4 @@
-"""The Parquet tables of one data folder, read with fixed schemas."""
+"""Folders of Parquet tables: the inputs, read with fixed schemas, and what jobs publish."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmatch.sources.files import publishing
+
 _PRODUCT_RECORD = (
     "product_name string, manufacturer string, model string, family string, announced_date string"
 )
@@ -84,3 +86,14 @@ class Tables:
 
     def _scan(self, name: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+
+
+def publish_tables(spark: SparkSession, path: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Replace the folder by one with all these tables, and return them as read from there."""
+    with publishing(spark, path) as folder:
+        for name, table in tables.items():
+            table.write.parquet(f"{folder}/{name}")
+    return {
+        name: spark.read.schema(table.schema).parquet(f"{path}/{name}")
+        for name, table in tables.items()
+    }

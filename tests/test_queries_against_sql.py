@@ -11,6 +11,7 @@ from shelfmatch.settings import DIRECT_GROUP_SIZE, PAIRS_WORTH_AN_INDEX
 from tests.support import assert_same_records, records, run_sql, statement_of
 
 QUERIES = {name: query for name, query in all_queries().items() if statement_of(query)}
+CURATION_JOBS = ("master_catalog_job", "reviewed_match_job", "point_in_time_match_job")
 
 
 def check(spark, name, folder):
@@ -39,7 +40,11 @@ def test_supplied_tables(spark, medium_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["match_job", "match_coverage", "match_funnel", "cutoff_sweep", "blocking_quality"]
+    "name",
+    [
+        *("match_job", "match_coverage", "match_funnel", "cutoff_sweep", "blocking_quality"),
+        *CURATION_JOBS,
+    ],
 )
 def test_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
@@ -68,7 +73,8 @@ def test_searching_smaller_makers_in_a_large_run_changes_nothing(
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    "name", ["best_product", "candidate_pairs", "score_given_pairs", "repost_clusters"]
+    "name",
+    ["best_product", "candidate_pairs", "score_given_pairs", "repost_clusters", *CURATION_JOBS],
 )
 def test_shuffled_and_salted_joins_change_nothing(spark, odd_dir, name):
     assert check(spark, name, odd_dir)
