@@ -1,13 +1,15 @@
 """Finding personal data by bootstrapping from seed entities, with DataFrame functions only.
 
-Validated e-mail addresses, IP addresses, card and phone numbers are the seeds. The words around
-them, and around every other identifier-like string, are patterns. Patterns and instances form a
-graph in which each side's confidence is computed from the other's in turn (Agichtein and Gravano
-2000). Strings that trusted patterns introduce are then reported wherever they occur.
+Validated e-mail addresses, IP addresses, card and phone numbers are the seeds, along with values
+that a text itself labels as credentials. The words around them, and around every other
+identifier-like string, are patterns. Patterns and instances form a graph in which each side's
+confidence is computed from the other's in turn (Agichtein and Gravano 2000). Strings that trusted
+patterns introduce are then reported wherever they occur.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,6 +46,9 @@ _HARMLESS = (
     r"|[12][0-9]{3}[-/ ][12][0-9]{3}|[0-9]++\.[0-9]++|v?[0-9]{1,2}(?:\.[0-9]{1,3}){2})$"
 )
 
+# Words that, in a form or a configuration file, label a credential.
+CREDENTIAL_LABELS = ("access_key", "api_key", "apikey", "passwd", "password", "secret", "token")
+
 # How far to each side of a mention the words of its patterns are looked for.
 _CONTEXT_CHARS = 48
 
@@ -56,12 +61,16 @@ class Bootstrap:
     plus one. It is trusted from ``min_confidence`` on, if ``min_support`` instances back it. A
     seed has confidence 1; another instance has ``decay`` times the chance that at least one of
     its trusted patterns is right. These two steps are taken ``iterations`` times.
+
+    An identifier-like value that follows one of the ``labels`` and ``=`` or ``:`` starts with
+    confidence 1 as well. No address or card stands in such places to make them trusted.
     """
 
     iterations: int = 3
     min_support: int = 3
     min_confidence: float = 0.7
     decay: float = 0.9
+    labels: tuple[str, ...] = CREDENTIAL_LABELS
 
     def __post_init__(self):
         if self.iterations < 1:
@@ -226,8 +235,9 @@ def _bootstrap(mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, Dat
         .agg(F.max(fixed).alias("fixed"))
     )
     open_edges = edges.where(F.col("fixed").isNull())
-    scored = edges.withColumn("confidence", F.lit(0.0))
+    instances = labelled = materialize(_labelled_values(mentions, settings.labels))
     for _ in range(settings.iterations):
+        scored = edges.join(instances, "value", "left")
         belief = F.coalesce("fixed", "confidence", F.lit(0.0))
         # Apart from their aggregation, Spark can split the join on a very frequent pattern.
         patterns = materialize(
@@ -244,11 +254,23 @@ def _bootstrap(mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, Dat
             open_edges.join(patterns, "pattern")
             .groupBy("value")
             .agg((settings.decay * (1 - all_wrong)).alias("confidence"))
+            .join(labelled, "value", "anti")
+            .unionByName(labelled)
         )
-        scored = edges.join(instances, "value", "left")
     return patterns, instances
 
 
+def _labelled_values(mentions: DataFrame, labels: tuple[str, ...]) -> DataFrame:
+    """Each ``value`` that is assigned to one of the labels, in any case, with ``confidence`` 1."""
+    names = "|".join(map(re.escape, labels)) or "(?!)"
+    assignment = rf"""(?iu)(?<!\p{{L}})(?:{names})["']?\h*[=:]\h*["']?\z"""
+    return (
+        mentions.where(F.col("before").rlike(assignment) & ~F.col("value").rlike(_HARMLESS))
+        .select("value", F.lit(1.0).alias("confidence"))
+        .distinct()
+    )
+
+
 def _exact_sum(values: Column) -> Column:
     """A sum that does not depend on the order of the rows, so that neither do the thresholds."""
     return F.sum(values.cast("decimal(18,9)")).cast("double")

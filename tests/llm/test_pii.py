@@ -1,4 +1,4 @@
-"""All addresses, numbers and identifiers in these tests are made up."""
+"""All addresses, numbers, identifiers and credentials in these tests are made up."""
 
 import random
 
@@ -51,6 +51,21 @@ def test_trusted_patterns_discover_identifiers_step_by_step(spark):
     assert redacted(spark, texts, iterations=1)[:4] == [*unseen, found[3]]
 
 
+def test_labelled_credentials_are_found_everywhere_and_induce_patterns(spark):
+    cases = {
+        'DB_PASSWORD=fake1234 {"token": "fake-77a"}': (
+            'DB_PASSWORD=[IDENTIFIER] {"token": "[IDENTIFIER]"}'
+        ),
+        "I typed fake1234 twice": "I typed [IDENTIFIER] twice",
+        "Bearer unseen42": "Bearer [IDENTIFIER]",
+    }
+    clean = ["a token QX-7500", "subtoken: QX-7501", "secret: 2024-05-17", "password: forgotten"]
+    evidence = [f"api_key = 'fake00{n}', sent as Bearer fake00{n}" for n in range(9)]
+    texts = [*cases, *clean, *evidence]
+    assert redacted(spark, texts)[: -len(evidence)] == [*cases.values(), *clean]
+    assert redacted(spark, texts, labels=(), iterations=1) == texts
+
+
 def test_copies_add_no_evidence(spark):
     assert redacted(spark, ["mail AB-10417"] + ["mail a@example.org"] * 50)[0] == "mail AB-10417"
 
