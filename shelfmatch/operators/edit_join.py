@@ -3,6 +3,9 @@
 If two texts are at most k edits apart and the longer is cut into k + 2 pieces, two pieces come
 through untouched and lie at nearly the same places in the shorter. So only texts that share such
 a couple are compared, and no qualifying pair is missed. Texts must be normalised and non-empty.
+
+The pieces need not cover the text. Where many texts share a stock word such as "electronics", each
+takes its pieces from the part in which they are rarest: the whole, the first half or the second.
 """
 
 from __future__ import annotations
@@ -28,6 +31,12 @@ _MOST_COUPLED_EDITS = 5
 # The places to try grow with the cube of the edits; beyond this many, places are ignored.
 _MOST_PLACED_EDITS = 12
 
+# The parts of a text that may be cut into pieces.
+_PARTS = _WHOLE, _HEAD, _TAIL = 0, 1, 2
+
+# About how many keys a name has. It is compared with the texts under each of them.
+_KEYS_PER_TEXT = 10
+
 # Texts up to this length are compared inside the join, so that false candidates are not shuffled.
 # Longer ones are compared after it, once per pair and not once per shared piece.
 _SHORT_TEXT = 128
@@ -147,12 +156,34 @@ def _sharing_a_piece(
     least_gap: int,
 ) -> DataFrame:
     """Pair rows, once per shared piece, where the first key is longer by ``least_gap`` or more."""
-    index = Lookup(_with_pieces(longer, on[0], tolerance))
-    probes = _with_probes(fan_out(shorter), on[1], tolerance, least_gap)
-    joined = index.join(probes, [*by, "piece"]).drop("piece")
+    keys, shorter = [*by, "piece"], fan_out(shorter)
+    index = Lookup(_with_pieces(longer, on[0], tolerance, [_WHOLE]).drop("_part"))
+    is_crowded = F.col("count") * _KEYS_PER_TEXT > DIRECT_GROUP_SIZE.value(longer.sparkSession)
+    if index.gathered().groupBy(keys).count().where(is_crowded).isEmpty():
+        probes = _with_probes(shorter, on[1], tolerance, least_gap, [_WHOLE])
+    else:
+        probes = _with_probes(shorter, on[1], tolerance, least_gap, _PARTS)
+        pieces = _with_pieces(longer, on[0], tolerance, _PARTS)
+        index = Lookup(_rarest_part(pieces, probes, on[0], by))
+    joined = index.join(probes, keys).drop("piece")
     return joined.where(F.length(on[0]) - F.length(on[1]) >= least_gap)
 
 
+def _rarest_part(pieces: DataFrame, probes: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
+    """Keep each text's keys of the one ``_part`` in which it meets the fewest probes."""
+    pieces, keys = materialize(pieces), [*by, "piece"]
+    hits = Lookup(pieces.select(keys).distinct()).join(probes.select(keys), keys, "left_semi")
+    shared = Lookup(hits.groupBy(keys).count())
+    chosen = (
+        shared.join(pieces, keys, "left")
+        .groupBy(*by, text, "_part")
+        .agg(F.sum(F.coalesce("count", F.lit(0))).alias("met"))
+        .groupBy(*by, text)
+        .agg((F.min(F.col("met") * len(_PARTS) + F.col("_part")) % len(_PARTS)).alias("_part"))
+    )
+    return pieces.join(chosen, [*by, text, "_part"], "left_semi").drop("_part")
+
+
 def _plausible(candidates: DataFrame, on: tuple[str, str], tolerance: Tolerance) -> DataFrame:
     both_short = (F.length(on[0]) <= _SHORT_TEXT) & (F.length(on[1]) <= _SHORT_TEXT)
     return candidates.where(F.when(both_short, tolerance.measure(*on) >= 0).otherwise(True))
@@ -173,31 +204,39 @@ def _unplaced(tolerance: Tolerance) -> tuple[int, int]:
 
 
 class _Cutting:
-    """How a text of some length is cut evenly, and its couples of pieces ``_first``, ``_second``.
+    """How a ``_part`` of a text is cut evenly, and its couples of pieces ``_first``, ``_second``.
 
-    Where one piece has to do, it is coupled with itself.
+    Where one piece has to do, it is coupled with itself. Edits outside the part count as edits of
+    the piece at that end, so the bounds on how far pieces move hold for every part.
     """
 
     def __init__(self, length: Column, tolerance: Tolerance):
         self._length, self.edits = length, tolerance.edits(length)
         self.spare = (self.edits <= _MOST_COUPLED_EDITS).cast("int")
 
-    def with_couples(self, frame: DataFrame) -> DataFrame:
+    def with_couples(self, frame: DataFrame, parts: Sequence[int]) -> DataFrame:
         first = F.col("_first")
         last = F.when(self.spare == 1, self.edits + 1).otherwise(first)
-        numbered = frame.withColumn("_first", each_number(0, self.edits))
-        return numbered.withColumn("_second", each_number(first + self.spare, last))
+        return (
+            frame.withColumn("_part", F.explode(F.lit(list(parts))))
+            .withColumn("_first", each_number(0, self.edits))
+            .withColumn("_second", each_number(first + self.spare, last))
+        )
 
     def key(self, text: str, shifts: Sequence[Column | int] = (0, 0)) -> Column:
+        part, length, count = F.col("_part"), self._length, self.edits + 1 + self.spare
+        half = F.least(F.greatest(int_div(length, 2), count), length)
+        span = F.when(part == _WHOLE, length).otherwise(half)
+
         def start(number: Column) -> Column:
-            return int_div(number * self._length, self.edits + 1 + self.spare)
+            return F.when(part == _TAIL, length - span).otherwise(0) + int_div(number * span, count)
 
         numbers = F.col("_first"), F.col("_second")
         pieces = [
             F.substring(text, start(number) + 1 + shift, start(number + 1) - start(number))
             for number, shift in zip(numbers, shifts)
         ]
-        return F.xxhash64(self._length, *numbers, *pieces).alias("piece")
+        return F.xxhash64(length, part, *numbers, *pieces).alias("piece")
 
 
 def _unplaced_keys(pieces: Column) -> Column:
@@ -205,17 +244,22 @@ def _unplaced_keys(pieces: Column) -> Column:
     return F.explode(hashes).alias("piece")
 
 
-def _with_pieces(frame: DataFrame, text: str, tolerance: Tolerance) -> DataFrame:
+def _with_pieces(
+    frame: DataFrame, text: str, tolerance: Tolerance, parts: Sequence[int]
+) -> DataFrame:
     """A row for each join key ``piece`` of a text as the longer one of a pair."""
     length, (long_from, width) = F.length(text), _unplaced(tolerance)
     cutting = _Cutting(length, tolerance)
-    placed = cutting.with_couples(frame.where(length < long_from))
-    return placed.select(*frame.columns, cutting.key(text)).union(
-        frame.where(length >= long_from).select("*", _unplaced_keys(substrings(text, width, width)))
+    placed = cutting.with_couples(frame.where(length < long_from), parts)
+    side_by_side = _unplaced_keys(substrings(text, width, width))
+    return placed.select(*frame.columns, "_part", cutting.key(text)).union(
+        frame.where(length >= long_from).select("*", F.lit(_WHOLE), side_by_side)
     )
 
 
-def _with_probes(frame: DataFrame, text: str, tolerance: Tolerance, least_gap: int) -> DataFrame:
+def _with_probes(
+    frame: DataFrame, text: str, tolerance: Tolerance, least_gap: int, parts: Sequence[int]
+) -> DataFrame:
     """A row for each ``piece`` under which a text finds partners longer by ``least_gap`` or more.
 
     Some untouched couple has no more edits than pieces before it, between its two and after it.
@@ -235,7 +279,7 @@ def _with_probes(frame: DataFrame, text: str, tolerance: Tolerance, least_gap: i
     first, second = F.col("_first"), F.col("_second") - cutting.spare
     partners = each_number(length + least_gap, F.least(longest, F.lit(long_from - 1)))
     placed = (
-        cutting.with_couples(frame.withColumn("_partner", partners))
+        cutting.with_couples(frame.withColumn("_partner", partners), parts)
         .withColumn("_first_shift", shifts(0, first, first))
         .withColumn("_second_shift", shifts(F.col("_first_shift"), second - first, second))
         .select(*frame.columns, cutting.key(text, [F.col("_first_shift"), F.col("_second_shift")]))

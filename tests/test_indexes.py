@@ -2,10 +2,17 @@
 
 import random
 from itertools import combinations, product
+from string import ascii_lowercase
 
 import pytest
 
-from shelfmatch.operators.edit_join import Tolerance, near_join, near_lookup, near_pairs
+from shelfmatch.operators.edit_join import (
+    Tolerance,
+    near_candidates,
+    near_join,
+    near_lookup,
+    near_pairs,
+)
 from shelfmatch.operators.near_duplicates import near_duplicates
 from shelfmatch.operators.token_index import TokenIndex, enclosing_words, similar_words
 from shelfmatch.rules import MatchRules
@@ -87,8 +94,10 @@ def test_enclosing_words(spark):
     assert {(row.token, row.word) for row in found} == expected
 
 
+@pytest.mark.parametrize("direct_size", [0, 200])
 @pytest.mark.parametrize("ratio", [0.2, 0.4, 0.5])
-def test_near_join(spark, ratio):
+def test_near_join(spark, configure, ratio, direct_size):
+    configure(DIRECT_GROUP_SIZE, direct_size)
     left, right, tolerance = variations(1), variations(2), Tolerance(ratio)
     sides = frame(spark, left, "a"), frame(spark, right, "b")
     found = near_join(*sides, ("a", "b"), tolerance, ["kind"]).collect()
@@ -97,6 +106,19 @@ def test_near_join(spark, ratio):
     assert all(row.edits == brute_force.edits(row.a, row.b) for row in found)
 
 
+def test_names_that_share_a_stock_word_are_not_all_compared(spark):
+    rng, tolerance = random.Random(5), Tolerance(0.2)
+    forms = ["{} electronics", "electronics {}"] * 300
+    left = [form.format("".join(rng.choices(ascii_lowercase, k=10))) for form in forms]
+    right = sorted({brute_force.mistype(rng, name, rng.randrange(7), ALPHABET) for name in left})
+    a, b = frame(spark, left, "a"), frame(spark, right, "b")
+    proposed = near_candidates(a, b, ("a", "b"), tolerance, ["kind"]).select("a", "b").collect()
+    near = a.join(b, "kind").where("5 * levenshtein(a, b) <= greatest(length(a), length(b))")
+    expected = set(near.select("a", "b").collect())
+    assert len(expected) > 400 and expected <= set(proposed)
+    assert len(set(proposed)) < 3 * len(left)
+
+
 @pytest.mark.parametrize("direct_size", [5, 500])
 def test_near_lookup_keeps_repeated_facts(spark, configure, direct_size):
     configure(DIRECT_GROUP_SIZE, direct_size)
