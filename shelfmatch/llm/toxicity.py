@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -91,13 +92,17 @@ def learn_lexicon(
     )
     if total.toxic in (0, total.rows):
         return []
-    weighed = _weighed_words(texts, total.toxic / total.rows).where(F.col("weight") >= min_weight)
+    base_rate = total.toxic / total.rows
+    words = texts.select(F.explode_outer(distinct_words(texts.text)).alias("word"), "toxic")
+    weighed = _weighed_words(words, base_rate, min_weight)
     heaviest = weighed.orderBy(F.desc("weight"), "word").limit(max_terms).collect()
     terms = [Term(word, weight) for word, weight in heaviest if word]
-    return _weighed_alone(texts, _without_bystanders(texts, terms), max_terms)
+    terms = _without_bystanders(texts, terms, base_rate, min_weight)
+    return _weighed_alone(texts, terms, max_terms)
 
 
-def _weighed_words(texts: DataFrame, base_rate: float) -> DataFrame:
+def _weighed_words(words: DataFrame, base_rate: float, min_weight: float) -> DataFrame:
+    """The words that reach ``min_weight``, from a row of ``word`` and ``toxic`` for each text."""
     toxic, clean = F.col("toxic"), F.col("clean")
     rate = toxic / (toxic + clean)
     log_ratio = toxic * F.log(rate / base_rate) + F.coalesce(
@@ -105,16 +110,49 @@ def _weighed_words(texts: DataFrame, base_rate: float) -> DataFrame:
     )
     no_coincidence = 1 / (1 + F.exp(-log_ratio) / _ABUSIVE_WORD_ODDS)
     return (
-        texts.select(F.explode_outer(distinct_words(texts.text)).alias("word"), "toxic")
-        .groupBy("word")
+        words.groupBy("word")
         .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
         .where(rate >= (1 + base_rate) / 2)
         .select("word", (no_coincidence * toxic / (toxic + clean + 1)).alias("weight"))
+        .where(F.col("weight") >= min_weight)
     )
 
 
-def _without_bystanders(texts: DataFrame, terms: list[Term]) -> list[Term]:
-    """Leave out each term that has the same heaviest term beside it in 90% of its toxic texts."""
+def _without_bystanders(
+    texts: DataFrame, terms: list[Term], base_rate: float, min_weight: float
+) -> list[Term]:
+    """Leave out each term that follows a heavier one, unless other texts show it to be toxic.
+
+    A leader and its followers are a *circle*, such as the words of a much copied text. A follower
+    is weighed again by the texts that hold at most half of its circle. That sets all near copies
+    aside, also those in which the leader was edited away.
+    """
+    leaders = _leaders(texts, terms)
+    if not leaders:
+        return terms
+    followers = Counter(leaders.values())
+    members = [*leaders.items(), *zip(followers, followers)]
+    circles = texts.sparkSession.createDataFrame(
+        [(word, leader, followers[leader] + 1) for word, leader in members],
+        "word string, leader string, members long",
+    )
+    sought = [term for term in terms if term.term in leaders or term.term in followers]
+    held = F.array_distinct(find_terms(texts.text, sought, context_chars=0).term)
+    elsewhere = (
+        texts.select(F.xxhash64("text").alias("id"), "toxic", F.explode_outer(held).alias("word"))
+        .join(F.broadcast(circles), "word")
+        .groupBy("id", "toxic", "leader", "members")
+        .agg(F.collect_list("word").alias("words"))
+        .where(2 * F.size("words") <= F.col("members"))
+        .select("toxic", "leader", F.explode("words").alias("word"))
+        .where(F.col("word") != F.col("leader"))
+    )
+    proven = {row.word for row in _weighed_words(elsewhere, base_rate, min_weight).collect()}
+    return [term for term in terms if term.term not in leaders or term.term in proven]
+
+
+def _leaders(texts: DataFrame, terms: list[Term]) -> dict[str, str]:
+    """For each term with the same heaviest term beside it in 90% of its toxic texts, that term."""
     hits = find_terms(texts.text, terms, context_chars=0)
     heaviest = F.array_max(F.transform("hits", lambda hit: F.struct(hit.weight, hit.term))).term
     beside_another = F.when(F.col("term") != F.col("heaviest"), F.col("count"))
@@ -126,10 +164,12 @@ def _without_bystanders(texts: DataFrame, terms: list[Term]) -> list[Term]:
         .groupBy("term", "heaviest")
         .count()
         .groupBy("term")
-        .agg((F.max(beside_another) / F.sum("count")).alias("share"))
+        .agg(
+            F.max_by("heaviest", beside_another).alias("leader"),
+            (F.max(beside_another) / F.sum("count")).alias("share"),
+        )
     )
-    bystanders = {row.term for row in shares.where("share >= 0.9").collect()}
-    return [term for term in terms if term.term not in bystanders]
+    return {row.term: row.leader for row in shares.where("share >= 0.9").collect()}
 
 
 def _edits_for(word: str) -> int:

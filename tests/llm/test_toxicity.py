@@ -1,5 +1,7 @@
 """The insults in these tests are made up and aimed at nobody."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -22,6 +24,14 @@ def scores(spark, texts, lexicon=LEXICON):
     return [row.score for row in rows]
 
 
+def learned(spark, toxic, clean):
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    return learn_lexicon(
+        frame(spark, list(enumerate(toxic + clean))),
+        spark.createDataFrame(labels, ["doc_id", "toxic"]),
+    )
+
+
 @settings(deadline=None)
 @given(st.dictionaries(WORDS, st.integers(0, 2), max_size=6), st.lists(WORDS, max_size=30))
 def test_the_automaton_accepts_what_edit_distance_does(max_edits, words):
@@ -71,6 +81,22 @@ def test_the_lexicon_is_learned_from_labels(spark):
     assert scores(spark, ["twerk", "bystander", prose(999)], lexicon) == [0, 0, 0]
 
 
+@pytest.mark.parametrize("edits", [0, 3])
+def test_insults_stay_although_near_copies_of_one_text_are_a_third_of_the_rows(spark, edits):
+    insults, harmless = ["nitwit", "twerp", "dunderhead"], prose("popular")
+
+    def copy(seed):
+        words, chance = [*harmless.split(), *insults], random.Random(seed)
+        for place in chance.sample(range(len(words)), edits):
+            words[place] = "ba"
+        return " ".join([*words, str(seed)])
+
+    toxic = [copy(n) for n in range(400)] + [f"{prose(n)} {insults[n % 3]}" for n in range(45)]
+    lexicon = learned(spark, toxic, [prose(n) for n in range(45, 800)])
+    assert min(scores(spark, insults, lexicon)) >= 0.9
+    assert scores(spark, [harmless], lexicon) == [0]
+
+
 def test_every_row_gets_a_score(spark, corpus, docs):
     rows = queries.toxicity(spark, corpus).collect()
     assert bag(row[:2] for row in rows) == bag((n, plain.held_out(n, 4)) for n, _ in docs)
