@@ -26,6 +26,8 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 TOXIC_FROM = 0.3
 
+NGRAM_ORDER = 3
+
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, likelihood ratio and verdict. Well-labelled texts are trusted."""
@@ -108,7 +110,7 @@ def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lm_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under models of six sevenths of the documents."""
-    return score_documents(read_documents(spark, sf_dir), ~is_held_out(7)).select(
+    return score_documents(read_documents(spark, sf_dir), ~is_held_out(7), NGRAM_ORDER).select(
         "doc_id",
         (~F.col("in_training")).alias("held_out"),
         "n_tokens",

@@ -6,7 +6,7 @@ from shelfmatch.llm.blocks import BLOCK_BYTES
 from shelfmatch.llm.language_model import Smoothing, score_documents
 from shelfmatch.llm.shards import FAN_OUT
 from tests.llm import plain
-from tests.llm.corpora import frame, odd_documents
+from tests.llm.corpora import frame, odd_documents, write
 
 COUNTS = "doc_id", "n_tokens", "n_known", "train_tokens"
 
@@ -21,7 +21,7 @@ def test_scores_equal_the_recursive_formula(spark, corpus, docs):
     rows = queries.lm_scoring(spark, corpus).select(*COUNTS, "base_score", "score", "held_out")
     rows = rows.collect()
     marked = [(n, text, not plain.held_out(n, 7)) for n, text in docs]
-    assert_close([row[:6] for row in rows], plain.language_model_scores(marked, 2, Smoothing()))
+    assert_close([row[:6] for row in rows], plain.language_model_scores(marked, 3, Smoothing()))
     assert all(row.held_out == plain.held_out(row.doc_id, 7) for row in rows)
 
 
@@ -44,6 +44,16 @@ def test_word_order_matters(spark):
     assert ordered.score > shuffled.score + 1 and ordered.perplexity < shuffled.perplexity
 
 
+def test_the_query_looks_two_words_back(spark, tmp_path):
+    held_out = [n for n in range(100) if plain.held_out(n, 7)][:2]
+    # Both texts have the same bigrams.
+    seen, swapped = "a x b x c x d", "a x c x b x d"
+    docs = [(n, seen) for n in range(100) if not plain.held_out(n, 7)]
+    folder = write(tmp_path, [*docs, *zip(held_out, (seen, swapped))], [])
+    first, second = queries.lm_scoring(spark, folder).where("held_out").orderBy("doc_id").collect()
+    assert first.score > second.score + 0.1
+
+
 def test_without_training_text_every_score_is_zero(spark):
     row = score_documents(frame(spark, [(1, "a b")]), F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (3, 0, 0, 0)
