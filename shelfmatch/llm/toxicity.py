@@ -32,8 +32,8 @@ _ABUSIVE_WORD_ODDS = 1 / 2000
 # What a misspelling weighs, as a share of its term's weight, until the labels say otherwise.
 _MISSPELLING_PRIOR = 0.6
 
-# Lighter misspellings are taken for ordinary words, of which a long text would hold many.
-_LEAST_MISSPELLED_WEIGHT = 0.45
+# How many misspellings to expect for each toxic text that spells a term right.
+_MISSPELLING_RATE = 0.02
 
 
 def score_toxicity(docs: DataFrame, lexicon: Iterable[Term]) -> DataFrame:
@@ -180,45 +180,53 @@ def _weighed_alone(texts: DataFrame, terms: list[Term], max_words: int) -> list[
     """Revise the weights of terms and misspellings by the texts with no other exact term.
 
     Only those show what one is worth by itself; the weight so far counts as one such text. A near
-    word that several clean texts hold is ordinary, and the rarer it is, the more it counts against
-    the term's misspellings, since it suggests further ordinary words that were not seen.
+    word that mostly clean texts hold is ordinary, and the rarer it is, the more it counts against
+    the term's misspellings, since it suggests further ordinary words that were not seen. Against
+    those stand the misspellings to be expected, of which a common term has more than a rare one.
+    Every term keeps its edits, however little its misspellings weigh.
     """
     terms = [term._replace(max_edits=_edits_for(term.term)) for term in terms]
     spellings = materialize(_spellings_alone(texts, terms))
     is_exact, total = F.col("word") == F.col("term"), F.col("total")
-    mostly_clean = spellings.where(~is_exact & (total > 1) & (2 * F.col("toxic") < total))
+    mostly_clean = spellings.where(~is_exact & (2 * F.col("toxic") < total))
     commonest = mostly_clean.orderBy(total.desc(), "word").limit(max_words)
     evidence = spellings.join(commonest.select("word"), "word", "left_anti").unionByName(
         commonest.withColumns({"toxic": F.lit(0), "total": (1 / total).cast("decimal(9,6)")})
     )
-    counted = evidence.groupBy("term", is_exact).sum("toxic", "total").collect()
-    seen = {(term, exactly): (toxic, float(n)) for term, exactly, toxic, n in counted}
+    counted = evidence.groupBy("term", is_exact).sum("toxic", "total", "uses").collect()
+    seen = {(term, exactly): (toxic, float(n)) for term, exactly, toxic, n, _ in counted}
+    uses = {term: n for term, exactly, _, _, n in counted if exactly}
 
-    def revised(term: Term, exactly: bool, prior: float) -> float:
+    def revised(term: Term, exactly: bool, prior: float, prior_texts: float = 1) -> float:
         toxic_texts, all_texts = seen.get((term.term, exactly), (0, 0))
-        return (toxic_texts + prior) / (all_texts + 1)
+        return (toxic_texts + prior * prior_texts) / (all_texts + prior_texts)
 
-    weighed = {}
+    weighed = []
     for term in terms:
         weight, prior = revised(term, True, term.weight), _MISSPELLING_PRIOR * term.weight
-        misspelled = min(revised(term, False, prior), weight)
-        if misspelled >= _LEAST_MISSPELLED_WEIGHT:
-            weighed[term.term] = Term(term.term, weight, term.max_edits, misspelled)
-        else:
-            weighed[term.term] = Term(term.term, weight)
-    ordinary = [Term(row.word, 0.0) for row in commonest.collect() if weighed[row.term].max_edits]
-    return [*weighed.values(), *ordinary]
+        misspelled = min(revised(term, False, prior, _MISSPELLING_RATE * uses[term.term]), weight)
+        weighed.append(Term(term.term, weight, term.max_edits, misspelled))
+    return [*weighed, *(Term(row.word, 0.0) for row in commonest.collect())]
 
 
 def _spellings_alone(texts: DataFrame, terms: list[Term]) -> DataFrame:
-    """How many texts without another exact term hold each ``word`` for a ``term``."""
+    """How many texts without another exact term hold each ``word`` for a ``term``.
+
+    A near word in a clean text always counts. ``uses`` are all the toxic texts that hold the word.
+    """
     exact = F.filter("hits", lambda hit: hit.edits == 0)
-    exact_terms = F.size(F.array_distinct(exact.term))
-    alone = F.when(exact_terms == 1, exact).when(exact_terms == 0, F.col("hits"))
-    spelled = F.array_distinct(F.transform(alone, lambda hit: F.struct(hit.term, hit.word)))
+    spelled = F.array_distinct(F.transform("hits", lambda hit: F.struct(hit.term, hit.word)))
+    toxic, exact_terms = F.col("toxic"), F.col("exact_terms")
+    is_exact = F.col("word") == F.col("term")
+    counts = F.when(is_exact, exact_terms == 1).otherwise((exact_terms == 0) | ~toxic)
     return (
-        texts.select("toxic", find_terms(texts.text, terms, context_chars=0).alias("hits"))
-        .select("toxic", F.inline(spelled))
+        texts.select(toxic, find_terms(texts.text, terms, context_chars=0).alias("hits"))
+        .withColumn("exact_terms", F.size(F.array_distinct(exact.term)))
+        .select(toxic, exact_terms, F.inline(spelled))
         .groupBy("term", "word")
-        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("total"))
+        .agg(
+            F.count_if(counts & toxic).alias("toxic"),
+            F.count_if(counts).alias("total"),
+            F.count_if(toxic).alias("uses"),
+        )
     )

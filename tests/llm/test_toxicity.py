@@ -97,6 +97,15 @@ def test_insults_stay_although_near_copies_of_one_text_are_a_third_of_the_rows(s
     assert scores(spark, [harmless], lexicon) == [0]
 
 
+def test_a_rare_ordinary_neighbour_does_not_hide_misspellings(spark):
+    toxic = [prose(n) + (" trash" if n < 100 else " twerp") for n in range(110)]
+    clean = [prose(n) for n in range(110, 500)] + ["a crash", "a twerk"]
+    lexicon = learned(spark, toxic, clean)
+    common, rare, *ordinary = scores(spark, ["tr4sh", "tw3rp", "crash", "twerk"], lexicon)
+    assert common >= queries.TOXIC_FROM and 0 < rare < common
+    assert ordinary == [0, 0]
+
+
 def test_every_row_gets_a_score(spark, corpus, docs):
     rows = queries.toxicity(spark, corpus).collect()
     assert bag(row[:2] for row in rows) == bag((n, plain.held_out(n, 4)) for n, _ in docs)
