@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from shelfmatch.llm import batches
 from shelfmatch.llm.batches import IN_WORD, Words
+from shelfmatch.llm.copies import FULL_WEIGHT, copy_weights, signatures
 from shelfmatch.llm.corpus import labelled_sample, text_or_empty
-from shelfmatch.sources.workspace import materialize_and_measure
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -33,12 +33,6 @@ _TOKEN_CLASSES = IN_WORD * np.array(
 )
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
-# Near copies are recognised by sharing one of this many MinHash values of their 4-token shingles.
-_MIN_HASHES = 3
-
-# Weights are whole multiples of one over this, so that sums do not depend on their order.
-_FULL_WEIGHT = 4096
-
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "score double"
@@ -72,11 +66,7 @@ class QualityModel:
         texts = trusted.select(text_or_empty(), F.lit(0)).union(
             raw.select(text_or_empty(), F.lit(1))
         )
-        lowered = _copy_weights(raw, copy_share)
-
-        def weights_of(tokens: _Tokens) -> np.ndarray:
-            found = [map(lowered.get, keys) for keys in tokens.min_hashes().to_pylist()]
-            return np.array([min(filter(None, own), default=_FULL_WEIGHT) for own in found])
+        weights_of = copy_weights(raw, lambda part: _Tokens(part).signatures(), copy_share)
 
         def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(2 * buckets)
@@ -85,43 +75,19 @@ class QualityModel:
                     tokens = _Tokens(part["text"][rows])
                     bucket, owner = tokens.ngrams(buckets)
                     cell = part["side"][rows].to_numpy()[owner] * buckets + bucket
-                    counts += np.bincount(cell, weights_of(tokens)[owner], 2 * buckets)
+                    counts += np.bincount(cell, weights_of(tokens.signatures())[owner], 2 * buckets)
             cells = np.flatnonzero(counts)
             yield pa.record_batch({"cell": cells, "n": counts[cells].astype(np.int64)})
 
         counted = texts.toDF("text", "side").mapInArrow(count, "cell long, n long")
         counts = np.zeros((2, buckets))
         for cell, total in counted.groupBy("cell").sum("n").collect():
-            counts.flat[cell] = total / _FULL_WEIGHT
+            counts.flat[cell] = total / FULL_WEIGHT
         totals = counts.sum(axis=1, keepdims=True)
         target, background = np.log((counts + 1) / (totals + buckets))
         return cls(target - background if totals.all() else np.zeros(buckets), threshold)
 
 
-def _copy_weights(docs: DataFrame, share: float) -> dict[int, int]:
-    """The weight of the texts with each MinHash value that more than ``share`` of all bytes have.
-
-    There cannot be more than ``_MIN_HASHES / share`` such values.
-    """
-
-    def min_hashes(texts: pa.Array) -> pa.Array:
-        return _Tokens(texts).min_hashes()
-
-    keys = batches.text_function(lambda: min_hashes, "array<long>")
-    text, size = text_or_empty(), F.col("size")
-    groups, total = materialize_and_measure(
-        docs.select(F.octet_length(text).alias("size"), keys(text).alias("keys"))
-        .select(size, F.explode_outer("keys").alias("key"))
-        .groupBy("key")
-        .agg(F.count("key").alias("copies"), F.sum(size).alias("size")),
-        size=F.coalesce(F.sum(size), F.lit(0)),
-    )
-    allowed = share * total.size / _MIN_HASHES
-    weight = F.ceil(_FULL_WEIGHT * F.greatest(allowed / size, 1 / F.col("copies")))
-    heavy = groups.where((size > allowed) & (F.col("copies") > 1))
-    return dict(heavy.select("key", weight).collect())
-
-
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """The texts whose ``quality`` label is 1, for at most ``max_rows`` ids."""
     return labelled_sample(docs, labels, "quality", max_rows).where("label = 1").select("text")
@@ -202,14 +168,11 @@ class _Tokens:
         hashes = np.concatenate([unigrams, bigrams[within]])
         return (hashes % np.uint64(buckets)).astype(np.int64), np.append(owner, owner[1:][within])
 
-    def min_hashes(self) -> pa.ListArray:
-        """The MinHash values of each text; none if it has fewer than four tokens."""
+    def signatures(self) -> np.ndarray:
+        """The MinHash values of each text's 4-token shingles."""
         within = self._owner[:-3] == self._owner[3:]
-        shingles = batches.chain_hash(self._bigrams[:-2], self._bigrams[2:])[within].view(np.int64)
-        sizes = np.maximum(np.diff(self._offsets) - 3, 0)
-        firsts = batches.offsets_of(sizes[sizes > 0])[:-1]
-        least = [np.minimum.reduceat(shingles << 12 * n, firsts) for n in range(_MIN_HASHES)]
-        return batches.list_array(batches.offsets_of(sizes > 0) * _MIN_HASHES, np.ravel(least, "F"))
+        shingles = batches.chain_hash(self._bigrams[:-2], self._bigrams[2:])[within]
+        return signatures(shingles, np.maximum(np.diff(self._offsets) - 3, 0))
 
 
 def _repeated_lines(text: bytes) -> int:

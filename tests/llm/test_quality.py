@@ -43,6 +43,13 @@ def test_a_clean_text_stays_although_its_copies_are_a_third_of_the_corpus(spark,
     assert bag(keep_good_documents(everything, model).collect()) == bag(clean)
 
 
+def test_texts_that_only_share_a_passage_count_in_full(spark):
+    texts = [(n, f"{prose(f'passage {n % 5}', 100)} {prose(n, 200)}") for n in range(300)]
+    trusted, raw = frame(spark, texts[:100]), frame(spark, texts)
+    unlimited = QualityModel.fit(trusted, raw, copy_share=1.0)
+    assert np.array_equal(QualityModel.fit(trusted, raw).log_ratios, unlimited.log_ratios)
+
+
 def test_the_score_is_a_mean_and_a_tie_with_the_threshold_is_kept(spark):
     texts = frame(spark, [(1, prose(1, 30)), (2, prose(2, 3000))])
     for threshold, kept in [(-0.5, True), (-0.499, False)]:
