@@ -11,10 +11,11 @@ from shelfmatch.learning import classifier
 from shelfmatch.learning.accessories import listing_terms
 from shelfmatch.learning.classifier import term
 from shelfmatch.operators import scoring
-from shelfmatch.operators.matching import Matcher, keep_best
+from shelfmatch.operators.matching import Matcher
 from shelfmatch.operators.ranking import with_group_position
-from shelfmatch.operators.records import with_title_forms
+from shelfmatch.operators.records import prepare_listings, with_title_forms
 from shelfmatch.operators.search import Search
+from shelfmatch.operators.skew import fan_out
 from shelfmatch.sources.workspace import materialize
 
 # In a crowded block, a model code is looked up by this many of its first characters.
@@ -37,16 +38,31 @@ def likeliest_products(matcher: Matcher, path: str) -> DataFrame:
     Candidates with the same findings against a listing have the same probability, and the first
     in ``TIE_ORDER`` wins their tie. So the classifier judges one of each such class.
     """
-    listings = materialize(with_title_forms(matcher.in_blocks(matcher.listings)))
+    blocked = matcher.in_blocks(matcher.delivered.select("listing_id", "title", "manufacturer"))
+    titles = _with_searched_words(_with_title_code(with_title_forms(blocked))).drop("title")
     wanted = Search(_class_leaders, as_tokens=True, as_substrings=True, words="searched_words")
-    pairs = matcher.pairs(_with_searched_words(_with_title_code(listings)), wanted, scores_all=True)
-    alike = _with_findings(pairs).groupBy("listing_id", "flags", "code_ending")
-    classes = alike.agg(F.min("product").alias("product"))
-    own_terms = listings.select("listing_id", listing_terms().alias("own_terms")).distinct()
-    described = classes.join(own_terms, "listing_id").select(
-        "listing_id", "product", F.concat(_pair_terms(), "own_terms").alias("terms")
+    findings = _with_findings(matcher.pairs(titles, wanted, scores_all=True))
+    finding, entry = ["flags", "code_ending"], ["tie_rank", "product_id"]
+    first = F.min_by("product_id", "tie_rank").alias("product_id")
+    classes = (
+        fan_out(findings.select("listing_id", *finding, *entry), "listing_id")
+        .groupBy("listing_id", *finding)
+        .agg(F.min("tie_rank").alias("tie_rank"), first)
+        .groupBy("listing_id")
+        .agg(F.collect_list(F.struct(*finding, *entry)).alias("classes"))
+    )
+    listings = prepare_listings(classes.join(matcher.listings, "listing_id"))
+    described = (
+        evaluate_once(listings, own_terms=listing_terms())
+        .select("listing_id", "own_terms", F.inline("classes"))
+        .select("listing_id", *entry, F.concat(_pair_terms(), "own_terms").alias("terms"))
+    )
+    likeliest = F.min(F.struct(F.negative("probability"), *entry))["product_id"]
+    return (
+        classifier.predict(described, path)
+        .groupBy("listing_id")
+        .agg(likeliest.alias("product_id"), F.max("probability").alias("probability"))
     )
-    return keep_best(classifier.predict(described, path), score="probability").drop("product_name")
 
 
 def _class_leaders(entries: DataFrame) -> DataFrame:
