@@ -6,23 +6,32 @@ filed only under its rarest parts, so words and fragments that many products sha
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.columns import ColumnOrName, each_number, evaluate_once, int_div
-from shelfmatch.functions.text import compact_code, maker_key, substrings, tokenize, with_substrings
-from shelfmatch.operators.records import SCORED_FIELDS, drop_repeats, is_usable_product
-from shelfmatch.operators.skew import Lookup, spread_if_small
+from shelfmatch.functions.columns import ColumnOrName, evaluate_once, int_div
+from shelfmatch.functions.text import compact_code, maker_key, substrings, tokenize
+from shelfmatch.kernels.fragments import fragment_hashes, held_shares
+from shelfmatch.operators.records import SCORED_FIELDS, is_usable_product
+from shelfmatch.operators.skew import Lookup, fan_out, spread_if_small
 from shelfmatch.operators.token_index import anchor_tokens
-from shelfmatch.sources.workspace import materialize_and_measure
+from shelfmatch.sources.workspace import materialize, materialize_and_measure
 
 # Cosines this close to each other, or to the threshold, count as equal.
 COSINE_TOLERANCE = 1e-9
 
 _TRIGRAM = 3
 
+# A fragment that more titles than this hold is a poor anchor, however few products have it.
+_MANY_TITLES = 1000
+
+# About this many titles are enough to tell which fragments those are.
+_COUNTED_TITLES = 250_000
+
 
 def match_by_rare_words(
     listings: DataFrame, products: DataFrame, least_cosine: float = 0.75
@@ -102,10 +111,13 @@ def trigram_candidates(
     and filed under one more of them than it may lack trigrams. At width 3 no pair is missed, but
     there are so few trigrams that a large catalog files many products under each. Wider anchors
     stay selective, and miss only titles that hold the anchors' trigrams in scattered places.
+
+    Anchors avoid the fragments that many titles hold, which a bounded sample of the titles shows.
+    Every title is looked up, and compared in the task that finds it, so no false pair is shuffled.
     """
     allowed, whole = (1 - Fraction(str(least_overlap))).as_integer_ratio()
     named = products.where(is_usable_product() & (maker_key("manufacturer") != ""))
-    texts = Lookup(
+    texts = materialize(
         evaluate_once(named, product_text=compact_code(*SCORED_FIELDS))
         .where(F.length("product_text") >= _TRIGRAM)
         .select("product_id", "product_text")
@@ -117,24 +129,65 @@ def trigram_candidates(
     starts = F.sequence(F.length("product_text") - width + 1, F.lit(1), _TRIGRAM - 1 - width)
     fragments = F.transform(starts, lambda start: F.substring("product_text", start, width))
     misses = int_div(F.array_size("trigrams") * allowed, whole)
-    cut = evaluate_once(texts.rows, fragments=F.array_distinct(fragments)).withColumn(
+    cut = evaluate_once(texts, fragments=F.array_distinct(fragments)).withColumn(
         "intact_share", (F.array_size("fragments") - misses) / F.array_size("fragments")
     )
-    anchors = anchor_tokens(cut, "fragments", ["product_id", "intact_share"], F.col("intact_share"))
-    filed = anchors.select(F.col("token").alias("piece"), "product_id")
-    index = Lookup(filed, narrowest=F.min(F.length("piece")))
-    narrowest = index.measured.narrowest or anchor_width
-
-    titles = evaluate_once(drop_repeats(listings), title_text=compact_code("title"))
-    widths = titles.withColumn("width", each_number(narrowest, anchor_width))
-    probes = with_substrings(widths, "title_text", F.col("width")).select("listing_id", "piece")
-    candidates = index.join(probes, ["piece"]).select("listing_id", "product_id").distinct()
-    pairs = texts.join(
-        candidates.join(titles.select("listing_id", "title_text"), "listing_id"), ["product_id"]
+    titles = spread_if_small(listings, "listing_id").select("listing_id", "title")
+    common = materialize(_common_pieces(titles, anchor_width))
+    in_catalog = cut.select(F.explode("fragments").alias("token")).groupBy("token").count()
+    piece = _pieces("token", _TRIGRAM, anchor_width)[F.length("token") - _TRIGRAM]
+    uses = (
+        evaluate_once(in_catalog, piece=piece)
+        .join(common, "piece", "left")
+        .select("token", (F.col("count") + F.zeroifnull("row_count")).alias("uses"))
     )
+    product = ["product_id", "product_text"]
+    anchors = anchor_tokens(
+        cut, "fragments", [*product, "intact_share"], F.col("intact_share"), uses=uses
+    )
+    filed = anchors.select(piece.alias("piece"), *product)
+    index = Lookup(filed, shortest=F.min(F.length("product_text")))
+    narrowest = min(index.measured.shortest or anchor_width, anchor_width)
+
+    probes = _with_title_pieces(titles, narrowest, anchor_width)
+    if not index.is_small:
+        # Most pieces of a title lead nowhere, and the anchors alone may still be broadcast.
+        pieces = Lookup(index.rows.select("piece").distinct())
+        probes = pieces.join(probes, ["piece"], "left_semi") if pieces.is_small else probes
+
+    def overlap(product_texts: pa.Array, title_texts: pa.Array) -> pa.Array:
+        return held_shares(product_texts, title_texts, _TRIGRAM)
+
+    pairs = index.join(probes, ["piece"], key_counts=common)
     return (
-        pairs.withColumn("trigram", F.explode("trigrams"))
-        .groupBy("listing_id", "product_id")
-        .agg(F.avg(F.contains("title_text", "trigram").cast("int")).alias("overlap"))
+        evaluate_once(pairs, overlap=F.arrow_udf(overlap, "double")("product_text", "title_text"))
         .where(F.col("overlap") >= least_overlap)
+        .select("listing_id", "product_id", "overlap")
+        .distinct()
+    )
+
+
+def _pieces(text: str, narrowest: int, widest: int) -> Column:
+    """The hashes of the text's substrings. Numbers are looked up much faster than texts are."""
+
+    def hashes(texts: pa.Array) -> pa.Array:
+        return fragment_hashes(texts, narrowest, widest)
+
+    return F.arrow_udf(hashes, "array<bigint>")(text)
+
+
+def _with_title_pieces(titles: DataFrame, narrowest: int, widest: int) -> DataFrame:
+    texts = evaluate_once(titles, title_text=compact_code("title")).drop("title")
+    return texts.withColumn("piece", F.explode(_pieces("title_text", narrowest, widest)))
+
+
+def _common_pieces(titles: DataFrame, width: int) -> DataFrame:
+    """Each ``piece`` that many titles hold, with an estimate of their number in ``row_count``."""
+    every = max(math.ceil(titles.count() / _COUNTED_TITLES), 1)
+    drawn = fan_out(titles.where(F.pmod(F.xxhash64("listing_id"), every) == 0), "listing_id")
+    return (
+        _with_title_pieces(drawn.distinct(), width, width)
+        .groupBy("piece")
+        .agg((F.count("*") * every).alias("row_count"))
+        .where(F.col("row_count") > _MANY_TITLES)
     )

@@ -10,7 +10,8 @@ from shelfmatch.learning import pairs
 from shelfmatch.operators.catalog import Catalog
 from shelfmatch.operators.matching import Matcher
 from shelfmatch.operators.records import with_title_forms
-from shelfmatch.settings import PAIRS_WORTH_AN_INDEX, ROWS_PER_TASK
+from shelfmatch.operators.title_search import trigram_candidates
+from shelfmatch.settings import BROADCAST_BYTES, PAIRS_WORTH_AN_INDEX, ROWS_PER_TASK
 
 PRODUCTS = "product_id long, product_name string, manufacturer string, family string, model string"
 LISTINGS = "listing_id long, title string, manufacturer string, currency string, price string"
@@ -88,3 +89,15 @@ def test_learned_matching_shuffles_no_title_words(tables, shuffled_when_searched
     labelled = examples.withColumn("is_match", F.contains("title_text", "model_text"))
     pairs.train_pair_classifier(labelled, path)
     assert shuffled_when_searched(lambda: pairs.likeliest_products(matcher, path)) < 12
+
+
+def test_a_model_inside_a_stock_phrase_is_not_paired_with_every_title(spark, run, configure):
+    rng = random.Random(1)
+    phrase = word(rng, 60)
+    products = [(n, "name", "varno", "zoomline", phrase[n : n + 5]) for n in range(50)]
+    listings = [(n, f"{word(rng, 9)} {phrase}", None, None, None) for n in range(LISTING_COUNT)]
+    listings.append((-1, f"Varno Zoomline {phrase[:5]}", None, None, None))
+    sides = spark.createDataFrame(listings, LISTINGS), spark.createDataFrame(products, PRODUCTS)
+    configure(BROADCAST_BYTES, 10_000)
+    found, shuffled = run(lambda: trigram_candidates(*sides))
+    assert found == [(-1, 0, 1.0)] and shuffled < 15 * LISTING_COUNT
