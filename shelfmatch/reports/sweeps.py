@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.columns import evaluate_once, summary_rows
 from shelfmatch.operators import scoring
 from shelfmatch.operators.catalog import Catalog
-from shelfmatch.operators.matching import Matcher, keep_best, standing
+from shelfmatch.operators.matching import (
+    Matcher,
+    numeric_standing,
+    similarity_of,
+    standing,
+    tie_rank_of,
+)
 from shelfmatch.rules import AS_WRITTEN_RULES, DEFAULT_RULES, MatchRules
 
 
@@ -25,18 +31,26 @@ def cutoff_sweep(
     A similarity cut-off only removes winners, so the best product is needed once per cheap one.
     """
     loosest = MatchRules(min(cheap_cutoffs), min(similarity_cutoffs))
-    pairs = Matcher(listings, catalog, loosest).contenders()
+    compared = listings.select("listing_id", "title", "manufacturer")
+    pairs = Matcher(compared, catalog, loosest).contenders()
+
+    def winner(cutoff: float) -> Column:
+        best = F.min(F.when(F.col("cheap_score") > cutoff, numeric_standing()))
+        return F.struct(F.lit(cutoff).alias("cheap_cutoff"), best.alias("best"))
+
     cheap = F.explode(F.lit(list(cheap_cutoffs))).alias("cheap_cutoff")
     similar = F.explode(F.lit(list(similarity_cutoffs))).alias("similarity_cutoff")
     setting = ["cheap_cutoff", "similarity_cutoff"]
     counts = (
-        keep_best(pairs.select("*", cheap).where("cheap_score > cheap_cutoff"), "cheap_cutoff")
+        pairs.groupBy("listing_id")
+        .agg(F.array(*map(winner, dict.fromkeys(cheap_cutoffs))).alias("winners"))
+        .select(F.inline("winners"))
         .select("*", similar)
-        .where("similarity > similarity_cutoff")
+        .where(similarity_of(F.col("best")) > F.col("similarity_cutoff"))
         .groupBy(setting)
         .agg(
             F.count("*").alias("matched_listings"),
-            F.count_distinct("product_id").alias("matched_products"),
+            F.count_distinct(tie_rank_of(F.col("best"))).alias("matched_products"),
         )
     )
     grid = listings.sparkSession.range(1, numPartitions=1).select(cheap).select("*", similar)

@@ -11,6 +11,7 @@ from shelfmatch.operators.catalog import Catalog
 from shelfmatch.operators.matching import Matcher
 from shelfmatch.operators.records import with_title_forms
 from shelfmatch.operators.title_search import trigram_candidates
+from shelfmatch.reports import sweeps
 from shelfmatch.settings import BROADCAST_BYTES, PAIRS_WORTH_AN_INDEX, ROWS_PER_TASK
 
 PRODUCTS = "product_id long, product_name string, manufacturer string, family string, model string"
@@ -101,3 +102,8 @@ def test_a_model_inside_a_stock_phrase_is_not_paired_with_every_title(spark, run
     configure(BROADCAST_BYTES, 10_000)
     found, shuffled = run(lambda: trigram_candidates(*sides))
     assert found == [(-1, 0, 1.0)] and shuffled < 15 * LISTING_COUNT
+
+
+def test_a_cutoff_sweep_shuffles_one_winner_row_per_listing(tables, shuffled_when_searched):
+    listings, catalog = tables[0], Catalog(tables[1])
+    assert shuffled_when_searched(lambda: sweeps.cutoff_sweep(listings, catalog)) < 5
