@@ -10,6 +10,7 @@ from shelfmatch.learning import pairs
 from shelfmatch.operators.catalog import Catalog
 from shelfmatch.operators.matching import Matcher
 from shelfmatch.operators.records import with_title_forms
+from shelfmatch.operators.recovery import top_candidates
 from shelfmatch.operators.title_search import trigram_candidates
 from shelfmatch.reports import sweeps
 from shelfmatch.settings import BROADCAST_BYTES, PAIRS_WORTH_AN_INDEX, ROWS_PER_TASK
@@ -107,3 +108,8 @@ def test_a_model_inside_a_stock_phrase_is_not_paired_with_every_title(spark, run
 def test_a_cutoff_sweep_shuffles_one_winner_row_per_listing(tables, shuffled_when_searched):
     listings, catalog = tables[0], Catalog(tables[1])
     assert shuffled_when_searched(lambda: sweeps.cutoff_sweep(listings, catalog)) < 5
+
+
+def test_top_candidates_shuffle_a_few_rows_per_listing(tables, shuffled_when_searched):
+    matcher = Matcher(tables[0], Catalog(tables[1]))
+    assert shuffled_when_searched(lambda: top_candidates(matcher)) < 6
