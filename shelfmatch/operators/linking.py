@@ -9,7 +9,7 @@ from shelfmatch.functions.columns import ColumnOrName, evaluate_once
 from shelfmatch.functions.text import compact_code, maker_key, normalize
 from shelfmatch.operators.assignment import assign_one_to_one
 from shelfmatch.operators.components import with_clusters
-from shelfmatch.operators.edit_join import Tolerance, near_join, near_pairs
+from shelfmatch.operators.edit_join import Tolerance, near_lookup, near_pairs
 from shelfmatch.operators.near_duplicates import near_duplicates
 from shelfmatch.operators.prices import valid_offers
 from shelfmatch.operators.records import count_makers, drop_repeats
@@ -128,6 +128,6 @@ def link_catalogs(
     left, right = coded(left, ids[0], "left"), coded(right, ids[1], "right")
     codes = ("left_code", "right_code")
     left_codes, right_codes = left.drop("left_id").distinct(), right.drop("right_id").distinct()
-    near = near_join(left_codes, right_codes, codes, tolerance, ["block"])
+    near = near_lookup(left_codes, right_codes, codes, tolerance, ["block"])
     eligible = near.select("block", *codes, F.col("relative_distance").alias("distance"))
     return assign_one_to_one(left, right, eligible).toDF(*ids, "relative_distance")

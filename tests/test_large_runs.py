@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.learning import pairs
 from shelfmatch.operators.catalog import Catalog
+from shelfmatch.operators.linking import link_catalogs
 from shelfmatch.operators.matching import Matcher
 from shelfmatch.operators.records import with_title_forms
 from shelfmatch.operators.recovery import top_candidates
@@ -113,3 +114,13 @@ def test_a_cutoff_sweep_shuffles_one_winner_row_per_listing(tables, shuffled_whe
 def test_top_candidates_shuffle_a_few_rows_per_listing(tables, shuffled_when_searched):
     matcher = Matcher(tables[0], Catalog(tables[1]))
     assert shuffled_when_searched(lambda: top_candidates(matcher)) < 6
+
+
+def test_linking_small_makers_shuffles_no_pieces_of_codes(tables, run, configure):
+    products = tables[1]
+    lines = products.withColumnRenamed("product_id", "line_id")
+    respelled = lines.withColumn("model", F.concat("model", F.lit("s")))
+    configure(BROADCAST_BYTES, 1000)
+    found, shuffled = run(lambda: link_catalogs(respelled, products, ("line_id", "product_id")))
+    assert [row[:2] for row in found] == [(n, n) for n in range(products.count())]
+    assert shuffled < 25 * len(found)
