@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 import math
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.columns import evaluate_once
+from shelfmatch.kernels.terms import probabilities
 from shelfmatch.sources.files import publishing
-from shelfmatch.sources.workspace import materialize_and_measure
+from shelfmatch.sources.workspace import materialize, materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -59,7 +60,7 @@ def train(examples: DataFrame, label: str, path: str, ridge: float = 5e-4) -> No
     learner = LogisticRegression(
         weightCol="count", regParam=ridge, standardization=False, maxIter=20, tol=1e-4
     )
-    model = learner.fit(_hashed(ordered))
+    model = learner.fit(materialize(_hashed(ordered).drop("terms")))
     with publishing(examples.sparkSession, path) as folder:
         model.save(folder)
     logger.info("saved a model of %s at %s", label, path)
@@ -67,10 +68,13 @@ def train(examples: DataFrame, label: str, path: str, ridge: float = 5e-4) -> No
 
 def predict(rows: DataFrame, path: str) -> DataFrame:
     """Add the ``probability`` that the model saved at ``path`` gives each row's ``terms``."""
-    model = LogisticRegressionModel.load(path).setProbabilityCol("chances").setRawPredictionCol("")
-    chance_of_yes = vector_to_array("chances")[1]
-    scored = evaluate_once(model.transform(_hashed(rows)), probability=chance_of_yes)
-    return scored.select(*rows.columns, "probability")
+    model = LogisticRegressionModel.load(path)
+    weights, intercept = model.coefficients.toArray(), model.intercept
+
+    def chances(terms: pa.Array) -> pa.Array:
+        return probabilities(terms, weights, intercept)
+
+    return evaluate_once(rows, probability=F.arrow_udf(chances, "double")("terms"))
 
 
 def _hashed(rows: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from shelfmatch.learning import pairs
+from shelfmatch.learning import classifier, pairs
 from shelfmatch.operators.records import with_title_forms
 from shelfmatch.plans.blocking.sql import CANDIDATE_PAIRS_SQL
 from shelfmatch.plans.inputs import read_labelled_pairs, read_matcher
@@ -212,3 +213,21 @@ def test_products_taken_out_of_the_catalog_are_proposed_again(spark, medium_dir,
     assert len(found) >= 0.85 * len(removed)
     assert np.mean([proposed[product] == removed[product] for product in found]) >= 0.85
     assert not any(identity(row) in proposed for row in tables["products"] if row["product_name"])
+
+
+def test_batches_get_the_models_probabilities_without_a_vector_per_row(spark, tmp_path, capsys):
+    words = ["", "é光😀", "x" * 301, *("abcdefghi"[:size] for size in range(1, 10))]
+    lists = [[], [None], *([word, None, words[n // 2], word] for n, word in enumerate(words))]
+    labelled = [(terms, n % 3 == 0) for n, terms in enumerate(lists)]
+    rows = spark.createDataFrame(labelled, "terms array<string>, label boolean")
+    classifier.train(rows, "label", path := str(tmp_path / "model"))
+
+    hashing = HashingTF(numFeatures=classifier.HASHED_FEATURES, binary=True, inputCol="known")
+    known = rows.withColumn("known", F.array_compact("terms"))
+    vectors = hashing.setOutputCol("features").transform(known)
+    expected = LogisticRegressionModel.load(path).transform(vectors).collect()
+    predicted = classifier.predict(rows, path)
+    found = [row.probability for row in predicted.collect()]
+    assert found == pytest.approx([row.probability[1] for row in expected], rel=1e-12)
+    predicted.explain(extended=True)
+    assert "features#" not in capsys.readouterr().out
