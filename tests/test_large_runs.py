@@ -14,6 +14,7 @@ from shelfmatch.operators.records import with_title_forms
 from shelfmatch.operators.recovery import top_candidates
 from shelfmatch.operators.title_search import trigram_candidates
 from shelfmatch.reports import sweeps
+from shelfmatch.rules import MatchRules
 from shelfmatch.settings import BROADCAST_BYTES, PAIRS_WORTH_AN_INDEX, ROWS_PER_TASK
 
 PRODUCTS = "product_id long, product_name string, manufacturer string, family string, model string"
@@ -124,3 +125,13 @@ def test_linking_small_makers_shuffles_no_pieces_of_codes(tables, run, configure
     found, shuffled = run(lambda: link_catalogs(respelled, products, ("line_id", "product_id")))
     assert [row[:2] for row in found] == [(n, n) for n in range(products.count())]
     assert shuffled < 25 * len(found)
+
+
+def test_loose_cutoffs_shuffle_a_few_rows_per_listing(tables, shuffled_when_searched):
+    """The ids are whole records with an amount and an instant, as in the job that reads files."""
+    listings, products = tables
+    offer = F.struct("title", F.col("price").cast("decimal(20, 3)").alias("amount"))
+    record = F.struct("product_name", F.timestamp_seconds("product_id").alias("announced"))
+    catalog = Catalog(products.withColumn("product_id", record))
+    matcher = Matcher(listings.withColumn("listing_id", offer), catalog, MatchRules(1.0, 4.0))
+    assert shuffled_when_searched(matcher.best) < 3
