@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.columns import evaluate_once, summary_rows
 from shelfmatch.operators import scoring
 from shelfmatch.operators.catalog import Catalog
-from shelfmatch.operators.matching import (
-    Matcher,
-    numeric_standing,
-    similarity_of,
-    standing,
-    tie_rank_of,
-)
+from shelfmatch.operators.matching import Matcher, numeric_standing, similarity_of, tie_rank_of
 from shelfmatch.rules import AS_WRITTEN_RULES, DEFAULT_RULES, MatchRules
 
 
@@ -66,8 +60,9 @@ def token_threshold_sweep(
     """
     default = DEFAULT_RULES.token_percent
     rules = {percent: MatchRules(token_percent=percent) for percent in {*percents, default}}
+    loosest = Matcher(listings, catalog, rules[min(rules)], every_block=False)
     pairs = evaluate_once(
-        Matcher(listings, catalog, rules[min(rules)]).qualifying_pairs(),
+        loosest.qualifying_pairs(repeats=True),
         **{f"block_{percent}": scoring.block_score(rule) for percent, rule in rules.items()},
         **{f"shares_{percent}": scoring.title_shares(rule) for percent, rule in rules.items()},
     )
@@ -76,8 +71,8 @@ def token_threshold_sweep(
         similarity = scoring.similarity(f"shares_{percent}")
         is_blocked = F.col(f"block_{percent}") > DEFAULT_RULES.block_cutoff
         qualifies = is_blocked & (similarity > DEFAULT_RULES.similarity_cutoff)
-        best = F.min(F.when(qualifies, standing(similarity)))
-        return best["product"]["product_id"].alias(f"winner_{percent}")
+        best = F.min(F.when(qualifies, numeric_standing(similarity)))
+        return tie_rank_of(best).alias(f"winner_{percent}")
 
     def compare(percent: int) -> Column:
         here, there = F.col(f"winner_{percent}"), F.col(f"winner_{default}")

@@ -135,3 +135,11 @@ def test_loose_cutoffs_shuffle_a_few_rows_per_listing(tables, shuffled_when_sear
     catalog = Catalog(products.withColumn("product_id", record))
     matcher = Matcher(listings.withColumn("listing_id", offer), catalog, MatchRules(1.0, 4.0))
     assert shuffled_when_searched(matcher.best) < 3
+
+
+def test_a_token_sweep_shuffles_no_subsequences_of_makers(tables, run, configure):
+    listings, catalog = tables[0].where("listing_id < 100"), Catalog(tables[1])
+    matched = Matcher(listings, catalog).best().count()
+    configure(BROADCAST_BYTES, 10_000)
+    found, shuffled = run(lambda: sweeps.token_threshold_sweep(listings, catalog))
+    assert found[1] == (80, matched, 0, 0, 0) and shuffled < 1000
