@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +64,17 @@ def test_without_training_text_every_score_is_zero(spark):
 def test_held_out_text_is_likelier_than_under_unigrams(spark, medium_dir):
     held_out = queries.lm_scoring(spark, medium_dir).where("held_out")
     assert held_out.select(F.sum("score") > F.sum("base_score")).first()[0]
+
+
+def test_the_shuffled_ngrams_leave_the_disk_before_scoring_starts(spark):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('a b c ', id) AS text")
+    before = shuffle_files()
+    scored = score_documents(docs, F.lit(True), order=3)
+    assert shuffle_files() <= before
+    assert [row.n_known for row in scored.collect()] == [5] * 50
