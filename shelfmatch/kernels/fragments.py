@@ -23,6 +23,15 @@ def fragment_hashes(texts: pa.Array, narrowest: int, widest: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, fitting)
 
 
+def fragment_bits(texts: pa.Array, width: int) -> pa.Array:
+    """128 bits for each text, in ``low`` and ``high``. Each substring of ``width`` sets one."""
+    hashes, bits = fragment_hashes(texts, width, width), np.zeros((len(texts), 128), bool)
+    chosen = hashes.values.to_numpy().view(np.uint64) * 0x9E3779B97F4A7C15 >> 57
+    bits[pc.list_parent_indices(hashes).to_numpy(), chosen] = True
+    halves = np.packbits(bits, axis=1).view(np.int64).T.copy()
+    return pa.StructArray.from_arrays(list(halves), ["low", "high"])
+
+
 def held_shares(needles: pa.Array, texts: pa.Array, width: int) -> pa.Array:
     """The share of each needle's distinct substrings of ``width`` that its text holds."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.columns import ColumnOrName, evaluate_once, int_div
 from shelfmatch.functions.text import compact_code, maker_key, substrings, tokenize
-from shelfmatch.kernels.fragments import fragment_hashes, held_shares
+from shelfmatch.kernels.fragments import fragment_bits, fragment_hashes, held_shares
 from shelfmatch.operators.records import SCORED_FIELDS, is_usable_product
 from shelfmatch.operators.skew import Lookup, fan_out, spread_if_small
 from shelfmatch.operators.token_index import anchor_tokens
@@ -145,11 +145,12 @@ def trigram_candidates(
     anchors = anchor_tokens(
         cut, "fragments", [*product, "intact_share"], F.col("intact_share"), uses=uses
     )
-    filed = anchors.select(piece.alias("piece"), *product)
+    filed = _with_trigram_bits(anchors.select(piece.alias("piece"), *product), "product")
     index = Lookup(filed, shortest=F.min(F.length("product_text")))
     narrowest = min(index.measured.shortest or anchor_width, anchor_width)
 
-    probes = _with_title_pieces(titles, narrowest, anchor_width)
+    marked = _with_trigram_bits(_title_texts(titles), "title")
+    probes = _with_title_pieces(marked, narrowest, anchor_width)
     if not index.is_small:
         # Most pieces of a title lead nowhere, and the anchors alone may still be broadcast.
         pieces = Lookup(index.rows.select("piece").distinct())
@@ -158,7 +159,10 @@ def trigram_candidates(
     def overlap(product_texts: pa.Array, title_texts: pa.Array) -> pa.Array:
         return held_shares(product_texts, title_texts, _TRIGRAM)
 
-    pairs = index.join(probes, ["piece"], key_counts=common)
+    # Each bit that only the product has proves a missing trigram, which settles nearly all pairs.
+    missing = F.expr("bit_count(product_low & ~title_low) + bit_count(product_high & ~title_high)")
+    may_qualify = missing <= int_div(F.octet_length("product_text").cast("long") * allowed, whole)
+    pairs = index.join(probes, ["piece"], key_counts=common).where(may_qualify)
     return (
         evaluate_once(pairs, overlap=F.arrow_udf(overlap, "double")("product_text", "title_text"))
         .where(F.col("overlap") >= least_overlap)
@@ -176,8 +180,19 @@ def _pieces(text: str, narrowest: int, widest: int) -> Column:
     return F.arrow_udf(hashes, "array<bigint>")(text)
 
 
-def _with_title_pieces(titles: DataFrame, narrowest: int, widest: int) -> DataFrame:
-    texts = evaluate_once(titles, title_text=compact_code("title")).drop("title")
+def _with_trigram_bits(texts: DataFrame, side: str) -> DataFrame:
+    def bits(values: pa.Array) -> pa.Array:
+        return fragment_bits(values, _TRIGRAM)
+
+    halves = F.arrow_udf(bits, "low bigint, high bigint")(f"{side}_text")
+    return evaluate_once(texts, **{f"{side}_{half}": halves[half] for half in ("low", "high")})
+
+
+def _title_texts(titles: DataFrame) -> DataFrame:
+    return evaluate_once(titles, title_text=compact_code("title")).drop("title")
+
+
+def _with_title_pieces(texts: DataFrame, narrowest: int, widest: int) -> DataFrame:
     return texts.withColumn("piece", F.explode(_pieces("title_text", narrowest, widest)))
 
 
@@ -186,7 +201,7 @@ def _common_pieces(titles: DataFrame, width: int) -> DataFrame:
     every = max(math.ceil(titles.count() / _COUNTED_TITLES), 1)
     drawn = fan_out(titles.where(F.pmod(F.xxhash64("listing_id"), every) == 0), "listing_id")
     return (
-        _with_title_pieces(drawn.distinct(), width, width)
+        _with_title_pieces(_title_texts(drawn.distinct()), width, width)
         .groupBy("piece")
         .agg((F.count("*") * every).alias("row_count"))
         .where(F.col("row_count") > _MANY_TITLES)
