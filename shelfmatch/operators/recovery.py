@@ -18,8 +18,10 @@ MODEL_TOLERANCE = Tolerance(0.2)
 
 def top_candidates(matcher: Matcher, count: int = 3) -> DataFrame:
     """The most similar products of every unmatched listing, for a person to choose from."""
-    blocked = with_title_forms(_unmatched_in_blocks(matcher))
-    pairs = matcher.pairs(blocked, leading_pairs(count), scores_all=True)
+    blocked = _unmatched_in_blocks(matcher).select(
+        "listing_id", "title", "listing_maker_text", "product_maker", "entry_count"
+    )
+    pairs = matcher.pairs(blocked, leading_pairs(count), scores_all=True, prepare=with_title_forms)
     ranked = matcher.rank_products(with_similarity(pairs, matcher.rules), count)
     return ranked.withColumnRenamed("rank", "candidate_rank")
 

@@ -15,7 +15,12 @@ from shelfmatch.operators.recovery import top_candidates
 from shelfmatch.operators.title_search import trigram_candidates
 from shelfmatch.reports import sweeps
 from shelfmatch.rules import MatchRules
-from shelfmatch.settings import BROADCAST_BYTES, PAIRS_WORTH_AN_INDEX, ROWS_PER_TASK
+from shelfmatch.settings import (
+    BROADCAST_BYTES,
+    DIRECT_GROUP_SIZE,
+    PAIRS_WORTH_AN_INDEX,
+    ROWS_PER_TASK,
+)
 
 PRODUCTS = "product_id long, product_name string, manufacturer string, family string, model string"
 LISTINGS = "listing_id long, title string, manufacturer string, currency string, price string"
@@ -143,3 +148,43 @@ def test_a_token_sweep_shuffles_no_subsequences_of_makers(tables, run, configure
     configure(BROADCAST_BYTES, 10_000)
     found, shuffled = run(lambda: sweeps.token_threshold_sweep(listings, catalog))
     assert found[1] == (80, matched, 0, 0, 0) and shuffled < 1000
+
+
+@pytest.fixture(scope="module")
+def crowded_tables(spark):
+    """Listings and products of one maker with 300 products. Half the models are unknown."""
+    rng, products, listings = random.Random(2), [], []
+    for family in [None, *(word(rng, 7) for _ in range(9))] * 30:
+        model = f"{word(rng, 3)}{rng.randrange(100, 999)}"
+        products.append((len(products), f"varno {model}", "varno", family, model))
+    for number in range(LISTING_COUNT):
+        _, _, maker, family, model = rng.choice(products)
+        code = rng.choice([model, model + "s", word(rng, 6), word(rng, 6)])
+        title = " ".join([maker, family or "", code, *(word(rng, 7) for _ in range(6))])
+        listings.append((number, title, maker, "EUR", "100"))
+    return spark.createDataFrame(listings, LISTINGS), spark.createDataFrame(products, PRODUCTS)
+
+
+@pytest.fixture
+def shuffled_when_crowded(run, configure):
+    """The same as ``shuffled_when_searched``, for a maker that is searched at default settings."""
+
+    def compare(job):
+        found, shuffled = run(job)
+        configure(DIRECT_GROUP_SIZE, 1000)
+        assert found and found == sorted(job().collect())
+        return shuffled / LISTING_COUNT
+
+    return compare
+
+
+def test_top_candidates_shuffle_no_words_of_a_crowded_maker(crowded_tables, shuffled_when_crowded):
+    matcher = Matcher(crowded_tables[0], Catalog(crowded_tables[1]))
+    assert shuffled_when_crowded(lambda: top_candidates(matcher)) < 9
+
+
+def test_pairs_are_ranked_without_their_product_texts(tables):
+    matcher = Matcher(tables[0], Catalog(tables[1]))
+    scored = matcher.qualifying_pairs().select("listing_id", "product_id", "tie_rank", "similarity")
+    ranked = matcher.rank_products(scored, 1).drop("rank")
+    assert sorted(ranked.collect()) == sorted(matcher.best().drop("product_name").collect())

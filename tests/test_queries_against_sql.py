@@ -7,7 +7,7 @@ import pytest
 
 from shelfmatch.operators import search
 from shelfmatch.plans import all_queries
-from shelfmatch.settings import DIRECT_GROUP_SIZE, PAIRS_WORTH_AN_INDEX
+from shelfmatch.settings import DIRECT_GROUP_SIZE, PAIRS_WORTH_AN_INDEX, ROWS_PER_TASK
 from tests.support import assert_same_records, records, run_sql, statement_of
 
 QUERIES = {name: query for name, query in all_queries().items() if statement_of(query)}
@@ -62,6 +62,17 @@ def test_searching_crowded_makers_changes_nothing(spark, odd_dir, configure, nam
     assert check(spark, name, odd_dir)
 
 
+@pytest.mark.parametrize("name", ["cheap_scores", "cutoff_sweep", "top_candidates", "match_funnel"])
+def test_indexing_makers_too_large_for_a_task_changes_nothing(
+    spark, odd_dir, configure, monkeypatch, name
+):
+    searches = Mock(wraps=search.search_crowded_blocks)
+    monkeypatch.setattr(search, "search_crowded_blocks", searches)
+    configure(DIRECT_GROUP_SIZE, 3)
+    configure(ROWS_PER_TASK, 60)
+    assert check(spark, name, odd_dir) and searches.called
+
+
 def test_searching_smaller_makers_in_a_large_run_changes_nothing(
     spark, odd_dir, configure, monkeypatch
 ):
