@@ -188,3 +188,13 @@ def test_pairs_are_ranked_without_their_product_texts(tables):
     scored = matcher.qualifying_pairs().select("listing_id", "product_id", "tie_rank", "similarity")
     ranked = matcher.rank_products(scored, 1).drop("rank")
     assert sorted(ranked.collect()) == sorted(matcher.best().drop("product_name").collect())
+
+
+def test_loose_cutoffs_shuffle_a_crowded_makers_records_once(crowded_tables, shuffled_when_crowded):
+    """Each listing and product is shuffled to its search, and each match to its listing."""
+    listings, products = crowded_tables
+    offer = F.struct("title", F.col("price").cast("decimal(20, 3)").alias("amount"))
+    record = F.struct("product_name", F.timestamp_seconds("product_id").alias("announced"))
+    catalog = Catalog(products.withColumn("product_id", record))
+    matcher = Matcher(listings.withColumn("listing_id", offer), catalog, MatchRules(1.0, 4.0))
+    assert shuffled_when_crowded(matcher.best) < 1.9
