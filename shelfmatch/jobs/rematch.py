@@ -34,7 +34,10 @@ def maker_bucket(buckets: int) -> Column:
 
 
 class MatchTable:
-    """The current product of every matched listing, stored in ``buckets`` by manufacturer."""
+    """The current product of every matched listing, stored in ``buckets`` by manufacturer.
+
+    Loads against one catalog can use the blocks of a ``shared`` matcher over all their listings.
+    """
 
     def __init__(
         self,
@@ -50,9 +53,11 @@ class MatchTable:
         """One row per matched ``listing_id``."""
         return self._table.read().where(F.isnotnull("product_id")).select("listing_id", *_MATCH)
 
-    def add(self, load: int, listings: DataFrame, catalog: Catalog) -> None:
+    def add(
+        self, load: int, listings: DataFrame, catalog: Catalog, shared: Matcher | None = None
+    ) -> None:
         """Store the matches of listings that have no outdated match."""
-        self._store(load, Matcher(listings, catalog, self._rules).best("manufacturer"))
+        self._store(load, self._matcher(listings, catalog, shared).best("manufacturer"))
 
     def update(
         self,
@@ -61,6 +66,7 @@ class MatchTable:
         catalog: Catalog,
         changed: DataFrame,
         buckets: Sequence[int] | None = None,
+        shared: Matcher | None = None,
     ) -> DataFrame:
         """Bring the matches of ``listings`` up to date with a catalog whose ``changed`` ids differ.
 
@@ -70,18 +76,18 @@ class MatchTable:
         differ.
         """
         listings = listings.select(_COMPARED)
-        matcher = Matcher(listings, catalog, self._rules)
-        stored = self._table.read(load, buckets).where(F.isnotnull("product_id"))
+        matcher = self._matcher(listings, catalog, shared)
+        stored = materialize(self._table.read(load, buckets).where(F.isnotnull("product_id")))
 
         ids = Lookup(changed.select("product_id").distinct())
         held = ids.join(stored, ["product_id"])
         rivals = Catalog(ids.join(catalog.products, ["product_id"]))
         contested = matcher.narrowed(listings, rivals).contenders()
         affected = held.select("listing_id").union(contested.select("listing_id")).distinct()
-        due = materialize(listings.join(affected, "listing_id", "left_semi").distinct())
+        due = Lookup(_among(listings, Lookup(affected)).distinct())
 
-        old = stored.join(due, "listing_id", "left_semi")
-        new = matcher.narrowed(fan_out(due, "listing_id")).best("manufacturer")
+        old = _among(stored, due)
+        new = matcher.narrowed(fan_out(due.rows, "listing_id")).best("manufacturer")
         differences = materialize(
             old.select(*_LISTING, F.struct(*_MATCH).alias("old"))
             .join(new.select(*_LISTING, F.struct(*_MATCH).alias("new")), _LISTING, "full")
@@ -90,10 +96,20 @@ class MatchTable:
         self._store(load, differences.select(*_LISTING, "new.*"))
         return differences
 
+    def _matcher(self, listings: DataFrame, catalog: Catalog, shared: Matcher | None) -> Matcher:
+        return shared.narrowed(listings) if shared else Matcher(listings, catalog, self._rules)
+
     def _store(self, load: int, matches: DataFrame) -> None:
         self._table.upsert(load, matches.withColumn("load", F.lit(load)))
 
 
+def _among(rows: DataFrame, listings: Lookup) -> DataFrame:
+    """The rows with the ids of these listings, in one pass: a salted join would take two."""
+    if listings.is_small:
+        return listings.join(rows, ["listing_id"], "left_semi")
+    return rows.join(listings.rows.hint("merge"), "listing_id", "left_semi")
+
+
 def _newest(versions: DataFrame) -> DataFrame:
     newest = F.max(F.struct("load", *_MATCH)).alias("newest")
     return versions.groupBy(_LISTING).agg(newest).select(*_LISTING, "newest.*")

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from shelfmatch.jobs.catalog import CatalogTable
 from shelfmatch.jobs.rematch import DEFAULT_BUCKETS, MatchTable, maker_bucket
 from shelfmatch.operators.catalog import Catalog
+from shelfmatch.operators.matching import Matcher
 from shelfmatch.operators.records import is_usable_listing
 from shelfmatch.operators.skew import Lookup
 from shelfmatch.rules import DEFAULT_RULES, DOCUMENTED, MatchRules
 from shelfmatch.sources.store import AppendTable, MergedTable
+from shelfmatch.sources.workspace import materialize
 from shelfmatch.streaming.base import MicroBatchJob
 
 _LISTING_SCHEMA = "listing_id bigint, title string, manufacturer string"
+_SPELLING_SCHEMA = "manufacturer string, row_count bigint"
 
 
 def interleave(listings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -56,9 +59,7 @@ class LiveMatches(MicroBatchJob):
         self._listings = AppendTable(
             spark, f"{path}/listings", _LISTING_SCHEMA, maker_bucket(buckets)
         )
-        self._spellings = MergedTable(
-            spark, f"{path}/spellings", "manufacturer string", lambda rows: rows.distinct()
-        )
+        self._spellings = MergedTable(spark, f"{path}/spellings", _SPELLING_SCHEMA, _add_counts)
         self._matches = MatchTable(spark, f"{path}/matches", rules, buckets)
 
     def apply_batch(self, load: int, rows: DataFrame) -> None:
@@ -68,27 +69,43 @@ class LiveMatches(MicroBatchJob):
         catalog_load = load + 1
         self.catalog.merge_changes(catalog_load, changes)
         self._listings.append(load, listings)
-        self._spellings.upsert(load, listings.select("manufacturer"))
+        self._spellings.upsert(load, listings.select("manufacturer", F.lit(1).alias("row_count")))
 
-        changed = self.catalog.changed_products(catalog_load)
-        has_changes = not changed.isEmpty()
+        changed = Lookup(self.catalog.changed_products(catalog_load))
+        has_changes = changed.measured.row_count > 0
         if has_changes or self._prepared is None:
-            self._prepared = Catalog(self.catalog.read())
+            self._prepared = Catalog(materialize(self.catalog.read()))
+        catalog, counts = self._prepared, self._spellings.read_load(load)
         # A batch is two loads of matches: corrections of earlier listings, then its own.
         if has_changes and load > 0:
-            versions = self.catalog.read(before=catalog_load).union(self._prepared.products)
-            spellings = self._spellings_of(versions.join(changed, "product_id", "left_semi"))
-            buckets = self._listings.buckets_of(spellings.rows)
-            earlier = spellings.join(self._listings.read(load, buckets), ["manufacturer"])
-            self._matches.update(2 * load, earlier, self._prepared, changed, buckets)
-        self._matches.add(2 * load + 1, listings, self._prepared)
-
-    def _spellings_of(self, products: DataFrame) -> Lookup:
-        """Each stored ``manufacturer`` whose listings may be compared with one of the products."""
-        spellings = self._spellings.read()
+            old = changed.join(self.catalog.read(catalog_load), ["product_id"], "left_semi")
+            new = changed.join(catalog.products, ["product_id"], "left_semi")
+            spellings = self._spellings_of(old.union(new), load)
+            buckets = self._listings.buckets_of(spellings.gathered())
+            stored = self._listings.read(load, buckets)
+            earlier = spellings.join(stored, ["manufacturer"], "left_semi", spellings.rows)
+            counts = _add_counts(counts.union(spellings.rows))
+            matcher = Matcher(listings.unionByName(earlier), catalog, self._rules, counts=counts)
+            self._matches.update(2 * load, earlier, catalog, changed.gathered(), buckets, matcher)
+        else:
+            matcher = Matcher(listings, catalog, self._rules, counts=counts)
+        self._matches.add(2 * load + 1, listings, catalog, matcher)
+
+    def _spellings_of(self, products: DataFrame, before: int) -> Lookup:
+        """Each earlier ``manufacturer`` whose listings may be compared with one of the products.
+
+        Its stored ``row_count`` shows the hot keys without a pass over those listings.
+        """
+        spellings = self._spellings.read(before)
         if self._rules.token_rule == DOCUMENTED:
-            spellings = Catalog(products).blocks(spellings, self._rules)
-        return Lookup(spellings.select("manufacturer").distinct())
+            spellings = Catalog(products).blocks(spellings, self._rules, counts=spellings)
+        return Lookup(spellings.select("manufacturer", "row_count").distinct())
 
     def read(self) -> DataFrame:
         return self._matches.read()
+
+
+def _add_counts(spellings: DataFrame) -> DataFrame:
+    """One row per ``manufacturer``. A spelling that was stored without a count stands for one."""
+    total = F.sum(F.coalesce("row_count", F.lit(1))).alias("row_count")
+    return spellings.groupBy("manufacturer").agg(total)

@@ -1,6 +1,8 @@
 """Lasting tables and streams stay right when loads repeat, come late or are interrupted."""
 
 import re
+from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,9 +17,10 @@ from shelfmatch.plans.maintenance import sql
 from shelfmatch.plans.sql import OFFERS
 from shelfmatch.plans.streams import queries as streams
 from shelfmatch.plans.streams.sql import STREAM_MATCH_LISTINGS_SQL
+from shelfmatch.settings import BROADCAST_BYTES
 from shelfmatch.sources import store
 from shelfmatch.sources.store import AppendTable, MergedTable
-from shelfmatch.sources.tables import Tables
+from shelfmatch.sources.tables import SCHEMAS, Tables
 from shelfmatch.streaming.base import MicroBatchJob, stream_table
 from shelfmatch.streaming.listings import DistinctOffers, ListingRouter
 from shelfmatch.streaming.live_catalog import LiveMatches, interleave
@@ -138,6 +141,65 @@ def test_a_change_to_one_product_reads_only_its_makers_bucket(spark, tmp_path, p
     assert {row.listing_id for row in job.read().collect()} == set(range(40)) - {7}
 
 
+def acme(model):
+    """A made-up catalog record."""
+    return f"Acme_{model}", "Acme", model, "Orbit", ""
+
+
+def live_job(spark, path):
+    products = spark.createDataFrame([(1, *acme("Q1")), (2, *acme("Q2"))], SCHEMAS["products"])
+    return LiveMatches(spark, str(path), products)
+
+
+def live_batch(spark, listings, edits=()):
+    now = datetime(2024, 3, 4)
+    changes = [(number, *edit, now, now) for number, edit in enumerate(edits)]
+    return interleave(
+        spark.createDataFrame(listings, "listing_id long, title string, manufacturer string"),
+        spark.createDataFrame(changes, SCHEMAS["product_changes"]),
+    )
+
+
+def test_a_batch_with_changes_merges_no_stored_table_twice(spark, tmp_path, monkeypatch):
+    scans, kind = Counter(), type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def note_scans(frame):
+        leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+                path = leaf.relation().location().rootPaths().head().toString()
+                scans[path.partition(f"{tmp_path}/")[2].split("/")[0]] += 1
+        return checkpoint(frame)
+
+    job = live_job(spark, tmp_path)
+    job.apply_batch(0, live_batch(spark, [(n, f"Acme Orbit Q{n}", "Acme") for n in (1, 2, 3)]))
+    monkeypatch.setattr(kind, "checkpoint", note_scans)
+    edits = [(1, "upsert", *acme("Q3"))]
+    job.apply_batch(1, live_batch(spark, [(4, "Acme Orbit Q3", "ACME Inc")], edits))
+    assert sorted(row[:2] for row in job.read().collect()) == [(2, 2), (3, 1), (4, 1)]
+    assert (scans["listings"], scans["matches"], scans["catalog"]) == (2, 1, 3)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
+def test_live_matches_with_nulls_and_repeated_ids(spark, tmp_path, configure, broadcast_bytes):
+    # Made-up listings: 1 comes twice, 2 has two titles, and the others each lack a field.
+    listings = [
+        *[(1, "Acme Orbit Q1", "Acme")] * 2,
+        (2, "Acme Orbit Q1", "Acme"),
+        (2, "Acme Orbit Q2", "Acme"),
+        (3, None, "Acme"),
+        (4, "Acme Orbit Q2", None),
+        (5, "", ""),
+        (None, "Acme Orbit Q2", "Acme"),
+    ]
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    job = live_job(spark, tmp_path)
+    job.apply_batch(0, live_batch(spark, listings))
+    job.apply_batch(1, live_batch(spark, [], [(1, "delete", *[None] * 5)]))
+    assert Counter(row[:2] for row in job.read().collect()) == {(2, 2): 1, (None, 2): 1}
+
+
 @pytest.mark.parametrize(
     ("query", "tables_written"),
     [
