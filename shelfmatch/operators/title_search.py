weighted_token_match: compare token numbers and drop chance pairs early

Symptom: Shuffle and scoring work grew faster than the listings and the catalog.
Evidence: Ten times the rows gave 13.6 times the shuffle (5.9 to 80.7 MB) and 14.0 times the scored pairs. Every word travelled as text with its weight, and ever more products shared a single word with a title by chance.
Fix: Keep word sets as numbers, weighed after the shuffle, so the join itself can reject a pair whose one shared word is not enough. If the index is too large to broadcast, the titles' sets are built once instead of twice.
Effect: at 1 GB of input CPU 849 -> 632 s, shuffle 3.52 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.33 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4251 -> 2484 s, shuffle 23.65 -> 12.59 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 1.96 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 838 -> 633 s, shuffle 3.52 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.33 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -49,21 +49,44 @@ def match_by_rare_words(
         products=F.sum("copies"),
     )
     product_tokens = sets.select("product_id", "copies", F.explode("tokens").alias("token"))
-    squared_weight = F.pow(F.log1p((total.products or 0) / F.sum("copies")), 2).alias("mass")
-    weights = Lookup(product_tokens.groupBy("token").agg(squared_weight))
+    holders = product_tokens.groupBy("token").agg(F.sum("copies").alias("holders"))
+    vocabulary = Lookup(holders.withColumn("token_id", F.monotonically_increasing_id()))
     listing_tokens = spread_if_small(listings, "listing_id").select(
         "listing_id", F.explode(tokenize("title")).alias("token")
     )
 
     # The filters leave room for rounding; only the last test applies the threshold itself.
     least_share = (least_cosine - 2 * COSINE_TOLERANCE) ** 2
-    filed = Lookup(_leading_tokens(weights.join(product_tokens, ["token"]), "product", least_share))
-    probes = _leading_tokens(weights.join(listing_tokens, ["token"]), "listing", least_share)
+
+    def leading(tokens: DataFrame, side: str) -> DataFrame:
+        known = vocabulary.join(tokens, ["token"])
+        return _leading_tokens(known, side, least_share, total.products or 0)
+
+    filed = Lookup(leading(product_tokens, "product").drop("product_masses", "token_mass"))
+    probes = leading(listing_tokens, "listing")
+    if not filed.is_small:
+        # A shuffled join first counts its keys, which would read and group all titles twice.
+        probes = materialize(probes)
+
+    # The larger the catalog, the more products share just one token with a title by chance.
+    # Such a pair stays only if that token is enough by itself.
+    shares_more = F.arrays_overlap(
+        F.array_remove("product_tokens", F.col("token_id")), "listing_tokens"
+    )
     masses = F.col("listing_mass") * F.col("product_mass")
-    pairs = filed.join(probes, ["token"]).where(
-        F.pow(F.least("listing_rest", "product_rest"), 2) >= masses * least_share
+
+    def is_enough(shared: Column) -> Column:
+        return shared * shared >= masses * least_share
+
+    pairs = filed.join(probes, ["token_id"]).where(
+        is_enough(F.least("listing_rest", "product_rest"))
+        & (is_enough(F.col("token_mass")) | shares_more)
     )
-    cosine = _mass(F.array_intersect("listing_terms", "product_terms")) / F.sqrt(masses)
+
+    def is_shared(_: Column, place: Column) -> Column:
+        return F.array_contains("product_tokens", F.col("listing_tokens")[place])
+
+    cosine = _mass(F.filter("listing_masses", is_shared)) / F.sqrt(masses)
     highest = F.max("cosine").over(Window.partitionBy("listing_id"))
     return (
         evaluate_once(pairs, cosine=cosine)
@@ -76,27 +99,38 @@ def match_by_rare_words(
     )
 
 
-def _mass(terms: ColumnOrName) -> Column:
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term["mass"])
+def _mass(masses: ColumnOrName) -> Column:
+    return F.aggregate(masses, F.lit(0.0), lambda total, mass: total + mass)
 
 
-def _leading_tokens(weighted: DataFrame, side: str, least_share: float) -> DataFrame:
+def _leading_tokens(
+    known: DataFrame, side: str, least_share: float, product_count: int
+) -> DataFrame:
     """A row for each token that could be the heaviest one shared with a close enough partner.
 
-    The mass from that token on (``rest``) must still be ``least_share`` of the whole set's.
+    A token's mass is its squared weight, and the mass from that token on (``rest``) must still be
+    ``least_share`` of the whole set's. Sets are shuffled as whole numbers and weighed afterwards.
     """
-    terms, mass, rest = (f"{side}_{name}" for name in ("terms", "mass", "rest"))
 
-    def with_rest(term: Column, place: Column) -> Column:
-        lighter = F.slice(terms, place + 1, F.array_size(terms))
-        return F.struct(term["token"].alias("token"), _mass(lighter).alias(rest))
+    def squared_weight(holders: Column) -> Column:
+        return F.pow(F.log1p(product_count / holders), 2)
 
+    rarest_first = F.sort_array(F.collect_set(F.struct("holders", "token_id")))
+    sets = (
+        known.groupBy(f"{side}_id")
+        .agg(rarest_first.alias("terms"))
+        .withColumn("tokens", F.col("terms.token_id"))
+        .withColumn("masses", F.transform("terms.holders", squared_weight))
+        .withColumn("mass", _mass("masses"))
+    )
+    place = F.col("place")
+    placed = sets.select("*", F.posexplode("tokens").alias("place", "token_id"))
+    rest = _mass(F.slice("masses", place + 1, F.array_size("masses")))
+    own = [F.col(name).alias(f"{side}_{name}") for name in ("tokens", "masses", "mass", "rest")]
     return (
-        weighted.groupBy(f"{side}_id")
-        .agg(F.sort_array(F.collect_set(F.struct("mass", "token")), asc=False).alias(terms))
-        .withColumn(mass, _mass(terms))
-        .select("*", F.inline(F.transform(terms, with_rest)))
-        .where(F.col(rest) >= F.col(mass) * least_share)
+        placed.withColumn("rest", rest)
+        .where(F.col("rest") >= F.col("mass") * least_share)
+        .select(f"{side}_id", "token_id", F.col("masses")[place].alias("token_mass"), *own)
     )
 
 

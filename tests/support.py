@@ -20,6 +20,22 @@ def records(frame):
     return frame.toArrow().to_pylist()
 
 
+def plan_metrics(frame, operator, metric):
+    """The metric of each step with ``operator`` in its name, in the plan that a frame has run."""
+
+    def below(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(plan.plan())
+        own = [plan.metrics().apply(metric).value()] if operator in kind else []
+        children = map(plan.children().apply, range(plan.children().size()))
+        return own + [value for child in children for value in below(child)]
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def run_sql(statement, folder):
     """The rows that DuckDB gives over a folder of tables, as dictionaries."""
     connection = duckdb.connect()
