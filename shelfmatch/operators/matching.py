match_funnel: count the stages without shuffling titles and names

Symptom: A report of four rows shuffled about five times its input.
Evidence: Three stages each shuffled every title just to drop repeated listing rows (71 MB each), and choosing the winners moved another 25 MB with the products' texts.
Fix: Score rows where they are read, count each id's deliveries once and divide the repeats out, and break ties by the catalog's numeric rank. If rows with one id differ, one is still chosen first. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1068 -> 1026 s, shuffle 4.01 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 244 -> 148 MB; at 6 GB of input CPU 4610 -> 4180 s, shuffle 33.56 -> 20.78 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 6.56 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 953 -> 917 s, shuffle 3.73 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 244 -> 148 MB.

@@ -203,13 +203,14 @@ class Matcher:
         matched = self.contenders().select("listing_id").distinct()
         return self.listings.join(matched, "listing_id", "left_anti")
 
-    def sized_blocks(self) -> DataFrame:
+    def sized_blocks(self, listings: DataFrame | None = None) -> DataFrame:
         """Each pair of maker keys with ``listing_count`` and ``product_count``.
 
-        These are the candidate pairs, counted without being written out.
+        These are the candidate pairs, counted without being written out. A caller that already
+        has the ``listings`` without their repeats saves a shuffle.
         """
         return (
-            self.in_blocks(self.listings)
+            self.in_blocks(self.listings if listings is None else listings)
             .groupBy("listing_maker", "product_maker", "product_count")
             .agg(F.count("*").alias("listing_count"))
         )

@@ -85,7 +85,10 @@ def test_searching_smaller_makers_in_a_large_run_changes_nothing(
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",
-    ["best_product", "candidate_pairs", "score_given_pairs", "repost_clusters", *CURATION_JOBS],
+    [
+        *("best_product", "candidate_pairs", "score_given_pairs", "repost_clusters"),
+        *("match_funnel", *CURATION_JOBS),
+    ],
 )
 def test_shuffled_and_salted_joins_change_nothing(spark, odd_dir, name):
     assert check(spark, name, odd_dir)

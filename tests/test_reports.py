@@ -1,5 +1,6 @@
 """Reports on a few made-up rows, against results worked out by hand."""
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -9,8 +10,9 @@ from shelfmatch.operators.counting import named_groups
 from shelfmatch.plans import all_queries
 from shelfmatch.reports.stages import funnel
 from shelfmatch.settings import DIRECT_GROUP_SIZE
-from shelfmatch.sources.tables import Tables
+from shelfmatch.sources.tables import SCHEMAS, Tables
 from tests import sample_tables
+from tests.support import plan_metrics
 
 QUERIES = all_queries()
 MONDAY, TUESDAY = datetime(2024, 3, 4, 23, 59), datetime(2024, 3, 5)
@@ -93,6 +95,38 @@ def test_the_funnel_narrows_stage_by_stage(report):
     ]
 
 
+@pytest.mark.parametrize("second_title", ["Acme Orbit LM110", "Acme Orbit RT220"])
+def test_the_funnel_counts_one_row_of_each_id(spark, tmp_path, second_title):
+    listings = [
+        *[(1, "Acme Orbit QX750", "Acme")] * 3,
+        (2, "Acme Orbit LM110", "Acme"),
+        (2, second_title, "Acme"),
+        *[(3, None, "Acme"), (4, "Acme Orbit QX750", None), (5, "", "Acme")] * 2,
+        *[(None, "Acme Orbit QX750", "Acme")] * 2,
+    ]
+    folder = sample_tables.write(tmp_path, {"products": PRODUCTS, "listings": listings})
+    assert sorted(QUERIES["match_funnel"](spark, folder).collect()) == [
+        ("assigned", 2, 2, 2),
+        ("blocked", 12, 4, 3),
+        ("cheap", 9, 3, 3),
+        ("similar", 2, 2, 2),
+    ]
+
+
+def test_the_funnel_shuffles_no_titles(spark, monkeypatch):
+    rng, title_bytes = random.Random(0), 2000
+    rows = [(n, f"Acme Orbit QX750 {rng.randbytes(title_bytes).hex()}", "Acme") for n in range(200)]
+    listings = spark.createDataFrame(rows * 2, "listing_id long, title string, manufacturer string")
+    matcher = Matcher(listings, Catalog(spark.createDataFrame(PRODUCTS, SCHEMAS["products"])))
+    frames, kind = [], type(listings)
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda frame: frames.append(frame) or checkpoint(frame))
+    frames.append(funnel(matcher))
+    assert ("similar", 200, 200, 1) in frames[-1].collect()
+    written = [plan_metrics(frame, "ShuffleExchange", "shuffleBytesWritten") for frame in frames]
+    assert sum(map(sum, written)) < len(rows) * title_bytes
+
+
 @pytest.mark.parametrize("cutoff", [-1.0, 0.5, 2.0, 3.0])
 def test_counted_pairs_are_the_listed_ones_under_any_cutoff(spark, odd_dir, cutoff):
     tables = Tables(spark, odd_dir)
